@@ -1,0 +1,62 @@
+"""An approximate similarity join, for sets that meet under items which very many of them have.
+
+The exact join is cheap under rare items and costly under crowded ones, where every two sets of
+compatible weight are compared. Here the rare items stay exact, and the sets under a crowded item
+meet only if they also agree on one band of a weighted MinHash signature. Pairs are still verified,
+so some may be missed but none is wrong. Equal sets agree on every band and are always found.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.set_index import SetIndex
+from footfall.operators.similarity import MatchRule, leading_entries, matching_sets
+from footfall.plans.joins import lookup
+from footfall.plans.workspace import materialize
+
+CROWDED_POPULARITY = 256
+MISS_RATE = 0.01
+_MAX_BANDS = 40
+
+
+def nearly_all_matching_sets(
+    index: SetIndex, rule: MatchRule, miss_rate: float = MISS_RATE, crowded_popularity: int = CROWDED_POPULARITY
+) -> DataFrame:
+    """As `matching_sets`, missing a pair right at the rule's limit with probability `miss_rate` at most.
+
+    Closer pairs are missed far less often. An item is crowded from `crowded_popularity` records on.
+    """
+    draws, bands = band_shape(rule.share / (1 - rule.share), miss_rate)
+    entries = leading_entries(index, rule)
+    is_crowded = F.col("popularity") >= crowded_popularity
+    crowded = entries.where(is_crowded)
+    signatures = (
+        lookup(index.entries(), crowded.select("set_id").distinct(), ["set_id"])
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set_id", "band")
+        .agg(F.xxhash64(*[F.min(_arrival_time(draw)) for draw in range(draws)]).alias("signature"))
+    )
+    banded = lookup(crowded, signatures, ["set_id"]).withColumn("key", F.xxhash64("key", "signature"))
+    return matching_sets(index, rule, entries.where(~is_crowded).union(materialize(banded.select(entries.columns))))
+
+
+def band_shape(min_jaccard: float, miss_rate: float) -> tuple[int, int]:
+    """The draws per band and the number of bands that find a pair of this similarity often enough.
+
+    More draws keep dissimilar sets apart but need more bands; this takes the most that stay affordable.
+    """
+    if not (0 < min_jaccard < 1 and 0 < miss_rate < 1):
+        raise ValueError("the least similarity and the miss rate must lie between 0 and 1")
+    shapes = [(draws, math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**draws)))) for draws in range(1, 9)]
+    return max((shape for shape in shapes if shape[1] <= _MAX_BANDS), default=shapes[0])
+
+
+def _arrival_time(draw: int) -> Column:
+    """An exponential time with the item's weight as its rate, the same in every set.
+
+    Two sets have the same earliest time with a probability equal to their weighted Jaccard similarity.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64("item", "band", F.lit(draw)), 12) + 0.5) / 2.0**52
+    return -F.log(uniform) / F.col("weight")
