@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 def null_if_marker(text: Column) -> Column:
     """Turn the spellings of a missing value, empty or `null` in any letter case, into SQL null."""
-    return F.when(~text.rlike(r"\A(?i:null)?\z"), text)
+    # The range test spares nearly all ids the cost of the pattern.
+    is_marker = (text == "") | (text.between("NULL", "null") & text.rlike(r"\A(?i:null)\z"))
+    return F.when(~is_marker, text)
 
 
 def is_digits(text: Column) -> Column:
@@ -33,15 +35,6 @@ def without_quotes(text: Column) -> Column:
     return F.replace(text, F.lit('"'), F.lit(""))
 
 
-def split_once(text: Column, separator: str) -> Column:
-    """Split text into an array, once per row however many filters look at the pieces later.
-
-    Spark copies a projected expression into every filter that it pushes down. It does not push
-    filters through a generator, so the array is produced by a one-row `explode`.
-    """
-    return F.explode(F.array(F.split(text, separator)))
-
-
 def tokens(name: Column) -> Column:
     """The non-empty pieces between spaces (U+0020 only), with repeats and case kept."""
     return F.array_remove(F.split(name, " "), "")

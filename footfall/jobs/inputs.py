@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.interest import ACTIVITY_SCHEMA, INTEREST_SCHEMA
-from footfall.sources import access_log, delimited
+from footfall.sources import access_log, delimited, text
 from footfall.sources.dataset import TABLE_SCHEMAS, read_input
 
 # An activity export counts clicks in 32 bits; a longer number marks a broken line.
@@ -39,7 +39,7 @@ def subscriptions(spark: SparkSession, path: str) -> DataFrame:
 
 def activity_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of an activity export."""
-    return read_input(spark, path, "activity_lines") if _is_table(path) else delimited.read_lines(spark, path)
+    return read_input(spark, path, "activity_lines") if _is_table(path) else text.read_lines(spark, path)
 
 
 def activity(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, SECONDS_PER_HOUR, moment, seconds_between
+from footfall.operators.requests import timed
 from footfall.sources import files
 
 _HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
@@ -21,7 +22,8 @@ def hourly_traffic_forecast(requests: DataFrame, cut: datetime, output: str, his
     offset = F.col("offset")
     first, last = -history_weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK - 1
     counts = (
-        requests.select("app", F.floor(seconds_between(moment(cut), F.col("ts")) / SECONDS_PER_HOUR).alias("offset"))
+        timed(requests)
+        .select("app", F.floor(seconds_between(moment(cut), F.col("ts")) / SECONDS_PER_HOUR).alias("offset"))
         .where(offset.between(first, last))
         .groupBy("app", "offset")
         .count()

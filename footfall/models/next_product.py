@@ -33,7 +33,8 @@ def learned_recommendations(clicks: DataFrame, cut: datetime, output: str, k: in
     pairs = materialize(
         timed(clicks).groupBy(_PAIR).agg(F.min("ts").alias("first_click"), F.count_if(is_earlier).alias("clicks"))
     )
-    history, taken_up_later = pairs.where(F.col("clicks") > 0), pairs.where(F.col("clicks") == 0)
+    history = pairs.where(F.col("clicks") > 0)
+    taken_up_later = lookup(pairs.where(F.col("clicks") == 0), history.select("corp_id").distinct(), ["corp_id"])
     model = files.join(output, "model")
     train(history, model)
     fallback = materialize(popular_lists(history, model, k))

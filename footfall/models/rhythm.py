@@ -21,13 +21,9 @@ def usage_rhythm_segments(requests: DataFrame, output: str, segments: int = 4, m
     """
     customers = materialize(_rhythms(requests))
     has_rhythm = F.col("hits") >= min_hits
-    point = array_to_vector("rhythm")
-    points = customers.where(has_rhythm).groupBy("rhythm").count().withColumn("point", point)
-    if customers.where(has_rhythm).isEmpty():
-        placed = customers.withColumn("segment", F.lit(None).cast("int"))
-    else:
-        nearest = _fit(points, segments).transform(customers.withColumn("point", point))
-        placed = nearest.withColumn("segment", F.when(has_rhythm, F.col("segment")))
+    points = customers.where(has_rhythm).groupBy("rhythm").count()
+    nearest = _nearest_segment(customers, points, segments)
+    placed = nearest.withColumn("segment", F.when(has_rhythm, F.col("segment")))
     mean_rhythm = F.array(*[F.avg(F.get("rhythm", hour)) for hour in range(HOURS_PER_DAY)])
     summary = placed.where(has_rhythm).groupBy("segment").agg(F.count("*").alias("customers"), mean_rhythm.alias("rhythm"))
     files.write_parquet(summary, files.join(output, "segments"))
@@ -46,11 +42,21 @@ def _rhythms(requests: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_segment(customers: DataFrame, points: DataFrame, segments: int) -> DataFrame:
+    """Add each customer's `segment`. With too few distinct rhythms to cluster, each is a segment of its own."""
+    few = sorted(row.rhythm for row in points.take(segments + 1))
+    if len(few) <= segments:
+        known = F.array(*map(F.lit, few)).cast("array<array<double>>")
+        return customers.withColumn("segment", (F.array_position(known, F.col("rhythm")) - 1).cast("int"))
+    point = array_to_vector("rhythm")
+    return _fit(points.withColumn("point", point), segments).transform(customers.withColumn("point", point))
+
+
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """Cluster distinct rhythms, weighted by their customers; start afresh if a segment ends up empty."""
     for seed in _SEEDS:
         learner = KMeans(featuresCol="point", weightCol="count", predictionCol="segment", k=segments, seed=seed)
         model = learner.setMaxIter(50).setTol(1e-3).fit(points)
-        if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
+        if all(model.summary.clusterSizes):
             break
     return model

@@ -61,7 +61,7 @@ def approx_similar_customers(
 def recommend_products(interest: DataFrame, max_distance: float = MAX_CUSTOMER_DISTANCE) -> DataFrame:
     """For each customer and neighbour, the sorted `products` that only the neighbour holds, if any."""
     index, links = _neighbours(interest, max_distance)
-    products = F.sort_array(F.flatten(F.collect_list("products")))
+    products = F.sort_array(F.collect_list("product_id"))
     lists = _lacking(index, links).groupBy("set_id_a", "set_id_b", "copies_a", "copies_b", "distance")
     return _as_customers(index.with_records(lists.agg(products.alias("products"))), "distance", "products")
 
@@ -97,7 +97,8 @@ def winback_offers(
     dormant = judged.where(~F.col("is_active"))
     dormant_sets = dormant.select(F.col("set_id").alias("set_id_a")).distinct()
     useful = lookup(lookup(links, dormant_sets, ["set_id_a"]), active, ["set_id_b"])
-    support = _lacking_products(index, useful).groupBy("set_id", "product_id").agg(F.sum("count").alias("supporters"))
+    by_product = _lacking(index, useful).groupBy(F.col("set_id_a").alias("set_id"), "product_id")
+    support = by_product.agg(F.sum("count").alias("supporters"))
     best = top_k(support, ["set_id"], [F.desc("supporters"), "product_id"], k)
     return lookup(dormant, best, ["set_id"]).select("corp_id", "place", "product_id", "supporters")
 
@@ -200,23 +201,16 @@ def _neighbours(interest: DataFrame, max_distance: float) -> tuple[SetIndex, Dat
 
 
 def _lacking(index: SetIndex, links: DataFrame) -> DataFrame:
-    """Per link and slice, the `products` that side `b` has and side `a` lacks, if there are any."""
+    """Repeat each link for every `product_id` that side `b` has and side `a` lacks."""
     slices = index.with_items(index.with_items(slice_pairs(links), "b"), "a", how="left")
-    theirs = F.array_except("items_b", F.coalesce("items_a", F.array()))
-    # A chunk of theirs may span several slices, and must not be listed again in each.
-    in_slice = F.filter(theirs, lambda product: slice_of(product, F.col("n_slices")) == F.col("slice"))
-    products = F.when(F.col("n_chunks_b") == F.col("n_slices"), theirs).otherwise(in_slice)
-    return slices.select(*links.columns, products.alias("products")).where(F.size("products") > 0)
-
-
-def _lacking_products(index: SetIndex, links: DataFrame) -> DataFrame:
-    lacking = _lacking(index, links).withColumnRenamed("set_id_a", "set_id")
-    return lacking.withColumn("product_id", F.explode("products"))
+    theirs = slices.withColumn("product_id", F.explode(F.array_except("items_b", F.coalesce("items_a", F.array()))))
+    # A chunk of theirs may span several slices; each of its products counts in its own slice only.
+    return theirs.where(slice_of(F.col("product_id"), F.col("n_slices")) == F.col("slice"))
 
 
 def _suggestions(index: SetIndex, links: DataFrame) -> DataFrame:
-    by_product = _lacking_products(index, links).groupBy("set_id", F.col("copies_a").alias("copies"), "product_id")
-    return by_product.agg(
+    lacking = _lacking(index, links).withColumnsRenamed({"set_id_a": "set_id", "copies_a": "copies"})
+    return lacking.groupBy("set_id", "copies", "product_id").agg(
         F.sum("copies_b").alias("supporters"),
         F.sum(F.col("copies_b") * (1 - F.col("distance"))).alias("strength"),
         F.min("distance").alias("nearest"),

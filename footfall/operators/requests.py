@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.text import is_digits, matches_any, null_if_marker, split_once, without_quotes
+from footfall.functions.evaluation import once_per_row
+from footfall.functions.text import is_digits, matches_any, null_if_marker, without_quotes
 
 # The endpoints whose requests are product clicks, category clicks and searches.
 PRODUCT_PATH = "/mobile/queryQuoteAndArticle"
@@ -44,7 +45,7 @@ def filter_requests(
 
 def timed(rows: DataFrame) -> DataFrame:
     """The requests or events whose time could be read."""
-    return rows.where(F.col("ts").isNotNull())
+    return rows.withColumn("ts", once_per_row(F.col("ts"))).where(F.col("ts").isNotNull())
 
 
 def customer_requests(requests: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def search_events(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One `(corp_id, group_id, keyword, ts, *keep)` for each search; the group and the keyword may be null."""
-    searches = _with_events(requests, path).withColumn("pieces", split_once(F.col("args"), ","))
+    searches = _with_events(requests, path).withColumn("pieces", once_per_row(F.split("args", ",")))
     return searches.select(
         "corp_id",
         null_if_marker(F.get("pieces", group_index)).alias("group_id"),

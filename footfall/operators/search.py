@@ -85,7 +85,7 @@ def trending_keywords(
 ) -> DataFrame:
     """Keywords whose daily rate on the dates just before `as_of` is `lift` times that of the dates before."""
     days_ago = F.datediff(day_of(moment(as_of)), day_of(F.col("ts")))
-    in_period = searches.where(F.col("keyword").isNotNull() & days_ago.between(1, recent_days + earlier_days))
+    in_period = timed(searches).where(F.col("keyword").isNotNull() & days_ago.between(1, recent_days + earlier_days))
     counts = in_period.groupBy("keyword").agg(
         F.count_if(days_ago <= recent_days).alias("recent"), F.count_if(days_ago > recent_days).alias("earlier")
     )
@@ -123,7 +123,7 @@ def search_click_attribution(requests: DataFrame, follow_seconds: int = FOLLOW_S
 
 def _with_heat(searches: DataFrame, as_of: Column) -> DataFrame:
     age_hours = F.floor(seconds_between(F.col("ts"), as_of) / SECONDS_PER_HOUR)
-    usable = searches.where(F.col("keyword").isNotNull() & (F.col("ts") <= as_of))
+    usable = timed(searches).where(F.col("keyword").isNotNull() & (F.col("ts") <= as_of))
     return usable.withColumn("heat", 1 / F.greatest(age_hours, F.lit(1)))
 
 

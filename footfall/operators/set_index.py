@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from footfall.plans.joins import lookup, salted_join
 from footfall.plans.workspace import materialize
 
-CHUNK_ITEMS = 128
+CHUNK_ITEMS = 64
 SET_COLUMNS = ("set_id", "copies", "total", "n_chunks")
 
 # Levels of popularity at which a record's weight is summed up, for its chunks to know of each other.

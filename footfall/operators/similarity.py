@@ -136,20 +136,16 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
 def _verify(candidates: DataFrame, left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
     """Measure what each candidate pair shares, slice by slice, and keep the matches."""
     slices = right.with_items(left.with_items(slice_pairs(candidates.distinct()), "a"), "b")
-    shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")
-    shared_weights = F.filter("weights_a", lambda _, i: F.array_contains("items_b", F.get("items_a", i)))
-    enough = shared >= rule.needed(total_a, total_b)
+    common = slices.select("*", F.posexplode("items_a").alias("position", "item"))
     measured = (
-        slices.withColumn("shared", F.aggregate(shared_weights, F.lit(0.0), lambda so_far, weight: so_far + weight))
-        .where((F.col("n_slices") > 1) | enough)
+        common.where(F.array_contains("items_b", F.col("item")))
         .groupBy(_PAIR_COLUMNS)
-        .agg(
-            F.sum(shared).alias("shared"),
-            F.flatten(F.collect_list(F.array_intersect("items_a", "items_b"))).alias("shared_items"),
-        )
-        .withColumn("distance", rule.distance(shared, total_a, total_b))
+        .agg(F.sum(F.get("weights_a", "position")).alias("shared"), F.collect_list("item").alias("shared_items"))
     )
-    return measured.where(enough & (F.col("distance") <= rule.max_distance))
+    shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")
+    enough = measured.where(shared >= rule.needed(total_a, total_b))
+    with_distance = enough.withColumn("distance", rule.distance(shared, total_a, total_b))
+    return with_distance.where(F.col("distance") <= rule.max_distance)
 
 
 def _least_similarity(max_distance: float) -> float:

@@ -45,7 +45,10 @@ def approx_frequent_keywords(searches: DataFrame, min_share: float = 0.002, erro
         .groupBy("merge_group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(keyword, {tracked})").alias("sketch"))
     )
-    merged = partial.agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Spark cannot combine zero sketches; grouped by a constant, no searches give no row to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     estimates = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total")
     return estimates.toDF("keyword", "searches", "total").where(
         F.col("searches") >= (min_share - error / 2) * F.col("total")

@@ -2,14 +2,16 @@
 
 from pyspark.sql import SparkSession
 
-SKEW_SETTINGS = {
+DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python line of every column expression costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "footfall", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and all sizing come from the cluster or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**SKEW_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

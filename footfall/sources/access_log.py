@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import parse_time
-from footfall.functions.text import null_if_marker, split_once
+from footfall.functions.evaluation import once_per_row
+from footfall.functions.text import null_if_marker
 from footfall.plans.ranking import number_slices
 from footfall.sources import files
+from footfall.sources.text import read_blocks
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 REQUEST_SCHEMA = "app string, corp_id string, path string, args string, ts timestamp_ntz"
@@ -29,28 +31,22 @@ REJECTED_SCHEMA = "file_name string, line_no bigint, reason string, line_text st
 def read_access_log(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """The requests of a log folder with their `source_file`, in one pass; malformed lines are skipped.
 
-    With `header`, the first line of each file that is not blank is skipped whatever it holds.
+    With `header`, the first line of each file is skipped whatever it holds.
     """
-    # The CSV source is the one that can skip a line per file. No line holds a line feed, so with
-    # that as the separator every line arrives whole.
-    reader = spark.read.schema("line_text string").options(
-        header=header, sep="\n", lineSep="\n", quote="", recursiveFileLookup=True
-    )
-    return _parse(reader.csv(path).select(F.col("_metadata.file_path").alias("source_file"), "line_text"))
+    lines = read_blocks(spark, path)
+    if header:
+        lines = lines.where((F.col("block_start") > 0) | (F.col("line_in_block") > 0))
+    return _parse(lines.select("source_file", "line_text"))
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a log folder as a line table, numbered within its file however that is split."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+    lines = number_slices(read_blocks(spark, path).drop("line_in_block"), ["source_file"], F.col("block_start"))
     parts = F.split("source_file", "/")
     below_folder = F.slice(parts, F.least(F.lit(_depth(spark, path) + 1), F.size(parts)), F.size(parts))
-    return number_slices(lines, ["source_file"], F.col("block_start")).select(
-        F.array_join(below_folder, "/").alias("file_name"), F.col("seq").alias("line_no"), "line_text"
-    )
+    # A source file is named by its URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.array_join(below_folder, "/"), F.lit("+"), F.lit("%2B")))
+    return lines.select(file_name.alias("file_name"), F.col("seq").alias("line_no"), "line_text")
 
 
 def count_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -110,19 +106,27 @@ def _parse(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_once(F.col("line_text"), "\t"))
+    return lines.withColumn("fields", once_per_row(F.split("line_text", "\t")))
 
 
 def _defect(fields: Column) -> Column:
     """Why a line is no request, or null if it is one."""
     return (
         F.when(F.size(fields) != 5, "field_count")
-        .when(~F.get(fields, 0).rlike(r"\A/\S+\z"), "bad_app")
-        .when(~F.get(fields, 2).rlike(r"\A/\S*\z"), "bad_path")
+        .when(~_is_path(F.get(fields, 0)) | (F.get(fields, 0) == "/"), "bad_app")
+        .when(~_is_path(F.get(fields, 2)), "bad_path")
         .when(F.get(fields, 4) == "", "no_time")
     )
 
 
+def _is_path(field: Column) -> Column:
+    """Whether a field starts with a slash and has no ASCII white space. Byte searches beat a pattern here."""
+    valid = field.startswith("/")
+    for space in " \n\v\f\r":
+        valid &= ~field.contains(space)
+    return valid
+
+
 def _depth(spark: SparkSession, path: str) -> int:
     """The number of slash-separated parts in the full form of a path."""
     return len(files.locate(spark, path)[1].toString().rstrip("/").split("/"))

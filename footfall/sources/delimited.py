@@ -8,20 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructField, StructType
 
 from footfall.functions.clock import parse_date
-from footfall.functions.text import null_if_marker, split_once
+from footfall.functions.evaluation import once_per_row
+from footfall.functions.text import null_if_marker
 from footfall.sources import files
+from footfall.sources.text import read_lines
 
 BIGINT_DIGITS = 19
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The `line_text` of a file, or of all files below a folder, with Unix or Windows line ends."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(without_return.alias("line_text"))
-
-
 def read_table(spark: SparkSession, path: str, schema: str, max_digits: int = BIGINT_DIGITS) -> DataFrame:
     """The valid rows of tab-separated files, typed by `schema` as `parse_rows` describes."""
     return parse_rows(read_lines(spark, path), schema, max_digits)
@@ -73,7 +67,7 @@ def _with_reason(lines: DataFrame, columns: StructType, max_digits: int) -> Data
         if isinstance(column.dataType, IntegralType):
             readable = _field(i).rlike(rf"\A-?[0-9]{{1,{max_digits}}}\z") & _typed(i, column).isNotNull()
             reason = reason.when(_field(i).isNotNull() & ~readable, f"bad_{column.name}")
-    fields = split_once(F.rtrim("line_text", F.lit("\t")), "\t")
+    fields = once_per_row(F.split(F.rtrim("line_text", F.lit("\t")), "\t"))
     return lines.withColumn("fields", fields).withColumn("reason", reason)
 
 

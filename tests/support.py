@@ -1,17 +1,101 @@
 """Helpers for building small inputs and for comparing results."""
 
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from footfall.operators.requests import CATEGORY_PATH, PRODUCT_PATH, SEARCH_PATH
+from footfall.sources import files
+from footfall.sources.access_log import LINE_SCHEMA, parse_requests
 from footfall.sources.dataset import TABLE_SCHEMAS
 
+COMMENT = "# app\tcustomer\tpath\targuments\ttime"
+NOON = "2024-03-20 12:00:00"
+
+
+def line(corp_id: object = "1", time: object = NOON, path: str = "/home", args: str = "", app: str = "/shop") -> str:
+    return f"{app}\t{corp_id}\t{path}\t{args}\t{time}"
+
+
+def click(corp_id: object, products: object, time: object = NOON) -> str:
+    return line(corp_id, time, PRODUCT_PATH, f'["{products}"]')
+
+
+def category_click(corp_id: object, parent_id: object, time: object = NOON) -> str:
+    return line(corp_id, time, CATEGORY_PATH, f'[{{"parentID":{parent_id},"time":null}}]')
+
+
+def search(corp_id: object, keyword: str, time: object = NOON, group: object = 7) -> str:
+    return line(corp_id, time, SEARCH_PATH, f'[{corp_id},{group},"offer","{keyword}",null,1,15]')
+
+
+def file_lines(file_name: str, texts: Iterable[str]) -> list[tuple]:
+    """The rows of a line table for one file, which starts with its comment."""
+    return [(file_name, number, text) for number, text in enumerate([COMMENT, *texts], start=1)]
+
+
+def requests_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
+    return parse_requests(table(spark, LINE_SCHEMA, file_lines("day.log", texts)))
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{text}\n" for text in lines).encode())
+    return str(path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write a folder of input tables; those that are not given are empty."""
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class StoppedError(Exception):
+    """Stands for the loss of a job's process."""
+
+
+@contextmanager
+def stop_after_commit(count: int) -> Iterator[None]:
+    """Break off the running job right after it has finished that many table updates."""
+    finished, mark_finished = itertools.count(1), files.mark_finished
+
+    def mark_and_stop(spark: SparkSession, folder: str) -> None:
+        mark_finished(spark, folder)
+        if next(finished) == count:
+            raise StoppedError
+
+    with mock.patch.object(files, "mark_finished", mark_and_stop):
+        yield
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was after running."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def arrow_table(schema: str, data: Iterable[Sequence]) -> pa.Table:
     columns = StructType.fromDDL(schema)
