@@ -3,28 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.interest import ACTIVITY_SCHEMA, INTEREST_SCHEMA
-from footfall.sources import access_log, delimited, text
+from footfall.sources import delimited, text
 from footfall.sources.dataset import TABLE_SCHEMAS, read_input
+from footfall.sources.logs import Log, TableLog, TextLog
 
 # An activity export counts clicks in 32 bits; a longer number marks a broken line.
 ACTIVITY_CLICK_DIGITS = 10
 
 
-def log_lines(spark: SparkSession, log: str) -> DataFrame:
-    """The numbered lines of a log."""
-    return read_input(spark, log, "log_lines") if _is_table(log) else access_log.read_log_lines(spark, log)
+def log(spark: SparkSession, path: str) -> Log:
+    """An access log."""
+    return TableLog(read_input(spark, path, "log_lines")) if _is_table(path) else TextLog(spark, path)
 
 
-def requests(spark: SparkSession, log: str) -> DataFrame:
-    """The requests of a log."""
-    return access_log.parse_requests(log_lines(spark, log)) if _is_table(log) else access_log.read_access_log(spark, log)
-
-
-def days_observed(spark: SparkSession, log: str) -> int:
-    """The number of daily files of a log that are not empty."""
-    if _is_table(log):
-        return access_log.days_observed(log_lines(spark, log))
-    return access_log.count_log_files(spark, log).first()["n_files"]
+def requests(spark: SparkSession, path: str) -> DataFrame:
+    """All requests of an access log."""
+    return log(spark, path).requests()
 
 
 def deliveries(spark: SparkSession, path: str) -> DataFrame:

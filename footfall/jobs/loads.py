@@ -8,31 +8,30 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import day_of
 from footfall.jobs import inputs
 from footfall.operators.interest import ACTIVITY_SCHEMA
-from footfall.plans.joins import lookup
-from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.access_log import STORED_REQUEST_SCHEMA, parse_requests, rejected_lines
 from footfall.sources.dataset import TABLE_SCHEMAS
 from footfall.sources.delimited import invalid_rows
 from footfall.sources.lasting import BatchTable
+from footfall.sources.logs import Log, latest_deliveries, names_of
 
 
 def archive_log(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Keep the text files of a log folder as a Parquet line table, the form that streams read."""
     files.require_absent(spark, output)
-    return files.write_parquet(inputs.log_lines(spark, log), output)
+    return files.write_parquet(inputs.log(spark, log).lines(), output)
 
 
 def access_log_ingest(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Load a log into a typed table of requests divided by `day`, which is null for untimed ones."""
     files.require_absent(spark, output)
-    return files.write_parquet(requests_by_day(inputs.log_lines(spark, log)), output, partition_by="day")
+    return files.write_parquet(requests_by_day(inputs.log(spark, log).lines()), output, partition_by="day")
 
 
 def access_log_quarantine(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Write the log lines that are no requests to `lines`, and their number per file and reason to `counts`."""
     files.require_absent(spark, output)
-    rejected = files.write_parquet(rejected_lines(inputs.log_lines(spark, log)), files.join(output, "lines"))
+    rejected = files.write_parquet(rejected_lines(inputs.log(spark, log).lines()), files.join(output, "lines"))
     counts = rejected.groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
     files.write_parquet(counts, files.join(output, "counts"))
     return rejected
@@ -51,7 +50,7 @@ def access_log_incremental_load(
 ) -> DataFrame:
     """Update a request table with the newly delivered files of a log, and those named in `reload`."""
     store = RequestStore(spark, table)
-    store.load(inputs.log_lines(spark, log), inputs.deliveries(spark, deliveries), reload)
+    store.load(inputs.log(spark, log), inputs.deliveries(spark, deliveries), reload)
     return store.summary()
 
 
@@ -70,14 +69,14 @@ class RequestStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, STORED_REQUEST_SCHEMA, TABLE_SCHEMAS["log_files"], partition_by="day")
 
-    def load(self, lines: DataFrame, deliveries: DataFrame, reload: Sequence[str] = ()) -> None:
+    def load(self, log: Log, deliveries: DataFrame, reload: Sequence[str] = ()) -> None:
         """Load the files whose latest delivery is newer than the one loaded, replacing any earlier rows."""
-        latest = deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-        loaded = self._table.ledger().toDF("file_name", "loaded")
-        is_due = F.col("loaded").isNull() | (F.col("delivered_at") > F.col("loaded")) | F.col("file_name").isin(*reload)
-        due = materialize(latest.join(loaded, "file_name", "left").where(is_due).drop("loaded"))
-        if not due.isEmpty():
-            self._table.replace(due, requests_by_day(lookup(lines, due, ["file_name"], "left_semi")))
+        latest = latest_deliveries(deliveries)
+        name, loaded_at = F.col("file_name"), F.col("loaded_at")
+        known = latest.join(self._table.ledger().toDF("file_name", "loaded_at"), "file_name", "left")
+        due = names_of(known.where(loaded_at.isNull() | (F.col("delivered_at") > loaded_at) | name.isin(*reload)))
+        if due:
+            self._table.replace(latest.where(name.isin(due)), requests_by_day(log.lines(due)))
 
     def read(self) -> DataFrame:
         """The stored requests, each with its `day` and the `delivered_at` of its file."""

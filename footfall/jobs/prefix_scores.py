@@ -15,8 +15,8 @@ from footfall.operators import search
 from footfall.operators.requests import search_events
 from footfall.plans.joins import lookup
 from footfall.sources import files
-from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import BatchTable
+from footfall.sources.logs import Log, latest_deliveries, names_of
 
 
 def hot_prefixes(spark: SparkSession, log: str, table: str, as_of: datetime) -> DataFrame:
@@ -32,7 +32,7 @@ def score_deliveries(
     listed = inputs.deliveries(spark, deliveries)
     if only:
         listed = listed.where(F.col("file_name").isin(*only))
-    return accumulate_deliveries(inputs.log_lines(spark, log), listed, table)
+    return accumulate_deliveries(inputs.log(spark, log), listed, table)
 
 
 def typeahead_suggestions(spark: SparkSession, log: str, output: str, as_of: datetime) -> DataFrame:
@@ -49,14 +49,14 @@ def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str) -> Dat
     return prefix_totals(spark, path)
 
 
-def accumulate_deliveries(lines: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Store one batch for each delivered file, all in a single pass over `lines`, and return the totals."""
-    latest = deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    searches = lookup(search_events(parse_requests(lines), keep=["file_name"]), latest, ["file_name"])
-    scores = search.prefix_heat(searches, F.col("delivered_at"), "file_name")
-    table = _table(lines.sparkSession, path)
-    table.replace(latest.withColumnRenamed("file_name", "batch_id"), scores.withColumnRenamed("file_name", "batch_id"))
-    return prefix_totals(lines.sparkSession, path)
+def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFrame:
+    """Store one batch for each delivered file, all in a single pass over those files, and return the totals."""
+    spark, latest = deliveries.sparkSession, latest_deliveries(deliveries)
+    searches = search_events(log.requests(names_of(latest)), keep=["file_name"])
+    scores = search.prefix_heat(lookup(searches, latest, ["file_name"]), F.col("delivered_at"), "file_name")
+    as_batch = {"file_name": "batch_id"}
+    _table(spark, path).replace(latest.withColumnsRenamed(as_batch), scores.withColumnsRenamed(as_batch))
+    return prefix_totals(spark, path)
 
 
 def prefix_totals(spark: SparkSession, path: str) -> DataFrame:

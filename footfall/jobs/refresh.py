@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs import inputs
-from footfall.operators.interest import INTEREST_SCHEMA, earned_interest, interest_scores, merge_interest
+from footfall.operators.interest import INTEREST_SCHEMA, click_counts, earned_interest, interest_scores, merge_interest
 from footfall.operators.recommend import MAX_CUSTOMER_DISTANCE, suggested_products
-from footfall.operators.requests import click_events
-from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 from footfall.sources import files
-from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import AppendTable, KeyedTable
+from footfall.sources.logs import Log, names_of
 
 _PAIR = ["corp_id", "product_id"]
 
@@ -22,7 +20,7 @@ def interest_incremental_merge(spark: SparkSession, points: str, log: str, subsc
     """Update a score table, opened with `points` if it is new, with the log files that it has not seen."""
     store = InterestStore(spark, table)
     store.open(inputs.interest(spark, points))
-    store.merge(inputs.log_lines(spark, log), inputs.subscriptions(spark, subscriptions))
+    store.merge(inputs.log(spark, log), inputs.subscriptions(spark, subscriptions))
     return store.read()
 
 
@@ -32,7 +30,8 @@ def recommendation_refresh(spark: SparkSession, points: str, log: str, subscript
     opening = inputs.interest(spark, points)
     if not store.is_published():
         store.publish(opening)
-    earned = earned_interest(click_events(inputs.requests(spark, log)), inputs.subscriptions(spark, subscriptions))
+    clicks = materialize(click_counts(inputs.requests(spark, log)))
+    earned = earned_interest(clicks, inputs.subscriptions(spark, subscriptions))
     return store.publish(opening.unionByName(earned.select(opening.columns)))
 
 
@@ -52,16 +51,15 @@ class InterestStore:
         if not self._scores.labels():
             self._scores.upsert(interest_scores(points).withColumn("outcome", F.lit("kept")), "opening")
 
-    def merge(self, lines: DataFrame, subscriptions: DataFrame) -> None:
-        """Add the points of those files of a line table that were not merged before."""
+    def merge(self, log: Log, subscriptions: DataFrame) -> None:
+        """Add the points of those files of a log that were not merged before."""
         merged = self._files.read().where(F.col("merge_id").isin(self._scores.labels()))
-        due = materialize(lines.select("file_name").distinct().join(merged, "file_name", "left_anti"))
-        if due.isEmpty():
+        due = materialize(log.file_names().join(merged, "file_name", "left_anti"))
+        if not (names := names_of(due)):
             return
         merge_id = uuid.uuid4().hex
         self._files.append(due.withColumn("merge_id", F.lit(merge_id)), merge_id)
-        requests = parse_requests(lookup(lines, due, ["file_name"], "left_semi"))
-        earned = materialize(earned_interest(click_events(requests), subscriptions))
+        earned = materialize(earned_interest(materialize(click_counts(log.requests(names))), subscriptions))
         self._scores.upsert(merge_interest(self._scores.read(within=earned.select(_PAIR)), earned), merge_id)
 
     def read(self) -> DataFrame:

@@ -70,7 +70,7 @@ def group_search_counts(spark: SparkSession, log: str, output: str) -> DataFrame
 def inactive_customers(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
     """List each app's inactive customers with their request times, in one sub-folder per app."""
     files.require_absent(spark, output)
-    inactive = inactivity.inactive_customers(inputs.requests(spark, log), inputs.days_observed(spark, log), rule)
+    inactive = inactivity.inactive_customers(inputs.requests(spark, log), inputs.log(spark, log).days_observed(), rule)
     inactive = materialize(inactive)
     _write_inactive(inactive, output)
     return inactive
@@ -85,7 +85,7 @@ def inactive_counts(spark: SparkSession, inactive: str, output: str) -> DataFram
 def inactive_ratio(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
     """Report each app's share of inactive customers in `ratio`, and list them in `inactive_customers`."""
     files.require_absent(spark, output)
-    n_days = inputs.days_observed(spark, log)
+    n_days = inputs.log(spark, log).days_observed()
     customers = inactivity.inactive_customers(inputs.requests(spark, log), n_days, rule, keep_active=True)
     customers = materialize(customers)
     _write_inactive(customers.where(F.col("status") != ACTIVE), files.join(output, "inactive_customers"))
@@ -109,7 +109,7 @@ def log_reports(
         return materialize(inputs.requests(spark, log).select("app", "corp_id", "path", "args", "ts"))
 
     def inactive() -> DataFrame:
-        return inactivity.inactive_customers(requests(), inputs.days_observed(spark, log), rule)
+        return inactivity.inactive_customers(requests(), inputs.log(spark, log).days_observed(), rule)
 
     writers = {
         "hits_by_app": lambda path: write_table(traffic.hits_by_app(requests()), path),

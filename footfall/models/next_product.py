@@ -43,7 +43,7 @@ def learned_recommendations(clicks: DataFrame, cut: datetime, output: str, k: in
     return lists
 
 
-def train(history: DataFrame, model: str, reach: int = 8, min_confidence: float = 0.01) -> None:
+def train(history: DataFrame, model: str, reach: int = 5, min_confidence: float = 0.015) -> None:
     """Learn from each customer's `first_click` on each product, and save the model.
 
     A product is related to the next `reach` that its customer took up, in both directions. Customers

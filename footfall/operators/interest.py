@@ -13,7 +13,6 @@ from footfall.functions.clock import day_of
 from footfall.operators.requests import click_events, product_click_events
 from footfall.plans.joins import lookup
 from footfall.plans.ranking import top_k
-from footfall.plans.workspace import materialize
 
 # The points for a click on a product. A click on a subscribed product's category earns it 1.
 DIRECT_WEIGHT = 5
@@ -69,12 +68,12 @@ def holdings(interest: DataFrame) -> DataFrame:
 
 
 def earned_interest(clicks: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The `direct` and `inherited` points, and their sum `score`, that some `click_events` earn.
+    """The `direct` and `inherited` points, and their sum `score`, that some `click_counts` earn.
 
-    Points are additive: those of a whole log are the sums of those of its parts.
+    Points are additive: those of a whole log are the sums of those of its parts. `clicks` is
+    read more than once, so it should be a stored table.
     """
-    counts = materialize(clicks.groupBy("corp_id", "product_id", "parent_id").agg(F.count("*").alias("clicks")))
-    contributions = interest_contributions(counts.unionByName(subscriptions, allowMissingColumns=True))
+    contributions = interest_contributions(clicks.unionByName(subscriptions, allowMissingColumns=True))
     by_origin = [
         F.sum(F.when(F.col("origin") == origin, F.col("score")).otherwise(0)).alias(origin)
         for origin in ("direct", "inherited")

@@ -31,14 +31,9 @@ def group_search_counts(searches: DataFrame) -> DataFrame:
 
 
 def prefix_heat(searches: DataFrame, as_of: Column, *per: str, max_len: int = MAX_PREFIX_LEN) -> DataFrame:
-    """The total heat, as `score`, and the number of `searches` of each keyword prefix, within `per` columns.
-
-    Searches are summed by their longest prefix first, so only distinct stems are expanded.
-    """
-    stems = _with_heat(searches, as_of).groupBy(*per, F.substring("keyword", 1, max_len).alias("stem"))
-    totals = stems.agg(F.sum("heat").alias("score"), F.count("*").alias("searches"))
-    by_prefix = totals.withColumn("prefix", F.explode(prefixes(F.col("stem"), max_len))).groupBy(*per, "prefix")
-    return by_prefix.agg(F.sum("score").alias("score"), F.sum("searches").alias("searches"))
+    """Each keyword prefix's total heat, as `score`, and its `searches`, within `per` columns. Also runs on streams."""
+    expanded = _with_heat(searches, as_of).withColumn("prefix", F.explode(prefixes(F.col("keyword"), max_len)))
+    return expanded.groupBy(*per, "prefix").agg(F.sum("heat").alias("score"), F.count("*").alias("searches"))
 
 
 def hot_prefixes(searches: DataFrame, as_of: datetime, max_len: int = MAX_PREFIX_LEN) -> DataFrame:

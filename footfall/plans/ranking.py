@@ -48,7 +48,7 @@ def number_slices(rows: DataFrame, keys: Sequence[str], slice_id: Column) -> Dat
         (F.sum("_rows").over(in_group) - F.col("_last")).alias("_offset"),
         F.sum("_rows").over(whole_group).alias("group_rows"),
     )
-    numbered = lookup(stored, offsets, [*keys, "_slice"])
+    numbered = lookup(stored, materialize(offsets), [*keys, "_slice"])
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias("seq"), "group_rows")
 
 

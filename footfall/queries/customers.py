@@ -48,7 +48,7 @@ SELECT app, count(*) AS inactive FROM statuses WHERE status <> 'active' GROUP BY
 def inactivity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each app's inactive share depends on the three thresholds of the rule."""
     data = Dataset(spark, data_dir)
-    return inactivity.inactivity_threshold_sweep(data.requests(), data.days_observed())
+    return inactivity.inactivity_threshold_sweep(data.requests(), data.log().days_observed())
 
 
 INACTIVITY_THRESHOLD_SWEEP_SQL = f"""WITH {STATUSES},

@@ -109,7 +109,7 @@ FROM nearby ANTI JOIN group_searches USING (corp_id, group_id) QUALIFY place <=
 def winback_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each inactive customer, three products that similar, still active customers hold."""
     data = Dataset(spark, data_dir)
-    return recommend.winback_offers(data.interest(), customer_status(data.requests(), data.days_observed()))
+    return recommend.winback_offers(data.interest(), customer_status(data.requests(), data.log().days_observed()))
 
 
 WINBACK_OFFERS_SQL = f"""WITH {STATUSES}, {NEIGHBOURS},

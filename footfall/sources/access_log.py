@@ -12,6 +12,8 @@ Parsing gives *requests*, the input of nearly every operator:
     ts          a zoneless time, null if unreadable
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,7 @@ from footfall.functions.clock import parse_time
 from footfall.functions.evaluation import once_per_row
 from footfall.functions.text import null_if_marker
 from footfall.plans.ranking import number_slices
-from footfall.sources import files
-from footfall.sources.text import read_blocks
+from footfall.sources.text import list_files, read_blocks
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 REQUEST_SCHEMA = "app string, corp_id string, path string, args string, ts timestamp_ntz"
@@ -28,25 +29,23 @@ STORED_REQUEST_SCHEMA = f"file_name string, line_no bigint, {REQUEST_SCHEMA}, da
 REJECTED_SCHEMA = "file_name string, line_no bigint, reason string, line_text string"
 
 
-def read_access_log(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """The requests of a log folder with their `source_file`, in one pass; malformed lines are skipped.
+def read_access_log(
+    spark: SparkSession, path: str, header: bool = True, only: Sequence[str] | None = None
+) -> DataFrame:
+    """The requests of a log folder, or of `only` some of its files, each with its `file_name`.
 
-    With `header`, the first line of each file is skipped whatever it holds.
+    Malformed lines are skipped. With `header`, so is the first line of each file, whatever it holds.
     """
-    lines = read_blocks(spark, path)
+    lines = read_blocks(spark, path, only)
     if header:
         lines = lines.where((F.col("block_start") > 0) | (F.col("line_in_block") > 0))
-    return _parse(lines.select("source_file", "line_text"))
+    return _parse(lines.select("file_name", "line_text"))
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_log_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every line of a log folder as a line table, numbered within its file however that is split."""
-    lines = number_slices(read_blocks(spark, path).drop("line_in_block"), ["source_file"], F.col("block_start"))
-    parts = F.split("source_file", "/")
-    below_folder = F.slice(parts, F.least(F.lit(_depth(spark, path) + 1), F.size(parts)), F.size(parts))
-    # A source file is named by its URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace(F.array_join(below_folder, "/"), F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), F.col("seq").alias("line_no"), "line_text")
+    lines = number_slices(read_blocks(spark, path, only).drop("line_in_block"), ["file_name"], F.col("block_start"))
+    return lines.select("file_name", F.col("seq").alias("line_no"), "line_text")
 
 
 def count_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,14 +53,7 @@ def count_log_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file with nothing but its comment counts and an empty one does not. A sub-folder counts once.
     """
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where(F.col("length") > 0)
-    day_entry = F.substring_index("path", "/", _depth(spark, path) + 1)
-    return listing.agg(F.count_distinct(day_entry).alias("n_files"))
-
-
-def days_observed(lines: DataFrame) -> int:
-    """The number of files in a line table, each of which stands for a day."""
-    return lines.select("file_name").distinct().count()
+    return list_files(spark, path).agg(F.count_distinct(F.substring_index("file_name", "/", 1)).alias("n_files"))
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -125,8 +117,3 @@ def _is_path(field: Column) -> Column:
     for space in " \n\v\f\r":
         valid &= ~field.contains(space)
     return valid
-
-
-def _depth(spark: SparkSession, path: str) -> int:
-    """The number of slash-separated parts in the full form of a path."""
-    return len(files.locate(spark, path)[1].toString().rstrip("/").split("/"))

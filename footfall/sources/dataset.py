@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.text import null_if_marker
 from footfall.sources import files
-from footfall.sources.access_log import LINE_SCHEMA, days_observed, parse_requests
+from footfall.sources.access_log import LINE_SCHEMA
+from footfall.sources.logs import TableLog
 
 TABLE_SCHEMAS = {
     "log_lines": LINE_SCHEMA,
@@ -45,14 +45,14 @@ class Dataset:
         """One of the tables of `TABLE_SCHEMAS`."""
         return read_input(self.spark, self.path(name), name)
 
+    def log(self) -> TableLog:
+        """The access log."""
+        return TableLog(self.table("log_lines"))
+
     def requests(self) -> DataFrame:
-        """The parsed requests of `log_lines`."""
-        return parse_requests(self.table("log_lines"))
+        """The parsed requests of the log."""
+        return self.log().requests()
 
     def interest(self) -> DataFrame:
         """`interest_points` as `(corp_id, product_id, score)`."""
         return self.table("interest_points").withColumnRenamed("points", "score")
-
-    def days_observed(self) -> int:
-        """The number of daily files in `log_lines`."""
-        return days_observed(self.table("log_lines"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 
@@ -104,7 +105,7 @@ class KeyedTable(_CommittedTable):
         commits = self._live_commits()
         versions = self._read(commits)
         if within is not None:
-            versions = versions.join(within, within.columns, "left_semi")
+            versions = lookup(versions, within, within.columns, "left_semi")
         if len(commits) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)

@@ -1,29 +1,39 @@
 """Lines of UTF-8 text, from a file or from all files below a folder.
 
 A line ends at a line feed, with or without a carriage return before it. Compressed files are
-recognised by their suffix.
+recognised by their suffix. A `file_name` is a file's path below the folder.
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources import files
+
 # `monotonically_increasing_id` keeps a row's position within its task in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name` of every file that is not empty. No file is opened."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.where(F.col("length") > 0).select(_file_name(spark, path).alias("file_name"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One `line_text` per line."""
     return _scan(spark, path).select(_line_text())
 
 
-def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Each `line_text` with its `source_file`, the `block_start` of its split, and its `line_in_block` from 0.
+def read_blocks(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+    """Each `line_text` with its `file_name`, the `block_start` of its split, and its `line_in_block` from 0.
 
     Spark's text source has no line numbers. A row's position in its task serves as one, provided
     that no task reads two splits. The scan is therefore defined in a session of its own, whose
     settings keep Spark from packing small files together, and passed to `spark` as a global view.
+    With `only`, files of other names are not opened.
     """
     scanning = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -31,9 +41,12 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
             scanning.conf.set(key, value)
     scanning.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
     scanning.conf.unset("spark.sql.files.maxPartitionNum")
+
+    file_name = _file_name(spark, path)
+    scan = _scan(scanning, path) if only is None else _scan(scanning, path).where(file_name.isin(*only))
     view = f"footfall_{uuid.uuid4().hex}"
-    _scan(scanning, path).select(
-        F.col("_metadata.file_path").alias("source_file"),
+    scan.select(
+        file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("line_in_block"),
         _line_text(),
@@ -50,3 +63,15 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 def _line_text() -> Column:
     line = F.col("value")
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """A row's file, relative to the deepest folder in `path` that is not given as a pattern."""
+    file_system, folder = files.locate(spark, path)
+    while not (folder.isRoot() or file_system.isDirectory(folder)):
+        folder = folder.getParent()
+    depth = len(folder.toString().rstrip("/").split("/"))
+    uri = F.col("_metadata.file_path")
+    relative = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
+    # In a URI, unlike in a form, a plus sign stands for itself.
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))

@@ -9,7 +9,7 @@ from footfall.functions.clock import HOURS_PER_DAY, day_of
 from footfall.operators.engagement import daily_presence, silences
 from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, status_from_days
 from footfall.operators.requests import customer_requests
-from footfall.sources.access_log import days_observed, parse_requests
+from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import AppendTable, KeyedTable
 from footfall.streaming.live_view import LiveView
 
@@ -49,7 +49,7 @@ class ActivityStatus(LiveView):
         self._files.append(batch.where(is_file), label)
         self._days.upsert(batch.where(~is_file), label)
 
-        n_days = days_observed(self._files.read())
+        n_days = self._files.read().distinct().count()
         touched = batch.where(~is_file).select(_CUSTOMER)
         judged = status_from_days(self._days.read(within=touched), n_days, self._rule)
         status = self._rule.status(n_days)

@@ -27,7 +27,7 @@ class SearchConversion(LiveView):
         self._follow_seconds = follow_seconds
         count_schema = "keyword string, searches bigint, converted bigint"
         self._counts = KeyedTable(spark, self.path("counts"), count_schema, ["keyword"])
-        event_schema = "corp_id string, slot bigint, day date, second bigint, keyword string"
+        event_schema = "corp_id string, slot bigint, day date, second bigint, keyword string, count bigint"
         self._events = AppendTable(spark, self.path("events"), event_schema)
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -40,6 +40,9 @@ class SearchConversion(LiveView):
         second = at - slot * self._follow_seconds
         return events.select(*_SLOT, day_of(slot_start).alias("day"), second.alias("second"), "keyword")
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy(batch.columns).count()
+
     def update(self, batch: DataFrame, label: str) -> None:
         earlier = lookup(self._events.read().where(on_days_of(batch)), batch.select(_SLOT).distinct(), _SLOT)
         events = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
@@ -68,5 +71,6 @@ class SearchConversion(LiveView):
         searches = lookup(events.where(F.col("keyword").isNotNull()), slots, _SLOT, "left")
         newly_converted = converts(F.col("after")) & (is_new | ~converts(F.col("before")))
         return searches.groupBy("keyword").agg(
-            F.count_if(is_new).alias("searches"), F.count_if(newly_converted).alias("converted")
+            F.sum(F.when(is_new, F.col("count")).otherwise(0)).alias("searches"),
+            F.sum(F.when(newly_converted, F.col("count")).otherwise(0)).alias("converted"),
         )

@@ -16,6 +16,9 @@ from footfall.sources.access_log import (
 from footfall.sources.lasting import AppendTable
 from footfall.streaming.live_view import LiveView, on_days_of
 
+# Two requests that agree in these columns are copies.
+_IDENTITY = ("app", "corp_id", "path", "args", "ts")
+
 
 class LogIngest(LiveView):
     """Sends every line either to `requests`, a typed table divided by day, or to `quarantine`."""
@@ -51,15 +54,16 @@ class DistinctRequests(LiveView):
         self.kept = AppendTable(spark, self.path("kept"), f"{REQUEST_SCHEMA}, day date")
         self._received = AppendTable(spark, self.path("received"), "app string, day date, received bigint")
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        requests = customer_requests(parse_requests(lines))
-        return requests.select("app", "corp_id", "path", "args", "ts", day_of(F.col("ts")).alias("day"))
+    def condense(self, batch: DataFrame) -> DataFrame:
+        requests = customer_requests(parse_requests(batch))
+        return requests.groupBy(*_IDENTITY, day_of(F.col("ts")).alias("day")).agg(F.count("*").alias("received"))
 
     def update(self, batch: DataFrame, label: str) -> None:
         known = self.kept.read().where(on_days_of(batch))
+        unseen = batch.join(known, [batch[name].eqNullSafe(known[name]) for name in _IDENTITY], "left_anti")
         # Sorted by day, the row groups of other days are skipped by their statistics.
-        self.kept.append(batch.distinct().subtract(known).sortWithinPartitions("day"), label)
-        self._received.append(batch.groupBy("app", "day").agg(F.count("*").alias("received")), label)
+        self.kept.append(unseen.sortWithinPartitions("day"), label)
+        self._received.append(batch.groupBy("app", "day").agg(F.sum("received").alias("received")), label)
 
     def read(self) -> DataFrame:
         """Per app and day: the requests `received`, and the distinct ones `kept`."""

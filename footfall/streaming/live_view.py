@@ -53,9 +53,13 @@ class LiveView(ABC):
         """The part that runs as a streaming query. An aggregation passes on the rows that a batch changed."""
         return lines
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce one batch of the transformed stream to what `update` needs, before it is stored."""
+        return batch
+
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
-        """Apply one batch of the transformed stream to the tables."""
+        """Apply one condensed batch to the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -80,4 +84,4 @@ class LiveView(ABC):
         # Storing the batch runs its stateful operators exactly once, even if every table skips it,
         # and hands it to the main session, where adaptive execution is on.
         with scratch_scope(self.spark):
-            self.update(materialize(batch, self.spark), f"batch_{batch_id}")
+            self.update(materialize(self.condense(batch), self.spark), f"batch_{batch_id}")

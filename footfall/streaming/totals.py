@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.clock import moment
-from footfall.operators.interest import earned_interest
-from footfall.operators.requests import click_events, search_events
+from footfall.operators.interest import click_counts, earned_interest
+from footfall.operators.requests import search_events
 from footfall.operators.search import prefix_heat
 from footfall.operators.traffic import hourly_hits
 from footfall.sources.access_log import parse_requests
@@ -42,10 +42,10 @@ class PrefixScores(LiveView):
         self._scores = KeyedTable(spark, self.path("scores"), "prefix string, score double, searches bigint", ["prefix"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return search_events(parse_requests(lines)).select("keyword", "ts")
+        return prefix_heat(search_events(parse_requests(lines)), moment(self._as_of))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self._scores.add(prefix_heat(batch, moment(self._as_of)), label)
+        self._scores.upsert(batch, label)
 
     def read(self) -> DataFrame:
         """`(prefix, score, searches)`."""
@@ -61,8 +61,8 @@ class InterestScores(LiveView):
         schema = "corp_id string, product_id string, direct bigint, inherited bigint, score bigint"
         self._scores = KeyedTable(spark, self.path("scores"), schema, ["corp_id", "product_id"])
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return click_events(parse_requests(lines)).drop("ts")
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return click_counts(parse_requests(batch))
 
     def update(self, batch: DataFrame, label: str) -> None:
         self._scores.add(earned_interest(batch, self._subscriptions), label)

@@ -1,5 +1,6 @@
 """The jobs from text files to written output, through the command line where a user would go that way."""
 
+import gzip
 import subprocess
 import sys
 from datetime import date, datetime
@@ -15,6 +16,7 @@ from footfall.jobs.refresh import InterestStore, RecommendationStore
 from footfall.operators.interest import INTEREST_SCHEMA
 from footfall.sources.access_log import LINE_SCHEMA
 from footfall.sources.dataset import TABLE_SCHEMAS
+from footfall.sources.logs import TableLog
 from tests.support import (
     COMMENT,
     StoppedError,
@@ -155,7 +157,7 @@ def test_each_delivery_is_scored_as_of_its_own_time_and_replaces_itself(spark, t
 
     def deliver(**hours: int) -> list[tuple]:
         listing = table(spark, TABLE_SCHEMAS["log_files"], [(name, NOON.replace(hour=h)) for name, h in hours.items()])
-        return rows(prefix_scores.accumulate_deliveries(lines, listing, str(tmp_path)))
+        return rows(prefix_scores.accumulate_deliveries(TableLog(lines), listing, str(tmp_path)))
 
     assert deliver(a=14, b=16) == [("x", 0.75, 2)]
     assert deliver(a=11) == [("x", 0.25, 1)]
@@ -166,7 +168,7 @@ def test_request_store_takes_new_deliveries_only_and_replaces_a_file_that_comes_
 
     def load(content: dict[str, list[str]], **days: int) -> None:
         lines = table(spark, LINE_SCHEMA, [row for name, texts in content.items() for row in file_lines(name, texts)])
-        store.load(lines, table(spark, TABLE_SCHEMAS["log_files"], [(n, NOON.replace(day=d)) for n, d in days.items()]))
+        store.load(TableLog(lines), table(spark, TABLE_SCHEMAS["log_files"], [(n, NOON.replace(day=d)) for n, d in days.items()]))
 
     load({"a": [line(), line()], "b": [line()]}, a=21)
     with stop_after_commit(1), pytest.raises(StoppedError):
@@ -184,13 +186,31 @@ def test_interest_store_adds_each_file_once_across_stops_and_overlapping_runs(sp
     none = table(spark, TABLE_SCHEMAS["product_subscriptions"], [])
     first, second = file_lines("a", [click(1, "old,new")]), file_lines("b", [click(1, "new")])
     with stop_after_commit(1), pytest.raises(StoppedError):
-        store.merge(table(spark, LINE_SCHEMA, first), none)
+        store.merge(TableLog(table(spark, LINE_SCHEMA, first)), none)
     assert rows(store.read()) == [("1", "idle", 0, "kept"), ("1", "old", -5, "kept")]
     for lines in (first, first + second, second):
-        store.merge(table(spark, LINE_SCHEMA, lines), none)
+        store.merge(TableLog(table(spark, LINE_SCHEMA, lines)), none)
     assert rows(store.read()) == [("1", "idle", 0, "kept"), ("1", "new", 10, "inserted"), ("1", "old", 0, "updated")]
 
 
+def test_incremental_jobs_never_open_a_text_file_twice(spark, subscriptions, tmp_path):
+    log, points = tmp_path / "log", write_text(tmp_path / "points.tsv", ["1\t2\t1"])
+    log.mkdir()
+    listing = []
+    for name in ("a.log.gz", "b.log.gz"):
+        (log / name).write_bytes(gzip.compress("\n".join([COMMENT, click(1, 2), search(1, "x")]).encode()))
+        listing.append(f"{name}\t{NOON}")
+        deliveries = write_text(tmp_path / "deliveries.tsv", listing)
+        run("access-log-incremental-load", log, deliveries, tmp_path / "requests")
+        run("score-deliveries", log, deliveries, tmp_path / "prefixes", "--only", name)
+        run("interest-incremental-merge", points, log, subscriptions, tmp_path / "interest")
+        # Deliberately corrupted for the test: a job that opened the file again would fail.
+        (log / name).write_bytes(b"no longer an archive")
+    assert rows(RequestStore(spark, str(tmp_path / "requests")).summary()) == [(NOON.date(), 4, 2, NOON)]
+    assert rows(prefix_scores.prefix_totals(spark, str(tmp_path / "prefixes"))) == [("x", 2.0, 2)]
+    assert rows(InterestStore(spark, str(tmp_path / "interest")).read()) == [("1", "2", 11, "updated")]
+
+
 def test_publishing_reports_only_what_changed(spark, tmp_path):
     def interest(extra: str):
         return table(spark, INTEREST_SCHEMA, [*[(c, p, 1) for c in "12" for p in "ab"], ("2", extra, 1)])

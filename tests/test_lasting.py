@@ -1,7 +1,6 @@
 """Lasting tables under replays and stops."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from footfall.sources.lasting import AppendTable, BatchTable, KeyedTable
 from tests.support import StoppedError, rows, stop_after_commit, table

@@ -61,7 +61,7 @@ def test_direct_clicks_earn_five_and_subscriptions_inherit_their_category(spark)
     contributions = interest.interest_contributions(activity)
     assert rows(contributions) == [("11", "2", "direct", 15), ("11", "2", "inherited", 2), ("11", "23", "direct", 5)]
     assert rows(interest.interest_scores(contributions)) == [("11", "2", 17), ("11", "23", 5)]
-    earned = interest.earned_interest(requests.click_events(log), subscriptions)
+    earned = interest.earned_interest(interest.click_counts(log), subscriptions)
     assert rows(earned) == [("11", "2", 15, 2, 17), ("11", "23", 5, 0, 5)]
 
 
