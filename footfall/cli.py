@@ -120,10 +120,11 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None
 
 def _values(function: Callable, given: dict) -> dict:
     """The keyword arguments for a function or dataclass, from the parsed command line."""
-    return {
-        p.name: p.annotation(**_values(p.annotation, given)) if dataclasses.is_dataclass(p.annotation) else given[p.name]
-        for p in _parameters(function)
-    }
+    values = {}
+    for parameter in _parameters(function):
+        name, kind = parameter.name, parameter.annotation
+        values[name] = kind(**_values(kind, given)) if dataclasses.is_dataclass(kind) else given[name]
+    return values
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:

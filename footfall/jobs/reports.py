@@ -1,7 +1,7 @@
 """The counting reports of a log folder, written as headerless tab-separated text."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,27 +103,29 @@ def log_reports(
     """
     if unknown := set(reports) - set(LOG_REPORT_COUNTS):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(LOG_REPORT_COUNTS)}")
+    names = list(dict.fromkeys(reports or LOG_REPORT_COUNTS))
+    source = inputs.log(spark, log)
+    due = [name for name in names if not files.is_finished(spark, files.join(output, name))]
+    if due:
+        requests = source.requests().select("app", "corp_id", "path", "args", "ts")
+        _write_reports(materialize(requests) if len(due) > 1 else requests, source.days_observed(), rule, output, due)
+    manifest = reduce(DataFrame.union, [_manifest_row(spark, output, name) for name in names])
+    if len(names) < len(LOG_REPORT_COUNTS):
+        return manifest
+    stored = run_stage(spark, output, "manifest", lambda path: write_table(manifest, path))
+    return read_table(spark, stored, "report string, n_rows bigint, total bigint")
 
-    @cache
-    def requests() -> DataFrame:
-        return materialize(inputs.requests(spark, log).select("app", "corp_id", "path", "args", "ts"))
-
-    def inactive() -> DataFrame:
-        return inactivity.inactive_customers(requests(), inputs.log(spark, log).days_observed(), rule)
 
+def _write_reports(requests: DataFrame, n_days: int, rule: ActivityRule, output: str, names: Sequence[str]) -> None:
     writers = {
-        "hits_by_app": lambda path: write_table(traffic.hits_by_app(requests()), path),
-        "hits_by_hour": lambda path: write_table(traffic.hits_by_hour(requests()), path),
-        "click_counts": lambda path: write_table(_click_report(requests()), path),
-        "group_search_counts": lambda path: write_table(_group_report(requests()), path),
-        "inactive_customers": lambda path: _write_inactive(inactive(), path),
+        "hits_by_app": lambda path: write_table(traffic.hits_by_app(requests), path),
+        "hits_by_hour": lambda path: write_table(traffic.hits_by_hour(requests), path),
+        "click_counts": lambda path: write_table(_click_report(requests), path),
+        "group_search_counts": lambda path: write_table(_group_report(requests), path),
+        "inactive_customers": lambda path: _write_inactive(inactivity.inactive_customers(requests, n_days, rule), path),
     }
-    folders = {name: run_stage(spark, output, name, writers[name]) for name in reports or writers}
-    manifest = reduce(DataFrame.union, [_manifest_row(spark, folder, name) for name, folder in folders.items()])
-    if len(folders) < len(writers):
-        return manifest
-    stored = run_stage(spark, output, "manifest", lambda path: write_table(manifest, path))
-    return read_table(spark, stored, "report string, n_rows bigint, total bigint")
+    for name in names:
+        run_stage(requests.sparkSession, output, name, writers[name])
 
 
 def _click_report(requests: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def _write_inactive(inactive: DataFrame, path: str) -> None:
     write_by_app(inactive.select("app", "corp_id", times.alias("times")), path)
 
 
-def _manifest_row(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _manifest_row(spark: SparkSession, output: str, name: str) -> DataFrame:
     total = F.coalesce(F.sum(F.expr(LOG_REPORT_COUNTS[name])), F.lit(0))
-    report = read_report(spark, folder, name)
+    report = read_report(spark, files.join(output, name), name)
     return report.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), total.alias("total"))

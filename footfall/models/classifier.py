@@ -19,10 +19,8 @@ def train(examples: DataFrame, features: Features, label: str, model_path: str,
     and give a sensible model when there are no examples yet or all have the same label.
     """
     is_positive = F.col("id") == 1
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *[F.when(is_positive, positive).otherwise(negative).alias(name) for name, (negative, positive) in features.items()],
-        is_positive.alias(label),
-    )
+    plain_cases = [F.when(is_positive, yes).otherwise(no).alias(name) for name, (no, yes) in features.items()]
+    prior = examples.sparkSession.range(2, numPartitions=1).select(*plain_cases, is_positive.alias(label))
     rows = examples.select(prior.columns).union(prior)
     training = rows.select(_vector(features), F.col(label).cast("double").alias("label"))
     LogisticRegression(regParam=reg_param, maxIter=50, tol=1e-4).fit(training).save(model_path)
@@ -44,11 +42,10 @@ def auc_report(scored: DataFrame, label: str, *scores: str) -> DataFrame:
     def row(score: str) -> Column:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
         auc = evaluator.evaluate(numeric) if 0 < positives < cases else None
-        return F.struct(
-            F.lit(score).alias("score"), F.lit(auc).cast("double").alias("auc"), F.lit(cases).cast("long").alias("cases")
-        )
+        return F.struct(F.lit(score), F.lit(auc).cast("double"), F.lit(cases).cast("long"))
 
-    return scored.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*map(row, scores))))
+    report = scored.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*map(row, scores))))
+    return report.toDF("score", "auc", "cases")
 
 
 def _vector(features: Features) -> Column:

@@ -55,7 +55,9 @@ def pair_features(pairs: DataFrame, register: DataFrame) -> DataFrame:
     names = _weighted_words(register, "exact").join(_weighted_words(cleaned, "loose"), "name_id", "left")
     both = lookup(pairs, with_suffix(names, "a"), ["name_id_a"], "left")
     both = lookup(both, with_suffix(names, "b"), ["name_id_b"], "left")
-    matched = both.withColumns({"matched_a": _matched("loose_a", "loose_b"), "matched_b": _matched("loose_b", "loose_a")})
+    matched = both.withColumns(
+        {"matched_a": _matched("loose_a", "loose_b"), "matched_b": _matched("loose_b", "loose_a")}
+    )
 
     shared = _weight(F.array_intersect("exact_a", "exact_b"))
     covers = [F.try_divide(_weight(F.col(f"matched_{side}")), _weight(F.col(f"loose_{side}"))) for side in "ab"]

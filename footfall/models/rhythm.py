@@ -25,7 +25,8 @@ def usage_rhythm_segments(requests: DataFrame, output: str, segments: int = 4, m
     nearest = _nearest_segment(customers, points, segments)
     placed = nearest.withColumn("segment", F.when(has_rhythm, F.col("segment")))
     mean_rhythm = F.array(*[F.avg(F.get("rhythm", hour)) for hour in range(HOURS_PER_DAY)])
-    summary = placed.where(has_rhythm).groupBy("segment").agg(F.count("*").alias("customers"), mean_rhythm.alias("rhythm"))
+    by_segment = placed.where(has_rhythm).groupBy("segment")
+    summary = by_segment.agg(F.count("*").alias("customers"), mean_rhythm.alias("rhythm"))
     files.write_parquet(summary, files.join(output, "segments"))
     return placed.select("corp_id", "hits", "peak_hour", "segment")
 

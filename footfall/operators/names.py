@@ -109,7 +109,9 @@ def lead_best_match(leads: DataFrame, register: DataFrame, max_distance: float =
     )
 
 
-def name_clusters(register: DataFrame, max_distance: float = MAX_NAME_DISTANCE, max_steps: int = MAX_STEPS) -> DataFrame:
+def name_clusters(
+    register: DataFrame, max_distance: float = MAX_NAME_DISTANCE, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Resolve a register into firms by following chains of `weighted_dice_join` matches.
 
     Each `name_id` gets its cluster's smallest id, its number of `members` and its most frequent
@@ -118,8 +120,8 @@ def name_clusters(register: DataFrame, max_distance: float = MAX_NAME_DISTANCE,
     rule = dice_within(max_distance)
     index = _index_names(register, "name_id", "company_name", token_weights(register, "company_name"))
     groups = linked_groups(index, matching_sets(index, rule), max_steps).withColumnRenamed("id", "name_id")
-    placed = register.join(groups, "name_id", "left")
-    placed = materialize(placed.select("name_id", F.coalesce("group_id", "name_id").alias("cluster_id"), "company_name"))
+    cluster_id = F.coalesce("group_id", "name_id").alias("cluster_id")
+    placed = materialize(register.join(groups, "name_id", "left").select("name_id", cluster_id, "company_name"))
     spellings = placed.groupBy("cluster_id", "company_name").count()
     clusters = spellings.groupBy("cluster_id").agg(
         F.sum("count").alias("members"),

@@ -22,7 +22,7 @@ def robot_scores(requests: DataFrame, threshold: float = 0.6) -> DataFrame:
     Each sign lies between 0 and 1:
 
         around_the_clock   the entropy of the hours of day in use, 1 if all are used alike
-        restlessness       the share of the hours with a request, on days that have any
+        restlessness       the share of a day's hours that have a request, busy days counting most
         unusual_paths      the share of requests that go to paths the typical customer would not use
                            as much (the total variation distance between the two mixes)
     """
@@ -49,8 +49,9 @@ def _timing_signs(counts: DataFrame) -> DataFrame:
     spread = by_hour.groupBy("corp_id").agg(
         hits.alias("hits"), F.round(entropy / math.log(HOURS_PER_DAY), 12).alias("around_the_clock")
     )
-    by_day = counts.groupBy("corp_id", "day").agg(F.count_distinct("hour").alias("hours"))
-    pace = by_day.groupBy("corp_id").agg((F.avg("hours") / HOURS_PER_DAY).alias("restlessness"))
+    by_day = counts.groupBy("corp_id", "day").agg(F.count_distinct("hour").alias("hours"), hits.alias("count"))
+    hours_in_use = F.sum(F.col("hours") * F.col("count")) / hits
+    pace = by_day.groupBy("corp_id").agg((hours_in_use / HOURS_PER_DAY).alias("restlessness"))
     return spread.join(pace, "corp_id")
 
 

@@ -54,7 +54,9 @@ def top_prefixes(scores: DataFrame, k: int = 10, starts_with: str | None = None)
     return _hottest(lists, "starts_with", "prefix", k).select("starts_with", "place", "prefix", "score")
 
 
-def typeahead_suggestions(searches: DataFrame, as_of: datetime, k: int = 10, max_len: int = MAX_PREFIX_LEN) -> DataFrame:
+def typeahead_suggestions(
+    searches: DataFrame, as_of: datetime, k: int = 10, max_len: int = MAX_PREFIX_LEN
+) -> DataFrame:
     """For every prefix that a customer may have typed, the `k` hottest whole keywords that complete it."""
     keywords = _with_heat(searches, moment(as_of)).groupBy("keyword").agg(F.sum("heat").alias("score"))
     completions = keywords.withColumn("prefix", F.explode(prefixes(F.col("keyword"), max_len)))

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.plans.workspace import scratch_scope
 from footfall.sources import files
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,8 @@ def run_stage(spark: SparkSession, output: str, name: str, write: Callable[[str]
         return folder
     if files.exists(spark, folder):
         files.rename(spark, folder, files.join(output, f"_unfinished-{name}-{uuid.uuid4().hex}"))
-    write(folder)
+    with scratch_scope():
+        write(folder)
     files.mark_finished(spark, folder)
     return folder
 

@@ -8,14 +8,16 @@ Spark sees its true size when it decides whether to broadcast it.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.sources import files
 
-_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,31 +32,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new, empty folder in the shared one, and remove it when the block ends."""
+    folder = _new_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, path = files.locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts as long as the enclosing `scratch_scope`, or the application."""
-    folder = files.join(shared_folder(spark), f"footfall-{uuid.uuid4().hex}")
+    """Make a new, empty folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(temporary_folder(spark))
+    folder = _new_folder(spark)
     file_system, path = files.locate(spark, folder)
-    file_system.mkdirs(path)
-    scope = _scope_folders.get()
-    if scope is None:
-        file_system.deleteOnExit(path)
-    else:
-        scope.append(folder)
+    file_system.deleteOnExit(path)
     return folder
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as a long-lived stream must."""
-    made: list[str] = []
-    token = _scope_folders.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _scope_folders.reset(token)
-        for folder in made:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -63,3 +67,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = files.join(scratch_folder(spark), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, and so removes from joins and unions."""
+    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    folder = files.join(shared_folder(spark), f"footfall-{uuid.uuid4().hex}")
+    files.make_folder(spark, folder)
+    return folder

@@ -33,6 +33,18 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 HOURLY_ACTIVITY_SQL = f"WITH {STATUSES} SELECT * FROM hours"
 
 
+def inactive_customer_lines(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:
+    """The per-app lists of inactive customers, exactly as a reader of the written files gets them."""
+    listed = files.join(keep_in or scratch_folder(spark), "inactive_customers")
+    reports.inactive_customers(spark, Dataset(spark, data_dir).path("log_lines"), listed)
+    return reports.read_report(spark, listed, "inactive_customers")
+
+
+INACTIVE_CUSTOMER_LINES_SQL = f"""WITH {STATUSES}
+SELECT app, corp_id, string_agg(ts::VARCHAR, ',' ORDER BY ts) AS times
+FROM statuses JOIN visits USING (app, corp_id) WHERE status <> 'active' GROUP BY ALL"""
+
+
 def inactive_counts(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:
     """The number of inactive customers per app, counted from the per-app files that list them."""
     folder = keep_in or scratch_folder(spark)
@@ -77,7 +89,8 @@ weeks AS (
     FROM days GROUP BY ALL)
 SELECT app, week_start, coalesce(earlier.status, 'absent') AS previous_status,
        coalesce(weeks.status, 'absent') AS status, count(*) AS customers
-FROM weeks FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM weeks) earlier USING (app, corp_id, week_start)
+FROM weeks FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM weeks) earlier
+     USING (app, corp_id, week_start)
 GROUP BY ALL"""
 
 

@@ -49,7 +49,8 @@ clicks AS (
     SELECT corp_id, product_id, NULL::VARCHAR AS parent_id, ts FROM product_clicks
     UNION ALL SELECT corp_id, NULL, parent_id, ts FROM category_clicks),
 click_counts AS (SELECT corp_id, product_id, parent_id, count(*) AS clicks FROM clicks GROUP BY ALL),
-group_searches AS (SELECT corp_id, group_id, count(*) AS searches FROM searches WHERE group_id IS NOT NULL GROUP BY ALL)"""
+group_searches AS (
+    SELECT corp_id, group_id, count(*) AS searches FROM searches WHERE group_id IS NOT NULL GROUP BY ALL)"""
 
 HEAT = f"""{EVENTS},
 heated AS (

@@ -13,7 +13,8 @@ from footfall.sources.dataset import Dataset
 _REGISTER_COLUMNS = ("name_id", "company_name")
 
 _TOKENS = """
-tokens AS (FROM (SELECT name_id, unnest(string_split(company_name, ' ')) AS token FROM company_names) WHERE token <> ''),
+tokens AS (
+    FROM (SELECT name_id, unnest(string_split(company_name, ' ')) AS token FROM company_names) WHERE token <> ''),
 weights AS (SELECT token, count(*) AS freq, 1 / (ln(count(*)) + 1) AS weight FROM tokens GROUP BY ALL),
 words AS (
     SELECT DISTINCT name_id, token, weight, count(*) OVER (PARTITION BY name_id) AS size,
@@ -83,7 +84,8 @@ lead_words AS (
 near AS (
     SELECT lead_id, name_id, abs(round(1 - 2 * sum(weight) / min(l.total + w.total), 9)) AS distance
     FROM lead_words l JOIN words w USING (token) GROUP BY ALL HAVING distance <= 0.5)
-SELECT lead_id, first(name_id ORDER BY distance, name_id) AS name_id, min(distance) AS distance, count(name_id) AS matches
+SELECT lead_id, first(name_id ORDER BY distance, name_id) AS name_id, min(distance) AS distance,
+       count(name_id) AS matches
 FROM lead_names LEFT JOIN near USING (lead_id) GROUP BY ALL"""
 
 

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs import inputs, refresh
 from footfall.jobs import recommendations as jobs
-from footfall.jobs import refresh
 from footfall.models import next_product
 from footfall.operators import recommend
 from footfall.operators.inactivity import customer_status
@@ -28,7 +28,18 @@ def build_activity(spark: SparkSession, data_dir: str, *, keep_in: str | None =
 BUILD_ACTIVITY_SQL = f"""WITH {EVENTS}, {SUBSCRIPTIONS}
 SELECT corp_id, product_id, parent_id, count(*) AS clicks, ts::DATE AS click_date FROM clicks GROUP BY ALL
 UNION ALL
-SELECT *, NULL, NULL FROM subscriptions SEMI JOIN category_clicks USING (corp_id, parent_id) WHERE product_id IS NOT NULL"""
+SELECT *, NULL, NULL FROM subscriptions SEMI JOIN category_clicks USING (corp_id, parent_id)
+WHERE product_id IS NOT NULL"""
+
+
+def exported_activity(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:
+    """The activity export of `build_activity`, as the contribution job reads it back from text."""
+    folder = keep_in or scratch_folder(spark)
+    build_activity(spark, data_dir, keep_in=folder)
+    return inputs.activity(spark, files.join(folder, "activity"))
+
+
+EXPORTED_ACTIVITY_SQL = BUILD_ACTIVITY_SQL
 
 
 def interest_scores(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import requests
+from footfall.operators.requests import GROUP_INDEX, KEYWORD_INDEX
 from footfall.queries.definitions import EVENTS, REQUESTS
 from footfall.sources.access_log import file_census
 from footfall.sources.dataset import Dataset
@@ -27,7 +28,8 @@ SELECT (SELECT count(DISTINCT file_name) FROM log_lines) AS n_files,
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request, labelled by whether it names a customer and carries arguments."""
-    return requests.classify_requests(Dataset(spark, data_dir).requests()).select("file_name", "line_no", "app", "shape")
+    labelled = requests.classify_requests(Dataset(spark, data_dir).requests())
+    return labelled.select("file_name", "line_no", "app", "shape")
 
 
 CLASSIFY_REQUESTS_SQL = f"""WITH {REQUESTS}
@@ -51,7 +53,8 @@ def filter_requests(
 
 
 FILTER_REQUESTS_SQL = f"""WITH {REQUESTS}
-SELECT * EXCLUDE (day) FROM requests WHERE corp_id IS NOT NULL AND regexp_full_match(path, '{"|".join(BROWSING_PATHS)}')"""
+SELECT * EXCLUDE (day) FROM requests
+WHERE corp_id IS NOT NULL AND regexp_full_match(path, '{"|".join(BROWSING_PATHS)}')"""
 
 
 def product_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +73,11 @@ def category_click_events(spark: SparkSession, data_dir: str) -> DataFrame:
 CATEGORY_CLICK_EVENTS_SQL = f"WITH {EVENTS} SELECT * FROM category_clicks"
 
 
-def search_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_events(
+    spark: SparkSession, data_dir: str, *, group_index: int = GROUP_INDEX, keyword_index: int = KEYWORD_INDEX
+) -> DataFrame:
     """The group and keyword of each search."""
-    return requests.search_events(Dataset(spark, data_dir).requests())
+    return requests.search_events(Dataset(spark, data_dir).requests(), group_index, keyword_index)
 
 
 SEARCH_EVENTS_SQL = f"WITH {EVENTS} SELECT * EXCLUDE (file_name) FROM searches"

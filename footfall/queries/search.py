@@ -21,7 +21,8 @@ def ordered_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDERED_GROUP_REPORT_SQL = f"""WITH {EVENTS}
-SELECT row_number() OVER (ORDER BY strlen(corp_id), corp_id, strlen(group_id), group_id) AS seq, * FROM group_searches"""
+SELECT row_number() OVER (ORDER BY strlen(corp_id), corp_id, strlen(group_id), group_id) AS seq, *
+FROM group_searches"""
 
 
 def top_prefixes(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:

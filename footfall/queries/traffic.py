@@ -20,7 +20,8 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRAFFIC_ROLLUP_SQL = f"""WITH {REQUESTS}
 SELECT CASE grouping(app, path, day) WHEN 0 THEN 'day' WHEN 1 THEN 'path' WHEN 3 THEN 'app' ELSE 'all' END AS grain,
-       app, path, day, count(*) AS hits, count(*) - count(corp_id) AS anonymous_hits, count(DISTINCT corp_id) AS customers
+       app, path, day, count(*) AS hits, count(*) - count(corp_id) AS anonymous_hits,
+       count(DISTINCT corp_id) AS customers
 FROM requests GROUP BY ROLLUP (app, path, day) HAVING count(*) > 0"""
 
 

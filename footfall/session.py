@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python line of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again, whose generated classes outnumber the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -31,6 +31,12 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output folder already exists: {path}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and any missing folders above it."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new name on the same file system."""
     file_system, source_path = locate(spark, source)

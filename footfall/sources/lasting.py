@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.plans.joins import lookup
-from footfall.plans.workspace import materialize
+from footfall.plans.workspace import materialize, no_rows
 from footfall.sources import files
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|part)-(\w+)-\w+")
@@ -61,9 +61,9 @@ class _CommittedTable:
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some updates, with a `commit` column that sorts in the order they were made."""
         schema = StructType(list(self._stored_schema)).add("commit", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
         if not commits:
-            return self.spark.range(0).select([F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[commit.folder for commit in commits]).select(schema.names)
 
 
@@ -135,8 +135,8 @@ class KeyedTable(_CommittedTable):
         old, new = F.col("_old"), F.col("_new")
         both = self.read(within).select(*self._key, row.alias("_old"))
         both = both.join(rows.select(*self._key, row.alias("_new")), self._key, "full")
-        changed = both.where(~old.eqNullSafe(new)).select(F.coalesce(new, old).alias("row"), new.isNull().alias("removed"))
-        self._change(changed.select("row.*", "removed"), label)
+        changed = both.where(~old.eqNullSafe(new)).withColumn("_row", F.coalesce(new, old))
+        self._change(changed.select("_row.*", new.isNull().alias("removed")), label)
 
     def _change(self, changes: DataFrame, label: str) -> None:
         self._write(changes, label)
@@ -156,7 +156,9 @@ class BatchTable:
     batch's current rows. The ledger is written last, so the rows of a stopped load never show.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, ledger_schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, ledger_schema: str, partition_by: str | None = None
+    ):
         self._batch = StructType.fromDDL(ledger_schema).names[0]
         self._rows = AppendTable(spark, files.join(path, "rows"), f"{schema}, load_id string", partition_by)
         self._ledger = KeyedTable(spark, files.join(path, "ledger"), f"{ledger_schema}, load_id string", [self._batch])

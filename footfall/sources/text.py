@@ -4,12 +4,12 @@ A line ends at a line feed, with or without a carriage return before it. Compres
 recognised by their suffix. A `file_name` is a file's path below the folder.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.plans.workspace import no_rows
 from footfall.sources import files
 
 # `monotonically_increasing_id` keeps a row's position within its task in the lower 33 bits.
@@ -32,8 +32,8 @@ def read_blocks(spark: SparkSession, path: str, only: Sequence[str] | None = Non
 
     Spark's text source has no line numbers. A row's position in its task serves as one, provided
     that no task reads two splits. The scan is therefore defined in a session of its own, whose
-    settings keep Spark from packing small files together, and passed to `spark` as a global view.
-    With `only`, files of other names are not opened.
+    settings keep Spark from packing small files together. With `only`, files of other names are not
+    opened.
     """
     scanning = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -44,16 +44,14 @@ def read_blocks(spark: SparkSession, path: str, only: Sequence[str] | None = Non
 
     file_name = _file_name(spark, path)
     scan = _scan(scanning, path) if only is None else _scan(scanning, path).where(file_name.isin(*only))
-    view = f"footfall_{uuid.uuid4().hex}"
-    scan.select(
+    lines = scan.select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK).alias("line_in_block"),
         _line_text(),
-    ).createGlobalTempView(view)
-    lines = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    spark.catalog.dropGlobalTempView(view)
-    return lines
+    )
+    # A union belongs to the session of its first operand, so everything after the scan runs in `spark`.
+    return no_rows(spark, lines.schema).union(lines)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

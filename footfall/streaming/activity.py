@@ -34,8 +34,8 @@ class ActivityStatus(LiveView):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         """The changed days of customers, and one row with only a `file_name` for each file in the batch."""
-        ts = F.col("ts")
-        requests = customer_requests(parse_requests(lines)).select(*_CUSTOMER, day_of(ts).alias("day"), F.hour(ts).alias("hour"))
+        clock = [day_of(F.col("ts")).alias("day"), F.hour("ts").alias("hour")]
+        requests = customer_requests(parse_requests(lines)).select(*_CUSTOMER, *clock)
         per_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(HOURS_PER_DAY)])
         days = (
             requests.unionByName(lines.select("file_name"), allowMissingColumns=True)

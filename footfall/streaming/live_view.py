@@ -83,5 +83,5 @@ class LiveView(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs its stateful operators exactly once, even if every table skips it,
         # and hands it to the main session, where adaptive execution is on.
-        with scratch_scope(self.spark):
+        with scratch_scope():
             self.update(materialize(self.condense(batch), self.spark), f"batch_{batch_id}")

@@ -39,7 +39,8 @@ class PrefixScores(LiveView):
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime):
         super().__init__(spark, folder)
         self._as_of = as_of
-        self._scores = KeyedTable(spark, self.path("scores"), "prefix string, score double, searches bigint", ["prefix"])
+        schema = "prefix string, score double, searches bigint"
+        self._scores = KeyedTable(spark, self.path("scores"), schema, ["prefix"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return prefix_heat(search_events(parse_requests(lines)), moment(self._as_of))

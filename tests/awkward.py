@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from footfall.operators.requests import CATEGORY_PATH, PRODUCT_PATH, SEARCH_PATH
@@ -9,8 +10,9 @@ from tests.support import category_click, click, file_lines, line, search
 
 ROBOT = "900"
 CUSTOMERS = [str(number) for number in range(1, 25)] + ["007", "0"]
-ODD_IDS = [None, "", "NULL", "nUlL", " 7", "7 ", "７", "a,b", "[x]", "nullx", "\U0001f600", "￮"]
-KEYWORDS = ["steel", "steels", "Steel", "st", "red oak", "钢材", "étain", "étain", "\U0001f600\U0001f600", "￮"]
+ODD_IDS = [None, "", "NULL", "nUlL", " 7", "7 ", "\uff17", "a,b", "[x]", "nullx", "\U0001f600", "\uffee"]
+ODD_APPS = ["/", "shop", " /shop", "/a b", "/a\x0b", "/a\r", "/a\u00a0", "//", "/" + "x" * 300, ""]
+KEYWORDS = ["steel", "steels", "Steel", "st", "red oak", "钢材", "e\u0301tain", "étain", "\U0001f600\U0001f600", "\uffee"]
 ODD_TIMES = [
     "2024-03-10 02:30:00",
     "2024-11-03 01:30:00",
@@ -30,7 +32,7 @@ ODD_TIMES = [
     "2024-03-05T10:00:00",
     " 2024-03-05 10:00:00",
     "2024-03-05 10:00:0 ",
-    "２０２４-03-05 10:00:00",
+    "\uff12\uff10\uff12\uff14-03-05 10:00:00",
     "2024-03-05",
     " ",
     "",
@@ -49,10 +51,10 @@ ODD_ARGUMENTS = [
     '[{"parentID": "3"}]',
     "[a:b:c]",
     "[x:]",
-    '[1,"7",x," 　pad ",9]',
+    '[1,"7",x," \u3000pad ",9]',
     '[1,null,x," NULL "]',
     '[1,,x,"cut, here"]',
-    "[1,7 ,x,a\rb]",
+    "[1,7\u2028,x,a\rb]",
     "[1,7\x00,x,a\\tb]",
 ]
 
@@ -61,24 +63,23 @@ def tables() -> dict[str, list[tuple]]:
     chance = random.Random(11)
     lines = _log_lines(chance)
     listed = sorted({name for name, _, _ in lines} - {"unlisted.log"}) + ["empty.log"]
-    register = _names(chance, 90)
+    first_delivery = datetime(2024, 3, 10, 2, 30)
+    name_ids, review_days = range(-5, 131), [date(2024, 3, day) for day in range(18, 30)]
+
+    def pick(*columns: Sequence) -> tuple:
+        return tuple(map(chance.choice, columns))
+
+    subscription = [*CUSTOMERS, ROBOT, None, ""], [*"123456", *ODD_IDS], [*"123", None]
     return {
         "log_lines": lines,
-        "log_files": [(name, datetime(2024, 3, 10, 2, 30) + timedelta(days=5 * (i // 2))) for i, name in enumerate(listed)],
+        "log_files": [(name, first_delivery + timedelta(days=5 * (i // 2))) for i, name in enumerate(listed)],
         "activity_lines": list(enumerate(_activity_lines(chance))),
         "interest_points": _points(chance),
-        "product_subscriptions": [
-            (chance.choice([*CUSTOMERS, ROBOT, None, ""]), chance.choice([*"123456", *ODD_IDS]), chance.choice([*"123", None]))
-            for _ in range(250)
-        ],
-        "product_catalog": [("", "1", "marker")]
-        + [(str(number), chance.choice([*"123", None, "NULL"]), chance.choice(["ore", None])) for number in range(2, 30)],
-        "company_names": [(number - 5, name) for number, name in enumerate(register)],
+        "product_subscriptions": [pick(*subscription) for _ in range(250)],
+        "product_catalog": [(str(key), *pick([*"123", None, "NULL"], ["ore", None])) for key in ["", *range(2, 30)]],
+        "company_names": list(enumerate(_names(chance, 90), start=name_ids.start)),
         "lead_names": list(enumerate(_names(chance, 25) + ["UNSEEN WORDS", "UNSEEN LTD"])),
-        "name_reviews": [
-            (number, chance.randint(-5, 130), chance.randint(-5, 130), chance.choice([True, False, None]), date(2024, 3, day))
-            for number, day in enumerate(list(range(18, 30)) * 5)
-        ],
+        "name_reviews": [(key, *pick(name_ids, name_ids, [True, False, None], review_days)) for key in range(60)],
     }
 
 
@@ -100,10 +101,11 @@ def _log_lines(chance: random.Random) -> list[tuple]:
     texts += [line("", f"2024-03-{day:02d} 02:15:00", app="/feed") for day in [*range(4, 12), *[11] * 12]]
     texts += [search("3", "fad", f"2024-03-{day} 09:00:00") for day in (28, 29, 30, 31)]
     texts += [event("2", "5", time) for event in (click, category_click, search) for time in ODD_TIMES]
-    texts += [line("4", path=path, args=args) for path in (PRODUCT_PATH, CATEGORY_PATH, SEARCH_PATH) for args in ODD_ARGUMENTS]
-    texts += [click(customer, "1") for customer in [*ODD_IDS[1:], "7 ", "null\u0085"]]
-    texts += [line(app=app) for app in ("/", "shop", " /shop", "/a b", "/a\x0b", "/a\r", "/a ", "//", "/" + "x" * 300, "")]
-    texts += [line(path=path) for path in ("/", "", "home", "/a\x0c", f"{PRODUCT_PATH}/", "/mobile/query Search")]
+    for path in (PRODUCT_PATH, CATEGORY_PATH, SEARCH_PATH):
+        texts += [line("4", path=path, args=args) for args in ODD_ARGUMENTS]
+    texts += [click(customer, "1") for customer in [*ODD_IDS[1:], "7\u2028", "null\u0085"]]
+    texts += [line(app=app) for app in ODD_APPS]
+    texts += [line(path=path) for path in ("/", "", "home", "/a\x0c", f"{PRODUCT_PATH}/", "/mobile/query\u2028Search")]
     texts += ["", " ", "\t\t\t\t", line() + "\t", line()[:-20], line() + line(), "# a stray comment", '"' + line()]
     chance.shuffle(texts)
     names = ["a.log", "A.log", "_b c=%.log", "日志.log", "unlisted.log"]
@@ -121,8 +123,9 @@ def _log_lines(chance: random.Random) -> list[tuple]:
 
 
 def _activity_lines(chance: random.Random) -> list[str]:
-    counts = ["", "NULL", "NULL", "1", "3", "007", "0", "-4", "9999999999", "10000000000", "+1", "1.0", " 1", "-", "１"]
-    dates = ["2024-02-01", "2024-02-01", "null", "", "2024-02-30", "2024-2-1", "2024-02-01 ", "2024-02-01\textra", "\tx"]
+    counts = ["", "NULL", "NULL", "1", "3", "007", "0", "-4", "9999999999"]
+    counts += ["10000000000", "+1", "1.0", " 1", "-", "\uff11"]
+    dates = ["2024-02-01"] * 2 + ["null", "", "2024-02-30", "2024-2-1", "2024-02-01 ", "2024-02-01\textra", "\tx"]
     columns = [["1", "2", "02", " 2", "null"], ["", "NULL", "a", "b", "A"], ["", "1", "2"], counts, dates]
     return ["\t".join(map(chance.choice, columns)) for _ in range(900)] + ["", "\t\t\t\t", "1\ta\t1", "\t\t\t\tNULL"]
 
@@ -145,5 +148,5 @@ def _names(chance: random.Random, count: int) -> list[str | None]:
     parts = [["NORVIK", "Norvik", "ELMSTAD", ""], brands, ["ORE", "OAK", "", ""], ["LTD", "LTD", "LTD.", "CO", ""]]
     names = [" ".join(map(chance.choice, parts)) for _ in range(count)]
     long_names = [" ".join(f"W{i}" for i in range(size)) for size in (120, 140, 290)]
-    odd = [None, "", "  ", "X X", "Y Y Y", "LTD", "KAR\tLTD", "KAR　LTD", "CAFÉ LTD", "CAFÉ LTD"]
+    odd = [None, "", "  ", "X X", "Y Y Y", "LTD", "KAR\tLTD", "KAR\u3000LTD", "CAFÉ LTD", "CAFE\u0301 LTD"]
     return names + long_names + odd * 2 + ["X", "LTD KAR", " KAR  LTD "]

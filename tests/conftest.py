@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.master": "local[*]",
@@ -23,7 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

@@ -149,8 +149,9 @@ def _plain(value: object) -> object:
 
 
 def _sort_key(row: tuple) -> list:
+    """Floating-point values come last, so that their small errors do not decide the order."""
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return [[(present, type(value).__name__, value) for present, value in exact], [v for v in row if isinstance(v, float)]]
+    return [exact, [value for value in row if isinstance(value, float)]]
 
 
 def _agrees(got: object, wanted: object) -> bool:

@@ -168,7 +168,8 @@ def test_request_store_takes_new_deliveries_only_and_replaces_a_file_that_comes_
 
     def load(content: dict[str, list[str]], **days: int) -> None:
         lines = table(spark, LINE_SCHEMA, [row for name, texts in content.items() for row in file_lines(name, texts)])
-        store.load(TableLog(lines), table(spark, TABLE_SCHEMAS["log_files"], [(n, NOON.replace(day=d)) for n, d in days.items()]))
+        listing = [(name, NOON.replace(day=day)) for name, day in days.items()]
+        store.load(TableLog(lines), table(spark, TABLE_SCHEMAS["log_files"], listing))
 
     load({"a": [line(), line()], "b": [line()]}, a=21)
     with stop_after_commit(1), pytest.raises(StoppedError):

@@ -72,7 +72,8 @@ def test_learned_lists_are_full_even_for_a_customer_who_clicked_nearly_everythin
 
 def test_inactivity_risk_is_as_good_as_idle_time(spark, large_dir, tmp_path):
     sql = f"""WITH {REQUESTS}
-              SELECT corp_id, -epoch(max(ts) FILTER (ts < '{CUT}')) AS idle, NOT bool_or(ts >= '{CUT}' AND ts < '{AS_OF}')
+              SELECT corp_id, -epoch(max(ts) FILTER (ts < '{CUT}')) AS idle,
+                     NOT bool_or(ts >= '{CUT}' AND ts < '{AS_OF}')
               FROM visits GROUP BY ALL HAVING idle IS NOT NULL"""
     facts = run_sql(large_dir, sql).fetchall()
     silent = {customer: went_silent for customer, _, went_silent in facts}
@@ -91,8 +92,11 @@ def test_name_matcher_beats_the_weighted_distance(spark, large_dir, tmp_path):
     freq = Counter(token for bag in bags.values() for token in bag)
     later = run_sql(large_dir, f"FROM name_reviews WHERE reviewed_on >= '{CUT.date()}'").fetchall()
 
+    def weight(token: str) -> float:
+        return 1 / (math.log(freq[token]) + 1)
+
     def similarity(a: int, b: int) -> float:
-        pair = brute_force.all_pairs({0: bags[a], 1: bags[b]}, lambda t: 1 / (math.log(freq[t]) + 1), brute_force.dice, 1)
+        pair = brute_force.all_pairs({0: bags[a], 1: bags[b]}, weight, brute_force.dice, 1)
         return 1 - pair[0][2] if pair else 0.0
 
     verdicts = {key: verdict for key, _, _, verdict, _ in later}
@@ -185,9 +189,9 @@ def test_a_poller_is_a_robot_but_a_busier_day_worker_is_not(spark):
 @pytest.mark.parametrize(
     "predict",
     [
-        lambda requests, output: churn.inactivity_prediction(requests, CUT, output).select("corp_id", F.round("risk", 4)),
-        lambda requests, output: forecast.hourly_traffic_forecast(requests, CUT, output).drop("hits"),
-        lambda requests, output: next_product.learned_recommendations(product_click_events(requests), CUT, output),
+        lambda log, output: churn.inactivity_prediction(log, CUT, output).select("corp_id", F.round("risk", 4)),
+        lambda log, output: forecast.hourly_traffic_forecast(log, CUT, output).drop("hits"),
+        lambda log, output: next_product.learned_recommendations(product_click_events(log), CUT, output),
     ],
     ids=["risk", "forecast", "recommendations"],
 )

@@ -54,7 +54,8 @@ def test_inactivity_thresholds_are_parameters(timelines):
 
 
 def test_direct_clicks_earn_five_and_subscriptions_inherit_their_category(spark):
-    log = requests_of(spark, [click(11, "2,2,23"), click(11, 2, "?"), category_click(11, 1), category_click(11, 1, "?")])
+    texts = [click(11, "2,2,23"), click(11, 2, "?"), category_click(11, 1), category_click(11, 1, "?")]
+    log = requests_of(spark, texts)
     subscribed = [("11", "2", "1"), ("11", "2", "1"), ("11", "40", "8"), ("11", None, "1"), ("12", "2", "1")]
     subscriptions = table(spark, TABLE_SCHEMAS["product_subscriptions"], subscribed)
     activity = interest.build_activity(interest.click_counts(log), subscriptions)
@@ -93,7 +94,8 @@ def test_prefix_heat_falls_with_whole_hours_of_age(spark):
 
 
 def test_a_click_is_credited_to_the_latest_search_within_ten_minutes(spark):
-    texts = [search(1, word, f"2024-03-04 {time}") for word, time in [("z", "09:04:00"), ("b", "09:05:00"), ("a", "09:05:00")]]
+    asked = {"z": "09:04:00", "b": "09:05:00", "a": "09:05:00"}
+    texts = [search(1, word, f"2024-03-04 {time}") for word, time in asked.items()]
     texts += [click(1, time, f"2024-03-04 {time}") for time in ("09:03:59", "09:04:00", "09:15:00", "09:15:01")]
     credited = keywords.search_click_attribution(requests_of(spark, [*texts, click(2, "x", "2024-03-04 09:06:00")]))
     assert rows(credited) == [("a", "09:15:00", 1, 1), ("z", "09:04:00", 1, 1)]

@@ -24,7 +24,8 @@ AT_SCALE = {
 
 def skewed(spark, size: int):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(size, numPartitions=16).select(key.alias("key"), "id", F.md5(F.col("id").cast("string")).alias("load"))
+    load = F.md5(F.col("id").cast("string"))
+    return spark.range(size, numPartitions=16).select(key.alias("key"), "id", load.alias("load"))
 
 
 def largest_task_share(frame) -> float:
@@ -38,7 +39,8 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_to_an_aggregate_does_not(spa
     with settings(spark, AT_SCALE):
         assert largest_task_share(facts.join(totals, "key")) > 1 / 3
         assert largest_task_share(lookup(facts, totals, ["key"])) < 0.1
-        assert "skew=true" in final_plan(lookup(facts, totals, ["key"], "left").groupBy("key").agg(F.max("load"), F.max("count")))
+        regrouped = lookup(facts, totals, ["key"], "left").groupBy("key").agg(F.max("load"), F.max("count"))
+        assert "skew=true" in final_plan(regrouped)
 
 
 def test_salted_join_spreads_the_output_of_one_key_and_loses_nothing(spark):
@@ -76,7 +78,7 @@ def test_first_unseen_reaches_past_everything_that_a_reader_has_seen(spark):
 
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     outside = Path(urlparse(scratch_folder(spark)).path)
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert inside.is_relative_to(urlparse(shared_folder(spark)).path)
     assert outside.exists() and not inside.exists()

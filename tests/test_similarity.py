@@ -50,8 +50,8 @@ def weight_in(bags: dict, weighted: bool):
 def test_the_join_equals_comparing_all_pairs_even_in_tiny_chunks(spark, weighted):
     bags = random_bags(seed=3, count=600)
     index = index_of(spark, bags, weighted, chunk_items=3)
-    cases = [(dice_within, brute_force.dice, limit) for limit in (0, 0.5, 0.8)] + [(jaccard_within, brute_force.jaccard, 0.6)]
-    for rule, distance, limit in cases:
+    cases = [(dice_within, brute_force.dice, limit) for limit in (0, 0.5, 0.8)]
+    for rule, distance, limit in [*cases, (jaccard_within, brute_force.jaccard, 0.6)]:
         expected = brute_force.all_pairs(bags, weight_in(bags, weighted), distance, limit)
         assert_rows(record_pairs(index, matching_sets(index, rule(limit)), "distance"), expected)
 
@@ -116,7 +116,9 @@ def test_one_shared_word_can_be_enough(spark):
     assert rows(names.token_overlap_join(register, "key", "name")) == expected
 
 
-@pytest.mark.parametrize("join, limit", [(names.dice_join, 1), (names.jaccard_join, -0.1), (names.token_overlap_join, 0)])
+@pytest.mark.parametrize(
+    "join, limit", [(names.dice_join, 1), (names.jaccard_join, -0.1), (names.token_overlap_join, 0)]
+)
 def test_limits_that_would_pair_everything_or_nothing_are_refused(spark, join, limit):
     with pytest.raises(ValueError):
         join(table(spark, NAMES, []), "id", "name", limit)

@@ -101,15 +101,17 @@ def test_late_requests_split_and_withdraw_alerts(feed):
 
 def test_a_search_converts_once_whichever_side_arrives_first(feed):
     stream = feed(SearchConversion)
-    first = [search(1, "early", "2024-03-04 23:55:00"), click(2, 5, "2024-03-04 10:10:00"), click(1, 5, "2024-03-04 23:54:59")]
-    assert stream.deliver("a", first) == [("early", 1, 0)]
-    second = [click(1, 5, "2024-03-05 00:05:00"), *[search(2, "late", f"2024-03-04 {t}") for t in ("09:59:59", "10:00:00")]]
+    clicks = [click(2, 5, "2024-03-04 10:10:00"), click(1, 5, "2024-03-04 23:54:59")]
+    assert stream.deliver("a", [search(1, "early", "2024-03-04 23:55:00"), *clicks]) == [("early", 1, 0)]
+    late_searches = [search(2, "late", "2024-03-04 09:59:59"), search(2, "late", "2024-03-04 10:00:00")]
+    second = [click(1, 5, "2024-03-05 00:05:00"), *late_searches]
     assert stream.deliver("b", second, stop_after=1) == [("early", 1, 1), ("late", 2, 1)]
     assert stream.deliver("c", [click(1, 5, "2024-03-04 23:55:00")]) == [("early", 1, 1), ("late", 2, 1)]
 
 
 def test_offers_go_to_clickers_are_never_repeated_and_follow_refreshed_neighbours(spark, feed):
-    opening = table(spark, INTEREST_SCHEMA, [(c, p, 1) for c, held in [("1", "abcdef"), ("2", "abcdefxy")] for p in held])
+    held = {"1": "abcdef", "2": "abcdefxy"}
+    opening = table(spark, INTEREST_SCHEMA, [(customer, product, 1) for customer in held for product in held[customer]])
     none = table(spark, TABLE_SCHEMAS["product_subscriptions"], [])
     stream = feed(partial(LiveOffers, opening=opening, subscriptions=none, k=1, refresh_every=2))
     stream.deliver("a", [click(1, "a")])
