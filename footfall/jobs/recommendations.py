@@ -7,7 +7,7 @@ from footfall.jobs import inputs
 from footfall.operators import interest, recommend
 from footfall.operators.interest import DIRECT_WEIGHT
 from footfall.operators.recommend import MAX_CUSTOMER_DISTANCE
-from footfall.plans.stages import run_stage, table_stage
+from footfall.plans.stages import StagedRun
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.delimited import write_table
@@ -51,8 +51,9 @@ def recommend_products(
 
 def activity_to_interest(spark: SparkSession, activity: str, output: str) -> DataFrame:
     """Go from an activity export through `contributions` to `scores`; resumes a stopped run."""
-    points = run_stage(spark, output, "contributions", lambda path: interest_contributions(spark, activity, path))
-    scores = run_stage(spark, output, "scores", lambda path: interest_scores(spark, points, path))
+    run = StagedRun(spark, output, activity)
+    points = run.stage("contributions", lambda path: interest_contributions(spark, activity, path))
+    scores = run.stage("scores", lambda path: interest_scores(spark, points, path))
     return inputs.interest(spark, scores)
 
 
@@ -60,13 +61,14 @@ def log_to_recommendations(
     spark: SparkSession, log: str, subscriptions: str, output: str, *, max_distance: float = MAX_CUSTOMER_DISTANCE
 ) -> DataFrame:
     """Go from a log and subscriptions to `recommendations`, keeping every stage; resumes a stopped run."""
-    stage = table_stage(spark, output)
-    clicks = stage("click_counts", lambda: interest.click_counts(inputs.requests(spark, log), by_day=True))
-    activity = stage("activity", lambda: interest.build_activity(clicks, inputs.subscriptions(spark, subscriptions)))
-    contributions = stage("contributions", lambda: interest.interest_contributions(activity))
-    scores = stage("scores", lambda: interest.interest_scores(contributions))
-    lists = stage("neighbour_lists", lambda: recommend.recommend_products(scores, max_distance))
-    run_stage(spark, output, "recommendations", lambda path: _write_recommendations(lists, path))
+    source, subscribed = inputs.log(spark, log), inputs.subscriptions(spark, subscriptions)
+    run = StagedRun(spark, output, log, subscriptions, max_distance)
+    clicks = run.table("click_counts", lambda: interest.click_counts(source.requests(), by_day=True))
+    activity = run.table("activity", lambda: interest.build_activity(clicks, subscribed))
+    contributions = run.table("contributions", lambda: interest.interest_contributions(activity))
+    scores = run.table("scores", lambda: interest.interest_scores(contributions))
+    lists = run.table("neighbour_lists", lambda: recommend.recommend_products(scores, max_distance))
+    run.stage("recommendations", lambda path: _write_recommendations(lists, path))
     return lists
 
 

@@ -11,10 +11,11 @@ from footfall.operators import inactivity, interest, search, traffic
 from footfall.operators.inactivity import ACTIVE, DEFAULT_RULE, ActivityRule
 from footfall.operators.report_order import click_target, order_report
 from footfall.operators.requests import search_events
-from footfall.plans.stages import run_stage
+from footfall.plans.stages import StagedRun
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.delimited import read_table, write_by_app, write_table
+from footfall.sources.logs import Log
 
 REPORT_SCHEMAS = {
     "hits_by_app": "app string, hits bigint",
@@ -104,19 +105,20 @@ def log_reports(
     if unknown := set(reports) - set(LOG_REPORT_COUNTS):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(LOG_REPORT_COUNTS)}")
     names = list(dict.fromkeys(reports or LOG_REPORT_COUNTS))
-    source = inputs.log(spark, log)
-    due = [name for name in names if not files.is_finished(spark, files.join(output, name))]
-    if due:
-        requests = source.requests().select("app", "corp_id", "path", "args", "ts")
-        _write_reports(materialize(requests) if len(due) > 1 else requests, source.days_observed(), rule, output, due)
-    manifest = reduce(DataFrame.union, [_manifest_row(spark, output, name) for name in names])
+    run = StagedRun(spark, output, log, rule)
+    if due := [name for name in names if not run.is_finished(name)]:
+        _write_reports(run, due, inputs.log(spark, log), rule)
+    manifest = reduce(DataFrame.union, [_manifest_row(run, name) for name in names])
     if len(names) < len(LOG_REPORT_COUNTS):
         return manifest
-    stored = run_stage(spark, output, "manifest", lambda path: write_table(manifest, path))
+    stored = run.stage("manifest", lambda path: write_table(manifest, path))
     return read_table(spark, stored, "report string, n_rows bigint, total bigint")
 
 
-def _write_reports(requests: DataFrame, n_days: int, rule: ActivityRule, output: str, names: Sequence[str]) -> None:
+def _write_reports(run: StagedRun, names: Sequence[str], log: Log, rule: ActivityRule) -> None:
+    requests, n_days = log.requests().drop("file_name", "line_no"), log.days_observed()
+    if len(names) > 1:
+        requests = materialize(requests)
     writers = {
         "hits_by_app": lambda path: write_table(traffic.hits_by_app(requests), path),
         "hits_by_hour": lambda path: write_table(traffic.hits_by_hour(requests), path),
@@ -125,7 +127,7 @@ def _write_reports(requests: DataFrame, n_days: int, rule: ActivityRule, output:
         "inactive_customers": lambda path: _write_inactive(inactivity.inactive_customers(requests, n_days, rule), path),
     }
     for name in names:
-        run_stage(requests.sparkSession, output, name, writers[name])
+        run.stage(name, writers[name])
 
 
 def _click_report(requests: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def _write_inactive(inactive: DataFrame, path: str) -> None:
     write_by_app(inactive.select("app", "corp_id", times.alias("times")), path)
 
 
-def _manifest_row(spark: SparkSession, output: str, name: str) -> DataFrame:
+def _manifest_row(run: StagedRun, name: str) -> DataFrame:
     total = F.coalesce(F.sum(F.expr(LOG_REPORT_COUNTS[name])), F.lit(0))
-    report = read_report(spark, files.join(output, name), name)
+    report = read_report(run.spark, run.folder(name), name)
     return report.agg(F.lit(name).alias("report"), F.count("*").alias("n_rows"), total.alias("total"))

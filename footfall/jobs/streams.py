@@ -55,7 +55,7 @@ def stream_activity_status(
 
 
 def stream_idle_alerts(
-    spark: SparkSession, inbox: str, output: str, as_of: datetime, *, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, output: str, *, as_of: datetime | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Raise an alert when a customer is silent for over three days, and close it when they return."""
     return IdleAlerts(spark, output, as_of).follow(inbox, pace)

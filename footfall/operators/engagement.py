@@ -88,18 +88,18 @@ def retention_cohorts(requests: DataFrame) -> DataFrame:
     return returning.withColumn("share", F.col("customers") / cohort_size)
 
 
-def daily_presence(requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Per app, customer and day up to `as_of`: `first_seen` and `last_seen`. Also runs on streams."""
-    so_far = customer_requests(requests).where(F.col("ts") <= moment(as_of))
-    days = so_far.groupBy(*_CUSTOMER, day_of(F.col("ts")).alias("day"))
+def daily_presence(requests: DataFrame) -> DataFrame:
+    """Per app, customer and day: `first_seen` and `last_seen`. Also runs on streams."""
+    days = customer_requests(requests).groupBy(*_CUSTOMER, day_of(F.col("ts")).alias("day"))
     return days.agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
 
 
 def silences(presence: DataFrame, as_of: datetime, idle_hours: int = 72) -> DataFrame:
-    """The pauses of more than `idle_hours` in a `daily_presence`; `resumed_at` is null if one lasts to `as_of`."""
+    """The pauses of more than `idle_hours` in a `daily_presence` up to `as_of`; an open one has no `resumed_at`."""
     if idle_hours < HOURS_PER_DAY:
         raise ValueError("daily presence cannot show pauses of less than a day")
     resumed_at = F.lead("first_seen").over(Window.partitionBy(_CUSTOMER).orderBy("day"))
-    pauses = presence.select(*_CUSTOMER, "last_seen", resumed_at.alias("resumed_at"))
+    so_far = presence.where(F.col("first_seen") <= moment(as_of))
+    pauses = so_far.select(*_CUSTOMER, "last_seen", resumed_at.alias("resumed_at"))
     length = seconds_between(F.col("last_seen"), F.coalesce("resumed_at", moment(as_of)))
     return pauses.where(length > idle_hours * SECONDS_PER_HOUR)

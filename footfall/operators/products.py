@@ -27,7 +27,7 @@ def product_totals(held: DataFrame) -> DataFrame:
 
 def similar_products(interest: DataFrame, max_distance: float = 0.5, min_shared: int = 2) -> DataFrame:
     """The pairs of products whose holders are within a Dice `distance`, with at least `min_shared` in common."""
-    rule = dice_within(max_distance)
+    rule = dice_within(max_distance, min_shared)
     held = holdings(interest)
     breadth = held.groupBy("corp_id").agg(F.count("*").alias("popularity"))
     index = index_sets(
@@ -40,7 +40,7 @@ def similar_products(interest: DataFrame, max_distance: float = 0.5, min_shared:
         )
     )
     matches = matching_sets(index, rule).withColumn("shared", F.col("shared").cast("long"))
-    pairs = record_pairs(index, matches.where(F.col("shared") >= min_shared), "shared", "distance")
+    pairs = record_pairs(index, matches, "shared", "distance")
     return pairs.withColumnsRenamed({"id_a": "product_a", "id_b": "product_b"})
 
 

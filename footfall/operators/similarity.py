@@ -34,30 +34,31 @@ class MatchRule:
     """When two sets match.
 
     They must be within `max_distance` by the `distance` function, and have a weight in common of at
-    least `share` times their summed totals plus `floor`. The second condition drives the filters.
+    least `share` times their summed totals, and of at least `min_shared`. The filters work from the
+    weight that is needed, so `share` must follow from the distance limit.
     """
 
     distance: Callable[[Column, Column, Column], Column]
     max_distance: float
     share: float
-    floor: float = 0.0
+    min_shared: int = 0
 
     def needed(self, total_a: Column, total_b: Column) -> Column:
         """The least weight that sets with these totals must share."""
-        return self.share * (total_a + total_b) + self.floor
+        return F.greatest(self.share * (total_a + total_b), F.lit(self.min_shared))
 
     def lightest_partner(self, total: Column) -> Column:
         """The least total that a set's partner can have, which is when it is a subset."""
-        return (self.share * total + self.floor) / (1 - self.share)
+        return F.greatest(total * (self.share / (1 - self.share)), F.lit(self.min_shared))
 
     def heaviest_partner(self, total: Column, remaining: Column) -> Column:
         """The greatest total of a partner that is no heavier than the set and shares only `remaining`."""
-        return F.least(total, (remaining - self.floor) / self.share - total) if self.share else total
+        return F.least(total, remaining / self.share - total) if self.share else total
 
 
-def dice_within(max_distance: float) -> MatchRule:
-    """Match sets at a Dice distance of at most `max_distance`."""
-    return MatchRule(dice_distance, max_distance, share=_least_similarity(max_distance) / 2)
+def dice_within(max_distance: float, min_shared: int = 0) -> MatchRule:
+    """Match sets at a Dice distance of at most `max_distance` that have `min_shared` in common."""
+    return MatchRule(dice_distance, max_distance, _least_similarity(max_distance) / 2, min_shared)
 
 
 def jaccard_within(max_distance: float) -> MatchRule:
@@ -70,7 +71,7 @@ def sharing(min_overlap: int) -> MatchRule:
     """Match sets that have a weight of at least `min_overlap` in common, whatever their sizes."""
     if min_overlap < 1:
         raise ValueError(f"min_overlap must be at least 1, not {min_overlap}")
-    return MatchRule(dice_distance, max_distance=1.0, share=0.0, floor=min_overlap - _SLACK)
+    return MatchRule(dice_distance, max_distance=1.0, share=0.0, min_shared=min_overlap)
 
 
 def leading_entries(index: SetIndex, rule: MatchRule) -> DataFrame:

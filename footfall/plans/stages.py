@@ -1,5 +1,6 @@
-"""Stages of a job that can be stopped and started again."""
+"""Jobs that can be stopped and started again."""
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Callable
@@ -12,28 +13,47 @@ from footfall.sources import files
 log = logging.getLogger(__name__)
 
 
-def run_stage(spark: SparkSession, output: str, name: str, write: Callable[[str], object]) -> str:
-    """Call `write` with the folder `output/name` unless that is already finished, and return the folder.
+class StagedRun:
+    """A run whose stages each write one sub-folder of `output`, and are skipped once that is finished.
 
-    Whatever a stopped run left in the folder is kept for inspection under a name that begins with
-    `_unfinished`, which Spark's readers ignore.
+    The folder remembers the `arguments` that it was begun with, and refuses a run with others: that
+    would pass off the finished stages as results of its own input.
     """
-    folder = files.join(output, name)
-    if files.is_finished(spark, folder):
-        log.info("stage %s is already finished", name)
-        return folder
-    if files.exists(spark, folder):
-        files.rename(spark, folder, files.join(output, f"_unfinished-{name}-{uuid.uuid4().hex}"))
-    with scratch_scope():
-        write(folder)
-    files.mark_finished(spark, folder)
-    return folder
-
 
-def table_stage(spark: SparkSession, output: str) -> Callable[[str, Callable[[], DataFrame]], DataFrame]:
-    """A function that runs a named stage below `output` and returns its rows, stored as Parquet."""
-
-    def stage(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return spark.read.parquet(run_stage(spark, output, name, lambda path: compute().write.parquet(path)))
+    def __init__(self, spark: SparkSession, output: str, *arguments: object):
+        self.spark = spark
+        self._output = output
+        begun_with = files.join(output, "_arguments")
+        own = files.join(begun_with, hashlib.sha256(repr(arguments).encode()).hexdigest())
+        if files.exists(spark, begun_with) and not files.exists(spark, own):
+            raise FileExistsError(f"output folder holds a run with other arguments: {output}")
+        files.make_folder(spark, own)
+
+    def folder(self, name: str) -> str:
+        """Where a stage writes."""
+        return files.join(self._output, name)
+
+    def is_finished(self, name: str) -> bool:
+        """Whether a stage was written to the end."""
+        return files.is_finished(self.spark, self.folder(name))
+
+    def stage(self, name: str, write: Callable[[str], object]) -> str:
+        """Call `write` with the stage's folder unless it is finished, and return the folder.
+
+        Whatever a stopped run left there is kept for inspection under a name that begins with
+        `_unfinished`, which Spark's readers ignore.
+        """
+        folder = self.folder(name)
+        if self.is_finished(name):
+            log.info("stage %s is already finished", name)
+            return folder
+        if files.exists(self.spark, folder):
+            files.rename(self.spark, folder, self.folder(f"_unfinished-{name}-{uuid.uuid4().hex}"))
+        with scratch_scope():
+            write(folder)
+        files.mark_finished(self.spark, folder)
+        return folder
 
-    return stage
+    def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """Run a stage that stores the rows of `compute` as Parquet, and return them as read back."""
+        return self.spark.read.parquet(self.stage(name, lambda path: compute().write.parquet(path)))

@@ -62,13 +62,14 @@ class ActivityStatus(LiveView):
 
 
 class IdleAlerts(LiveView):
-    """One alert for each silence of more than `idle_hours` up to `as_of`.
+    """One alert for each silence of more than `idle_hours`, up to a fixed time `as_of` or else up to now.
 
     Spark's state holds the first and last request of each customer's day. The alerts of the customers
     in a batch are derived afresh, so a late request shortens, splits or withdraws an earlier alert.
+    When time moves on, any customer may have fallen silent, so every batch looks at all of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime, idle_hours: int = 72):
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None, idle_hours: int = 72):
         super().__init__(spark, folder)
         self._as_of = as_of
         self._idle_hours = idle_hours
@@ -78,13 +79,13 @@ class IdleAlerts(LiveView):
         self._alerts = KeyedTable(spark, self.path("alerts"), alert_schema, [*_CUSTOMER, "last_seen"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return daily_presence(parse_requests(lines), self._as_of)
+        return daily_presence(parse_requests(lines))
 
     def update(self, batch: DataFrame, label: str) -> None:
         self._presence.upsert(batch, label)
-        touched = batch.select(_CUSTOMER)
-        alerts = silences(self._presence.read(within=touched), self._as_of, self._idle_hours)
-        self._alerts.sync(alerts, label, within=touched)
+        affected = batch.select(_CUSTOMER) if self._as_of else None
+        alerts = silences(self._presence.read(within=affected), self._as_of or datetime.now(), self._idle_hours)
+        self._alerts.sync(alerts, label, within=affected)
 
     def read(self) -> DataFrame:
         """`(app, corp_id, last_seen, resumed_at)`; an alert that is still open has no `resumed_at`."""

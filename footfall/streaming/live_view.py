@@ -34,7 +34,8 @@ def arriving_lines(spark: SparkSession, inbox: str, max_files_per_batch: int | N
 def on_days_of(batch: DataFrame) -> Column:
     """A filter for the `day`s that a batch touches. Spelled out as literals, it lets a scan skip all others."""
     days = batch.agg(F.collect_set(F.unix_date("day"))).first()[0]
-    return F.col("day").isin([F.date_from_unix_date(F.lit(day)) for day in days])
+    literals = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return F.expr(f"day IN ({literals})") if days else F.lit(False)
 
 
 class LiveView(ABC):

@@ -133,6 +133,8 @@ def test_a_report_run_goes_on_where_it_stopped(spark, log, tmp_path):
     ]
     assert finished.items() <= modified_times(output).items()
     assert main(["log-reports", log, str(output), "--reports", "hits_by_moon"]) == 1
+    with pytest.raises(FileExistsError, match="other arguments"):
+        reports.log_reports(spark, f"{log}/a.log", str(output))
 
 
 def test_an_archived_log_gives_the_same_requests_and_quarantine(spark, log, tmp_path):

@@ -11,7 +11,7 @@ from footfall.operators import names, recommend
 from footfall.operators.graph import NotSettledError, connected_components
 from footfall.operators.interest import INTEREST_SCHEMA
 from footfall.operators.minhash import band_shape, nearly_all_matching_sets
-from footfall.operators.products import product_walk_rank, product_weights
+from footfall.operators.products import product_walk_rank, product_weights, similar_products
 from footfall.operators.set_index import index_sets
 from footfall.operators.similarity import dice_within, jaccard_within, leading_entries, matching_sets, record_pairs
 from tests import brute_force
@@ -81,6 +81,13 @@ def test_a_word_in_every_name_leads_no_set_however_long(spark):
     assert index.chunks.agg(F.max(F.size("entries"))).first()[0] < 100
 
 
+def test_a_customer_who_holds_everything_does_not_pair_all_products(spark):
+    products = spark.range(100_000).select(F.col("id").cast("string").alias("product_id"))
+    holders = F.array(F.lit("robot"), F.when(F.col("product_id") == "1", "0").otherwise(F.col("product_id")))
+    interest = products.select(F.explode(holders).alias("corp_id"), "product_id", F.lit(1).alias("score"))
+    assert rows(similar_products(interest)) == [("0", "1", 2, 0.0)]
+
+
 def test_a_large_group_of_copies_is_resolved_without_pairing_them(spark):
     copies = spark.range(100_000).select(F.col("id").alias("name_id"), F.lit("KAR ORE LTD").alias("company_name"))
     register = copies.union(table(spark, NAMES, [(-1, "KAR ORE"), (-2, "TOX")]))

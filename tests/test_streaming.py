@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from functools import partial
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,6 +100,15 @@ def test_late_requests_split_and_withdraw_alerts(feed):
     assert [alert[1:] for alert in alerts] == [("1", at(4), at(10)), ("1", at(10), at(19)), ("2", at(1), None)]
 
 
+def test_alerts_follow_the_clock_for_customers_that_no_batch_mentions(feed):
+    stream = feed(IdleAlerts)
+    with mock.patch("footfall.streaming.activity.datetime") as clock:
+        clock.now.return_value = NOON.replace(day=22)
+        assert stream.deliver("a", [line(1)]) == []
+        clock.now.return_value = NOON.replace(day=24)
+        assert stream.deliver("b", [line(2, NOON.replace(day=23))]) == [("/shop", "1", NOON, None)]
+
+
 def test_a_search_converts_once_whichever_side_arrives_first(feed):
     stream = feed(SearchConversion)
     clicks = [click(2, 5, "2024-03-04 10:10:00"), click(1, 5, "2024-03-04 23:54:59")]
