@@ -1,7 +1,6 @@
 """Run the live views over an inbox of line tables.
 
-Each job resumes from the progress saved in `output`. With an `interval`, such as `5 minutes`, it runs
-until it is stopped; without one it ends when it has caught up.
+Each job resumes from the progress saved in `output`.
 """
 
 from datetime import datetime
@@ -13,62 +12,71 @@ from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule
 from footfall.streaming.activity import ActivityStatus, IdleAlerts
 from footfall.streaming.conversion import SearchConversion
 from footfall.streaming.ingest import DistinctRequests, LogIngest
-from footfall.streaming.live_view import CATCH_UP, Pace
+from footfall.streaming.live_view import CATCH_UP, StreamOptions
 from footfall.streaming.offers import LiveOffers
 from footfall.streaming.totals import HourlyHits, InterestScores, PrefixScores
 
 
-def stream_log_ingest(spark: SparkSession, inbox: str, output: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_log_ingest(spark: SparkSession, inbox: str, output: str, *, options: StreamOptions = CATCH_UP) -> DataFrame:
     """Load arriving lines into a typed request table and a quarantine."""
-    return LogIngest(spark, output).follow(inbox, pace)
+    return LogIngest(spark, output).follow(inbox, options)
 
 
-def stream_dedup_requests(spark: SparkSession, inbox: str, output: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_dedup_requests(
+    spark: SparkSession, inbox: str, output: str, *, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Keep each arriving request once, and count how many were resent."""
-    return DistinctRequests(spark, output).follow(inbox, pace)
+    return DistinctRequests(spark, output).follow(inbox, options)
 
 
-def stream_hourly_hits(spark: SparkSession, inbox: str, output: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_hourly_hits(spark: SparkSession, inbox: str, output: str, *, options: StreamOptions = CATCH_UP) -> DataFrame:
     """Keep live hit counts per app and hour."""
-    return HourlyHits(spark, output).follow(inbox, pace)
+    return HourlyHits(spark, output).follow(inbox, options)
 
 
 def stream_prefix_scores(
-    spark: SparkSession, inbox: str, output: str, as_of: datetime, *, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, output: str, as_of: datetime, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Feed type-ahead scores from arriving searches."""
-    return PrefixScores(spark, output, as_of).follow(inbox, pace)
+    return PrefixScores(spark, output, as_of).follow(inbox, options)
 
 
 def stream_interest_scores(
-    spark: SparkSession, inbox: str, subscriptions: str, output: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, subscriptions: str, output: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Keep interest scores current as clicks arrive."""
-    return InterestScores(spark, output, inputs.subscriptions(spark, subscriptions)).follow(inbox, pace)
+    return InterestScores(spark, output, inputs.subscriptions(spark, subscriptions)).follow(inbox, options)
 
 
 def stream_activity_status(
-    spark: SparkSession, inbox: str, output: str, *, rule: ActivityRule = DEFAULT_RULE, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    *,
+    rule: ActivityRule = DEFAULT_RULE,
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Keep every customer's active or inactive status current."""
-    return ActivityStatus(spark, output, rule).follow(inbox, pace)
+    return ActivityStatus(spark, output, rule).follow(inbox, options)
 
 
 def stream_idle_alerts(
-    spark: SparkSession, inbox: str, output: str, *, as_of: datetime | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, output: str, *, as_of: datetime | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Raise an alert when a customer is silent for over three days, and close it when they return."""
-    return IdleAlerts(spark, output, as_of).follow(inbox, pace)
+    return IdleAlerts(spark, output, as_of).follow(inbox, options)
 
 
-def stream_search_conversion(spark: SparkSession, inbox: str, output: str, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_search_conversion(
+    spark: SparkSession, inbox: str, output: str, *, options: StreamOptions = CATCH_UP
+) -> DataFrame:
     """Count per keyword the searches that a click follows."""
-    return SearchConversion(spark, output).follow(inbox, pace)
+    return SearchConversion(spark, output).follow(inbox, options)
 
 
 def stream_live_offers(
-    spark: SparkSession, inbox: str, points: str, subscriptions: str, output: str, *, pace: Pace = CATCH_UP
+    spark: SparkSession, inbox: str, points: str, subscriptions: str, output: str, *, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Offer fresh products to customers as their clicks arrive."""
     view = LiveOffers(spark, output, inputs.interest(spark, points), inputs.subscriptions(spark, subscriptions))
-    return view.follow(inbox, pace)
+    return view.follow(inbox, options)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.distance import rarity_weight
 from footfall.functions.text import tokens
+from footfall.operators.approx_similarity import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.graph import MAX_STEPS, linked_groups
-from footfall.operators.minhash import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.set_index import SetIndex, index_sets
 from footfall.operators.similarity import (
     dice_within,

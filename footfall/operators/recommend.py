@@ -16,10 +16,10 @@ from pyspark.sql.types import DecimalType
 
 from footfall.functions.clock import moment
 from footfall.functions.distance import DISTANCE_DECIMALS
+from footfall.operators.approx_similarity import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.graph import MAX_STEPS, linked_groups
 from footfall.operators.inactivity import ACTIVE
 from footfall.operators.interest import DIRECT_WEIGHT, holdings
-from footfall.operators.minhash import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.products import product_totals
 from footfall.operators.requests import timed
 from footfall.operators.set_index import SetIndex, both_ways, index_sets, slice_of, slice_pairs

@@ -77,7 +77,7 @@ def sharing(min_overlap: int) -> MatchRule:
 def leading_entries(index: SetIndex, rule: MatchRule) -> DataFrame:
     """The entries under which a set must be findable, each with the `key` of its item."""
     leading = index.entries().where(F.col("remaining") >= rule.lightest_partner(F.col("total")))
-    return leading.select(*SET_COLUMNS, "remaining", "popularity", F.xxhash64("item").alias("key"))
+    return leading.withColumn("key", F.xxhash64("item"))
 
 
 def matching_sets(index: SetIndex, rule: MatchRule, entries: DataFrame | None = None) -> DataFrame:
@@ -119,7 +119,8 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
         return F.when(F.col("popularity") >= LANE_ROWS, exact).otherwise(0)
 
     def as_side(entries: DataFrame, side: str) -> DataFrame:
-        return entries.withColumnsRenamed({name: f"{name}_{side}" for name in (*SET_COLUMNS, "remaining")})
+        own = [F.col(name).alias(f"{name}_{side}") for name in (*SET_COLUMNS, "remaining")]
+        return entries.select("key", "weight_class", "popularity", *own)
 
     partner_classes = F.sequence(
         weight_class(rule.lightest_partner(total)), weight_class(rule.heaviest_partner(total, remaining))

@@ -1,5 +1,8 @@
 """The Spark session that the command line runs its jobs in."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -14,6 +17,19 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str = "footfall", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and all sizing come from the cluster or `settings`."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+def build_session(name: str = "footfall", extra: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. The master and all sizing come from the cluster or the `extra` settings."""
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(extra or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -40,8 +40,8 @@ class SearchConversion(LiveView):
         second = at - slot * self._follow_seconds
         return events.select(*_SLOT, day_of(slot_start).alias("day"), second.alias("second"), "keyword")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(batch.columns).count()
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return super().prepare(batch.groupBy(batch.columns).count())
 
     def update(self, batch: DataFrame, label: str) -> None:
         earlier = lookup(self._events.read().where(on_days_of(batch)), batch.select(_SLOT).distinct(), _SLOT)

@@ -28,6 +28,10 @@ class LogIngest(LiveView):
         self.requests = AppendTable(spark, self.path("requests"), STORED_REQUEST_SCHEMA, partition_by="day")
         self.quarantine = AppendTable(spark, self.path("quarantine"), REJECTED_SCHEMA)
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """The batch is a plain scan of files, which is cheaper to repeat than to copy."""
+        return batch
+
     def update(self, batch: DataFrame, label: str) -> None:
         self.requests.append(requests_by_day(batch), label)
         self.quarantine.append(rejected_lines(batch), label)
@@ -54,9 +58,9 @@ class DistinctRequests(LiveView):
         self.kept = AppendTable(spark, self.path("kept"), f"{REQUEST_SCHEMA}, day date")
         self._received = AppendTable(spark, self.path("received"), "app string, day date, received bigint")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        requests = customer_requests(parse_requests(batch))
-        return requests.groupBy(*_IDENTITY, day_of(F.col("ts")).alias("day")).agg(F.count("*").alias("received"))
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        copies = customer_requests(parse_requests(batch)).groupBy(*_IDENTITY, day_of(F.col("ts")).alias("day"))
+        return super().prepare(copies.agg(F.count("*").alias("received")))
 
     def update(self, batch: DataFrame, label: str) -> None:
         known = self.kept.read().where(on_days_of(batch))

@@ -8,24 +8,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.plans.workspace import materialize, scratch_scope
+from footfall.session import settings
 from footfall.sources import files
 from footfall.sources.access_log import LINE_SCHEMA
 
 
 @dataclass(frozen=True)
-class Pace:
-    """How a stream takes its input: how often, if it is to keep running, and how much at a time."""
+class StreamOptions:
+    """How a stream runs.
+
+    With an `interval`, such as `5 minutes`, it keeps running; without one it ends when it has caught
+    up. `state_partitions` defaults to the session's shuffle partitions, and is fixed by the first run.
+    """
 
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
-CATCH_UP = Pace()
+CATCH_UP = StreamOptions()
 
 
 def arriving_lines(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet line tables that appear anywhere below `inbox`."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that was last changed a week before the newest one it has seen.
+    reader = spark.readStream.schema(LINE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
@@ -41,9 +48,8 @@ def on_days_of(batch: DataFrame) -> Column:
 class LiveView(ABC):
     """A result in lasting tables below `folder`, which also holds the stream's saved progress.
 
-    Each table takes a batch at most once, by its label. A batch that is replayed after a stop skips
-    the tables that it had reached. `update` must therefore compute a table's change only from the
-    batch, from that table and later ones as they were before it, and from earlier ones as they are after.
+    Each table takes a batch at most once, by its label, so a batch that is replayed after a stop skips
+    the tables that it had reached. The remaining tables then see exactly what they would have seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -54,27 +60,33 @@ class LiveView(ABC):
         """The part that runs as a streaming query. An aggregation passes on the rows that a batch changed."""
         return lines
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """Reduce one batch of the transformed stream to what `update` needs, before it is stored."""
-        return batch
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Make one batch of the transformed stream ready for `update`; a view may first reduce it.
+
+        Storing the batch runs its stateful operators exactly once, even if every table skips it, and
+        hands it to the main session, where adaptive execution is on.
+        """
+        return materialize(batch, self.spark)
 
     @abstractmethod
     def update(self, batch: DataFrame, label: str) -> None:
-        """Apply one condensed batch to the tables."""
+        """Apply one prepared batch to the tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last batch."""
 
-    def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume from the saved progress; run every `interval`, or without one stop when the input is used up."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    def start(self, lines: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+        """Start on any stream of log lines, resuming from the saved progress."""
+        trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+        sizing = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
         writer = self.transform(lines).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        return writer.option("checkpointLocation", self.path("_progress")).trigger(**trigger).start()
+        with settings(self.spark, sizing):
+            return writer.option("checkpointLocation", self.path("_progress")).trigger(**trigger).start()
 
-    def follow(self, inbox: str, pace: Pace = CATCH_UP) -> DataFrame:
+    def follow(self, inbox: str, options: StreamOptions = CATCH_UP) -> DataFrame:
         """Run on the lines that arrive in `inbox` until the stream ends, and return the result."""
-        self.start(arriving_lines(self.spark, inbox, pace.max_files_per_batch), pace.interval).awaitTermination()
+        self.start(arriving_lines(self.spark, inbox, options.max_files_per_batch), options).awaitTermination()
         return self.read()
 
     def path(self, name: str) -> str:
@@ -82,7 +94,5 @@ class LiveView(ABC):
         return files.join(self.folder, name)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, even if every table skips it,
-        # and hands it to the main session, where adaptive execution is on.
         with scratch_scope():
-            self.update(materialize(self.condense(batch), self.spark), f"batch_{batch_id}")
+            self.update(self.prepare(batch), f"batch_{batch_id}")

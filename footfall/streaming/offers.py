@@ -44,9 +44,9 @@ class LiveOffers(LiveView):
         offer_schema = f"batch int, place int, {suggestion_schema}, last_click timestamp_ntz"
         self._offers = AppendTable(spark, self.path("offers"), offer_schema)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
+    def prepare(self, batch: DataFrame) -> DataFrame:
         by_target = click_events(parse_requests(batch)).groupBy(*_PAIR, "parent_id")
-        return by_target.agg(F.count("*").alias("clicks"), F.max("ts").alias("ts"))
+        return super().prepare(by_target.agg(F.count("*").alias("clicks"), F.max("ts").alias("ts")))
 
     def update(self, batch: DataFrame, label: str) -> None:
         finished = self._offers.labels()

@@ -62,8 +62,8 @@ class InterestScores(LiveView):
         schema = "corp_id string, product_id string, direct bigint, inherited bigint, score bigint"
         self._scores = KeyedTable(spark, self.path("scores"), schema, ["corp_id", "product_id"])
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return click_counts(parse_requests(batch))
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return super().prepare(click_counts(parse_requests(batch)))
 
     def update(self, batch: DataFrame, label: str) -> None:
         self._scores.add(earned_interest(batch, self._subscriptions), label)

@@ -35,6 +35,7 @@ ODD_TIMES = [
     "\uff12\uff10\uff12\uff14-03-05 10:00:00",
     "2024-03-05",
     " ",
+    "\r",
     "",
 ]
 ODD_ARGUMENTS = [

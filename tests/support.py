@@ -61,18 +61,6 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 class StoppedError(Exception):
     """Stands for the loss of a job's process."""
 

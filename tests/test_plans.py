@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from footfall.plans.joins import lookup, salted_join
 from footfall.plans.ranking import first_unseen, number_rows, top_k
 from footfall.plans.workspace import materialize, scratch_folder, scratch_scope, shared_folder
-from tests.support import assert_rows, final_plan, rows, settings, table
+from footfall.session import settings
+from tests.support import assert_rows, final_plan, rows, table
 
 # Limits scaled down, so that a small table is planned like one that is far too large to broadcast.
 AT_SCALE = {

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import names, recommend
+from footfall.operators.approx_similarity import nearly_all_matching_sets
 from footfall.operators.graph import NotSettledError, connected_components
 from footfall.operators.interest import INTEREST_SCHEMA
-from footfall.operators.minhash import band_shape, nearly_all_matching_sets
 from footfall.operators.products import product_walk_rank, product_weights, similar_products
 from footfall.operators.set_index import index_sets
 from footfall.operators.similarity import dice_within, jaccard_within, leading_entries, matching_sets, record_pairs
@@ -57,7 +57,7 @@ def test_the_join_equals_comparing_all_pairs_even_in_tiny_chunks(spark, weighted
 
 
 @pytest.mark.parametrize("weighted", [False, True])
-def test_minhash_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weighted):
+def test_sampling_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weighted):
     rule, distance = (dice_within, brute_force.dice) if weighted else (jaccard_within, brute_force.jaccard)
     bags = random_bags(seed=4, count=600)
     index = index_of(spark, bags, weighted, chunk_items=8)
@@ -67,10 +67,10 @@ def test_minhash_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weight
     assert len(found) >= 0.95 * len(exact)
 
 
-@pytest.mark.parametrize("similarity", [0.05, 1 / 3, 0.5, 0.9])
-def test_bands_keep_the_miss_rate(similarity):
-    draws, bands = band_shape(similarity, 0.01)
-    assert (1 - similarity**draws) ** bands <= 0.01
+def test_equal_sets_are_found_even_if_hardly_any_item_is_drawn(spark):
+    index = index_of(spark, {key: [f"w{key // 2 + i}" for i in range(12)] for key in range(40)}, weighted=True)
+    matches = nearly_all_matching_sets(index, dice_within(0.5), miss_rate=0.999, crowded_popularity=0)
+    assert rows(record_pairs(index, matches.where("distance = 0"))) == [(key, key + 1) for key in range(0, 40, 2)]
 
 
 def test_a_word_in_every_name_leads_no_set_however_long(spark):

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from footfall.operators.interest import ACTIVITY_SCHEMA, INTEREST_SCHEMA
+from footfall.session import settings
 from footfall.sources.access_log import (
     LINE_SCHEMA,
     count_log_files,
@@ -22,7 +23,6 @@ from tests.support import (
     line,
     requests_of,
     rows,
-    settings,
     table,
     write_text,
     written_lines,

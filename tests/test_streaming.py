@@ -1,5 +1,6 @@
 """Live views take late lines, and resume after a stop in the middle of a batch."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 from unittest import mock
@@ -69,6 +70,14 @@ def test_a_late_request_corrects_its_hour_even_after_one_from_the_future(feed):
     ]
 
 
+def test_a_file_that_kept_its_old_date_when_it_was_copied_in_is_not_ignored(feed):
+    stream = feed(HourlyHits)
+    stream.deliver("a", [line()])
+    stream.put("old", [line()])
+    os.utime(stream.inbox / "old.parquet", (1e9, 1e9))
+    assert stream.deliver("b", [line()]) == [("/shop", NOON, 3, 0)]
+
+
 def test_a_replayed_batch_adds_no_search_twice(feed):
     stream = feed(partial(PrefixScores, as_of=NOON.replace(hour=14)))
     assert stream.deliver("a", [search(1, "ab")]) == [("a", 0.5, 1), ("ab", 0.5, 1)]
@@ -134,6 +143,8 @@ def test_the_command_line_catches_up_in_several_batches(spark, feed, tmp_path):
     stream = feed(HourlyHits)
     for name in "ab":
         stream.put(name, [line()])
-    assert main(["stream-hourly-hits", str(stream.inbox), str(tmp_path / "view"), "--max-files-per-batch", "1"]) == 0
+    options = ["--max-files-per-batch", "1", "--state-partitions", "2"]
+    assert main(["stream-hourly-hits", str(stream.inbox), str(tmp_path / "view"), *options]) == 0
+    assert len(list((tmp_path / "view" / "_progress" / "state" / "0").glob("[0-9]*"))) == 2
     assert rows(HourlyHits(spark, str(tmp_path / "view")).read()) == [("/shop", NOON, 2, 0)]
     assert len(list((tmp_path / "view" / "hours").iterdir())) == 2
