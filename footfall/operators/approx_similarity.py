@@ -63,4 +63,5 @@ def _with_second_items(index: SetIndex, first: DataFrame, least_shared: Column,
     pairs = choices.where(F.col("second") > rank).withColumn("key", F.xxhash64("key", "second.item"))
     # Copies meet under a key of their own set as well, whatever is drawn.
     copies = first.where(F.col("copies") > 1).withColumn("key", F.xxhash64("key", "copies", "set_id"))
-    return pairs.select(*SET_COLUMNS, "remaining", "key").union(copies.select(*SET_COLUMNS, "remaining", "key"))
+    columns = [*SET_COLUMNS, "weight", "remaining", "key"]
+    return pairs.select(columns).union(copies.select(columns))

@@ -98,7 +98,9 @@ def search_click_attribution(requests: DataFrame, follow_seconds: int = FOLLOW_S
     the searches of the slot before, so no window holds more than twice that many rows.
     """
     events = materialize(
-        timed(clicks_and_keywords(requests)).withColumn("second", epoch_second(F.col("ts"))).drop("ts")
+        timed(clicks_and_keywords(requests))
+        .groupBy("corp_id", epoch_second(F.col("ts")).alias("second"), "product_id", "keyword")
+        .count()
     )
     second, is_search = F.col("second"), F.col("keyword").isNotNull()
     own_slot = F.floor(second / follow_seconds)
@@ -114,7 +116,7 @@ def search_click_attribution(requests: DataFrame, follow_seconds: int = FOLLOW_S
     )
     credited = lookup(events.where(~is_search).drop("keyword"), credits, ["corp_id", "second"])
     return credited.groupBy("keyword", "product_id").agg(
-        F.count("*").alias("clicks"), F.count_distinct("corp_id").alias("customers")
+        F.sum("count").alias("clicks"), F.count_distinct("corp_id").alias("customers")
     )
 
 

@@ -7,7 +7,9 @@ those leading items that leave enough weight for a match. Popular items come las
 among them, although they count in full towards the distance.
 
 Where a popular item does lead, its sets are divided by weight, so that only those of compatible
-weights meet, and then spread over lanes. No pair is lost at any step.
+weights meet, and then spread over lanes. Large sets nearly always have some leading item in common
+and are costly to compare, so they lead with a few more items and must meet under many. No pair is
+lost at any step.
 """
 
 import math
@@ -25,6 +27,8 @@ from footfall.plans.joins import LANE_ROWS, salted_join
 _SLACK = 10.0**-DISTANCE_DECIMALS
 # The sets under a popular item are divided into classes of weight, each this much heavier than the last.
 _WEIGHT_CLASS_RATIO = 1.3
+# Two sets of several chunks each must show this part of the weight that they need among their leading items.
+_EVIDENCE_SHARE = 0.1
 
 _PAIR_COLUMNS = [f"{name}_{side}" for side in "ab" for name in SET_COLUMNS]
 
@@ -76,7 +80,10 @@ def sharing(min_overlap: int) -> MatchRule:
 
 def leading_entries(index: SetIndex, rule: MatchRule) -> DataFrame:
     """The entries under which a set must be findable, each with the `key` of its item."""
-    leading = index.entries().where(F.col("remaining") >= rule.lightest_partner(F.col("total")))
+    remaining = F.col("remaining")
+    extended = F.when(F.col("n_chunks") > 1, remaining / (1 - _EVIDENCE_SHARE)).otherwise(remaining)
+    entries = index.entries().withColumn("remaining", extended)
+    leading = entries.where(remaining >= rule.lightest_partner(F.col("total")))
     return leading.withColumn("key", F.xxhash64("item"))
 
 
@@ -99,7 +106,7 @@ def matching_sets_between(left: SetIndex, right: SetIndex, rule: MatchRule) -> D
     """
     left_entries, right_entries = leading_entries(left, rule), leading_entries(right, rule)
     left_lighter = _candidates(left_entries, right_entries, rule)
-    right_lighter = _candidates(right_entries, left_entries, rule).toDF(*map(swapped_name, _PAIR_COLUMNS))
+    right_lighter = _candidates(right_entries, left_entries, rule).toDF(*map(swapped_name, left_lighter.columns))
     return _verify(left_lighter.unionByName(right_lighter), left, right, rule)
 
 
@@ -111,42 +118,43 @@ def record_pairs(index: SetIndex, matches: DataFrame, *columns: str) -> DataFram
 
 
 def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> DataFrame:
-    """Pairs, possibly repeated, that may match with a set of `lighter` as side `a` and no heavier than `b`."""
+    """Pairs that may match, with the `weight` of each item under which they meet. Side `a` is no heavier than `b`."""
     total, remaining = F.col("total"), F.col("remaining")
 
     def weight_class(weight: Column) -> Column:
         exact = F.floor(F.log(weight) / math.log(_WEIGHT_CLASS_RATIO))
         return F.when(F.col("popularity") >= LANE_ROWS, exact).otherwise(0)
 
-    def as_side(entries: DataFrame, side: str) -> DataFrame:
+    def as_side(entries: DataFrame, side: str, *more: str) -> DataFrame:
         own = [F.col(name).alias(f"{name}_{side}") for name in (*SET_COLUMNS, "remaining")]
-        return entries.select("key", "weight_class", "popularity", *own)
+        return entries.select("key", "weight_class", "popularity", *own, *more)
 
     partner_classes = F.sequence(
         weight_class(rule.lightest_partner(total)), weight_class(rule.heaviest_partner(total, remaining))
     )
     lighter = lighter.where(remaining >= rule.needed(total, total)).withColumn("weight_class", weight_class(total))
     heavier = heavier.withColumn("weight_class", F.explode(partner_classes))
-    met = salted_join(
-        as_side(heavier, "b"), as_side(lighter, "a"), ["key", "weight_class"], "popularity", F.col("set_id_b")
-    )
+    side_a, side_b = as_side(lighter, "a", "weight"), as_side(heavier, "b")
+    met = salted_join(side_b, side_a, ["key", "weight_class"], "popularity", F.col("set_id_b"))
     total_a, total_b = F.col("total_a"), F.col("total_b")
     may_match = (total_a <= total_b) & (F.least("remaining_a", "remaining_b") >= rule.needed(total_a, total_b))
-    return met.where(may_match).select(_PAIR_COLUMNS)
+    return met.where(may_match).select(*_PAIR_COLUMNS, "weight")
 
 
 def _verify(candidates: DataFrame, left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
     """Measure what each candidate pair shares, slice by slice, and keep the matches."""
-    slices = right.with_items(left.with_items(slice_pairs(candidates.distinct()), "a"), "b")
+    shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")
+    needed = rule.needed(total_a, total_b)
+    pairs = candidates.groupBy(_PAIR_COLUMNS).agg(F.sum("weight").alias("evidence"))
+    likely = pairs.where((F.least("n_chunks_a", "n_chunks_b") == 1) | (F.col("evidence") >= _EVIDENCE_SHARE * needed))
+    slices = right.with_items(left.with_items(slice_pairs(likely), "a"), "b")
     common = slices.select("*", F.posexplode("items_a").alias("position", "item"))
     measured = (
         common.where(F.array_contains("items_b", F.col("item")))
         .groupBy(_PAIR_COLUMNS)
         .agg(F.sum(F.get("weights_a", "position")).alias("shared"), F.collect_list("item").alias("shared_items"))
     )
-    shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")
-    enough = measured.where(shared >= rule.needed(total_a, total_b))
-    with_distance = enough.withColumn("distance", rule.distance(shared, total_a, total_b))
+    with_distance = measured.where(shared >= needed).withColumn("distance", rule.distance(shared, total_a, total_b))
     return with_distance.where(F.col("distance") <= rule.max_distance)
 
 

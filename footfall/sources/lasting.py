@@ -55,7 +55,8 @@ class _CommittedTable:
         number = commits[-1].number + 1 if commits else 0
         kind = "full" if full else "part"
         folder = files.join(self.path, f"commit={number:010d}-{kind}-{label}-{uuid.uuid4().hex}")
-        rows.to(self._stored_schema.toNullable()).write.partitionBy(*partition_by).parquet(folder)
+        stored = rows.select(self._stored_schema.names).to(self._stored_schema)
+        stored.write.partitionBy(*partition_by).parquet(folder)
         files.mark_finished(self.spark, folder)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:

@@ -56,6 +56,13 @@ def test_the_join_equals_comparing_all_pairs_even_in_tiny_chunks(spark, weighted
         assert_rows(record_pairs(index, matching_sets(index, rule(limit)), "distance"), expected)
 
 
+def test_large_sets_that_share_only_their_most_popular_half_still_match(spark):
+    common = [f"c{i}" for i in range(300)]
+    bags = {key: common[:shared] + [f"own{key}-{i}" for i in range(300)] for key, shared in enumerate([300, 300, 299])}
+    index = index_of(spark, bags, weighted=False)
+    assert rows(record_pairs(index, matching_sets(index, dice_within(0.5)), "distance")) == [(0, 1, 0.5)]
+
+
 @pytest.mark.parametrize("weighted", [False, True])
 def test_sampling_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weighted):
     rule, distance = (dice_within, brute_force.dice) if weighted else (jaccard_within, brute_force.jaccard)
