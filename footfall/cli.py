@@ -57,6 +57,23 @@ JOBS = (
     streams.stream_live_offers,
 )
 
+ARGUMENT_HELP = {
+    "log": "a folder of daily log files, or a .parquet line table",
+    "deliveries": "file names and their delivery times, as text or .parquet",
+    "subscriptions": "customer, product and category, as text or .parquet",
+    "activity": "customer, product, category, clicks and date, as text or a .parquet table of lines",
+    "points": "customer, product and points, as text or .parquet",
+    "inactive": "the output folder of the inactive-customers job",
+    "inbox": "a folder in which Parquet line tables arrive",
+    "data_dir": "a folder of input tables",
+    "output": "the folder to write",
+    "table": "the folder of the lasting table, which is made if it is new",
+    "as_of": "the time from which ages are measured, as in 2024-04-01T00:00",
+    "cut": "learn from before this time, and judge on what follows",
+    "keep_in": "a new folder in which to keep models, reports and other side outputs",
+    "interval": "keep running, with a batch this often, as in '5 minutes'",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -106,16 +123,17 @@ def _add_command(add_parser: Callable[..., argparse.ArgumentParser], function: C
 def _add_arguments(command: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         kind, option = parameter.annotation, "--" + parameter.name.replace("_", "-")
+        default, text = parameter.default, ARGUMENT_HELP.get(parameter.name, "")
         if dataclasses.is_dataclass(kind):
             _add_arguments(command, kind)
-        elif parameter.default is parameter.empty:
-            command.add_argument(parameter.name, type=_converter(kind))
+        elif default is parameter.empty:
+            command.add_argument(parameter.name, type=_converter(kind), help=text)
         elif kind is bool:
-            command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default, help=text)
         else:
             count = "+" if typing.get_origin(kind) is Sequence else None
-            shown = "default: %(default)s" if parameter.default else None
-            command.add_argument(option, type=_converter(kind), nargs=count, default=parameter.default, help=shown)
+            text += " (default: %(default)s)" if default else ""
+            command.add_argument(option, type=_converter(kind), nargs=count, default=default, help=text)
 
 
 def _values(function: Callable, given: dict) -> dict:

@@ -71,8 +71,8 @@ def group_search_counts(spark: SparkSession, log: str, output: str) -> DataFrame
 def inactive_customers(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
     """List each app's inactive customers with their request times, in one sub-folder per app."""
     files.require_absent(spark, output)
-    inactive = inactivity.inactive_customers(inputs.requests(spark, log), inputs.log(spark, log).days_observed(), rule)
-    inactive = materialize(inactive)
+    source = inputs.log(spark, log)
+    inactive = materialize(inactivity.inactive_customers(source.requests(), source.days_observed(), rule))
     _write_inactive(inactive, output)
     return inactive
 
@@ -86,9 +86,10 @@ def inactive_counts(spark: SparkSession, inactive: str, output: str) -> DataFram
 def inactive_ratio(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
     """Report each app's share of inactive customers in `ratio`, and list them in `inactive_customers`."""
     files.require_absent(spark, output)
-    n_days = inputs.log(spark, log).days_observed()
-    customers = inactivity.inactive_customers(inputs.requests(spark, log), n_days, rule, keep_active=True)
-    customers = materialize(customers)
+    source = inputs.log(spark, log)
+    customers = materialize(
+        inactivity.inactive_customers(source.requests(), source.days_observed(), rule, keep_active=True)
+    )
     _write_inactive(customers.where(F.col("status") != ACTIVE), files.join(output, "inactive_customers"))
     write_table(inactivity.inactive_ratio(customers), files.join(output, "ratio"))
     return read_report(spark, files.join(output, "ratio"), "inactive_ratio")

@@ -16,18 +16,17 @@ log = logging.getLogger(__name__)
 class StagedRun:
     """A run whose stages each write one sub-folder of `output`, and are skipped once that is finished.
 
-    The folder remembers the `arguments` that it was begun with, and refuses a run with others: that
-    would pass off the finished stages as results of its own input.
+    The folder remembers the `arguments` of its finished stages, and refuses a run with others: that
+    would pass them off as results of its own input.
     """
 
     def __init__(self, spark: SparkSession, output: str, *arguments: object):
         self.spark = spark
         self._output = output
-        begun_with = files.join(output, "_arguments")
-        own = files.join(begun_with, hashlib.sha256(repr(arguments).encode()).hexdigest())
-        if files.exists(spark, begun_with) and not files.exists(spark, own):
+        recorded = files.join(output, "_arguments")
+        self._record = files.join(recorded, hashlib.sha256(repr(arguments).encode()).hexdigest())
+        if files.exists(spark, recorded) and not files.exists(spark, self._record):
             raise FileExistsError(f"output folder holds a run with other arguments: {output}")
-        files.make_folder(spark, own)
 
     def folder(self, name: str) -> str:
         """Where a stage writes."""
@@ -51,6 +50,7 @@ class StagedRun:
             files.rename(self.spark, folder, self.folder(f"_unfinished-{name}-{uuid.uuid4().hex}"))
         with scratch_scope():
             write(folder)
+        files.make_folder(self.spark, self._record)
         files.mark_finished(self.spark, folder)
         return folder
 

@@ -84,7 +84,9 @@ def _typed(index: int, column: StructField) -> Column:
 def _line(rows: DataFrame, null_text: str) -> Column:
     """One row as text. A tab or line feed inside a value is spelled out, so that it cannot break the row."""
     fields = []
-    for name in rows.columns:
-        text = F.coalesce(F.col(name).cast("string"), F.lit(null_text))
-        fields.append(F.replace(F.replace(text, F.lit("\t"), F.lit(r"\t")), F.lit("\n"), F.lit(r"\n")))
+    for name, kind in rows.dtypes:
+        text = F.col(name).cast("string")
+        if "string" in kind:
+            text = F.replace(F.replace(text, F.lit("\t"), F.lit(r"\t")), F.lit("\n"), F.lit(r"\n"))
+        fields.append(F.coalesce(text, F.lit(null_text)))
     return F.concat_ws("\t", *fields).alias("line_text")

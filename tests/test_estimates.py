@@ -3,7 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from footfall.operators.sketches import approx_frequent_keywords
 from footfall.queries import customers, names, recommendations, search, traffic
 from footfall.queries.definitions import EVENTS, REQUESTS
 from tests.support import rows, run_sql
@@ -37,6 +39,19 @@ def test_frequent_keywords_are_all_found_and_closely_counted(spark, data_dir):
         assert abs(estimate - exact[keyword]) <= math.ceil(0.001 * total)
 
 
+def test_frequent_keywords_stand_out_among_far_more_keywords_than_the_sketch_holds(spark):
+    per_mille = F.col("id") % 1000
+    keyword = (
+        F.when(per_mille < 333, "hot")
+        .when(per_mille < 335, "just frequent")
+        .when((per_mille == 335) & (F.col("id") > 1000), "just too rare")
+        .otherwise(F.col("id").cast("string"))
+    )
+    reported = rows(approx_frequent_keywords(spark.range(1_000_000, numPartitions=8).select(keyword.alias("keyword"))))
+    expected = {"hot": 333_000, "just frequent": 2_000}
+    assert {word: count for word, count, _ in reported} == pytest.approx(expected, abs=1000)
+
+
 def test_hit_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     sql = f"""WITH {REQUESTS} SELECT app, list(hits ORDER BY hits)
               FROM (SELECT app, count(*) AS hits FROM visits GROUP BY app, corp_id, day) GROUP BY app"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from footfall.operators import engagement, inactivity, interest, requests, traffic
 from footfall.operators import search as keywords
 from footfall.operators.inactivity import ActivityRule
-from footfall.sources.dataset import TABLE_SCHEMAS
-from tests.support import assert_rows, category_click, click, line, requests_of, rows, search, table
+from footfall.sources.dataset import TABLE_SCHEMAS, Dataset
+from tests.support import assert_rows, category_click, click, final_plan, line, requests_of, rows, search, table
 
 AS_OF = datetime(2024, 3, 11)
 
@@ -112,3 +112,12 @@ def test_a_silence_must_exceed_three_days(spark):
     times = [datetime(2024, 3, 1), datetime(2024, 3, 4), datetime(2024, 3, 7, 0, 0, 1), datetime(2031, 1, 1)]
     presence = engagement.daily_presence(requests_of(spark, [line(1, time) for time in times]))
     assert rows(engagement.silences(presence, AS_OF).drop("app", "corp_id")) == [(times[1], times[2]), (times[2], None)]
+
+
+@pytest.mark.parametrize(
+    "count", [traffic.hits_by_app, traffic.hits_by_hour, interest.click_counts, inactivity.hourly_activity]
+)
+def test_counts_take_one_pruned_scan_one_split_and_one_shuffle(spark, awkward_dir, count):
+    plan = final_plan(count(Dataset(spark, awkward_dir).requests()))
+    assert [plan.count(step) for step in ("FileScan", "split(line_text", "Exchange", "partial_count")] == [1, 1, 1, 1]
+    assert "ReadSchema: struct<line_no:bigint,line_text:string>" in plan

@@ -16,9 +16,22 @@ from footfall.sources.dataset import TABLE_SCHEMAS
 from footfall.streaming.activity import ActivityStatus, IdleAlerts
 from footfall.streaming.conversion import SearchConversion
 from footfall.streaming.ingest import DistinctRequests, LogIngest
+from footfall.streaming.live_view import StreamOptions, arriving_lines
 from footfall.streaming.offers import LiveOffers
 from footfall.streaming.totals import HourlyHits, InterestScores, PrefixScores
-from tests.support import arrow_table, category_click, click, file_lines, line, rows, search, stop_after_commit, table
+from tests.support import (
+    COMMENT,
+    arrow_table,
+    category_click,
+    click,
+    file_lines,
+    line,
+    rows,
+    search,
+    stop_after_commit,
+    table,
+    write_text,
+)
 
 NOON = datetime(2024, 3, 20, 12)
 
@@ -139,12 +152,27 @@ def test_offers_go_to_clickers_are_never_repeated_and_follow_refreshed_neighbour
     assert [offer[:4] for offer in offers] == [(0, 1, "1", "x"), (2, 1, "1", "z")]
 
 
-def test_the_command_line_catches_up_in_several_batches(spark, feed, tmp_path):
-    stream = feed(HourlyHits)
+def test_the_command_line_streams_archived_text_files_in_several_batches(spark, tmp_path):
+    inbox, view = tmp_path / "inbox", tmp_path / "view"
     for name in "ab":
-        stream.put(name, [line()])
+        assert main(["archive-log", write_text(tmp_path / name, [COMMENT, line()]), str(inbox / name)]) == 0
     options = ["--max-files-per-batch", "1", "--state-partitions", "2"]
-    assert main(["stream-hourly-hits", str(stream.inbox), str(tmp_path / "view"), *options]) == 0
-    assert len(list((tmp_path / "view" / "_progress" / "state" / "0").glob("[0-9]*"))) == 2
-    assert rows(HourlyHits(spark, str(tmp_path / "view")).read()) == [("/shop", NOON, 2, 0)]
-    assert len(list((tmp_path / "view" / "hours").iterdir())) == 2
+    assert main(["stream-hourly-hits", str(inbox), str(view), *options]) == 0
+    assert len(list((view / "_progress" / "state" / "0").glob("[0-9]*"))) == 2
+    assert rows(HourlyHits(spark, str(view)).read()) == [("/shop", NOON, 2, 0)]
+    assert len(list((view / "hours").iterdir())) == 2
+
+
+def test_a_running_stream_picks_up_files_as_they_come(spark, feed, tmp_path):
+    stream, view = feed(HourlyHits), HourlyHits(spark, str(tmp_path / "view"))
+    query = view.start(arriving_lines(spark, str(stream.inbox)), StreamOptions(interval="100 milliseconds"))
+    try:
+        for hits, name in enumerate("ab", start=1):
+            stream.put(f"_{name}", [line()])
+            (stream.inbox / f"_{name}.parquet").rename(stream.inbox / f"{name}.parquet")
+            # The first call may return on a listing that was made just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(view.read()) == [("/shop", NOON, hits, 0)]
+    finally:
+        query.stop()
