@@ -12,6 +12,7 @@ from footfall.plans.workspace import materialize
 
 # The walk stores its values after this many steps, which keeps plans and lineage short.
 _STEPS_PER_PLAN = 4
+_LINKS_PER_BUNDLE = 1024
 
 
 def product_weights(interest: DataFrame) -> DataFrame:
@@ -52,24 +53,29 @@ def product_walk_rank(interest: DataFrame, steps: int = 20, damping: float = 0.8
     before and the other way about, so each step computes just the side that leads to the result.
     """
     held = materialize(holdings(interest))
-    products = materialize(product_totals(held))
-    customers = materialize(held.groupBy("corp_id").agg(F.sum("score").alias("spent")))
-    links = materialize(
-        lookup(lookup(held, products, ["product_id"]), customers, ["corp_id"]).select(
-            "corp_id",
-            "product_id",
-            (F.col("score") / F.col("spent")).alias("corp_id_share"),
-            (F.col("score") / F.col("freq")).alias("product_id_share"),
-        )
-    )
-    start = 1 / max(products.count() + customers.count(), 1)
+    nodes = {side: materialize(_node_totals(held, side)) for side in ("corp_id", "product_id")}
     source, target = ("corp_id", "product_id") if steps % 2 else ("product_id", "corp_id")
-    values = (customers if steps % 2 else products).select(source, F.lit(start).alias("walk_rank"))
+    links = {a: materialize(_outgoing_links(held, nodes[a], a, b)) for a, b in ((source, target), (target, source))}
+    start = 1 / max(sum(side.count() for side in nodes.values()), 1)
+    values = nodes[source].select(source, F.lit(start).alias("walk_rank"))
+    next_value = (1 - damping) * start + damping * F.sum(F.col("walk_rank") * F.col("share"))
     for step in range(1, steps + 1):
-        received = F.sum(F.col("walk_rank") * F.col(f"{source}_share"))
-        value = (1 - damping) * start + damping * received
-        values = lookup(links, values, [source]).groupBy(target).agg(value.alias("walk_rank"))
+        passed_on = lookup(links[source], values, [source]).select("walk_rank", F.inline("links"))
+        values = passed_on.groupBy(target).agg(next_value.alias("walk_rank"))
         if step % _STEPS_PER_PLAN == 0:
             values = materialize(values)
         source, target = target, source
-    return values.join(products, "product_id").select("product_id", "walk_rank", "holders")
+    ranked = values.join(nodes["product_id"], "product_id")
+    return ranked.select("product_id", "walk_rank", F.col("degree").alias("holders"))
+
+
+def _node_totals(held: DataFrame, side: str) -> DataFrame:
+    return held.groupBy(side).agg(F.count("*").alias("degree"), F.sum("score").alias("strength"))
+
+
+def _outgoing_links(held: DataFrame, nodes: DataFrame, source: str, target: str) -> DataFrame:
+    """Each source's `links` in bundles of bounded size, so that a step joins bundles and not single links."""
+    bundle = F.pmod(F.hash(target), F.ceil(F.col("degree") / _LINKS_PER_BUNDLE))
+    link = F.struct(target, (F.col("score") / F.col("strength")).alias("share"))
+    bundles = lookup(held, nodes, [source]).groupBy(source, bundle)
+    return bundles.agg(F.collect_list(link).alias("links")).select(source, "links")

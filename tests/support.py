@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -111,20 +110,6 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL over the input tables of a folder."""
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.execute(sql)
-
-
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert frame.columns == [column[0] for column in expected.description]
-    assert_rows(frame, expected.fetchall())
-
-
 def written_lines(folder: Path) -> list[str]:
     """The lines of the text files below an output folder, in the order of the files' names."""
     return [line for file in sorted(folder.rglob("part-*")) for line in file.read_bytes().decode().split("\n")[:-1]]

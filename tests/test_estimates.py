@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from footfall.operators.sketches import approx_frequent_keywords
 from footfall.queries import customers, names, recommendations, search, traffic
 from footfall.queries.definitions import EVENTS, REQUESTS
-from tests.support import rows, run_sql
+from tests.sql import run_sql
+from tests.support import rows
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])

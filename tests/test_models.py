@@ -16,7 +16,8 @@ from footfall.queries.definitions import EVENTS, NEIGHBOURS, REQUESTS
 from footfall.queries.period import AS_OF, CUT
 from footfall.sources.dataset import Dataset
 from tests import brute_force
-from tests.support import assert_rows, line, requests_of, rows, run_sql
+from tests.sql import run_sql
+from tests.support import assert_rows, line, requests_of, rows
 
 MODEL_QUERIES = [
     customers.inactivity_prediction,
