@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import day_of
-from footfall.operators.requests import click_events, product_click_events
+from footfall.operators.requests import click_events, product_click_events, timed
 from footfall.plans.joins import lookup
 from footfall.plans.ranking import top_k
 
@@ -114,6 +114,17 @@ def subscription_usage(requests: DataFrame, subscriptions: DataFrame) -> DataFra
     )
 
 
+def subscription_suggestions(requests: DataFrame, subscriptions: DataFrame, k: int = 3, min_days: int = 3) -> DataFrame:
+    """For each customer, the `k` products that they come back to on the most `days` without subscribing."""
+    pair = ["corp_id", "product_id"]
+    per_day = timed(product_click_events(requests)).groupBy(*pair, day_of(F.col("ts"))).count()
+    habits = per_day.groupBy(pair).agg(F.count("*").alias("days"), F.sum("count").alias("clicks"))
+    subscribed = _complete(subscriptions, *pair).distinct()
+    unsubscribed = habits.where(F.col("days") >= min_days).join(subscribed, pair, "left_anti")
+    best = top_k(unsubscribed, ["corp_id"], [F.desc("days"), F.desc("clicks"), "product_id"], k)
+    return best.select("corp_id", "place", "product_id", "days", "clicks")
+
+
 def category_top_products(requests: DataFrame, catalog: DataFrame, k: int = 3) -> DataFrame:
     """Each category's `k` products with the most distinct clickers; those without a category compete as one."""
     per_customer = product_click_events(requests).groupBy("product_id", "corp_id").count()

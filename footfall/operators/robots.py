@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOURS_PER_DAY, day_of
-from footfall.operators.requests import customer_requests
+from footfall.functions.distance import rarity_weight
+from footfall.operators.interest import DIRECT_WEIGHT
+from footfall.operators.requests import customer_requests, product_click_events
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 
@@ -42,6 +44,25 @@ def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:
     return lookup(rows, robots, ["corp_id"], "left_anti").select(rows.columns)
 
 
+def robot_weight_distortion(requests: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each product that a robot clicked: its clicks and the weight they give it, with and without robots.
+
+    `human_weight` is null for a product that nobody else clicked.
+    """
+    per_customer = product_click_events(requests).groupBy("corp_id", "product_id").count()
+    judged = lookup(per_customer, scores.where("is_robot").select("corp_id", "is_robot"), ["corp_id"], "left")
+    products = judged.groupBy("product_id").agg(
+        F.sum("count").alias("clicks"), F.sum(F.when(F.col("is_robot"), F.col("count"))).alias("robot_clicks")
+    )
+    clicks, human_clicks = F.col("clicks"), F.col("clicks") - F.col("robot_clicks")
+    return products.where(F.col("robot_clicks") > 0).withColumns(
+        {
+            "weight": rarity_weight(clicks * DIRECT_WEIGHT),
+            "human_weight": F.when(human_clicks > 0, rarity_weight(human_clicks * DIRECT_WEIGHT)),
+        }
+    )
+
+
 def _timing_signs(counts: DataFrame) -> DataFrame:
     hits = F.sum("count")
     by_hour = counts.groupBy("corp_id", "hour").agg(hits.alias("count"))

@@ -8,7 +8,7 @@ from footfall.jobs import reports
 from footfall.models import churn, rhythm
 from footfall.operators import engagement, inactivity, robots, sketches
 from footfall.plans.workspace import scratch_folder
-from footfall.queries.definitions import REQUESTS, STATUSES
+from footfall.queries.definitions import EVENTS, REQUESTS, STATUSES
 from footfall.queries.period import CUT
 from footfall.sources import files
 from footfall.sources.dataset import Dataset
@@ -145,6 +145,34 @@ def robot_customer_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.robot_scores(Dataset(spark, data_dir).requests())
 
 
+ROBOT_CUSTOMER_DETECTION_SQL = f"""WITH {REQUESTS},
+mixes AS (
+    SELECT corp_id, path, count(*) / sum(count(*)) OVER (PARTITION BY corp_id) AS share
+    FROM visits GROUP BY corp_id, path),
+typical AS (SELECT path, sum(share) / (SELECT count(DISTINCT corp_id) FROM visits) AS usual FROM mixes GROUP BY path),
+paths AS (SELECT corp_id, 1 - sum(least(share, usual)) AS unusual_paths FROM mixes NATURAL JOIN typical GROUP BY ALL),
+timing AS (
+    SELECT corp_id, count(*) AS hits, entropy(hour(ts)) / log2(24) AS around_the_clock, avg(hours) / 24 AS restlessness
+    FROM (SELECT *, count(DISTINCT hour(ts)) OVER (PARTITION BY corp_id, day) AS hours FROM visits) GROUP BY ALL)
+SELECT *, hits / (hits + 50) * (0.3 * around_the_clock + 0.5 * restlessness + 0.2 * unusual_paths) AS robot_score,
+       robot_score >= 0.6 AS is_robot
+FROM timing JOIN paths USING (corp_id)"""
+
+
+def robot_weight_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the clicks of robots lower the weight of each product in customer similarity."""
+    requests = Dataset(spark, data_dir).requests()
+    return robots.robot_weight_distortion(requests, robots.robot_scores(requests))
+
+
+ROBOT_WEIGHT_DISTORTION_SQL = f"""WITH {EVENTS},
+counted AS (
+    SELECT product_id, count(*) AS clicks, count(*) FILTER (is_robot) AS robot_clicks
+    FROM product_clicks LEFT JOIN ({ROBOT_CUSTOMER_DETECTION_SQL}) USING (corp_id) GROUP BY ALL)
+SELECT *, 1 / (ln(5 * clicks) + 1) AS weight, 1 / (ln(5 * nullif(clicks - robot_clicks, 0)) + 1) AS human_weight
+FROM counted WHERE robot_clicks > 0"""
+
+
 def inactivity_prediction(
     spark: SparkSession, data_dir: str, *, cut: datetime = CUT, keep_in: str | None = None
 ) -> DataFrame:

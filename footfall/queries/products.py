@@ -37,6 +37,21 @@ SELECT product_id, count(subscribes) AS subscribers, count(*) FILTER (clicks IS
 FROM subscribed FULL JOIN (FROM click_counts WHERE product_id IS NOT NULL) USING (corp_id, product_id) GROUP BY ALL"""
 
 
+def subscription_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, three products that they keep clicking and might subscribe to."""
+    data = Dataset(spark, data_dir)
+    return interest.subscription_suggestions(data.requests(), data.table("product_subscriptions"))
+
+
+SUBSCRIPTION_SUGGESTIONS_SQL = f"""WITH {EVENTS}, {SUBSCRIPTIONS},
+habits AS (
+    SELECT corp_id, product_id, count(DISTINCT ts::DATE) AS days, count(ts) AS clicks FROM product_clicks GROUP BY ALL)
+SELECT corp_id,
+       row_number() OVER (PARTITION BY corp_id ORDER BY days DESC, habits.clicks DESC, product_id)::INT AS place,
+       product_id, days, habits.clicks
+FROM habits ANTI JOIN subscriptions USING (corp_id, product_id) WHERE days >= 3 QUALIFY place <= 3"""
+
+
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's three most widely clicked products."""
     data = Dataset(spark, data_dir)

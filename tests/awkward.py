@@ -100,6 +100,7 @@ def _log_lines(chance: random.Random) -> list[tuple]:
             ]
             texts += [chance.choice(choices)] * chance.choice([1, 1, 1, 2])
     texts += [line("", f"2024-03-{day:02d} 02:15:00", app="/feed") for day in [*range(4, 12), *[11] * 12]]
+    texts += [click(ROBOT, hour, datetime(2024, 3, 15, hour, minute)) for hour in range(24) for minute in range(60)]
     texts += [search("3", "fad", f"2024-03-{day} 09:00:00") for day in (28, 29, 30, 31)]
     texts += [event("2", "5", time) for event in (click, category_click, search) for time in ODD_TIMES]
     for path in (PRODUCT_PATH, CATEGORY_PATH, SEARCH_PATH):
