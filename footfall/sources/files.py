@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def holds_anything(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and is not empty."""
+    file_system, path = locate(spark, folder)
+    return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output folder that already exists, before any work is spent on its contents."""
     if exists(spark, path):

@@ -176,5 +176,4 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The current rows of all batches, with the ledger's columns."""
-        ledger = self._ledger.read()
-        return self._rows.read().join(ledger, [self._batch, "load_id"]).drop("load_id")
+        return lookup(self._rows.read(), self._ledger.read(), [self._batch, "load_id"]).drop("load_id")

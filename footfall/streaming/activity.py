@@ -11,7 +11,7 @@ from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, status_fro
 from footfall.operators.requests import customer_requests
 from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import AppendTable, KeyedTable
-from footfall.streaming.live_view import LiveView
+from footfall.streaming.live_view import STATE_ON_DISK, LiveView
 
 _CUSTOMER = ["app", "corp_id"]
 
@@ -23,6 +23,8 @@ class ActivityStatus(LiveView):
     customers whom it touches, and those whom one more observed day pushes below the volume limit.
     """
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str, rule: ActivityRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self._rule = rule
@@ -69,6 +71,8 @@ class IdleAlerts(LiveView):
     When time moves on, any customer may have fallen silent, so every batch looks at all of them.
     """
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None, idle_hours: int = 72):
         super().__init__(spark, folder)
         self._as_of = as_of

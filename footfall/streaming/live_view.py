@@ -1,7 +1,9 @@
 """What all streams share: the source, the saved progress and exactly-once updates."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ class StreamOptions:
 
 CATCH_UP = StreamOptions()
 
+# Keeps Spark's state on disk instead of the heap, and saves only its changes after each batch.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_lines(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet line tables that appear anywhere below `inbox`."""
@@ -52,6 +62,8 @@ class LiveView(ABC):
     the tables that it had reached. The remaining tables then see exactly what they would have seen.
     """
 
+    state_settings: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -78,11 +90,15 @@ class LiveView(ABC):
 
     def start(self, lines: DataFrame, options: StreamOptions = CATCH_UP) -> StreamingQuery:
         """Start on any stream of log lines, resuming from the saved progress."""
+        progress = self.path("_progress")
+        if not files.exists(self.spark, progress) and files.holds_anything(self.spark, self.folder):
+            # Batches would be numbered from 0 again, and the tables would skip them as replays.
+            raise FileExistsError(f"output folder has content but no saved progress: {self.folder}")
         trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
         sizing = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
         writer = self.transform(lines).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        with settings(self.spark, sizing):
-            return writer.option("checkpointLocation", self.path("_progress")).trigger(**trigger).start()
+        with settings(self.spark, {**self.state_settings, **sizing}):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def follow(self, inbox: str, options: StreamOptions = CATCH_UP) -> DataFrame:
         """Run on the lines that arrive in `inbox` until the stream ends, and return the result."""

@@ -1,6 +1,7 @@
 """Slow and obvious versions of the algorithms, in plain Python."""
 
 import itertools
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
@@ -23,6 +24,21 @@ def all_pairs(bags: Mapping, weight: Callable[[str], float], distance: Callable,
     return [pair for pair in pairs if pair[2] <= limit]
 
 
+def suggestion_strengths(scores: Mapping[tuple[str, str], int]) -> dict[tuple[str, str], float]:
+    """For each customer and product that only their neighbours hold, the sum of those neighbours' similarities."""
+    held, freq = defaultdict(set), Counter()
+    for (customer, product), score in scores.items():
+        if score > 0:
+            held[customer].add(product)
+            freq[product] += score
+    strengths = defaultdict(float)
+    for a, b, distance in all_pairs(held, lambda product: 1 / (math.log(freq[product]) + 1), dice, 0.5):
+        for customer, neighbour in ((a, b), (b, a)):
+            for product in held[neighbour] - held[customer]:
+                strengths[customer, product] += 1 - distance
+    return strengths
+
+
 def components(nodes: Iterable, edges: Iterable[Sequence]) -> dict[object, frozenset]:
     """The whole component of each node."""
     group = {node: frozenset([node]) for node in nodes}

@@ -147,6 +147,13 @@ def test_embeddings_put_products_of_a_category_together(spark, large_dir):
     assert brute_force.auc(cosines[same].tolist(), cosines[~same].tolist()) >= 0.75
 
 
+def test_every_held_product_gets_a_unit_vector_that_depends_only_on_its_holders(spark, awkward_dir):
+    vectors = {row.product_id: row.embedding for row in products.product_embeddings(spark, awkward_dir).collect()}
+    assert vectors.keys() == {row[0] for row in run_sql(awkward_dir, products.PRODUCT_WEIGHTS_SQL).fetchall()}
+    assert np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, atol=1e-5)
+    assert np.allclose(vectors["bulk0"], vectors["bulk1"]) and not np.allclose(vectors["bulk0"], vectors["0"])
+
+
 def test_customers_lie_nearest_to_the_mean_rhythm_of_their_own_segment(spark, large_dir, tmp_path):
     counts = defaultdict(lambda: np.zeros(24))
     hourly = f"WITH {REQUESTS} SELECT corp_id, hour(ts), count(*) FROM visits GROUP BY ALL"

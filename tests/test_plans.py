@@ -90,3 +90,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_changed_settings_are_restored_whether_or_not_they_were_set(spark):
+    before = spark.conf.getAll
+    with settings(spark, {**AT_SCALE, "footfall.unknown": "1"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "32"
+    assert spark.conf.getAll == before

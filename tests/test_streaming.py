@@ -1,6 +1,8 @@
 """Live views take late lines, and resume after a stop in the middle of a batch."""
 
 import os
+import random
+from collections import Counter
 from datetime import date, datetime
 from functools import partial
 from unittest import mock
@@ -11,21 +13,25 @@ from pyspark.errors import StreamingQueryException
 
 from footfall.cli import main
 from footfall.operators.interest import INTEREST_SCHEMA
+from footfall.operators.traffic import hourly_hits
 from footfall.sources.access_log import LINE_SCHEMA
-from footfall.sources.dataset import TABLE_SCHEMAS
+from footfall.sources.dataset import TABLE_SCHEMAS, Dataset
 from footfall.streaming.activity import ActivityStatus, IdleAlerts
 from footfall.streaming.conversion import SearchConversion
 from footfall.streaming.ingest import DistinctRequests, LogIngest
 from footfall.streaming.live_view import StreamOptions, arriving_lines
 from footfall.streaming.offers import LiveOffers
 from footfall.streaming.totals import HourlyHits, InterestScores, PrefixScores
+from tests import brute_force
 from tests.support import (
     COMMENT,
     arrow_table,
+    assert_rows,
     category_click,
     click,
     file_lines,
     line,
+    requests_of,
     rows,
     search,
     stop_after_commit,
@@ -91,6 +97,12 @@ def test_a_file_that_kept_its_old_date_when_it_was_copied_in_is_not_ignored(feed
     assert stream.deliver("b", [line()]) == [("/shop", NOON, 3, 0)]
 
 
+def test_tables_without_their_saved_progress_are_refused(spark, feed, tmp_path):
+    HourlyHits(spark, str(tmp_path / "view")).update(hourly_hits(requests_of(spark, [line()])), "batch_0")
+    with pytest.raises(FileExistsError, match="no saved progress"):
+        feed(HourlyHits).deliver("a", [line()])
+
+
 def test_a_replayed_batch_adds_no_search_twice(feed):
     stream = feed(partial(PrefixScores, as_of=NOON.replace(hour=14)))
     assert stream.deliver("a", [search(1, "ab")]) == [("a", 0.5, 1), ("ab", 0.5, 1)]
@@ -152,6 +164,26 @@ def test_offers_go_to_clickers_are_never_repeated_and_follow_refreshed_neighbour
     assert [offer[:4] for offer in offers] == [(0, 1, "1", "x"), (2, 1, "1", "z")]
 
 
+def test_offers_equal_a_plain_replay_of_the_clicks(spark, feed, awkward_dir, tmp_path):
+    opening, none = Dataset(spark, awkward_dir).interest(), table(spark, TABLE_SCHEMAS["product_subscriptions"], [])
+    view = partial(LiveOffers, opening=opening, subscriptions=none, k=2, refresh_every=2)
+    stream, chance, scores, offers = feed(view), random.Random(2), Counter(), {}
+    for customer, product, points in rows(opening.dropna()):
+        scores[customer, product] += points
+    for batch in range(3):
+        clicks = [(str(chance.randrange(30)), str(chance.randrange(20))) for _ in range(25)]
+        stream.deliver(f"day{batch}", [*[click(*pair) for pair in clicks], click("", 1), click(1, "null")])
+        scores.update(clicks * 5)
+        if batch % 2 == 0:
+            strengths = brute_force.suggestion_strengths(scores)
+        for customer in {customer for customer, _ in clicks}:
+            fresh = [pair for pair in strengths if pair[0] == customer and scores[pair] <= 0 and pair not in offers]
+            best = sorted((-round(strengths[pair], 9), pair) for pair in fresh)[:2]
+            offers.update({pair: (batch, place, *pair, strengths[pair]) for place, (_, pair) in enumerate(best, 1)})
+    assert {batch for batch, *_ in offers.values()} == {0, 1, 2}
+    assert_rows(view(spark, str(tmp_path / "view")).read().drop("supporters", "last_click"), offers.values())
+
+
 def test_the_command_line_streams_archived_text_files_in_several_batches(spark, tmp_path):
     inbox, view = tmp_path / "inbox", tmp_path / "view"
     for name in "ab":
