@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from footfall.sources import files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,20 +41,24 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = files.locate(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
-    if (scope := _scope.get()) is not None:
-        return scope.enter_context(temporary_folder(spark))
+def application_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared one that lasts as long as the application."""
     folder = _new_folder(spark)
     file_system, path = files.locate(spark, folder)
     file_system.deleteOnExit(path)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder that lasts as long as the enclosing `scratch_scope`, or else the application."""
+    if (scope := _scope.get()) is not None:
+        return scope.enter_context(temporary_folder(spark))
+    return application_folder(spark)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as a long-lived stream must."""
@@ -64,9 +70,18 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return them as a stored table, read by `spark` or their own session."""
     spark = spark or rows.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
+    folder = scratch_folder(spark)
+    path = files.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _table_folders.pop(table))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -78,3 +93,8 @@ def _new_folder(spark: SparkSession) -> str:
     folder = files.join(shared_folder(spark), f"footfall-{uuid.uuid4().hex}")
     files.make_folder(spark, folder)
     return folder
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = files.locate(spark, folder)
+    file_system.delete(path, True)
