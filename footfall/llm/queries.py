@@ -6,8 +6,11 @@ Long outputs, such as texts and token ids, are reported as digests by which two
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, jaccard, substrings, token_files
+from footfall.llm import bpe, decontamination, embedding_dedup, jaccard, substrings, token_files
+from footfall.llm.language import LanguageIdentifier
 from footfall.llm.pieces import vocabulary_path
+from footfall.llm.pii import PiiDetector
+from footfall.llm.toxicity import ToxicityModel
 from footfall.plans.workspace import scratch_folder
 from footfall.sources import files
 
@@ -56,3 +59,48 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labels of the documents that are not held out."""
+    return ToxicityModel.fit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out."""
+    scored = toxicity_model(spark, data_dir).score(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, as counts and a digest, and all its spans as `kind:start:end`."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["base"])
+    counts = [
+        (F.size(base) - F.size(F.array_remove(base["kind"], kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    digest = F.sha2(_listed(base), 256).alias("base_sha256")
+    return PiiDetector.fit(docs).find(docs).select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, its group, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, and whether it was held out."""
+    docs = table(spark, data_dir, "documents")
+    predicted = LanguageIdentifier.fit(docs.where(~held_out())).identify(docs.select("doc_id", "text"))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half of a benchmark item or more, and which it holds most of."""
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontamination.flag_contaminated(docs, benchmark).drop("tiles")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

@@ -15,7 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from footfall.llm.arrays import offsets_of, run_offsets
 from footfall.plans.workspace import application_folder, materialize
@@ -46,6 +46,11 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (0, 1))))
 
 
+def sample(rows: DataFrame, count: int) -> DataFrame:
+    """At most `count` rows to fit a model on, chosen by hash and so the same in every run."""
+    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a table in the shared folder, and free the shuffle files that led to it."""
     with settings(rows.sparkSession, _STORE_SETTINGS):
@@ -102,17 +107,21 @@ def annotate(
     ship(rows.sparkSession)
     added, types = StructType.fromDDL(schema), arrow_schema(schema)
     is_text = rows.select(source).dtypes[0][1] == "string"
-    rows = (rows.withColumn(source, F.make_valid_utf8(source)) if is_text else rows).drop(*added.names)
-    at, names = rows.columns.index(source), rows.columns
-    numbered = rows.toDF(*(f"_{number}" for number in range(len(names))))
-    result = StructType(numbered.schema.fields + added.fields)
+    rows = rows.withColumn(source, F.make_valid_utf8(source)) if is_text else rows
+    fields = rows.schema.fields + added.fields
+    at = [name.lower() for name in rows.columns].index(source)
+    chosen = list({field.name.lower(): number for number, field in enumerate(fields)}.values())
+    # Columns travel under their numbers, since Spark would read a dot in a name as a path.
+    result = StructType([StructField(f"_{number}", fields[number].dataType) for number in chosen])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, at, size):
             derived = batch_of(compute(part.column(at).fill_null("" if is_text else [])), types)
-            yield pa.RecordBatch.from_arrays(part.columns + derived.columns, result.names)
+            columns = part.columns + derived.columns
+            yield pa.RecordBatch.from_arrays([columns[number] for number in chosen], result.names)
 
-    return numbered.mapInArrow(extend, result).toDF(*names, *added.names)
+    numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    return numbered.mapInArrow(extend, result).toDF(*(fields[number].name for number in chosen))
 
 
 def ship(spark: SparkSession) -> None:
