@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 from itertools import chain, pairwise
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def write_token_files(
     spark = docs.sparkSession
     files.require_absent(spark, folder)
     encoder = spark.sparkContext.broadcast(LibraryEncoder(tokenizer_path))
-    folder = files.locate(spark, folder)[1].toUri().toString()
+    folder = files.locate(spark, folder)[1].toString()
 
     def encode(texts: pa.Array) -> list:
         ids, offsets = encoder.value.encode(texts)
@@ -87,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     `start` counts the tokens of all earlier documents. `ids` holds little-endian 32-bit integers.
     """
-    folder = files.locate(spark, folder)[1].toUri().toString()
+    folder = files.locate(spark, folder)[1].toString()
     index = spark.read.schema(_INDEX_SCHEMA).parquet(files.join(folder, "index"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -228,4 +228,4 @@ def _read(path: str) -> np.ndarray:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if urlparse(path).scheme else os.path.abspath(path))
+    return fs.FileSystem.from_uri(quote(path, safe="/:@") if urlparse(path).scheme else os.path.abspath(path))
