@@ -171,7 +171,7 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = ranks
+        self.ranks = ranks
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
@@ -200,12 +200,12 @@ class Vocabulary:
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of each id, and after them those of an unknown one."""
-        by_rank = {rank: token for token, rank in self._ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_rank.get(rank, _REPLACEMENT) for rank in range(max(by_rank) + 2)], pa.large_binary())
 
     @cached_property
     def _cache(self) -> PieceCache:
-        encode, split = Transducer(self._ranks).encode, regex.compile(SPLIT_PATTERN).findall
+        encode, split = Transducer(self.ranks).encode, regex.compile(SPLIT_PATTERN).findall
 
         def encode_pieces(pieces: Sequence[bytes]) -> list[bytes]:
             return [b"".join([encode(word.encode()) for word in split(piece.decode())]) for piece in pieces]

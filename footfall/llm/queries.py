@@ -34,6 +34,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.JaccardJoin(table(spark, data_dir, "documents")).groups()
 
 
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i, len(w) AS n
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM lowered)
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM words QUALIFY i <= greatest(n - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * n >= 80 * (x.n_shingles + y.n_shingles - n)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write the documents as token files, and report each one's place, length and checksum as read back."""
     folder = files.join(scratch_folder(spark), "tokens")
@@ -50,6 +73,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i, len(w) AS n
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS w FROM documents)
+), passages AS (
+    SELECT *,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS passage
+    FROM words
+), repeats AS (
+    SELECT *, i + 19 <= n AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1 AS again FROM passages
+), judged AS (
+    SELECT doc_id, i, word, bool_or(again) OVER (PARTITION BY doc_id ORDER BY i ROWS 19 PRECEDING) AS removed
+    FROM repeats
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of the text that they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
