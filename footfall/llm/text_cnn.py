@@ -16,7 +16,7 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 
 _SPAN = max(WIDTHS)
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)
 # The embedding of this extra bucket stays zero. It pads each text, so that no filter reads into the next.
 _BLANK = BUCKETS
 _TEXTS_PER_CLASS = 16
@@ -25,7 +25,7 @@ _SMOOTHING = 4
 
 
 class Encoded:
-    """Texts as one row of three buckets per word: two for the word, to outvote a collision, and one for its stem."""
+    """Texts as one row of buckets per word: two for the word, to outvote a collision, and one for each stem."""
 
     def __init__(self, buckets: np.ndarray, offsets: np.ndarray):
         self.buckets = buckets
@@ -36,7 +36,7 @@ class Encoded:
         """Encode whole texts."""
         words = plain_words(texts)
         offsets = offsets_of(words.counts + _SPAN - 1)
-        hashes = np.column_stack([words.hashes, words.hashes >> 32, words.stem_hashes(_STEM_BYTES)])
+        hashes = np.column_stack([words.hashes, words.hashes >> 32, *map(words.stem_hashes, _STEM_BYTES)])
         buckets = np.full((offsets[-1], hashes.shape[1]), _BLANK, np.int32)
         buckets[ranges(offsets[:-1], words.counts)] = hashes & (BUCKETS - 1)
         return cls(buckets, offsets)
