@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, SECONDS_PER_HOUR, moment, seconds_between
@@ -12,14 +12,15 @@ from footfall.plans.workspace import materialize
 from footfall.sources import files
 
 _SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
-# Features look back this far, so that they mean the same at both cuts although the log starts at one date.
-_LOOKBACK_DAYS = 2 * DAYS_PER_WEEK
+# Counts cover all history and fade with age, so that they mean much the same at both cuts although the
+# log starts at one date. These are their half-lives in days.
+_SLOW_FADE, _FAST_FADE = 5, 2
 
 FEATURES: classifier.Features = {
-    "log_idle_days": (0.0, 3.0),
+    "idleness": (0.0, 0.75),
     "log_hits": (5.0, 0.0),
-    "log_days_used": (2.5, 0.0),
-    "log_days_used_last_week": (2.0, 0.0),
+    "log_days_used": (2.0, 0.0),
+    "log_days_used_lately": (1.2, 0.0),
 }
 
 
@@ -48,14 +49,17 @@ def inactivity_prediction(requests: DataFrame, cut: datetime, output: str) -> Da
 def _customers_as_of(days: DataFrame, days_before_cut: int) -> DataFrame:
     """The features and outcome of the customers who had been seen by that time."""
     ago = F.col("days_ago") - days_before_cut
-    in_lookback = ago.between(1, _LOOKBACK_DAYS)
+
+    def log_faded(amount: Column | int, half_life: int) -> Column:
+        return F.log1p(F.sum(F.when(ago >= 1, amount * F.pow(0.5, ago / half_life))))
+
     customers = days.groupBy("corp_id").agg(
         F.min(F.when(ago >= 1, F.col("latest") - days_before_cut)).alias("idle_days"),
-        F.log1p(F.sum(F.when(in_lookback, F.col("hits")).otherwise(0))).alias("log_hits"),
-        F.log1p(F.count_if(in_lookback)).alias("log_days_used"),
-        F.log1p(F.count_if(ago.between(1, DAYS_PER_WEEK))).alias("log_days_used_last_week"),
+        log_faded(F.col("hits"), _SLOW_FADE).alias("log_hits"),
+        log_faded(1, _SLOW_FADE).alias("log_days_used"),
+        log_faded(1, _FAST_FADE).alias("log_days_used_lately"),
         (F.count_if(ago.between(1 - DAYS_PER_WEEK, 0)) == 0).alias("went_silent"),
     )
-    # Idle times of years come from wrongly set clocks, and must not dominate the fit.
-    idle = F.least("idle_days", F.lit(2.0 * _LOOKBACK_DAYS))
-    return customers.where(F.col("idle_days").isNotNull()).withColumn("log_idle_days", F.log1p(idle))
+    # It levels off, since idle times of years come from wrongly set clocks and must not dominate the fit.
+    idleness = F.col("idle_days") / (F.col("idle_days") + DAYS_PER_WEEK)
+    return customers.where(F.col("idle_days").isNotNull()).withColumn("idleness", idleness)

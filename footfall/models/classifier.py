@@ -40,7 +40,7 @@ def auc_report(scored: DataFrame, label: str, *scores: str) -> DataFrame:
     numeric = decided.select([F.col(name).cast("double") for name in (label, *scores)])
 
     def row(score: str) -> Column:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
         auc = evaluator.evaluate(numeric) if 0 < positives < cases else None
         return F.struct(F.lit(score), F.lit(auc).cast("double"), F.lit(cases).cast("long"))
 

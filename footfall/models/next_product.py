@@ -1,26 +1,31 @@
-"""Learn which products lead to which, and recommend new ones to every customer.
+"""Learn customers' tastes, and recommend new products to every customer.
 
-The model is a table of association rules between products that customers took up one soon after
-the other, plus a ranking of all products for customers to whom the rules offer too little. Unlike a
-factor model, it never scores every product for every customer.
+Customers who click the same products are gathered into taste groups, and each group ranks all products
+that its members click. A ranking by popularity serves those to whom their group offers too little. Every
+step is linear in the customer-product pairs: no two customers or products are ever paired.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
 from footfall.operators.requests import timed
 from footfall.plans.joins import lookup
 from footfall.plans.ranking import first_unseen, number_rows, top_k
-from footfall.plans.workspace import materialize
+from footfall.plans.workspace import materialize, release
 from footfall.sources import files
 
-RULE_SCHEMA = "product_id string, leads_to string, confidence double"
-POPULAR_SCHEMA = "product_id string, seq bigint"
+MODEL_SCHEMAS = {
+    "members": "corp_id string, taste string",
+    "rankings": "taste string, product_id string, affinity double, seq bigint",
+    "popular": "product_id string, seq bigint",
+}
 
 _PAIR = ["corp_id", "product_id"]
+# Votes are whole numbers of this unit, so that the order of a sum cannot decide a tie.
+_VOTE_UNIT = 1e-6
 
 
 def learned_recommendations(clicks: DataFrame, cut: datetime, output: str, k: int = 10) -> DataFrame:
@@ -29,10 +34,7 @@ def learned_recommendations(clicks: DataFrame, cut: datetime, output: str, k: in
     Writes `model`, `recommendations` and a `report` on how many customers went on to click a listed
     product, beside the same figure for a list of the most popular ones.
     """
-    is_earlier = F.col("ts") < moment(cut)
-    pairs = materialize(
-        timed(clicks).groupBy(_PAIR).agg(F.min("ts").alias("first_click"), F.count_if(is_earlier).alias("clicks"))
-    )
+    pairs = materialize(timed(clicks).groupBy(_PAIR).agg(F.count_if(F.col("ts") < moment(cut)).alias("clicks")))
     history = pairs.where(F.col("clicks") > 0)
     taken_up_later = lookup(pairs.where(F.col("clicks") == 0), history.select("corp_id").distinct(), ["corp_id"])
     model = files.join(output, "model")
@@ -43,55 +45,52 @@ def learned_recommendations(clicks: DataFrame, cut: datetime, output: str, k: in
     return lists
 
 
-def train(history: DataFrame, model: str, reach: int = 5, min_confidence: float = 0.015) -> None:
-    """Learn from each customer's `first_click` on each product, and save the model.
+def train(history: DataFrame, model: str, steps: int = 4) -> None:
+    """Learn from all `clicks` of each customer on each product, and save the model.
 
-    A product is related to the next `reach` that its customer took up, in both directions. Customers
-    who click everything say little, so a customer's vote shrinks with their number of products. A
-    product's confidences sum to 1, hence at most 1/`min_confidence` of its rules can pass.
+    The groups come from label propagation. Each product begins as a taste of its own; then customers and
+    products take turns to adopt the taste that their links vote for most. A customer who clicks everything,
+    and a product that everybody clicks, have less say per link.
     """
-    ordered = number_rows(history.select(*_PAIR, "first_click"), ["corp_id"], ["first_click", "product_id"])
-    seq = F.col("seq")
-    later = ordered.select(
-        "corp_id", F.col("product_id").alias("other"), F.explode(F.sequence(seq - reach, seq - 1)).alias("seq")
-    )
-    directions = [
-        F.struct(F.col(first).alias("product_id"), F.col(second).alias("leads_to"))
-        for first, second in (("product_id", "other"), ("other", "product_id"))
-    ]
-    votes = (
-        ordered.join(later, ["corp_id", "seq"])
-        .select(F.inline(F.array(*directions)), "group_rows")
-        .groupBy("product_id", "leads_to")
-        .agg(F.sum(1 / F.sqrt("group_rows")).alias("votes"))
-    )
-    totals = votes.groupBy("product_id").agg(F.sum("votes").alias("all_votes"))
-    rules = lookup(votes, totals, ["product_id"]).select(
-        "product_id", "leads_to", (F.col("votes") / F.col("all_votes")).alias("confidence")
-    )
-    files.write_parquet(rules.where(F.col("confidence") >= min_confidence), files.join(model, "rules"))
-    popular = number_rows(history.groupBy("product_id").count(), [], [F.desc("count"), "product_id"])
-    files.write_parquet(popular.select("product_id", "seq"), files.join(model, "popular"))
+    breadth = history.groupBy("corp_id").agg(F.count("*").alias("products"))
+    reach = materialize(history.groupBy("product_id").agg(F.count("*").alias("clickers")))
+    liking = F.log1p("clicks") / F.sqrt("products") / _VOTE_UNIT
+    weights = F.ceil(liking).alias("liking"), F.ceil(liking / F.pow("clickers", 0.25)).alias("vote")
+    links = materialize(lookup(lookup(history, breadth, ["corp_id"]), reach, ["product_id"]).select(*_PAIR, *weights))
+
+    members = materialize(_elect(links.withColumn("taste", F.col("product_id")), "corp_id"))
+    for _ in range(steps):
+        products = _elect(lookup(links, members, ["corp_id"]), "product_id")
+        earlier, members = members, materialize(_elect(lookup(links, products, ["product_id"]), "corp_id"))
+        release(earlier)
+
+    liked = lookup(links, members, ["corp_id"]).groupBy("taste", "product_id")
+    liked = liked.agg((F.sum("liking") * _VOTE_UNIT).alias("affinity"))
+    parts = {
+        "members": members,
+        "rankings": number_rows(liked, ["taste"], [F.desc("affinity"), "product_id"]).drop("group_rows"),
+        "popular": number_rows(reach, [], [F.desc("clickers"), "product_id"]).select("product_id", "seq"),
+    }
+    for name, part in parts.items():
+        files.write_parquet(part, files.join(model, name))
+    release(links, members, reach)
 
 
 def popular_lists(history: DataFrame, model: str, k: int) -> DataFrame:
     """For each customer, the `k` products with the most clickers among those that they never clicked."""
-    popular = history.sparkSession.read.schema(POPULAR_SCHEMA).parquet(files.join(model, "popular"))
+    popular = _load(history.sparkSession, model, "popular")
     return first_unseen(popular, history.select("corp_id").distinct(), history.select(_PAIR), [], k)
 
 
 def recommend(history: DataFrame, model: str, fallback: DataFrame, k: int) -> DataFrame:
-    """Apply the saved rules to each customer's `clicks`, and fill short lists from `fallback` at affinity 0."""
-    rules = history.sparkSession.read.schema(RULE_SCHEMA).parquet(files.join(model, "rules"))
-    by_rules = lookup(history, rules, ["product_id"]).select(
-        "corp_id", F.col("leads_to").alias("product_id"), (F.log1p("clicks") * F.col("confidence")).alias("affinity")
-    )
+    """Give each customer their group's best unclicked products, and fill short lists from `fallback` at affinity 0."""
+    rankings, members = (_load(history.sparkSession, model, part) for part in ("rankings", "members"))
+    by_taste = first_unseen(rankings, members, history.select(_PAIR), ["taste"], k).select(*_PAIR, "affinity")
     by_popularity = fallback.select(*_PAIR, F.lit(0.0).alias("affinity"), "place")
     candidates = (
-        by_rules.unionByName(by_popularity, allowMissingColumns=True)
+        by_taste.unionByName(by_popularity, allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(F.sum("affinity").alias("affinity"), F.min("place").alias("popular_place"))
-        .join(history, _PAIR, "left_anti")
+        .agg(F.max("affinity").alias("affinity"), F.min("place").alias("popular_place"))
     )
     best = top_k(candidates, ["corp_id"], [F.desc("affinity"), F.asc_nulls_last("popular_place"), "product_id"], k)
     return best.select("corp_id", "place", "product_id", "affinity")
@@ -104,3 +103,13 @@ def hit_rates(taken_up: DataFrame, **lists: DataFrame) -> DataFrame:
     customers = taken_up.groupBy("corp_id").agg(*[F.max(name).alias(name) for name in lists])
     rates = [F.try_divide(F.count(name), F.count("*")).alias(f"{name}_hit_rate") for name in lists]
     return customers.agg(F.count("*").alias("customers"), *rates)
+
+
+def _elect(links: DataFrame, side: str) -> DataFrame:
+    """The `taste` with the most votes for each customer or product."""
+    tallies = links.groupBy(side, "taste").agg(F.sum("vote").alias("votes"))
+    return tallies.groupBy(side).agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste"))
+
+
+def _load(spark: SparkSession, model: str, part: str) -> DataFrame:
+    return spark.read.schema(MODEL_SCHEMAS[part]).parquet(files.join(model, part))

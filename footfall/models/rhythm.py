@@ -1,8 +1,10 @@
 """Segment customers by the hours of day at which they use the apps."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import itertools
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOURS_PER_DAY
@@ -10,7 +12,9 @@ from footfall.operators.requests import customer_requests
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 
-_SEEDS = range(1, 6)
+# The means have settled when none moves further than this, or after so many steps.
+_TOLERANCE = 1e-3
+_STEPS = 50
 
 
 def usage_rhythm_segments(requests: DataFrame, output: str, segments: int = 4, min_hits: int = 20) -> DataFrame:
@@ -21,9 +25,8 @@ def usage_rhythm_segments(requests: DataFrame, output: str, segments: int = 4, m
     """
     customers = materialize(_rhythms(requests))
     has_rhythm = F.col("hits") >= min_hits
-    points = customers.where(has_rhythm).groupBy("rhythm").count()
-    nearest = _nearest_segment(customers, points, segments)
-    placed = nearest.withColumn("segment", F.when(has_rhythm, F.col("segment")))
+    points = materialize(customers.where(has_rhythm).groupBy("rhythm").count())
+    placed = customers.withColumn("segment", F.when(has_rhythm, _nearest(_cluster(points, segments))["segment"]))
     mean_rhythm = F.array(*[F.avg(F.get("rhythm", hour)) for hour in range(HOURS_PER_DAY)])
     by_segment = placed.where(has_rhythm).groupBy("segment")
     summary = by_segment.agg(F.count("*").alias("customers"), mean_rhythm.alias("rhythm"))
@@ -43,21 +46,44 @@ def _rhythms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_segment(customers: DataFrame, points: DataFrame, segments: int) -> DataFrame:
-    """Add each customer's `segment`. With too few distinct rhythms to cluster, each is a segment of its own."""
-    few = sorted(row.rhythm for row in points.take(segments + 1))
-    if len(few) <= segments:
-        known = F.array(*map(F.lit, few)).cast("array<array<double>>")
-        return customers.withColumn("segment", (F.array_position(known, F.col("rhythm")) - 1).cast("int"))
-    point = array_to_vector("rhythm")
-    return _fit(points.withColumn("point", point), segments).transform(customers.withColumn("point", point))
-
-
-def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """Cluster distinct rhythms, weighted by their customers; start afresh if a segment ends up empty."""
-    for seed in _SEEDS:
-        learner = KMeans(featuresCol="point", weightCol="count", predictionCol="segment", k=segments, seed=seed)
-        model = learner.setMaxIter(50).setTol(1e-3).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+def _cluster(points: DataFrame, segments: int) -> np.ndarray:
+    """The centres of distinct rhythms, weighted by their customers, by Lloyd's algorithm.
+
+    It starts from one segment. Whenever too few are in use it splits the widest, so all are used in the
+    end if there are that many rhythms.
+    """
+    centres = np.zeros((1, HOURS_PER_DAY))
+    for step in itertools.count(1):
+        used = _segments_in_use(points, centres)
+        means = np.array([segment.mean for segment in used]).reshape(-1, HOURS_PER_DAY)
+        divisible = [segment for segment in used if segment.rhythms > 1]
+        moves = np.linalg.norm(means - centres[[segment.segment for segment in used]], axis=1)
+        if divisible and len(used) < segments:
+            widest = max(divisible, key=lambda segment: segment.spread)
+            means = np.vstack([means, np.average([widest.mean, widest.farthest], axis=0, weights=[99, 1])])
+        elif step >= _STEPS or (moves <= _TOLERANCE).all():
+            return centres
+        centres = means
+
+
+def _segments_in_use(points: DataFrame, centres: np.ndarray) -> list[Row]:
+    mean = ", ".join(f"sum(rhythm[{hour}] * count) / sum(count)" for hour in range(HOURS_PER_DAY))
+    placed = points.withColumn("nearest", _nearest(centres)).select("rhythm", "count", "nearest.*")
+    summary = placed.groupBy("segment").agg(
+        F.expr(f"array({mean})").alias("mean"),
+        F.count("*").alias("rhythms"),
+        F.sum(F.col("distance") * F.col("count")).alias("spread"),
+        F.max(F.struct("distance", "rhythm"))["rhythm"].alias("farthest"),
+    )
+    return sorted(summary.collect())
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The squared `distance` from a row's rhythm to the nearest centre, and that one's number as `segment`."""
+
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("rhythm", centre, lambda own, other: (own - other) * (own - other))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("segment"))
+
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>"), measured))

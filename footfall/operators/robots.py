@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOURS_PER_DAY, day_of
@@ -12,14 +12,22 @@ from footfall.operators.requests import customer_requests, product_click_events
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 
-# How much each sign adds to the score.
-SIGN_WEIGHTS = {"around_the_clock": 0.3, "restlessness": 0.5, "unusual_paths": 0.2}
+SIGNS = ("around_the_clock", "restlessness", "unusual_paths", "pace", "regularity")
+# Two kinds of machine, and how much each sign speaks for them. A customer scores as the kind that fits better.
+PROFILES = {
+    "never pauses": {"around_the_clock": 0.3, "restlessness": 0.5, "unusual_paths": 0.2},
+    "works like a clock": {"pace": 0.45, "regularity": 0.35, "unusual_paths": 0.2},
+}
 # With this many requests the signs count for half; a handful of requests proves nothing.
 HALF_EVIDENCE_HITS = 50
+# The requests per hour at which the pace is one half: one every six seconds.
+HALF_PACE = 600
+# Two minutes are alike if their numbers of requests differ by no more than one in this many.
+_ALIKE_WITHIN = 10
 
 
 def robot_scores(requests: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Per customer, across apps: three signs of a machine, their `robot_score`, and `is_robot`.
+    """Per customer, across apps: five signs of a machine, their `robot_score`, and `is_robot`.
 
     Each sign lies between 0 and 1:
 
@@ -27,15 +35,19 @@ def robot_scores(requests: DataFrame, threshold: float = 0.6) -> DataFrame:
         restlessness       the share of a day's hours that have a request, busy days counting most
         unusual_paths      the share of requests that go to paths the typical customer would not use
                            as much (the total variation distance between the two mixes)
+        pace               the requests per hour in use, levelling off above `HALF_PACE`
+        regularity         the share of the minutes in use that are like the one before: after an equal
+                           pause, and with about as many requests
+
+    Requests are first counted per minute, so the calendar bounds what even the fastest robot sends to a task.
     """
-    hour = [day_of(F.col("ts")).alias("day"), F.hour("ts").alias("hour")]
-    counts = materialize(customer_requests(requests).groupBy("corp_id", *hour, "path").count())
+    minute = [day_of(F.col("ts")).alias("day"), F.hour("ts").alias("hour"), F.minute("ts").alias("minute")]
+    counts = materialize(customer_requests(requests).groupBy("corp_id", *minute, "path").count())
     signs = _timing_signs(counts).join(_unusual_paths(counts), "corp_id")
     evidence = F.col("hits") / (F.col("hits") + HALF_EVIDENCE_HITS)
-    score = evidence * sum(F.col(sign) * weight for sign, weight in SIGN_WEIGHTS.items())
-    return signs.select(
-        "corp_id", "hits", *SIGN_WEIGHTS, score.alias("robot_score"), (score >= threshold).alias("is_robot")
-    )
+    fits = [sum(F.col(sign) * weight for sign, weight in profile.items()) for profile in PROFILES.values()]
+    score = evidence * F.greatest(*fits)
+    return signs.select("corp_id", "hits", *SIGNS, score.alias("robot_score"), (score >= threshold).alias("is_robot"))
 
 
 def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:
@@ -70,10 +82,28 @@ def _timing_signs(counts: DataFrame) -> DataFrame:
     spread = by_hour.groupBy("corp_id").agg(
         hits.alias("hits"), F.round(entropy / math.log(HOURS_PER_DAY), 12).alias("around_the_clock")
     )
-    by_day = counts.groupBy("corp_id", "day").agg(F.count_distinct("hour").alias("hours"), hits.alias("count"))
-    hours_in_use = F.sum(F.col("hours") * F.col("count")) / hits
-    pace = by_day.groupBy("corp_id").agg((hours_in_use / HOURS_PER_DAY).alias("restlessness"))
-    return spread.join(pace, "corp_id")
+    in_day = Window.partitionBy("corp_id", "day").orderBy("hour", "minute")
+    at, count, pause = F.col("hour") * 60 + F.col("minute"), F.col("count"), F.col("pause")
+    as_many = _ALIKE_WITHIN * F.abs(count - F.lag(count).over(in_day)) <= count
+    by_day = (
+        counts.groupBy("corp_id", "day", "hour", "minute")
+        .agg(hits.alias("count"))
+        .withColumn("pause", at - F.lag(at).over(in_day))
+        .withColumn("is_alike", as_many & (pause == F.lag(pause).over(in_day)))
+        .groupBy("corp_id", "day")
+        .agg(
+            F.count_distinct("hour").alias("hours"),
+            F.count("*").alias("minutes"),
+            F.count_if("is_alike").alias("alike"),
+            hits.alias("count"),
+        )
+    )
+    habits = by_day.groupBy("corp_id").agg(
+        (F.sum(F.col("hours") * count) / hits / HOURS_PER_DAY).alias("restlessness"),
+        (hits / (hits + HALF_PACE * F.sum("hours"))).alias("pace"),
+        (F.sum("alike") / F.sum("minutes")).alias("regularity"),
+    )
+    return spread.join(habits, "corp_id")
 
 
 def _unusual_paths(counts: DataFrame) -> DataFrame:

@@ -153,10 +153,19 @@ typical AS (SELECT path, sum(share) / (SELECT count(DISTINCT corp_id) FROM visit
 paths AS (SELECT corp_id, 1 - sum(least(share, usual)) AS unusual_paths FROM mixes NATURAL JOIN typical GROUP BY ALL),
 timing AS (
     SELECT corp_id, count(*) AS hits, entropy(hour(ts)) / log2(24) AS around_the_clock, avg(hours) / 24 AS restlessness
-    FROM (SELECT *, count(DISTINCT hour(ts)) OVER (PARTITION BY corp_id, day) AS hours FROM visits) GROUP BY ALL)
-SELECT *, hits / (hits + 50) * (0.3 * around_the_clock + 0.5 * restlessness + 0.2 * unusual_paths) AS robot_score,
+    FROM (SELECT *, count(DISTINCT hour(ts)) OVER (PARTITION BY corp_id, day) AS hours FROM visits) GROUP BY ALL),
+minutes AS (
+    SELECT *, m - lag(m) OVER w = lag(m) OVER w - lag(m, 2) OVER w AND 10 * abs(n - lag(n) OVER w) <= n AS alike
+    FROM (SELECT corp_id, day, hour(ts) * 60 + minute(ts) AS m, count(*) AS n FROM visits GROUP BY ALL)
+    WINDOW w AS (PARTITION BY corp_id, day ORDER BY m)),
+beat AS (
+    SELECT corp_id, sum(n) / (sum(n) + 600 * count(DISTINCT (day, m // 60))) AS pace,
+           count(*) FILTER (alike) / count(*) AS regularity
+    FROM minutes GROUP BY ALL)
+SELECT *, hits / (hits + 50) * (0.2 * unusual_paths
+           + greatest(0.3 * around_the_clock + 0.5 * restlessness, 0.45 * pace + 0.35 * regularity)) AS robot_score,
        robot_score >= 0.6 AS is_robot
-FROM timing JOIN paths USING (corp_id)"""
+FROM timing JOIN paths USING (corp_id) JOIN beat USING (corp_id)"""
 
 
 def robot_weight_distortion(spark: SparkSession, data_dir: str) -> DataFrame:

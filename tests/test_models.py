@@ -2,13 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
-from footfall.models import churn, forecast, next_product, rhythm
+from footfall.models import churn, classifier, forecast, next_product, rhythm
 from footfall.operators.requests import product_click_events
 from footfall.operators.robots import robot_scores, without_robots
 from footfall.queries import customers, names, products, recommendations, traffic
@@ -63,7 +65,9 @@ def test_learned_lists_beat_the_popular_list(spark, large_dir, tmp_path):
     new = {customer: later[customer] - own for customer, own in earlier.items() if later.get(customer, own) - own}
     popular = {c: [p for p in ranking[: 10 + len(earlier[c])] if p not in earlier[c]][:10] for c in new}
     model_rate, popular_rate = (sum(bool(new[c] & set(found[c])) for c in new) / len(new) for found in (lists, popular))
-    assert model_rate > popular_rate
+    assert model_rate > 3 * popular_rate
+    ranked = spark.read.parquet(str(tmp_path / "model" / "rankings")).select("product_id").distinct()
+    assert {row.product_id for row in ranked.collect()} == clickers.keys()
     assert_rows(spark.read.parquet(str(tmp_path / "report")), [(len(new), model_rate, popular_rate)])
 
 
@@ -87,6 +91,19 @@ def test_inactivity_risk_is_as_good_as_idle_time(spark, large_dir, tmp_path):
     assert reported == pytest.approx({"risk": model_auc, "idle_days": idle_auc}, abs=0.005)
 
 
+def test_old_requests_and_long_silences_still_move_the_risk(spark, tmp_path):
+    days_ago = {"new": [1], "loyal": [1, 20], "gone": [40], "long gone": [80]}
+    requests = requests_of(spark, [line(c, CUT - timedelta(days=ago)) for c in days_ago for ago in days_ago[c]])
+    risk = {row.corp_id: row.risk for row in churn.inactivity_prediction(requests, CUT, str(tmp_path)).collect()}
+    assert risk["loyal"] < risk["new"] < risk["gone"] < risk["long gone"]
+
+
+def test_the_reported_area_under_the_curve_is_exact(spark):
+    scored = spark.range(20_000).selectExpr("id AS score", "id % 10 = 9 AS label")
+    exact = brute_force.auc(range(9, 20_000, 10), [score for score in range(20_000) if score % 10 != 9])
+    assert_rows(classifier.auc_report(scored, "label", "score"), [("score", exact, 20_000)])
+
+
 def test_name_matcher_beats_the_weighted_distance(spark, large_dir, tmp_path):
     register = run_sql(large_dir, "FROM company_names").fetchall()
     bags = defaultdict(list, {key: list(filter(None, (name or "").split(" "))) for key, name in register})
@@ -179,11 +196,18 @@ def test_a_single_rhythm_makes_a_single_segment(spark, tmp_path):
     assert_rows(rhythm.usage_rhythm_segments(requests, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("rhythms", [3, 4, 20])
+def test_every_segment_is_used_that_there_is_a_rhythm_for(spark, tmp_path, rhythms):
+    requests = requests_of(spark, [line(hour, datetime(2024, 3, 4, hour)) for hour in range(rhythms)] * 20)
+    placed = rhythm.usage_rhythm_segments(requests, str(tmp_path)).collect()
+    assert {row.segment for row in placed} == set(range(min(rhythms, 4)))
+
+
 def test_the_customer_who_never_pauses_is_the_only_robot(spark, large_dir):
     busiest = run_sql(large_dir, f"WITH {REQUESTS} SELECT mode(corp_id) FROM visits").fetchall()
     scores = customers.robot_customer_detection(spark, large_dir).collect()
     assert [(row.corp_id,) for row in scores if row.is_robot] == busiest
-    assert all(0 <= value <= 1 for row in scores for value in row[2:6])
+    assert all(0 <= value <= 1 for row in scores for value in row[2:8])
 
 
 def test_a_poller_is_a_robot_but_a_busier_day_worker_is_not(spark):
@@ -194,6 +218,16 @@ def test_a_poller_is_a_robot_but_a_busier_day_worker_is_not(spark):
     assert_rows(kept.groupBy("corp_id").count(), [(None, 1), ("2", 400), ("3", 1)])
 
 
+@pytest.mark.parametrize("path", ["/export", "/home"])
+def test_a_scraper_that_keeps_office_hours_is_a_robot_but_a_busy_irregular_person_is_not(spark, path):
+    chance, seconds = Random(0), range(9 * 3600)
+    mornings = [datetime(2024, 3, day, 9) for day in (4, 5)]
+    scraper = [line("1", morning + timedelta(seconds=second), path) for morning in mornings for second in seconds]
+    person = [line("2", morning + timedelta(seconds=s)) for morning in mornings for s in chance.sample(seconds, 3000)]
+    scores = robot_scores(requests_of(spark, scraper + person))
+    assert rows(scores.select("corp_id", "is_robot")) == [("1", True), ("2", False)]
+
+
 @pytest.mark.parametrize(
     "predict",
     [
