@@ -1,10 +1,9 @@
 """An approximate similarity join, for sets that lead with items which very many of them have.
 
-The exact join is cheap under rare items and costly under crowded ones, where every two sets of
-compatible weight are compared although most share nothing else. Here the rare items stay exact, but
-sets meet under a crowded item only together with a second, later one. Second items are drawn by
-consistent weighted sampling, as in Chosen Path (Christiani and Pagh, STOC 2017), so a set uses a few
-dozen however large it is.
+The exact join is costly under crowded items, where every two sets of compatible weight are compared
+although most share nothing else. Here sets meet under a leading item only together with a second, later
+one, unless the first could make a match by itself. Second items are drawn by consistent weighted
+sampling, as in Chosen Path (Christiani and Pagh, STOC 2017), so a set uses a few dozen however large it is.
 
 A pair is missed only if none of its further common items is drawn. Pairs are still verified, so none
 is wrong, and equal sets are always found.
@@ -20,24 +19,20 @@ from footfall.operators.similarity import MatchRule, leading_entries, matching_s
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 
-CROWDED_POPULARITY = 128
 MISS_RATE = 0.01
 
 
-def nearly_all_matching_sets(
-    index: SetIndex, rule: MatchRule, miss_rate: float = MISS_RATE, crowded_popularity: int = CROWDED_POPULARITY
-) -> DataFrame:
+def nearly_all_matching_sets(index: SetIndex, rule: MatchRule, miss_rate: float = MISS_RATE) -> DataFrame:
     """As `matching_sets`, but missing any one pair with a probability of up to `miss_rate`.
 
-    Close pairs are missed far less often. An item is crowded from `crowded_popularity` records on.
+    Close pairs are missed far less often.
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"miss_rate must lie between 0 and 1, not {miss_rate}")
-    leading = leading_entries(index, rule)
-    is_crowded = F.col("popularity") >= crowded_popularity
+    leading = leading_entries(index, rule).where(F.col("popularity") > 1)
     least_shared = rule.lightest_partner(F.col("total"))
-    alone = leading.where(~is_crowded | (F.col("weight") >= least_shared))
-    combined = materialize(_with_second_items(index, leading.where(is_crowded), least_shared, miss_rate))
+    alone = leading.where(F.col("weight") >= least_shared)
+    combined = materialize(_with_second_items(index, leading, least_shared, miss_rate))
     sizes = combined.groupBy("key").agg(F.sum("copies").alias("popularity"))
     combined = lookup(combined, sizes, ["key"])
     return matching_sets(index, rule, combined.unionByName(alone.select(combined.columns)))

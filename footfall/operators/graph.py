@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.set_index import SetIndex
 from footfall.plans.joins import lookup
-from footfall.plans.workspace import materialize
+from footfall.plans.workspace import materialize, release
 
 MAX_STEPS = 100
 
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFr
         moves.append(move)
         moved = lookup(lookup(links, move.toDF("a", "new_a"), ["a"]), move.toDF("b", "new_b"), ["b"])
         unmerged = moved.where(F.col("new_a") != F.col("new_b")).select("new_a", "new_b")
-        links = materialize(_undirected(unmerged.toDF("a", "b")).distinct())
+        earlier, links = links, materialize(_undirected(unmerged.toDF("a", "b")).distinct())
+        release(earlier)
         if links.isEmpty():
             return _follow(moves)
     raise NotSettledError(f"connected components have not settled after {max_steps} steps")

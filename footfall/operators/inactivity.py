@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAYS_PER_WEEK, day_of, week_of
 from footfall.operators.requests import customer_requests, timed
 from footfall.plans.joins import lookup
-from footfall.plans.ranking import number_rows
+from footfall.plans.ranking import number_repeated_rows
 from footfall.plans.workspace import materialize
 
 ACTIVE = "active"
@@ -54,8 +54,7 @@ DEFAULT_RULE = ActivityRule()
 
 def activity_timeline(requests: DataFrame) -> DataFrame:
     """`(app, corp_id, seq, ts, hits)`: every customer's request times as numbered rows, however many."""
-    times = materialize(_request_times(requests).withColumn("tie_break", F.monotonically_increasing_id()))
-    numbered = number_rows(times, ["app", "corp_id"], ["ts", "tie_break"])
+    numbered = number_repeated_rows(_request_times(requests), ["app", "corp_id"], ["ts"])
     return numbered.select("app", "corp_id", "seq", "ts", F.col("group_rows").alias("hits"))
 
 
@@ -67,7 +66,12 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
 
 def daily_activity(requests: DataFrame) -> DataFrame:
     """Per app, customer and day: the `hits`, the clock `hours` with any, and the `peak` of the busiest."""
-    days = hourly_activity(requests).groupBy("app", "corp_id", "day")
+    return days_from_hours(hourly_activity(requests))
+
+
+def days_from_hours(hours: DataFrame) -> DataFrame:
+    """Roll rows with the `hits` of one clock hour each up into `daily_activity`."""
+    days = hours.groupBy("app", "corp_id", "day")
     return days.agg(F.sum("hits").alias("hits"), F.count("*").alias("hours"), F.max("hits").alias("peak"))
 
 

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.joins import lookup, salted_join
-from footfall.plans.workspace import materialize
+from footfall.plans.joins import LANE_ROWS, lookup, shuffle_width
+from footfall.plans.workspace import materialize, release
 
 CHUNK_ITEMS = 64
 SET_COLUMNS = ("set_id", "copies", "total", "n_chunks")
@@ -56,10 +56,20 @@ class SetIndex:
         return lookup(located, with_suffix(chunks, side), [f"set_id_{side}", f"chunk_{side}"], how)
 
     def with_records(self, pairs: DataFrame) -> DataFrame:
-        """Repeat each pair of sets for every choice of two different records, `id_a` and `id_b`, from them."""
+        """Repeat each pair of sets for every choice of two different records, `id_a` and `id_b`, from them.
+
+        A set without copies is named after its record. The records of the others are looked up in bundles,
+        and pairs of bundles are spread over tasks before they are multiplied out.
+        """
+        bundle = F.pmod(F.hash("id"), F.ceil(F.col("copies") / LANE_ROWS)).alias("bundle")
+        copies = self.members.where(F.col("copies") > 1)
+        bundles = copies.groupBy("set_id", bundle).agg(F.collect_list("id").alias("ids"))
         for side in "ab":
-            members = with_suffix(self.members, side)
-            pairs = salted_join(members, pairs, [f"set_id_{side}"], f"copies_{side}", F.col(f"id_{side}"))
+            pairs = lookup(pairs, with_suffix(bundles, side), [f"set_id_{side}"], "left")
+        pairs = pairs.repartition(shuffle_width(pairs), "set_id_a", "set_id_b", "bundle_a", "bundle_b")
+        for side in "ab":
+            records = F.explode(F.coalesce(f"ids_{side}", F.array(f"set_id_{side}")))
+            pairs = pairs.withColumn(f"id_{side}", records).drop(f"ids_{side}", f"bundle_{side}")
         return pairs.where(F.col("id_a") != F.col("id_b"))
 
 
@@ -97,7 +107,9 @@ def index_sets(items: DataFrame, chunk_items: int = CHUNK_ITEMS) -> SetIndex:
         .groupBy(*SET_COLUMNS, "chunk")
         .agg(F.collect_list(F.struct("item", "weight", "popularity", "remaining")).alias("entries"))
     )
-    return SetIndex(members.select("id", "set_id", "copies"), materialize(chunks))
+    index = SetIndex(members.select("id", "set_id", "copies"), materialize(chunks))
+    release(items)
+    return index
 
 
 def slice_of(item: Column, n_slices: Column) -> Column:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.distance import DISTANCE_DECIMALS, dice_distance, jaccard_distance
 from footfall.operators.set_index import SET_COLUMNS, SetIndex, slice_pairs, swapped_name
-from footfall.plans.joins import LANE_ROWS, salted_join
+from footfall.plans.joins import LANE_ROWS, lookup, salted_join
+from footfall.plans.workspace import materialize
 
 # The filters allow this much extra distance, which covers rounding and floating-point error.
 _SLACK = 10.0**-DISTANCE_DECIMALS
@@ -96,15 +97,27 @@ def matching_sets(index: SetIndex, rule: MatchRule, entries: DataFrame | None =
     entries = (leading_entries(index, rule) if entries is None else entries).where(F.col("popularity") > 1)
     a, b = F.col("set_id_a"), F.col("set_id_b")
     once = (F.col("total_a") < F.col("total_b")) | (a < b) | ((a == b) & (F.col("copies_a") > 1))
-    return _verify(_candidates(entries, entries, rule).where(once), index, index, rule)
+    copied, dealt = (entries.withColumn("salt", salt) for salt in (F.lit(None), F.col("set_id")))
+    return _verify(_candidates(copied, dealt, rule).where(once), index, index, rule)
 
 
 def matching_sets_between(left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
     """As `matching_sets`, with side `a` from `left` and side `b` from `right`.
 
-    The two must give each item the same weight and the same popularity.
+    The two must give each item the same weight and the same popularity. That fixes only the order of the
+    items, and may say nothing of how many sets lead with one. These are counted on both sides: an item
+    that leads on one side only is dropped, and the side with more sets is spread over the lanes.
     """
     left_entries, right_entries = leading_entries(left, rule), leading_entries(right, rule)
+    n_left, n_right = (entries.groupBy("key").count() for entries in (left_entries, right_entries))
+    counts = materialize(n_left.toDF("key", "n_left").join(n_right.toDF("key", "n_right"), "key"))
+
+    def sized(entries: DataFrame, is_larger: Column) -> DataFrame:
+        columns = {"popularity": F.greatest("n_left", "n_right"), "salt": F.when(is_larger, F.col("set_id"))}
+        return lookup(entries, counts, ["key"]).withColumns(columns)
+
+    more_left = F.col("n_left") > F.col("n_right")
+    left_entries, right_entries = sized(left_entries, more_left), sized(right_entries, ~more_left)
     left_lighter = _candidates(left_entries, right_entries, rule)
     right_lighter = _candidates(right_entries, left_entries, rule).toDF(*map(swapped_name, left_lighter.columns))
     return _verify(left_lighter.unionByName(right_lighter), left, right, rule)
@@ -126,7 +139,7 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
         return F.when(F.col("popularity") >= LANE_ROWS, exact).otherwise(0)
 
     def as_side(entries: DataFrame, side: str, *more: str) -> DataFrame:
-        own = [F.col(name).alias(f"{name}_{side}") for name in (*SET_COLUMNS, "remaining")]
+        own = [F.col(name).alias(f"{name}_{side}") for name in (*SET_COLUMNS, "remaining", "salt")]
         return entries.select("key", "weight_class", "popularity", *own, *more)
 
     partner_classes = F.sequence(
@@ -135,7 +148,7 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
     lighter = lighter.where(remaining >= rule.needed(total, total)).withColumn("weight_class", weight_class(total))
     heavier = heavier.withColumn("weight_class", F.explode(partner_classes))
     side_a, side_b = as_side(lighter, "a", "weight"), as_side(heavier, "b")
-    met = salted_join(side_b, side_a, ["key", "weight_class"], "popularity", F.col("set_id_b"))
+    met = salted_join(side_b, side_a, ["key", "weight_class"], "popularity", F.col("salt_b"), F.col("salt_a"))
     total_a, total_b = F.col("total_a"), F.col("total_b")
     may_match = (total_a <= total_b) & (F.least("remaining_a", "remaining_b") >= rule.needed(total_a, total_b))
     return met.where(may_match).select(*_PAIR_COLUMNS, "weight")

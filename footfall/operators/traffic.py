@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import day_of, hour_start
 from footfall.functions.distance import jaccard_distance
 from footfall.operators.requests import filter_requests, timed
-from footfall.plans.joins import lookup
+from footfall.plans.joins import lookup, salted_join
 from footfall.plans.workspace import materialize
 
 
@@ -71,18 +71,17 @@ def traffic_spikes(requests: DataFrame, days: int = 7, factor: float = 2, min_hi
 def app_audience_overlap(requests: DataFrame) -> DataFrame:
     """For each pair of apps with a common customer: both audiences, the `shared` part and their distance.
 
-    Customers who use the same apps are counted together first, so pairs are formed once for each
-    combination of apps in use, not once for each customer.
+    App names are unchecked log text, so one customer may have any number. Their pairs are spread over lanes.
     """
-    apps_used = filter_requests(requests, identified=True).groupBy("corp_id").agg(F.collect_set("app").alias("apps"))
-    combinations = materialize(apps_used.groupBy(F.sort_array("apps").alias("apps")).count())
-    by_app = combinations.withColumn("app_a", F.explode("apps"))
-    audiences = by_app.groupBy("app_a").agg(F.sum("count").alias("customers_a"))
+    uses = materialize(filter_requests(requests, identified=True).select("corp_id", "app").distinct())
+    audiences = uses.groupBy("app").count().toDF("app_a", "customers_a")
+    breadth = uses.groupBy("corp_id").agg(F.count("*").alias("apps")).where(F.col("apps") > 1)
+    a, b = (lookup(uses, breadth, ["corp_id"]).withColumnRenamed("app", name) for name in ("app_a", "app_b"))
     pairs = (
-        by_app.withColumn("app_b", F.explode("apps"))
+        salted_join(a, b, ["corp_id"], "apps", F.col("app_a"))
         .where(F.col("app_a") < F.col("app_b"))
         .groupBy("app_a", "app_b")
-        .agg(F.sum("count").alias("shared"))
+        .agg(F.count("*").alias("shared"))
     )
     sized = lookup(lookup(pairs, audiences, ["app_a"]), audiences.toDF("app_b", "customers_b"), ["app_b"])
     distance = jaccard_distance(F.col("shared"), F.col("customers_a"), F.col("customers_b"))

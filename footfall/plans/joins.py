@@ -31,16 +31,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_key_hash")
 
 
-def salted_join(split: DataFrame, copied: DataFrame, keys: Sequence[str], group_size: str, salt: Column) -> DataFrame:
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    group_size: str,
+    left_salt: Column,
+    right_salt: Column | None = None,
+) -> DataFrame:
     """Inner join for keys that have many rows on both sides.
 
     Such a join is heavy in its output, not its input, so adaptive execution cannot see the skew.
-    Both sides name the size of each key's group in `group_size`. Large groups get several lanes:
-    `salt` sends each row of `split` to one of them, and rows of `copied` go to all.
+    Both sides name the size of each key's group in `group_size`. Large groups get several lanes: a
+    row's salt sends it to one of them, and a row whose salt is null goes to all. For each key, the
+    rows of exactly one side must have salts.
     """
-    width = shuffle_width(split)
+    width = shuffle_width(left)
     lanes = F.least(F.floor(F.col(group_size) / LANE_ROWS) + 1, F.lit(width)).cast("int")
     on = [*keys, group_size, "_lane"]
-    split = split.withColumn("_lane", F.pmod(F.hash(salt), lanes)).repartition(width, *on)
-    copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).repartition(width, *on)
-    return split.join(copied.hint("merge"), on).drop("_lane")
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        own = F.when(salt.isNull(), F.sequence(F.lit(0), lanes - 1)).otherwise(F.array(F.pmod(F.hash(salt), lanes)))
+        return rows.withColumn("_lane", F.explode(own)).repartition(width, *on)
+
+    return dealt(left, left_salt).join(dealt(right, F.lit(right_salt)).hint("merge"), on).drop("_lane")

@@ -28,28 +28,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     With no `keys` the whole table is one group. The rows are range-partitioned, so a large group
     is sorted by many tasks; `order` should tell all rows apart, since equal ones stay together.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_slices(in_order, keys, F.spark_partition_id())
+    return _number_sorted(_sorted(rows, *keys, *order), keys)
 
 
-def number_slices(rows: DataFrame, keys: Sequence[str], slice_id: Column) -> DataFrame:
-    """Add `seq` and `group_rows` to rows that already lie in order, in slices ordered by `slice_id`.
+def number_repeated_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """As `number_rows`, for rows of only these columns, of which any number may be equal.
 
-    A group's rows in one slice must be adjacent in one task. Only one summary row per group and
-    slice goes through a window, to learn how many rows came before the slice.
+    Equal rows are sorted as counts, in blocks that different tasks can take.
     """
-    stored = materialize(rows.withColumns({"_slice": slice_id, "_position": F.monotonically_increasing_id()}))
-    slices = stored.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-    in_group = Window.partitionBy(*keys).orderBy("_slice")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = slices.select(
-        *keys,
-        "_slice",
-        (F.sum("_rows").over(in_group) - F.col("_last")).alias("_offset"),
-        F.sum("_rows").over(whole_group).alias("group_rows"),
-    )
-    numbered = lookup(stored, materialize(offsets), [*keys, "_slice"])
-    return numbered.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias("seq"), "group_rows")
+    counted = rows.groupBy(*keys, *order).agg(F.count("*").alias("_count"))
+    starts = F.sequence(F.lit(0), F.col("_count") - 1, F.lit(_PLACES_PER_BLOCK))
+    blocks = _sorted(counted.withColumn("_block", F.explode(starts)), *keys, *order, "_block")
+    copies = F.sequence(F.lit(1), F.least(F.col("_count") - F.col("_block"), F.lit(_PLACES_PER_BLOCK)))
+    return _number_sorted(blocks.withColumn("_copy", F.explode(copies)).select(*keys, *order), keys)
 
 
 def first_unseen(
@@ -75,3 +66,24 @@ def first_unseen(
     )
     unseen = lookup(places, lists, [*list_keys, "seq"]).join(seen, [reader, entry], "left_anti")
     return top_k(unseen, [reader], ["seq"], k).drop("seq")
+
+
+def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _number_sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only one summary row per group and partition goes through a window, to learn how many rows came before."""
+    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(places))
+    slices = stored.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+    in_group = Window.partitionBy(*keys).orderBy("_slice")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = slices.select(
+        *keys,
+        "_slice",
+        (F.sum("_rows").over(in_group) - F.col("_last")).alias("_offset"),
+        F.sum("_rows").over(whole_group).alias("group_rows"),
+    )
+    numbered = lookup(stored, materialize(offsets), [*keys, "_slice"])
+    return numbered.select(*rows.columns, (F.col("_position") + F.col("_offset")).alias("seq"), "group_rows")

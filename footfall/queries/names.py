@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import name_matcher
 from footfall.operators import names
+from footfall.operators.names import MAX_NAME_DISTANCE
 from footfall.plans.workspace import scratch_folder
 from footfall.queries.period import CUT
 from footfall.sources.dataset import Dataset
@@ -44,36 +45,36 @@ SELECT a.name_id AS id_a, b.name_id AS id_b, list_sort(list(token)) AS shared_to
 FROM words a JOIN words b USING (token) WHERE a.name_id < b.name_id GROUP BY ALL HAVING count(*) >= 3"""
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def jaccard_join(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The pairs of names that are close by the Jaccard distance of their words."""
-    return names.jaccard_join(_register(spark, data_dir), *_REGISTER_COLUMNS)
+    return names.jaccard_join(_register(spark, data_dir), *_REGISTER_COLUMNS, max_distance)
 
 
 JACCARD_JOIN_SQL = f"""WITH {_TOKENS}
 SELECT id_a, id_b, round(1 - shared / (sizes - shared), 9) AS distance FROM pairs WHERE distance <= 0.5"""
 
 
-def dice_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def dice_join(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The pairs of names that are close by the Dice distance of their words."""
-    return names.dice_join(_register(spark, data_dir), *_REGISTER_COLUMNS)
+    return names.dice_join(_register(spark, data_dir), *_REGISTER_COLUMNS, max_distance)
 
 
 DICE_JOIN_SQL = f"""WITH {_TOKENS}
 SELECT id_a, id_b, round(1 - 2 * shared / sizes, 9) AS distance FROM pairs WHERE distance <= 0.5"""
 
 
-def weighted_dice_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_dice_join(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The pairs of names that are close when rare words weigh more than towns and legal forms."""
-    return names.weighted_dice_join(_register(spark, data_dir), *_REGISTER_COLUMNS)
+    return names.weighted_dice_join(_register(spark, data_dir), *_REGISTER_COLUMNS, max_distance)
 
 
 WEIGHTED_DICE_JOIN_SQL = f"""WITH {_TOKENS}
 SELECT id_a, id_b, abs(round(1 - 2 * shared_weight / totals, 9)) AS distance FROM pairs WHERE distance <= 0.5"""
 
 
-def lead_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_best_match(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The nearest register entry for each name typed into a sign-up form."""
-    return names.lead_best_match(Dataset(spark, data_dir).table("lead_names"), _register(spark, data_dir))
+    return names.lead_best_match(Dataset(spark, data_dir).table("lead_names"), _register(spark, data_dir), max_distance)
 
 
 LEAD_BEST_MATCH_SQL = f"""WITH {_TOKENS},
@@ -89,14 +90,14 @@ SELECT lead_id, first(name_id ORDER BY distance, name_id) AS name_id, min(distan
 FROM lead_names LEFT JOIN near USING (lead_id) GROUP BY ALL"""
 
 
-def approx_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_name_matches(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """Nearly all pairs of names that are close by Jaccard distance."""
-    return names.approx_name_matches(_register(spark, data_dir), *_REGISTER_COLUMNS)
+    return names.approx_name_matches(_register(spark, data_dir), *_REGISTER_COLUMNS, max_distance)
 
 
-def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_clusters(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The register's entries resolved into firms, each with one main name."""
-    return names.name_clusters(_register(spark, data_dir))
+    return names.name_clusters(_register(spark, data_dir), max_distance)
 
 
 def learned_name_matcher(

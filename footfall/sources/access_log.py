@@ -1,8 +1,7 @@
 """The access log: one line per request, with app, customer, path, arguments and time between tabs.
 
-A log folder has one entry per day: a UTF-8 text file, or a sub-folder with the files of a day
-that was written in parts. The first line of every file is a comment. The same lines can also be
-kept as a *line table* of `file_name`, `line_no` and `line_text`.
+A log folder has one UTF-8 text file per day, at any depth. The first line of every file is a comment.
+The same lines can also be kept as a *line table* of `file_name`, `line_no` and `line_text`.
 
 Parsing gives *requests*, the input of nearly every operator:
 
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import parse_time
 from footfall.functions.evaluation import once_per_row
 from footfall.functions.text import null_if_marker
-from footfall.plans.ranking import number_slices
-from footfall.sources.text import list_files, read_blocks
+from footfall.sources.text import list_files, number_lines, read_blocks
 
 LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 REQUEST_SCHEMA = "app string, corp_id string, path string, args string, ts timestamp_ntz"
@@ -44,16 +42,21 @@ def read_access_log(
 
 def read_log_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every line of a log folder as a line table, numbered within its file however that is split."""
-    lines = number_slices(read_blocks(spark, path, only).drop("line_in_block"), ["file_name"], F.col("block_start"))
-    return lines.select("file_name", F.col("seq").alias("line_no"), "line_text")
+    return number_lines(read_blocks(spark, path, only), per_file=True)
 
 
-def count_log_files(spark: SparkSession, path: str) -> DataFrame:
+def count_log_files(spark: SparkSession, path: str, day_folders: bool = False) -> DataFrame:
     """One row with `n_files`, the days that a log folder observes; only the listing is read.
 
-    A file with nothing but its comment counts and an empty one does not. A sub-folder counts once.
+    A file with nothing but its comment counts and an empty one does not.
     """
-    return list_files(spark, path).agg(F.count_distinct(F.substring_index("file_name", "/", 1)).alias("n_files"))
+    return count_days(list_files(spark, path), day_folders)
+
+
+def count_days(listing: DataFrame, day_folders: bool = False) -> DataFrame:
+    """One row with the `n_files` of a listing. With `day_folders`, a sub-folder is one day's parts and counts once."""
+    day = F.substring_index("file_name", "/", 1) if day_folders else F.col("file_name")
+    return listing.agg(F.count_distinct(day).alias("n_files"))
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:

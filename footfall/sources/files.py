@@ -25,6 +25,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may be a pattern, names any file or folder."""
+    file_system, path = locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly in a folder, if it exists."""
+    file_system, path = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def holds_anything(spark: SparkSession, folder: str) -> bool:
     """Whether a folder exists and is not empty."""
     file_system, path = locate(spark, folder)

@@ -6,10 +6,11 @@ recognised by their suffix. A `file_name` is a file's path below the folder.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.plans.workspace import no_rows
+from footfall.plans.joins import lookup
+from footfall.plans.workspace import materialize, no_rows
 from footfall.sources import files
 
 # `monotonically_increasing_id` keeps a row's position within its task in the lower 33 bits.
@@ -17,9 +18,17 @@ _POSITION_MASK = 2**33 - 1
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of every file that is not empty. No file is opened."""
+    """The `file_name` and the `bytes` of every file that is not empty. No file is opened."""
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return listing.where(F.col("length") > 0).select(_file_name(spark, path).alias("file_name"))
+    return listing.where(F.col("length") > 0).select(_file_name(spark, path), "length").toDF("file_name", "bytes")
+
+
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The deepest folder in `path` that is not given as a pattern, in full. File names start from there."""
+    file_system, folder = files.locate(spark, path)
+    while not (folder.isRoot() or file_system.isDirectory(folder)):
+        folder = folder.getParent()
+    return folder.toString().rstrip("/")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +63,19 @@ def read_blocks(spark: SparkSession, path: str, only: Sequence[str] | None = Non
     return no_rows(spark, lines.schema).union(lines)
 
 
+def number_lines(blocks: DataFrame, per_file: bool) -> DataFrame:
+    """Add to the rows of `read_blocks` their `line_no` from 1: within each file, or through all in order of name.
+
+    A first pass counts the lines of each block, so only those counts are stored and not the text.
+    """
+    block = ["file_name", "block_start"]
+    in_order = Window.partitionBy("file_name").orderBy(block) if per_file else Window.orderBy(block)
+    before = F.sum("count").over(in_order) - F.col("count")
+    offsets = materialize(blocks.groupBy(block).count().select(*block, before.alias("before")))
+    line_no = F.col("before") + F.col("line_in_block") + 1
+    return lookup(blocks, offsets, block).select("file_name", line_no.alias("line_no"), "line_text")
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
@@ -64,11 +86,8 @@ def _line_text() -> Column:
 
 
 def _file_name(spark: SparkSession, path: str) -> Column:
-    """A row's file, relative to the deepest folder in `path` that is not given as a pattern."""
-    file_system, folder = files.locate(spark, path)
-    while not (folder.isRoot() or file_system.isDirectory(folder)):
-        folder = folder.getParent()
-    depth = len(folder.toString().rstrip("/").split("/"))
+    """A row's file, relative to the `base_folder`."""
+    depth = len(base_folder(spark, path).split("/"))
     uri = F.col("_metadata.file_path")
     relative = F.substr(uri, F.length(F.substring_index(uri, "/", depth)) + 2)
     # In a URI, unlike in a form, a plus sign stands for itself.

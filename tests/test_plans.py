@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.plans.joins import lookup, salted_join
-from footfall.plans.ranking import first_unseen, number_rows, top_k
-from footfall.plans.workspace import materialize, scratch_folder, scratch_scope, shared_folder
+from footfall.plans.ranking import first_unseen, number_repeated_rows, number_rows, top_k
+from footfall.plans.workspace import materialize, release, scratch_folder, scratch_scope, shared_folder
 from footfall.session import settings
 from tests.support import assert_rows, final_plan, rows, table
 
@@ -68,6 +68,13 @@ def test_rows_are_numbered_across_the_tasks_that_share_a_group(spark):
     assert len(in_groups.inputFiles()) > 8 and len(overall.inputFiles()) > 8
 
 
+def test_equal_rows_are_numbered_by_several_tasks(spark):
+    equal = spark.range(20_000).select(F.lit(0).alias("key"), F.least("id", F.lit(3)).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_repeated_rows(equal, ["key"], ["value"])
+    assert_rows(numbered, [(0, min(i, 3), i + 1, 20_000) for i in range(20_000)])
+
+
 def test_first_unseen_reaches_past_everything_that_a_reader_has_seen(spark):
     lists = table(spark, "list int, entry int, seq bigint", [(1, i, i) for i in range(1, 5003)] + [(2, 1, 1)])
     readers = table(spark, "reader string, list int", [("new", 1), ("keen", 1), ("picky", 1), ("done", 2), ("lost", 3)])
@@ -85,6 +92,16 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_only_a_table_that_was_stored_here_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    file = Path(urlparse(stored.inputFiles()[0]).path)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(file)))
+    assert file.exists()
+    release(stored)
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

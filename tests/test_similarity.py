@@ -3,17 +3,19 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators import names, recommend
+from footfall.operators import names, recommend, similarity
 from footfall.operators.approx_similarity import nearly_all_matching_sets
 from footfall.operators.graph import NotSettledError, connected_components
 from footfall.operators.interest import INTEREST_SCHEMA
 from footfall.operators.products import product_walk_rank, product_weights, similar_products
 from footfall.operators.set_index import index_sets
 from footfall.operators.similarity import dice_within, jaccard_within, leading_entries, matching_sets, record_pairs
+from footfall.session import settings
 from tests import brute_force
 from tests.support import assert_rows, rows, table
 
@@ -64,11 +66,11 @@ def test_large_sets_that_share_only_their_most_popular_half_still_match(spark):
 
 
 @pytest.mark.parametrize("weighted", [False, True])
-def test_sampling_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weighted):
+def test_sampling_finds_nearly_all_pairs(spark, weighted):
     rule, distance = (dice_within, brute_force.dice) if weighted else (jaccard_within, brute_force.jaccard)
     bags = random_bags(seed=4, count=600)
     index = index_of(spark, bags, weighted, chunk_items=8)
-    found = set(rows(record_pairs(index, nearly_all_matching_sets(index, rule(0.5), crowded_popularity=0))))
+    found = set(rows(record_pairs(index, nearly_all_matching_sets(index, rule(0.5)))))
     exact = brute_force.all_pairs(bags, weight_in(bags, weighted), distance, 0.5)
     assert {(a, b) for a, b, d in exact if d <= 0.2} <= found <= {(a, b) for a, b, _ in exact}
     assert len(found) >= 0.95 * len(exact)
@@ -76,7 +78,7 @@ def test_sampling_finds_nearly_all_pairs_when_every_item_is_crowded(spark, weigh
 
 def test_equal_sets_are_found_even_if_hardly_any_item_is_drawn(spark):
     index = index_of(spark, {key: [f"w{key // 2 + i}" for i in range(12)] for key in range(40)}, weighted=True)
-    matches = nearly_all_matching_sets(index, dice_within(0.5), miss_rate=0.999, crowded_popularity=0)
+    matches = nearly_all_matching_sets(index, dice_within(0.5), miss_rate=0.999)
     assert rows(record_pairs(index, matches.where("distance = 0"))) == [(key, key + 1) for key in range(0, 40, 2)]
 
 
@@ -104,6 +106,30 @@ def test_a_large_group_of_copies_is_resolved_without_pairing_them(spark):
     assert rows(names.lead_best_match(leads, register)) == [(1, 0, 0.0, 100_001), (2, None, None, 0)]
 
 
+@pytest.mark.parametrize("registered", [[], [(-1, "HOT")]], ids=["unknown", "rare"])
+def test_a_word_in_a_third_of_the_leads_is_dropped_or_dealt_over_lanes(spark, registered):
+    ids = spark.range(9000)
+    register = ids.selectExpr("id AS name_id", "concat('a', id, ' b', id) AS company_name")
+    leads = ids.selectExpr("id AS lead_id", "concat(if(id % 3 = 0, 'HOT', concat('a', id)), ' b', id) AS lead_name")
+    with mock.patch.object(similarity, "salted_join", wraps=similarity.salted_join) as join:
+        found = names.lead_best_match(leads, register.union(table(spark, NAMES, registered)))
+    hot = (False, 2, 3000) if registered else (True, 1, 3000)
+    by_outcome = found.groupBy(F.col("name_id") == F.col("lead_id"), "matches", "distance").count().drop("distance")
+    assert_rows(by_outcome, [hot, (True, 1, 6000)])
+    for left, right, keys, size, *salts in (call.args for call in join.call_args_list):
+        for side, salt in zip((left, right), salts):
+            crowds = side.groupBy(*keys, size, salt.isNotNull()).count().where("count > 1").drop(*keys)
+            assert set(rows(crowds)) <= ({(3000, True, 3000)} if registered else set())
+
+
+def test_the_pairs_of_a_large_group_of_copies_are_made_by_many_tasks(spark):
+    copies = spark.range(2000).select("id", F.lit("KAR ORE").alias("name"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = names.dice_join(copies, "id", "name")
+        sizes = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 * 1999 // 2 and max(sizes) < sum(sizes) / 4
+
+
 @pytest.mark.parametrize(
     "join, distances",
     [

@@ -83,8 +83,9 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, log_file
         assert_rows(read_log_lines(spark, str(tmp_path / "comment-only.log")), [("comment-only.log", 1, COMMENT)])
 
 
-def test_days_are_the_entries_of_the_folder_that_hold_anything(spark, tmp_path, log_files):
-    assert rows(count_log_files(spark, f"{tmp_path}/")) == [(43,)]
+def test_days_are_the_files_that_hold_anything_unless_folders_are_said_to_be_days(spark, tmp_path, log_files):
+    assert rows(count_log_files(spark, f"{tmp_path}/")) == [(44,)]
+    assert rows(count_log_files(spark, f"{tmp_path}/", day_folders=True)) == [(43,)]
     assert rows(count_log_files(spark, f"{tmp_path}/day*")) == [(40,)]
     assert rows(count_log_files(spark, f"{tmp_path}/empty.log")) == [(0,)]
 
