@@ -40,6 +40,7 @@ JOBS = (
     refresh.recommendation_refresh,
     prefix_scores.hot_prefixes,
     prefix_scores.score_deliveries,
+    prefix_scores.top_prefixes,
     prefix_scores.typeahead_suggestions,
     loads.archive_log,
     loads.access_log_ingest,
@@ -71,6 +72,9 @@ ARGUMENT_HELP = {
     "as_of": "the time from which ages are measured, as in 2024-04-01T00:00",
     "cut": "learn from before this time, and judge on what follows",
     "keep_in": "a new folder in which to keep models, reports and other side outputs",
+    "day_folders": "count each sub-folder of the log as one day written in parts, instead of each file",
+    "exclude_robots": "leave out the requests of customers who behave like machines",
+    "log_zone": "the time zone of the log's clock, as in Asia/Shanghai",
     "interval": "keep running, with a batch this often, as in '5 minutes'",
 }
 

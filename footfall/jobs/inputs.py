@@ -1,9 +1,12 @@
 """The inputs of the jobs, each of which may come as text or as a Parquet table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.interest import ACTIVITY_SCHEMA, INTEREST_SCHEMA
-from footfall.sources import delimited, text
+from footfall.operators.robots import robot_scores, without_robots
+from footfall.plans.workspace import materialize
+from footfall.sources import delimited, files, text
 from footfall.sources.dataset import TABLE_SCHEMAS, read_input
 from footfall.sources.logs import Log, TableLog, TextLog
 
@@ -16,9 +19,16 @@ def log(spark: SparkSession, path: str) -> Log:
     return TableLog(read_input(spark, path, "log_lines")) if _is_table(path) else TextLog(spark, path)
 
 
-def requests(spark: SparkSession, path: str) -> DataFrame:
-    """All requests of an access log."""
-    return log(spark, path).requests()
+def requests(spark: SparkSession, path: str, exclude_robots: bool = False) -> DataFrame:
+    """All requests of an access log, or all but those of the customers whom it shows to be robots."""
+    every = log(spark, path).requests()
+    return without_robots(every, materialize(robot_scores(every).where("is_robot"))) if exclude_robots else every
+
+
+def source_path(spark: SparkSession, path: str) -> Column:
+    """The full path of a log's `file_name`, which is the same however the log's `path` is spelled."""
+    folder = files.locate(spark, path)[1].toString() if _is_table(path) else text.base_folder(spark, path)
+    return F.concat(F.lit(f"{folder}/"), "file_name")
 
 
 def deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +46,14 @@ def activity_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_input(spark, path, "activity_lines") if _is_table(path) else text.read_lines(spark, path)
 
 
+def numbered_activity_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `activity_lines` with a `line_id`. Text is numbered from 1, through its files in order of name."""
+    if _is_table(path):
+        return activity_lines(spark, path)
+    lines = text.number_lines(text.read_blocks(spark, path), per_file=False)
+    return lines.select(F.col("line_no").alias("line_id"), "line_text")
+
+
 def activity(spark: SparkSession, path: str) -> DataFrame:
     """The valid rows of an activity export."""
     return delimited.parse_rows(activity_lines(spark, path), ACTIVITY_SCHEMA, ACTIVITY_CLICK_DIGITS)

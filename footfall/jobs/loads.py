@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import day_of
 from footfall.jobs import inputs
 from footfall.operators.interest import ACTIVITY_SCHEMA
+from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.access_log import STORED_REQUEST_SCHEMA, parse_requests, rejected_lines
 from footfall.sources.dataset import TABLE_SCHEMAS
-from footfall.sources.delimited import invalid_rows
+from footfall.sources.delimited import invalid_rows, parse_rows
 from footfall.sources.lasting import BatchTable
-from footfall.sources.logs import Log, latest_deliveries, names_of
+from footfall.sources.logs import Log, delivered_files, names_of
 
 
 def archive_log(spark: SparkSession, log: str, output: str) -> DataFrame:
@@ -40,9 +41,9 @@ def access_log_quarantine(spark: SparkSession, log: str, output: str) -> DataFra
 def activity_ingest(spark: SparkSession, activity: str, output: str) -> DataFrame:
     """Load an activity export into the typed table `activity`, and its invalid lines into `quarantine`."""
     files.require_absent(spark, output)
-    invalid = invalid_rows(inputs.activity_lines(spark, activity), ACTIVITY_SCHEMA, inputs.ACTIVITY_CLICK_DIGITS)
-    files.write_parquet(invalid, files.join(output, "quarantine"))
-    return files.write_parquet(inputs.activity(spark, activity), files.join(output, "activity"))
+    lines, rules = inputs.numbered_activity_lines(spark, activity), (ACTIVITY_SCHEMA, inputs.ACTIVITY_CLICK_DIGITS)
+    files.write_parquet(invalid_rows(lines, *rules), files.join(output, "quarantine"))
+    return files.write_parquet(parse_rows(lines, *rules), files.join(output, "activity"))
 
 
 def access_log_incremental_load(
@@ -70,13 +71,20 @@ class RequestStore:
         self._table = BatchTable(spark, path, STORED_REQUEST_SCHEMA, TABLE_SCHEMAS["log_files"], partition_by="day")
 
     def load(self, log: Log, deliveries: DataFrame, reload: Sequence[str] = ()) -> None:
-        """Load the files whose latest delivery is newer than the one loaded, replacing any earlier rows."""
-        latest = latest_deliveries(deliveries)
-        name, loaded_at = F.col("file_name"), F.col("loaded_at")
-        known = latest.join(self._table.ledger().toDF("file_name", "loaded_at"), "file_name", "left")
-        due = names_of(known.where(loaded_at.isNull() | (F.col("delivered_at") > loaded_at) | name.isin(*reload)))
-        if due:
-            self._table.replace(latest.where(name.isin(due)), requests_by_day(log.lines(due)))
+        """Load the files whose latest delivery is newer than the one loaded, replacing any earlier rows.
+
+        A delivery of which the log shows nothing yet is left for a later run. One that names a folder
+        stands for all its files, and withdraws those that the folder no longer has.
+        """
+        ledger = self._table.ledger().toDF("file_name", "loaded_at")
+        known = log.files().select("file_name", F.lit(True).alias("is_there")).join(ledger, "file_name", "full")
+        listed = delivered_files(known, deliveries)
+        arrived = listed.join(listed.where("is_there").select("listed_as"), "listed_as", "left_semi")
+        is_new = F.col("loaded_at").isNull() | (F.col("delivered_at") > F.col("loaded_at"))
+        is_wanted = F.col("file_name").isin(*reload) | F.col("listed_as").isin(*reload)
+        due = materialize(arrived.where(is_new | is_wanted).select("file_name", "delivered_at"))
+        if names := names_of(due):
+            self._table.replace(due, requests_by_day(log.lines(names)))
 
     def read(self) -> DataFrame:
         """The stored requests, each with its `day` and the `delivered_at` of its file."""

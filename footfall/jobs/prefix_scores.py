@@ -10,19 +10,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import moment
 from footfall.jobs import inputs
 from footfall.operators import search
 from footfall.operators.requests import search_events
 from footfall.plans.joins import lookup
+from footfall.plans.workspace import materialize
 from footfall.sources import files
+from footfall.sources.delimited import write_table
 from footfall.sources.lasting import BatchTable
-from footfall.sources.logs import Log, latest_deliveries, names_of
+from footfall.sources.logs import Log, delivered_files, names_of
 
 
-def hot_prefixes(spark: SparkSession, log: str, table: str, as_of: datetime) -> DataFrame:
-    """Update the score table with the searches of a log, as one batch named after the log's path."""
-    scores = search.hot_prefixes(search_events(inputs.requests(spark, log)), as_of)
-    return accumulate_prefix_scores(scores, table, batch_id=files.locate(spark, log)[1].toString())
+def hot_prefixes(
+    spark: SparkSession, log: str, table: str, as_of: datetime, *, exclude_robots: bool = False
+) -> DataFrame:
+    """Update the score table with the searches of a log, as one batch per file, named by its full path."""
+    batch_id = inputs.source_path(spark, log).alias("batch_id")
+    batches = inputs.log(spark, log).files().select(batch_id)
+    searches = search_events(inputs.requests(spark, log, exclude_robots), keep=["file_name"])
+    scores = search.prefix_heat(searches, moment(as_of), "file_name")
+    _table(spark, table).replace(batches, scores.select(batch_id, "prefix", "score"))
+    return prefix_totals(spark, table)
+
+
+def top_prefixes(
+    spark: SparkSession, table: str, output: str, *, k: int = 10, starts_with: str | None = None
+) -> DataFrame:
+    """Rank the hottest prefixes of the score table: overall and by first character, or those with a given start."""
+    if not files.exists(spark, table):
+        raise FileNotFoundError(f"no score table at {table}")
+    ranking = search.top_prefixes(prefix_totals(spark, table), k, starts_with)
+    write_table(ranking.orderBy("starts_with", "place"), output)
+    return ranking
 
 
 def score_deliveries(
@@ -35,10 +55,12 @@ def score_deliveries(
     return accumulate_deliveries(inputs.log(spark, log), listed, table)
 
 
-def typeahead_suggestions(spark: SparkSession, log: str, output: str, as_of: datetime) -> DataFrame:
+def typeahead_suggestions(
+    spark: SparkSession, log: str, output: str, as_of: datetime, *, exclude_robots: bool = False
+) -> DataFrame:
     """Write the hottest keywords for every prefix, sorted so that a lookup by prefix reads one row group."""
     files.require_absent(spark, output)
-    suggestions = search.typeahead_suggestions(search_events(inputs.requests(spark, log)), as_of)
+    suggestions = search.typeahead_suggestions(search_events(inputs.requests(spark, log, exclude_robots)), as_of)
     return files.write_parquet(suggestions.orderBy("prefix", "place"), output)
 
 
@@ -50,12 +72,13 @@ def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str) -> Dat
 
 
 def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFrame:
-    """Store one batch for each delivered file, all in a single pass over those files, and return the totals."""
-    spark, latest = deliveries.sparkSession, latest_deliveries(deliveries)
-    searches = search_events(log.requests(names_of(latest)), keep=["file_name"])
-    scores = search.prefix_heat(lookup(searches, latest, ["file_name"]), F.col("delivered_at"), "file_name")
-    as_batch = {"file_name": "batch_id"}
-    _table(spark, path).replace(latest.withColumnsRenamed(as_batch), scores.withColumnsRenamed(as_batch))
+    """Store one batch for each delivery that the log holds, all in a single pass over them, and return the totals."""
+    spark = deliveries.sparkSession
+    delivered = materialize(delivered_files(log.files().select("file_name"), deliveries))
+    searches = search_events(log.requests(names_of(delivered)), keep=["file_name"])
+    batches = delivered.withColumnRenamed("listed_as", "batch_id")
+    scores = search.prefix_heat(lookup(searches, batches, ["file_name"]), F.col("delivered_at"), "batch_id")
+    _table(spark, path).replace(batches.select("batch_id").distinct(), scores)
     return prefix_totals(spark, path)
 
 

@@ -1,5 +1,7 @@
 """The chain from a log to product recommendations: each link as a job, and the links run together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from footfall.sources import files
 from footfall.sources.delimited import write_table
 
 
-def build_activity(spark: SparkSession, log: str, subscriptions: str, output: str) -> DataFrame:
+def build_activity(
+    spark: SparkSession, log: str, subscriptions: str, output: str, *, exclude_robots: bool = False
+) -> DataFrame:
     """Combine a log's daily click counts with subscriptions into an activity export."""
     files.require_absent(spark, output)
-    clicks = materialize(interest.click_counts(inputs.requests(spark, log), by_day=True))
+    clicks = materialize(interest.click_counts(inputs.requests(spark, log, exclude_robots), by_day=True))
     activity = interest.build_activity(clicks, inputs.subscriptions(spark, subscriptions))
     write_table(activity, output, null_text="NULL")
     return activity
@@ -51,19 +55,25 @@ def recommend_products(
 
 def activity_to_interest(spark: SparkSession, activity: str, output: str) -> DataFrame:
     """Go from an activity export through `contributions` to `scores`; resumes a stopped run."""
-    run = StagedRun(spark, output, activity)
+    run = StagedRun(spark, output, [activity])
     points = run.stage("contributions", lambda path: interest_contributions(spark, activity, path))
     scores = run.stage("scores", lambda path: interest_scores(spark, points, path))
     return inputs.interest(spark, scores)
 
 
 def log_to_recommendations(
-    spark: SparkSession, log: str, subscriptions: str, output: str, *, max_distance: float = MAX_CUSTOMER_DISTANCE
+    spark: SparkSession,
+    log: str,
+    subscriptions: str,
+    output: str,
+    *,
+    max_distance: float = MAX_CUSTOMER_DISTANCE,
+    exclude_robots: bool = False,
 ) -> DataFrame:
     """Go from a log and subscriptions to `recommendations`, keeping every stage; resumes a stopped run."""
-    source, subscribed = inputs.log(spark, log), inputs.subscriptions(spark, subscriptions)
-    run = StagedRun(spark, output, log, subscriptions, max_distance)
-    clicks = run.table("click_counts", lambda: interest.click_counts(source.requests(), by_day=True))
+    subscribed, requests = inputs.subscriptions(spark, subscriptions), partial(inputs.requests, spark, log)
+    run = StagedRun(spark, output, [log, subscriptions], max_distance, exclude_robots)
+    clicks = run.table("click_counts", lambda: interest.click_counts(requests(exclude_robots), by_day=True))
     activity = run.table("activity", lambda: interest.build_activity(clicks, subscribed))
     contributions = run.table("contributions", lambda: interest.interest_contributions(activity))
     scores = run.table("scores", lambda: interest.interest_scores(contributions))

@@ -35,6 +35,10 @@ def recommendation_refresh(spark: SparkSession, points: str, log: str, subscript
     return store.publish(opening.unionByName(earned.select(opening.columns)))
 
 
+class ChangedFileError(ValueError):
+    """A log file differs from the one of its name that was merged."""
+
+
 class InterestStore:
     """Interest scores that take in the points of each log file exactly once.
 
@@ -44,7 +48,8 @@ class InterestStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._scores = KeyedTable(spark, files.join(path, "scores"), f"{INTEREST_SCHEMA}, outcome string", _PAIR)
-        self._files = AppendTable(spark, files.join(path, "files"), "file_name string, merge_id string")
+        file_schema = "file_name string, bytes bigint, lines bigint, merge_id string"
+        self._files = AppendTable(spark, files.join(path, "files"), file_schema)
 
     def open(self, points: DataFrame) -> None:
         """Write the opening scores, unless the table already has any."""
@@ -52,9 +57,16 @@ class InterestStore:
             self._scores.upsert(interest_scores(points).withColumn("outcome", F.lit("kept")), "opening")
 
     def merge(self, log: Log, subscriptions: DataFrame) -> None:
-        """Add the points of those files of a log that were not merged before."""
+        """Add the points of those files of a log that were not merged before.
+
+        Merged points cannot be taken back, so a file whose size has changed since raises `ChangedFileError`.
+        """
         merged = self._files.read().where(F.col("merge_id").isin(self._scores.labels()))
-        due = materialize(log.file_names().join(merged, "file_name", "left_anti"))
+        merged = merged.withColumnsRenamed({"bytes": "merged_bytes", "lines": "merged_lines"})
+        present = materialize(log.files().join(merged, "file_name", "left"))
+        if changed := names_of(present.where("bytes != merged_bytes OR lines != merged_lines")):
+            raise ChangedFileError(f"files have changed since they were merged: {', '.join(changed)}")
+        due = present.where(F.col("merge_id").isNull())
         if not (names := names_of(due)):
             return
         merge_id = uuid.uuid4().hex

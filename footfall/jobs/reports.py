@@ -68,11 +68,13 @@ def group_search_counts(spark: SparkSession, log: str, output: str) -> DataFrame
     return read_report(spark, output, "group_search_counts")
 
 
-def inactive_customers(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
+def inactive_customers(
+    spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE, day_folders: bool = False
+) -> DataFrame:
     """List each app's inactive customers with their request times, in one sub-folder per app."""
     files.require_absent(spark, output)
     source = inputs.log(spark, log)
-    inactive = materialize(inactivity.inactive_customers(source.requests(), source.days_observed(), rule))
+    inactive = materialize(inactivity.inactive_customers(source.requests(), source.days_observed(day_folders), rule))
     _write_inactive(inactive, output)
     return inactive
 
@@ -83,12 +85,14 @@ def inactive_counts(spark: SparkSession, inactive: str, output: str) -> DataFram
     return read_report(spark, output, "inactive_counts")
 
 
-def inactive_ratio(spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE) -> DataFrame:
+def inactive_ratio(
+    spark: SparkSession, log: str, output: str, *, rule: ActivityRule = DEFAULT_RULE, day_folders: bool = False
+) -> DataFrame:
     """Report each app's share of inactive customers in `ratio`, and list them in `inactive_customers`."""
     files.require_absent(spark, output)
     source = inputs.log(spark, log)
     customers = materialize(
-        inactivity.inactive_customers(source.requests(), source.days_observed(), rule, keep_active=True)
+        inactivity.inactive_customers(source.requests(), source.days_observed(day_folders), rule, keep_active=True)
     )
     _write_inactive(customers.where(F.col("status") != ACTIVE), files.join(output, "inactive_customers"))
     write_table(inactivity.inactive_ratio(customers), files.join(output, "ratio"))
@@ -96,7 +100,13 @@ def inactive_ratio(spark: SparkSession, log: str, output: str, *, rule: Activity
 
 
 def log_reports(
-    spark: SparkSession, log: str, output: str, *, reports: Sequence[str] = (), rule: ActivityRule = DEFAULT_RULE
+    spark: SparkSession,
+    log: str,
+    output: str,
+    *,
+    reports: Sequence[str] = (),
+    rule: ActivityRule = DEFAULT_RULE,
+    day_folders: bool = False,
 ) -> DataFrame:
     """Write all five counting reports, or the named ones, from one parse of the log; resumes a stopped run.
 
@@ -106,9 +116,9 @@ def log_reports(
     if unknown := set(reports) - set(LOG_REPORT_COUNTS):
         raise ValueError(f"unknown reports {sorted(unknown)}; choose from {list(LOG_REPORT_COUNTS)}")
     names = list(dict.fromkeys(reports or LOG_REPORT_COUNTS))
-    run = StagedRun(spark, output, log, rule)
+    run = StagedRun(spark, output, [log], rule, day_folders)
     if due := [name for name in names if not run.is_finished(name)]:
-        _write_reports(run, due, inputs.log(spark, log), rule)
+        _write_reports(run, due, inputs.log(spark, log), rule, day_folders)
     manifest = reduce(DataFrame.union, [_manifest_row(run, name) for name in names])
     if len(names) < len(LOG_REPORT_COUNTS):
         return manifest
@@ -116,8 +126,8 @@ def log_reports(
     return read_table(spark, stored, "report string, n_rows bigint, total bigint")
 
 
-def _write_reports(run: StagedRun, names: Sequence[str], log: Log, rule: ActivityRule) -> None:
-    requests, n_days = log.requests().drop("file_name", "line_no"), log.days_observed()
+def _write_reports(run: StagedRun, names: Sequence[str], log: Log, rule: ActivityRule, day_folders: bool) -> None:
+    requests, n_days = log.requests().drop("file_name", "line_no"), log.days_observed(day_folders)
     if len(names) > 1:
         requests = materialize(requests)
     writers = {

@@ -3,12 +3,14 @@
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans.workspace import scratch_scope
 from footfall.sources import files
+from footfall.sources.text import list_files
 
 log = logging.getLogger(__name__)
 
@@ -16,17 +18,19 @@ log = logging.getLogger(__name__)
 class StagedRun:
     """A run whose stages each write one sub-folder of `output`, and are skipped once that is finished.
 
-    The folder remembers the `arguments` of its finished stages, and refuses a run with others: that
-    would pass them off as results of its own input.
+    The folder remembers what its finished stages were made from: the paths of the `inputs`, the names and
+    sizes of their files, and the other `arguments`. It refuses a run that differs, whose stages would not
+    agree with each other. An input that is gone is no obstacle unless a stage still needs it.
     """
 
-    def __init__(self, spark: SparkSession, output: str, *arguments: object):
+    def __init__(self, spark: SparkSession, output: str, inputs: Sequence[str], *arguments: object):
         self.spark = spark
         self._output = output
-        recorded = files.join(output, "_arguments")
-        self._record = files.join(recorded, hashlib.sha256(repr(arguments).encode()).hexdigest())
-        if files.exists(spark, recorded) and not files.exists(spark, self._record):
-            raise FileExistsError(f"output folder holds a run with other arguments: {output}")
+        self._records = [self._record("_arguments", (*inputs, *arguments), "other arguments")]
+        for number, path in enumerate(inputs):
+            if files.matches_anything(spark, path):
+                listing = list_files(spark, path).agg(F.bit_xor(F.xxhash64("file_name", "bytes"))).first()[0]
+                self._records.append(self._record(f"_input-{number}", listing, f"other files in {path}"))
 
     def folder(self, name: str) -> str:
         """Where a stage writes."""
@@ -50,10 +54,18 @@ class StagedRun:
             files.rename(self.spark, folder, self.folder(f"_unfinished-{name}-{uuid.uuid4().hex}"))
         with scratch_scope():
             write(folder)
-        files.make_folder(self.spark, self._record)
+        for record in self._records:
+            files.make_folder(self.spark, record)
         files.mark_finished(self.spark, folder)
         return folder
 
     def table(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Run a stage that stores the rows of `compute` as Parquet, and return them as read back."""
         return self.spark.read.parquet(self.stage(name, lambda path: compute().write.parquet(path)))
+
+    def _record(self, name: str, value: object, difference: str) -> str:
+        """The empty folder that stands for `value`. Refuses an output that has recorded another under `name`."""
+        record = files.join(self.folder(name), hashlib.sha256(repr(value).encode()).hexdigest())
+        if files.exists(self.spark, self.folder(name)) and not files.exists(self.spark, record):
+            raise FileExistsError(f"output folder holds a run with {difference}: {self._output}")
+        return record

@@ -19,11 +19,12 @@ class Log(Protocol):
     def requests(self, only: Sequence[str] | None = None) -> DataFrame:
         """The requests, each with its `file_name`."""
 
-    def file_names(self) -> DataFrame:
-        """The `file_name` of every file that has a line."""
+    def files(self) -> DataFrame:
+        """The `file_name` of every file that has a line, with its `bytes` or its `lines`, whichever is known."""
 
-    def days_observed(self) -> int:
-        """The number of days for which there is such a file."""
+    def days_observed(self, day_folders: bool = False) -> int:
+        """The number of such files. With `day_folders`, a sub-folder is one day's parts and counts once."""
+        return access_log.count_days(self.files(), day_folders).first()["n_files"]
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,13 @@ class TextLog(Log):
     def requests(self, only: Sequence[str] | None = None) -> DataFrame:
         return access_log.read_access_log(self.spark, self.path, only=only)
 
-    def file_names(self) -> DataFrame:
-        return text.list_files(self.spark, self.path)
-
-    def days_observed(self) -> int:
-        return access_log.count_log_files(self.spark, self.path).first()["n_files"]
+    def files(self) -> DataFrame:
+        return text.list_files(self.spark, self.path).withColumn("lines", F.lit(None).cast("long"))
 
 
 @dataclass(frozen=True)
 class TableLog(Log):
-    """A line table, in which every file stands for a day."""
+    """A line table."""
 
     table: DataFrame
 
@@ -58,16 +56,22 @@ class TableLog(Log):
     def requests(self, only: Sequence[str] | None = None) -> DataFrame:
         return access_log.parse_requests(self.lines(only))
 
-    def file_names(self) -> DataFrame:
-        return self.table.select("file_name").distinct()
+    def files(self) -> DataFrame:
+        counts = self.table.groupBy("file_name").count()
+        return counts.select("file_name", F.lit(None).cast("long").alias("bytes"), F.col("count").alias("lines"))
 
-    def days_observed(self) -> int:
-        return self.file_names().count()
 
+def delivered_files(present: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of `present` whose `file_name` a listing has, itself or through a folder above it.
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per `file_name` of a listing, with the last time that it was `delivered_at`."""
-    return deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    Adds the last time that each was `delivered_at`, and the name that it was then `listed_as`.
+    """
+    steps = F.split("file_name", "/")
+    names = F.explode(F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/")))
+    listing = deliveries.select(F.col("file_name").alias("listed_as"), "delivered_at")
+    listed = present.withColumn("listed_as", names).join(listing, "listed_as")
+    latest = listed.groupBy(present.columns).agg(F.max(F.struct("delivered_at", "listed_as")).alias("delivery"))
+    return latest.select(*present.columns, "delivery.*")
 
 
 def names_of(listing: DataFrame) -> list[str]:

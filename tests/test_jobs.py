@@ -12,11 +12,11 @@ import footfall
 from footfall.cli import JOBS, build_parser, main
 from footfall.jobs import prefix_scores, recommendations, reports
 from footfall.jobs.loads import RequestStore
-from footfall.jobs.refresh import InterestStore, RecommendationStore
+from footfall.jobs.refresh import ChangedFileError, InterestStore, RecommendationStore
 from footfall.operators.interest import INTEREST_SCHEMA
 from footfall.sources.access_log import LINE_SCHEMA
 from footfall.sources.dataset import TABLE_SCHEMAS
-from footfall.sources.logs import TableLog
+from footfall.sources.logs import TableLog, TextLog
 from tests.support import (
     COMMENT,
     StoppedError,
@@ -87,6 +87,36 @@ def test_inactive_customers_are_listed_counted_and_put_in_proportion(log, tmp_pa
     assert sorted(written_lines(tmp_path / "counts")) == ["/a/b\t1", "/shop\t2"]
 
 
+def test_flat_nested_and_archived_logs_observe_the_same_days(spark, tmp_path):
+    for day in range(4):
+        write_text(tmp_path / "log" / "2024-03" / f"{day}.log", [COMMENT, line(), line()])
+    run("archive-log", tmp_path / "log", tmp_path / "lines.parquet")
+    for number, form in enumerate(["log/2024-03", "log", "lines.parquet"]):
+        run("inactive-customers", tmp_path / form, tmp_path / f"out{number}")
+        assert len(written_lines(tmp_path / f"out{number}")) == 1
+    run("inactive-customers", tmp_path / "log", tmp_path / "one-day", "--day-folders")
+    assert written_lines(tmp_path / "one-day") == []
+
+
+def test_the_lines_of_a_text_export_are_numbered_through_its_files(spark, tmp_path):
+    write_text(tmp_path / "export" / "1.tsv", ["1\ta\t\t4\t2024-02-01", "short"])
+    write_text(tmp_path / "export" / "2.tsv", ["1\tb\t\t4\t2024-02-01"])
+    run("activity-ingest", tmp_path / "export", tmp_path / "out")
+    valid, invalid = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("activity", "quarantine"))
+    assert rows(valid.select("line_id", "product_id")) == [(1, "a"), (3, "b")]
+    assert rows(invalid) == [(2, "short", "short_row")]
+
+
+def test_jobs_can_leave_robots_out(spark, subscriptions, tmp_path):
+    hours = [NOON.replace(day=day, hour=hour) for day in range(10, 20) for hour in range(24)]
+    robot = [text for time in hours for text in (click(66, "a,b,spam", time), search(66, "spam", time))]
+    log = write_text(tmp_path / "a.log", [COMMENT, *robot, click(1, "a,b"), click(2, "a,b,c"), search(1, "x")])
+    run("log-to-recommendations", log, subscriptions, tmp_path / "out", "--exclude-robots")
+    assert written_lines(tmp_path / "out" / "recommendations") == ["1\t2\t[c]"]
+    run("hot-prefixes", log, tmp_path / "scores", NOON, "--exclude-robots")
+    assert rows(prefix_scores.prefix_totals(spark, str(tmp_path / "scores"))) == [("x", 1.0, 1)]
+
+
 def test_the_recommendation_jobs_chain_through_text_files(log, subscriptions, tmp_path):
     run("build-activity", log, subscriptions, tmp_path / "activity")
     assert {"11\t23\t1\tNULL\tNULL", "11\tNULL\t1\t1\t2024-03-20"} < set(written_lines(tmp_path / "activity"))
@@ -137,6 +167,13 @@ def test_a_report_run_goes_on_where_it_stopped(spark, log, tmp_path):
         reports.log_reports(spark, f"{log}/a.log", str(output))
 
 
+def test_a_run_is_not_resumed_on_a_log_that_has_grown(spark, log, tmp_path):
+    run("log-reports", log, tmp_path / "out", "--reports", "hits_by_app")
+    write_text(Path(log, "d.log"), [COMMENT, line()])
+    with pytest.raises(FileExistsError, match="other files"):
+        reports.log_reports(spark, log, str(tmp_path / "out"))
+
+
 def test_an_archived_log_gives_the_same_requests_and_quarantine(spark, log, tmp_path):
     run("archive-log", log, tmp_path / "lines.parquet")
     run("access-log-ingest", tmp_path / "lines.parquet", tmp_path / "requests")
@@ -147,13 +184,22 @@ def test_an_archived_log_gives_the_same_requests_and_quarantine(spark, log, tmp_
     assert counts == [("a.log", "field_count", 1), *[(f"{name}.log", "first_line", 1) for name in "abc"]]
 
 
-def test_a_retried_prefix_run_counts_nothing_twice(spark, log, tmp_path):
-    for _ in range(2):
-        run("hot-prefixes", log, tmp_path / "scores", "2024-03-20 16:00:00")
+def test_a_prefix_run_counts_nothing_twice_however_the_path_is_spelled(spark, log, tmp_path):
+    for spelling in (log, f"{log}/*.log", f"file://{log}/../log/b.log", f"{tmp_path}/l?g"):
+        run("hot-prefixes", spelling, tmp_path / "scores", "2024-03-20 16:00:00")
     expected = [(prefix, 0.5, 1) for prefix in ("r", "re", "red", "red ", "red o")]
     assert rows(prefix_scores.prefix_totals(spark, str(tmp_path / "scores"))) == expected
 
 
+def test_the_stored_prefix_scores_of_several_runs_are_ranked(spark, tmp_path):
+    for folder, keyword in (("march", "ab"), ("april", "ac")):
+        log = write_text(tmp_path / folder / "1.log", [COMMENT, search(1, keyword)])
+        run("hot-prefixes", log, tmp_path / "t", NOON)
+    run("top-prefixes", tmp_path / "t", tmp_path / "top", "--k", 2, "--starts-with", "a")
+    assert written_lines(tmp_path / "top") == ["a\t1\ta\t2.0", "a\t2\tab\t1.0"]
+    assert main(["top-prefixes", str(tmp_path / "missing"), str(tmp_path / "none")]) == 1
+
+
 def test_each_delivery_is_scored_as_of_its_own_time_and_replaces_itself(spark, tmp_path):
     lines = table(spark, LINE_SCHEMA, [row for name in "abc" for row in file_lines(name, [search(1, "x")])])
 
@@ -183,6 +229,32 @@ def test_request_store_takes_new_deliveries_only_and_replaces_a_file_that_comes_
     assert rows(store.summary()) == [(None, 1, 1, NOON.replace(day=23)), (NOON.date(), 1, 1, NOON.replace(day=22))]
 
 
+def test_a_listed_file_that_appears_late_and_a_day_in_parts_are_loaded(spark, tmp_path):
+    store, log = RequestStore(spark, str(tmp_path / "table")), tmp_path / "log"
+
+    def load(day: int) -> list[tuple]:
+        listing = table(spark, TABLE_SCHEMAS["log_files"], [("late.log", NOON), ("parts", NOON.replace(day=day))])
+        store.load(TextLog(spark, str(log)), listing)
+        return rows(store.read().select("file_name"))
+
+    for name in ("parts/1.log", "parts/2.log", "parts-of-another/1.log"):
+        write_text(log / name, [COMMENT, line()])
+    assert load(21) == [("parts/1.log",), ("parts/2.log",)]
+    write_text(log / "late.log", [COMMENT, line()])
+    assert load(21) == [("late.log",), ("parts/1.log",), ("parts/2.log",)]
+    (log / "parts" / "2.log").rename(log / "parts" / "3.log")
+    assert load(22) == [("late.log",), ("parts/1.log",), ("parts/3.log",)]
+
+
+def test_interest_store_refuses_a_merged_file_that_has_changed(spark, tmp_path):
+    store = InterestStore(spark, str(tmp_path / "table"))
+    none = table(spark, TABLE_SCHEMAS["product_subscriptions"], [])
+    store.merge(TextLog(spark, write_text(tmp_path / "a.log", [COMMENT, click(1, 2)])), none)
+    with pytest.raises(ChangedFileError, match="a.log"):
+        store.merge(TextLog(spark, write_text(tmp_path / "a.log", [COMMENT, *[click(1, 2)] * 3])), none)
+    assert rows(store.read()) == [("1", "2", 5, "inserted")]
+
+
 def test_interest_store_adds_each_file_once_across_stops_and_overlapping_runs(spark, tmp_path):
     store = InterestStore(spark, str(tmp_path))
     store.open(table(spark, INTEREST_SCHEMA, [("1", "old", -5), ("1", "idle", 0)]))
@@ -208,7 +280,7 @@ def test_incremental_jobs_never_open_a_text_file_twice(spark, subscriptions, tmp
         run("score-deliveries", log, deliveries, tmp_path / "prefixes", "--only", name)
         run("interest-incremental-merge", points, log, subscriptions, tmp_path / "interest")
         # Deliberately corrupted for the test: a job that opened the file again would fail.
-        (log / name).write_bytes(b"no longer an archive")
+        (log / name).write_bytes(b"?" * (log / name).stat().st_size)
     assert rows(RequestStore(spark, str(tmp_path / "requests")).summary()) == [(NOON.date(), 4, 2, NOON)]
     assert rows(prefix_scores.prefix_totals(spark, str(tmp_path / "prefixes"))) == [("x", 2.0, 2)]
     assert rows(InterestStore(spark, str(tmp_path / "interest")).read()) == [("1", "2", 11, "updated")]
@@ -231,6 +303,11 @@ def test_a_query_runs_by_name_with_its_options(spark, awkward_dir, tmp_path):
     assert [text.split("\t")[4] for text in written_lines(tmp_path / "out")] == ["/"]
 
 
+def test_a_name_query_takes_a_distance_above_one_half(spark, awkward_dir, tmp_path):
+    run("query", "jaccard-join", awkward_dir, tmp_path / "out", "--max-distance", 0.75)
+    assert max(row.distance for row in spark.read.parquet(str(tmp_path / "out")).collect()) == 0.75
+
+
 @pytest.mark.parametrize(
     "job",
     "hits-by-app hits-by-hour click-counts group-search-counts inactive-customers inactive-counts inactive-ratio "
