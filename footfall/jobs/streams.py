@@ -61,10 +61,16 @@ def stream_activity_status(
 
 
 def stream_idle_alerts(
-    spark: SparkSession, inbox: str, output: str, *, as_of: datetime | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    *,
+    as_of: datetime | None = None,
+    log_zone: str = "UTC",
+    options: StreamOptions = CATCH_UP,
 ) -> DataFrame:
     """Raise an alert when a customer is silent for over three days, and close it when they return."""
-    return IdleAlerts(spark, output, as_of).follow(inbox, options)
+    return IdleAlerts(spark, output, as_of, log_zone=log_zone).follow(inbox, options)
 
 
 def stream_search_conversion(

@@ -88,18 +88,21 @@ def retention_cohorts(requests: DataFrame) -> DataFrame:
     return returning.withColumn("share", F.col("customers") / cohort_size)
 
 
-def daily_presence(requests: DataFrame) -> DataFrame:
-    """Per app, customer and day: `first_seen` and `last_seen`. Also runs on streams."""
-    days = customer_requests(requests).groupBy(*_CUSTOMER, day_of(F.col("ts")).alias("day"))
-    return days.agg(F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+def silences(presence: DataFrame, idle_hours: int = 72) -> DataFrame:
+    """Each customer's pauses of more than `idle_hours`, and the open one at the end, which has no `resumed_at`.
 
-
-def silences(presence: DataFrame, as_of: datetime, idle_hours: int = 72) -> DataFrame:
-    """The pauses of more than `idle_hours` in a `daily_presence` up to `as_of`; an open one has no `resumed_at`."""
+    `presence` has `first_seen` and `last_seen` for each app, customer and day.
+    """
     if idle_hours < HOURS_PER_DAY:
         raise ValueError("daily presence cannot show pauses of less than a day")
-    resumed_at = F.lead("first_seen").over(Window.partitionBy(_CUSTOMER).orderBy("day"))
-    so_far = presence.where(F.col("first_seen") <= moment(as_of))
-    pauses = so_far.select(*_CUSTOMER, "last_seen", resumed_at.alias("resumed_at"))
+    resumed_at = F.lead("first_seen").over(Window.partitionBy(_CUSTOMER).orderBy("first_seen"))
+    pauses = presence.select(*_CUSTOMER, "last_seen", resumed_at.alias("resumed_at"))
+    length = seconds_between(F.col("last_seen"), F.col("resumed_at"))
+    return pauses.where(length.isNull() | (length > idle_hours * SECONDS_PER_HOUR))
+
+
+def silences_as_of(pauses: DataFrame, as_of: datetime, idle_hours: int = 72) -> DataFrame:
+    """Those of the `silences` that had lasted more than `idle_hours` by `as_of`, as they stood then."""
+    then = pauses.withColumn("resumed_at", F.when(F.col("resumed_at") <= moment(as_of), F.col("resumed_at")))
     length = seconds_between(F.col("last_seen"), F.coalesce("resumed_at", moment(as_of)))
-    return pauses.where(length > idle_hours * SECONDS_PER_HOUR)
+    return then.where(length > idle_hours * SECONDS_PER_HOUR)

@@ -4,11 +4,16 @@ Every update is one ordinary Spark write into a new sub-folder, `commit=<number>
 Readers take only finished sub-folders, so they see all of an update or none of it. An update whose
 label is already there is skipped, which makes replays harmless. Nothing is overwritten or renamed,
 so object stores work too. A table has one writer at a time.
+
+An open table lists its folder once. Each attempt also leaves its name in `_attempts/<number>`, so
+finding what is new costs the same however many updates there have been.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,14 +24,14 @@ from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize, no_rows
 from footfall.sources import files
 
-_COMMIT_FOLDER = re.compile(r"commit=(\d+)-(full|part)-(\w+)-\w+")
+_COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|part|from(?P<first>\d+))-(?P<label>\w+)-\w+")
 
 
 class Commit(NamedTuple):
-    """A finished update. A `full` one holds the whole table, so earlier ones need not be read."""
+    """A finished update. It stands for all from number `first` on, which need not be read any more."""
 
     number: int
-    full: bool
+    first: int
     label: str
     folder: str
 
@@ -36,36 +41,59 @@ class _CommittedTable:
         self.spark = spark
         self.path = path
         self._stored_schema = StructType.fromDDL(schema)
+        self._commits: list[Commit] = []
+        self._listing = Lock()
 
     def commits(self) -> list[Commit]:
         """The finished updates, oldest first."""
-        names = map(_COMMIT_FOLDER.fullmatch, files.finished_subfolders(self.spark, self.path))
-        return [Commit(int(m[1]), m[2] == "full", m[3], files.join(self.path, m[0])) for m in names if m]
+        with self._listing:
+            if not self._commits:
+                self._commits = self._parse(files.finished_subfolders(self.spark, self.path))
+            while self._commits and (newer := self._finished_attempts(self._commits[-1].number + 1)):
+                self._commits += newer
+            return list(self._commits)
 
     def labels(self) -> list[str]:
         """The labels of the finished updates, oldest first."""
         return [commit.label for commit in self.commits()]
 
-    def _write(self, rows: DataFrame, label: str, full: bool = False, partition_by: Sequence[str] = ()) -> None:
+    def changes(self, *labels: str) -> DataFrame:
+        """The rows that the updates with these labels wrote."""
+        return self._read(commit.folder for commit in self.commits() if commit.label in labels).drop("commit")
+
+    def _write(self, rows: DataFrame, label: str, kind: str = "part", partition_by: Sequence[str] = ()) -> None:
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a label is made of letters, digits and underscores: {label!r}")
         commits = self.commits()
         if any(commit.label == label for commit in commits):
             return
         number = commits[-1].number + 1 if commits else 0
-        kind = "full" if full else "part"
-        folder = files.join(self.path, f"commit={number:010d}-{kind}-{label}-{uuid.uuid4().hex}")
+        name = f"commit={number:010d}-{kind}-{label}-{uuid.uuid4().hex}"
+        files.make_folder(self.spark, files.join(self._attempts(number), name))
         stored = rows.select(self._stored_schema.names).to(self._stored_schema)
-        stored.write.partitionBy(*partition_by).parquet(folder)
-        files.mark_finished(self.spark, folder)
+        stored.write.partitionBy(*partition_by).parquet(files.join(self.path, name))
+        files.mark_finished(self.spark, files.join(self.path, name))
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of some updates, with a `commit` column that sorts in the order they were made."""
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders, with a `commit` column that sorts in the order in which they were made."""
         schema = StructType(list(self._stored_schema)).add("commit", "string")
-        if not commits:
+        if not (folders := list(folders)):
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[commit.folder for commit in commits]).select(schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+
+    def _attempts(self, number: int) -> str:
+        return files.join(self.path, "_attempts", str(number))
+
+    def _finished_attempts(self, number: int) -> list[Commit]:
+        attempts = self._parse(files.names_in(self.spark, self._attempts(number)))
+        return [commit for commit in attempts if files.is_finished(self.spark, commit.folder)]
+
+    def _parse(self, names: Iterable[str]) -> list[Commit]:
+        commits = []
+        for match in filter(None, map(_COMMIT_FOLDER.fullmatch, names)):
+            first = 0 if match["kind"] == "full" else int(match["first"] or match["number"])
+            commits.append(Commit(int(match["number"]), first, match["label"], files.join(self.path, match[0])))
+        return commits
 
 
 class AppendTable(_CommittedTable):
@@ -74,6 +102,8 @@ class AppendTable(_CommittedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         super().__init__(spark, path, schema)
         self._partition_by = partition_by
+        self._partition_folders: dict[str, list[str]] = defaultdict(list)
+        self._commits_indexed = 0
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless an update with this label is already there."""
@@ -84,14 +114,24 @@ class AppendTable(_CommittedTable):
 
     def read(self) -> DataFrame:
         """All rows so far. Later updates do not change the returned DataFrame."""
-        return self._read(self.commits()).drop("commit")
+        return self._read(commit.folder for commit in self.commits()).drop("commit")
+
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows of some partitions, whose values are spelled as in folder names. No others are even listed."""
+        for commit in self.commits()[self._commits_indexed :]:
+            for name in files.names_in(self.spark, commit.folder):
+                self._partition_folders[name].append(files.join(commit.folder, name))
+            self._commits_indexed += 1
+        names = [f"{self._partition_by}={value}" for value in values]
+        return self._read(folder for name in names for folder in self._partition_folders[name]).drop("commit")
 
 
 class KeyedTable(_CommittedTable):
     """A table with one row per non-null key.
 
     An update stores only the rows that it changes, and a read takes the latest version of each.
-    After `compact_after` updates the table is rewritten whole, which bounds what a read must merge.
+    When a read would merge more than `compact_after` updates, the newest are rewritten as one. An older
+    one joins them only if they outweigh it, so the whole is rewritten once its changes are as large as it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 16):
@@ -103,22 +143,22 @@ class KeyedTable(_CommittedTable):
 
     def read(self, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of `within`, which has some of the key's columns."""
-        commits = self._live_commits()
-        versions = self._read(commits)
-        if within is not None:
-            versions = lookup(versions, within, within.columns, "left_semi")
-        if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.where(~F.col("removed")).select(self._columns)
+        return self._latest(self._live_commits(), within).where(~F.col("removed")).select(self._columns)
 
-    def changes(self, label: str) -> DataFrame:
-        """The rows that one update wrote; `removed` marks those that it took out."""
-        return self._read([commit for commit in self.commits() if commit.label == label]).drop("commit")
+    def apply(self, changes: DataFrame, label: str) -> None:
+        """Take out the rows of `changes` that are marked `removed`, and upsert the others."""
+        self._write(changes, label)
+        if len(live := self._live_commits()) > self._compact_after:
+            sizes = [files.size_of(self.spark, commit.folder) for commit in live]
+            start = len(live) - 2
+            while start and sizes[start - 1] <= sum(sizes[start:]):
+                start -= 1
+            merged = self._latest(live[start:]).where(F.lit(start > 0) | ~F.col("removed"))
+            self._write(merged, f"compacted_{live[-1].number}", f"from{live[start].first}" if start else "full")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert rows, replacing those with the same keys."""
-        self._change(rows.withColumn("removed", F.lit(False)), label)
+        self.apply(rows.withColumn("removed", F.lit(False)), label)
 
     def add(self, amounts: DataFrame, label: str) -> None:
         """Add amounts to the stored values of their keys."""
@@ -128,7 +168,7 @@ class KeyedTable(_CommittedTable):
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make `rows` the whole table."""
-        self._write(rows.withColumn("removed", F.lit(False)), label, full=True)
+        self._write(rows.withColumn("removed", F.lit(False)), label, "full")
 
     def sync(self, rows: DataFrame, label: str, within: DataFrame | None = None) -> None:
         """Make the table, or its part `within`, equal to `rows`, storing only the differences."""
@@ -137,17 +177,23 @@ class KeyedTable(_CommittedTable):
         both = self.read(within).select(*self._key, row.alias("_old"))
         both = both.join(rows.select(*self._key, row.alias("_new")), self._key, "full")
         changed = both.where(~old.eqNullSafe(new)).withColumn("_row", F.coalesce(new, old))
-        self._change(changed.select("_row.*", new.isNull().alias("removed")), label)
+        self.apply(changed.select("_row.*", new.isNull().alias("removed")), label)
 
-    def _change(self, changes: DataFrame, label: str) -> None:
-        self._write(changes, label)
-        live = self._live_commits()
-        if len(live) > self._compact_after:
-            self.replace(self.read(), f"compacted_{live[-1].number}")
+    def _latest(self, commits: Sequence[Commit], within: DataFrame | None = None) -> DataFrame:
+        versions = self._read(commit.folder for commit in commits)
+        if within is not None:
+            versions = lookup(versions, within, within.columns, "left_semi")
+        if len(commits) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("commit")))
+            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
+        return versions
 
     def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        return commits[max((i for i, commit in enumerate(commits) if commit.full), default=0) :]
+        live: list[Commit] = []
+        for commit in reversed(self.commits()):
+            if not live or commit.number < live[0].first:
+                live.insert(0, commit)
+        return live
 
 
 class BatchTable:

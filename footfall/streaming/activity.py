@@ -1,16 +1,18 @@
 """Streams that follow whether customers are still there."""
 
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOURS_PER_DAY, day_of
-from footfall.operators.engagement import daily_presence, silences
-from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, status_from_days
+from footfall.functions.clock import EPOCH, HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_second, moment
+from footfall.operators.engagement import silences, silences_as_of
+from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, days_from_hours, status_from_days
 from footfall.operators.requests import customer_requests
 from footfall.sources.access_log import parse_requests
-from footfall.sources.lasting import AppendTable, KeyedTable
+from footfall.sources.lasting import KeyedTable
+from footfall.streaming.calendars import running_calendars
 from footfall.streaming.live_view import STATE_ON_DISK, LiveView
 
 _CUSTOMER = ["app", "corp_id"]
@@ -19,8 +21,8 @@ _CUSTOMER = ["app", "corp_id"]
 class ActivityStatus(LiveView):
     """Every customer's status under the inactivity rule.
 
-    Spark's state holds each customer's requests per hour of each day. A batch judges again the
-    customers whom it touches, and those whom one more observed day pushes below the volume limit.
+    Spark's state holds each customer's requests per hour, from which a batch judges again the customers
+    whom it touches. The others are read only when it adds a day, which may push them below the volume limit.
     """
 
     state_settings = STATE_ON_DISK
@@ -28,35 +30,29 @@ class ActivityStatus(LiveView):
     def __init__(self, spark: SparkSession, folder: str, rule: ActivityRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self._rule = rule
-        self._files = AppendTable(spark, self.path("files"), "file_name string")
-        day_schema = "app string, corp_id string, day date, hits bigint, hours int, peak bigint"
-        self._days = KeyedTable(spark, self.path("days"), day_schema, [*_CUSTOMER, "day"])
+        self._files = KeyedTable(spark, self.path("files"), "file_name string, first_batch string", ["file_name"])
         status_schema = "app string, corp_id string, hits bigint, active_days bigint, status string"
         self._statuses = KeyedTable(spark, self.path("statuses"), status_schema, _CUSTOMER)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        """The changed days of customers, and one row with only a `file_name` for each file in the batch."""
-        clock = [day_of(F.col("ts")).alias("day"), F.hour("ts").alias("hour")]
-        requests = customer_requests(parse_requests(lines)).select(*_CUSTOMER, *clock)
-        per_hour = F.array(*[F.count_if(F.col("hour") == hour) for hour in range(HOURS_PER_DAY)])
-        days = (
-            requests.unionByName(lines.select("file_name"), allowMissingColumns=True)
-            .groupBy("file_name", *_CUSTOMER, "day")
-            .agg(F.count("*").alias("hits"), F.array_remove(per_hour, 0).alias("used_hours"))
-        )
-        return days.withColumns({"hours": F.size("used_hours"), "peak": F.array_max("used_hours")}).drop("used_hours")
+        """The calendars of the batch's customers, and one row with a `file_name` for each of its files."""
+        times = _times(lines).unionByName(lines.select("file_name", F.lit(0).alias("second")), allowMissingColumns=True)
+        return running_calendars(times, ["file_name", *_CUSTOMER], SECONDS_PER_HOUR)
 
     def update(self, batch: DataFrame, label: str) -> None:
         is_file = F.col("file_name").isNotNull()
-        self._files.append(batch.where(is_file), label)
-        self._days.upsert(batch.where(~is_file), label)
-
-        n_days = self._files.read().distinct().count()
-        touched = batch.where(~is_file).select(_CUSTOMER)
-        judged = status_from_days(self._days.read(within=touched), n_days, self._rule)
-        status = self._rule.status(n_days)
-        overtaken = self._statuses.read().where(F.col("status") != status).withColumn("status", status)
-        self._statuses.upsert(judged.unionByName(overtaken.join(touched, _CUSTOMER, "left_anti")), label)
+        unseen = batch.where(is_file).join(self._files.read(), "file_name", "left_anti")
+        self._files.upsert(unseen.withColumn("first_batch", F.lit(label)), label)
+        n_days, n_new = self._files.read().agg(F.count("*"), F.count_if(F.col("first_batch") == label)).first()
+
+        hours = batch.where(~is_file).select(*_CUSTOMER, F.inline("calendar"))
+        days = days_from_hours(hours.withColumn("day", F.floor(F.col("slot") / HOURS_PER_DAY)))
+        judged = status_from_days(days, n_days, self._rule)
+        if n_new:
+            status = self._rule.status(n_days)
+            overtaken = self._statuses.read().where(F.col("status") != status).withColumn("status", status)
+            judged = judged.unionByName(overtaken.join(batch, _CUSTOMER, "left_anti"))
+        self._statuses.upsert(judged, label)
 
     def read(self) -> DataFrame:
         """`(app, corp_id, hits, active_days, status)`."""
@@ -64,33 +60,50 @@ class ActivityStatus(LiveView):
 
 
 class IdleAlerts(LiveView):
-    """One alert for each silence of more than `idle_hours`, up to a fixed time `as_of` or else up to now.
+    """One alert for each silence of more than `idle_hours`, up to a fixed `as_of` or else up to now in `log_zone`.
 
-    Spark's state holds the first and last request of each customer's day. The alerts of the customers
-    in a batch are derived afresh, so a late request shortens, splits or withdraws an earlier alert.
-    When time moves on, any customer may have fallen silent, so every batch looks at all of them.
+    Spark's state holds the first and last request of each customer's days. The table has one row per
+    customer with their long silences, which a batch replaces for the customers in it, so a late request
+    shortens, splits or withdraws an earlier alert. The silence that is still going on is among them,
+    and shows as an alert once the clock has made it long enough; no batch has to look for those.
     """
 
     state_settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None, idle_hours: int = 72):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: datetime | None = None,
+        idle_hours: int = 72,
+        log_zone: str = "UTC",
+    ):
         super().__init__(spark, folder)
         self._as_of = as_of
         self._idle_hours = idle_hours
-        day_schema = "app string, corp_id string, day date, first_seen timestamp_ntz, last_seen timestamp_ntz"
-        self._presence = KeyedTable(spark, self.path("presence"), day_schema, [*_CUSTOMER, "day"])
-        alert_schema = "app string, corp_id string, last_seen timestamp_ntz, resumed_at timestamp_ntz"
-        self._alerts = KeyedTable(spark, self.path("alerts"), alert_schema, [*_CUSTOMER, "last_seen"])
+        self._zone = ZoneInfo(log_zone)
+        silence_type = "struct<last_seen: timestamp_ntz, resumed_at: timestamp_ntz>"
+        schema = f"app string, corp_id string, silences array<{silence_type}>"
+        self._alerts = KeyedTable(spark, self.path("alerts"), schema, _CUSTOMER)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return daily_presence(parse_requests(lines))
+        return running_calendars(_times(lines), _CUSTOMER, HOURS_PER_DAY * SECONDS_PER_HOUR)
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self._presence.upsert(batch, label)
-        affected = batch.select(_CUSTOMER) if self._as_of else None
-        alerts = silences(self._presence.read(within=affected), self._as_of or datetime.now(), self._idle_hours)
-        self._alerts.sync(alerts, label, within=affected)
+        days = batch.select(*_CUSTOMER, F.inline("calendar"))
+        presence = days.withColumns({"first_seen": _time("first"), "last_seen": _time("last")})
+        listed = F.collect_list(F.struct("last_seen", "resumed_at")).alias("silences")
+        self._alerts.upsert(silences(presence, self._idle_hours).groupBy(_CUSTOMER).agg(listed), label)
 
     def read(self) -> DataFrame:
         """`(app, corp_id, last_seen, resumed_at)`; an alert that is still open has no `resumed_at`."""
-        return self._alerts.read()
+        now = self._as_of or datetime.now(self._zone).replace(tzinfo=None)
+        return silences_as_of(self._alerts.read().select(*_CUSTOMER, F.inline("silences")), now, self._idle_hours)
+
+
+def _times(lines: DataFrame) -> DataFrame:
+    return customer_requests(parse_requests(lines)).select(*_CUSTOMER, epoch_second(F.col("ts")).alias("second"))
+
+
+def _time(second: str) -> Column:
+    return moment(EPOCH) + F.make_dt_interval(secs=second)

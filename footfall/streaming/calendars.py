@@ -1,0 +1,49 @@
+"""When each customer was there, kept in Spark's state store so that a batch touches only its own customers."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_FIELDS = ("slot", "hits", "first", "last")
+
+
+def running_calendars(times: DataFrame, keys: Sequence[str], slot_seconds: int) -> DataFrame:
+    """For each combination of the text columns `keys` in a batch, its whole `calendar` so far.
+
+    `times` has the `second` of each request. A calendar lists, in order, each `slot` of `slot_seconds`
+    with a request: its number, its `hits`, and their `first` and `last` second. Requests are counted
+    before the shuffle, so neither a task nor the state grows with how busy a customer is.
+    """
+    counting = [([], "count_all"), ("second", "min"), ("second", "max")]
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.table(batch).group_by([*keys, "slot"], use_threads=False).aggregate(counting)
+            yield from slots.rename_columns([*keys, *_FIELDS]).to_batches()
+
+    def merge(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        calendar = np.array(state.getOption or [[]] * len(_FIELDS), np.int64)
+        for frame in frames:
+            calendar = np.hstack([calendar, [frame[name].to_numpy() for name in _FIELDS]])
+            slots, *values = calendar[:, calendar[0].argsort()]
+            slots, starts = np.unique(slots, return_index=True)
+            merged = [combine.reduceat(row, starts) for combine, row in zip((np.add, np.minimum, np.maximum), values)]
+            calendar = np.stack([slots, *merged])
+        state.update(tuple(calendar.tolist()))
+        yield pd.DataFrame([(*key, *calendar)], columns=[*keys, *_FIELDS], dtype=object)
+
+    def schema(names: Sequence[str], kind: str) -> str:
+        return ", ".join(f"{name} {kind}" for name in names)
+
+    key_schema, state_schema = schema(keys, "string"), schema(_FIELDS, "array<bigint>")
+    slotted = times.select(*keys, "second", F.floor(F.col("second") / slot_seconds).alias("slot"))
+    by_key = slotted.mapInArrow(count, f"{key_schema}, {schema(_FIELDS, 'bigint')}").groupBy(*keys)
+    calendars = by_key.applyInPandasWithState(
+        merge, f"{key_schema}, {state_schema}", state_schema, "update", GroupStateTimeout.NoTimeout
+    )
+    return calendars.select(*keys, F.arrays_zip(*_FIELDS).alias("calendar"))

@@ -9,7 +9,7 @@ from footfall.operators.search import FOLLOW_SECONDS
 from footfall.plans.joins import lookup
 from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import AppendTable, KeyedTable
-from footfall.streaming.live_view import LiveView, on_days_of
+from footfall.streaming.live_view import LiveView, days_of
 
 _SLOT = ["corp_id", "slot"]
 
@@ -28,7 +28,7 @@ class SearchConversion(LiveView):
         count_schema = "keyword string, searches bigint, converted bigint"
         self._counts = KeyedTable(spark, self.path("counts"), count_schema, ["keyword"])
         event_schema = "corp_id string, slot bigint, day date, second bigint, keyword string, count bigint"
-        self._events = AppendTable(spark, self.path("events"), event_schema)
+        self._events = AppendTable(spark, self.path("events"), event_schema, partition_by="day")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         """Events by slot, with the `second` counted from the slot's start; a click has no `keyword`."""
@@ -44,10 +44,10 @@ class SearchConversion(LiveView):
         return super().prepare(batch.groupBy(batch.columns).count())
 
     def update(self, batch: DataFrame, label: str) -> None:
-        earlier = lookup(self._events.read().where(on_days_of(batch)), batch.select(_SLOT).distinct(), _SLOT)
+        earlier = lookup(self._events.read_partitions(days_of(batch)), batch.select(_SLOT).distinct(), _SLOT)
         events = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         self._counts.add(self._differences(events), label)
-        self._events.append(batch.sortWithinPartitions("day"), label)
+        self._events.append(batch, label)
 
     def read(self) -> DataFrame:
         """`(keyword, searches, converted)`."""

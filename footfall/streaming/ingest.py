@@ -14,7 +14,7 @@ from footfall.sources.access_log import (
     rejected_lines,
 )
 from footfall.sources.lasting import AppendTable
-from footfall.streaming.live_view import LiveView, on_days_of
+from footfall.streaming.live_view import LiveView, days_of
 
 # Two requests that agree in these columns are copies.
 _IDENTITY = ("app", "corp_id", "path", "args", "ts")
@@ -55,7 +55,7 @@ class DistinctRequests(LiveView):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.kept = AppendTable(spark, self.path("kept"), f"{REQUEST_SCHEMA}, day date")
+        self.kept = AppendTable(spark, self.path("kept"), f"{REQUEST_SCHEMA}, day date", partition_by="day")
         self._received = AppendTable(spark, self.path("received"), "app string, day date, received bigint")
 
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -63,10 +63,9 @@ class DistinctRequests(LiveView):
         return super().prepare(copies.agg(F.count("*").alias("received")))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        known = self.kept.read().where(on_days_of(batch))
+        known = self.kept.read_partitions(days_of(batch))
         unseen = batch.join(known, [batch[name].eqNullSafe(known[name]) for name in _IDENTITY], "left_anti")
-        # Sorted by day, the row groups of other days are skipped by their statistics.
-        self.kept.append(unseen.sortWithinPartitions("day"), label)
+        self.kept.append(unseen, label)
         self._received.append(batch.groupBy("app", "day").agg(F.sum("received").alias("received")), label)
 
     def read(self) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,11 +48,9 @@ def arriving_lines(spark: SparkSession, inbox: str, max_files_per_batch: int | N
     return reader.parquet(inbox)
 
 
-def on_days_of(batch: DataFrame) -> Column:
-    """A filter for the `day`s that a batch touches. Spelled out as literals, it lets a scan skip all others."""
-    days = batch.agg(F.collect_set(F.unix_date("day"))).first()[0]
-    literals = ", ".join(f"date_from_unix_date({day})" for day in days)
-    return F.expr(f"day IN ({literals})") if days else F.lit(False)
+def days_of(batch: DataFrame) -> list[str]:
+    """The `day`s that a batch touches, which name the only partitions that it has to read."""
+    return batch.agg(F.collect_set("day").cast("array<string>")).first()[0]
 
 
 class LiveView(ABC):

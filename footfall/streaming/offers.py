@@ -9,6 +9,7 @@ from footfall.operators.recommend import suggested_products
 from footfall.operators.requests import click_events
 from footfall.plans.joins import lookup
 from footfall.plans.ranking import top_k
+from footfall.plans.workspace import materialize
 from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import AppendTable, KeyedTable
 from footfall.streaming.live_view import LiveView
@@ -22,6 +23,9 @@ class LiveOffers(LiveView):
     Interest scores start from `opening` and follow every batch. Finding neighbours is far more work,
     so weights, neighbours and the `suggestions` from them are renewed only every `refresh_every`
     batches. An offer is fresh if the customer does not hold the product now and was never offered it.
+
+    All scores and past offers are read only at a refresh. In between, a batch notes the points that it
+    earned, and strikes from the open suggestions those that its clickers have taken up or been offered.
     """
 
     def __init__(
@@ -40,7 +44,8 @@ class LiveOffers(LiveView):
         self._refresh_every = refresh_every
         suggestion_schema = "corp_id string, product_id string, supporters bigint, strength double"
         self._scores = KeyedTable(spark, self.path("scores"), INTEREST_SCHEMA, _PAIR)
-        self._suggestions = KeyedTable(spark, self.path("suggestions"), suggestion_schema, _PAIR)
+        self._earned = AppendTable(spark, self.path("earned"), INTEREST_SCHEMA)
+        self._open = KeyedTable(spark, self.path("suggestions"), f"{suggestion_schema}, score bigint", _PAIR)
         offer_schema = f"batch int, place int, {suggestion_schema}, last_click timestamp_ntz"
         self._offers = AppendTable(spark, self.path("offers"), offer_schema)
 
@@ -49,22 +54,40 @@ class LiveOffers(LiveView):
         return super().prepare(by_target.agg(F.count("*").alias("clicks"), F.max("ts").alias("ts")))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        finished = self._offers.labels()
-        if label in finished:
-            return
-        if not self._scores.labels():
-            self._scores.upsert(interest_scores(self._opening), "opening")
-        self._scores.add(earned_interest(batch, self._subscriptions), label)
-        if len(finished) % self._refresh_every == 0:
-            self._suggestions.replace(suggested_products(self._scores.read()), label)
-
         clickers = batch.groupBy("corp_id").agg(F.max("ts").alias("last_click"))
-        held = self._scores.read(within=clickers.select("corp_id")).where(F.col("score") > 0)
-        stale = held.select(_PAIR).union(self._offers.read().select(_PAIR))
-        fresh = lookup(self._suggestions.read(), clickers, ["corp_id"]).join(stale, _PAIR, "left_anti")
-        best = top_k(fresh, ["corp_id"], [F.round("strength", DISTANCE_DECIMALS).desc(), "product_id"], self._k)
-        self._offers.append(best.withColumn("batch", F.lit(len(finished))), label)
+        subscribed = lookup(self._subscriptions, clickers, ["corp_id"], "left_semi")
+        self._earned.append(earned_interest(batch, subscribed), label)
+        number = self._earned.labels().index(label)
+        gains = self._earned.changes(label).withColumnRenamed("score", "gain")
+        if number % self._refresh_every == 0:
+            # A refresh takes in this batch's points too.
+            self._refresh(label)
+            gains = gains.limit(0)
+
+        theirs = materialize(self._open.read(within=clickers.select("corp_id")).join(gains, _PAIR, "left"))
+        theirs = theirs.withColumn("score", F.col("score") + F.coalesce("gain", F.lit(0)))
+        order = [F.round("strength", DISTANCE_DECIMALS).desc(), "product_id"]
+        best = top_k(theirs.where(F.col("score") <= 0), ["corp_id"], order, self._k)
+        self._offers.append(best.join(clickers, "corp_id").withColumn("batch", F.lit(number)), label)
+
+        is_offered = F.col("place").isNotNull()
+        judged = theirs.join(self._offers.changes(label).select(*_PAIR, "place"), _PAIR, "left")
+        changed = judged.where(is_offered | F.col("gain").isNotNull())
+        self._open.apply(changed.withColumn("removed", is_offered | (F.col("score") > 0)), label)
 
     def read(self) -> DataFrame:
         """All offers so far, with the `batch` that made them and the customer's `last_click` in it."""
         return self._offers.read()
+
+    def _refresh(self, label: str) -> None:
+        """Add the noted points to the scores, and open the suggestions that follow from them."""
+        if f"refresh_{label}" in self._open.labels():
+            return
+        noted, added = self._earned.labels(), self._scores.labels()
+        scores = self._scores.read() if added else self._opening.select(*_PAIR, "score")
+        pending = noted[noted.index(added[-1]) + 1 :] if added else noted
+        self._scores.replace(interest_scores(scores.unionByName(self._earned.changes(*pending))), label)
+
+        scores = self._scores.read()
+        fresh = suggested_products(scores).join(self._offers.read(), _PAIR, "left_anti")
+        self._open.replace(fresh.join(scores, _PAIR, "left").fillna({"score": 0}), f"refresh_{label}")

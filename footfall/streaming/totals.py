@@ -3,15 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
-from footfall.operators.interest import click_counts, earned_interest
+from footfall.operators.interest import DIRECT_WEIGHT, click_counts
 from footfall.operators.requests import search_events
 from footfall.operators.search import prefix_heat
 from footfall.operators.traffic import hourly_hits
+from footfall.plans.joins import lookup
 from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import KeyedTable
-from footfall.streaming.live_view import LiveView
+from footfall.streaming.live_view import STATE_ON_DISK, LiveView
 
 
 class HourlyHits(LiveView):
@@ -54,20 +56,33 @@ class PrefixScores(LiveView):
 
 
 class InterestScores(LiveView):
-    """Interest earned by product clicks, and by category clicks through a fixed table of subscriptions."""
+    """Interest earned by product clicks, and by category clicks through a fixed table of subscriptions.
+
+    Spark's state holds each customer's clicks on each product and category. The table keeps a score as
+    one term for each of them, so a batch replaces the terms that it changed and reads nothing back.
+    """
+
+    state_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, subscriptions: DataFrame):
         super().__init__(spark, folder)
-        self._subscriptions = subscriptions
-        schema = "corp_id string, product_id string, direct bigint, inherited bigint, score bigint"
-        self._scores = KeyedTable(spark, self.path("scores"), schema, ["corp_id", "product_id"])
+        self._subscriptions = subscriptions.where(F.col("product_id").isNotNull())
+        schema = "corp_id string, product_id string, parent_id string, points bigint"
+        self._terms = KeyedTable(spark, self.path("terms"), schema, ["corp_id", "product_id", "parent_id"])
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return super().prepare(click_counts(parse_requests(batch)))
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return click_counts(parse_requests(lines))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self._scores.add(earned_interest(batch, self._subscriptions), label)
+        """The term of a product's own clicks has the empty category, which is no category's id."""
+        on_product = F.col("product_id").isNotNull()
+        direct = batch.where(on_product).select("corp_id", "product_id", F.lit(""), F.col("clicks") * DIRECT_WEIGHT)
+        subscribed = lookup(self._subscriptions, batch.where(~on_product).drop("product_id"), ["corp_id", "parent_id"])
+        inherited = subscribed.select("corp_id", "product_id", "parent_id", F.col("clicks").alias("points")).distinct()
+        self._terms.upsert(inherited.union(direct), label)
 
     def read(self) -> DataFrame:
         """`(corp_id, product_id, direct, inherited, score)`."""
-        return self._scores.read()
+        direct, score = F.sum(F.when(F.col("parent_id") == "", F.col("points")).otherwise(0)), F.sum("points")
+        by_pair = self._terms.read().groupBy("corp_id", "product_id")
+        return by_pair.agg(direct.alias("direct"), (score - direct).alias("inherited"), score.alias("score"))

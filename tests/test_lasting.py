@@ -1,7 +1,10 @@
 """Lasting tables under replays and stops."""
 
+from unittest import mock
+
 import pytest
 
+from footfall.sources import files
 from footfall.sources.lasting import AppendTable, BatchTable, KeyedTable
 from tests.support import StoppedError, rows, stop_after_commit, table
 
@@ -44,6 +47,30 @@ def test_keyed_updates_give_the_same_table_with_and_without_compaction(spark, tm
     assert rows(snapshot) == [("a", 1), ("b", 1), ("c", 1)]
 
 
+def test_small_changes_are_merged_among_themselves_and_leave_a_large_table_alone(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], compact_after=2)
+    keyed.upsert(spark.range(5000).selectExpr("cast(id AS string) AS k", "id AS v"), "base")
+    keyed.sync(table(spark, SCHEMA, []), "removal", within=table(spark, "k string", "0"))
+    for number in (1, 2):
+        keyed.upsert(table(spark, SCHEMA, [("1", -number)]), f"small_{number}")
+    assert [commit.first for commit in keyed.commits() if commit.label.startswith("compacted")] == [1, 1]
+    assert rows(keyed.read().where("v < 3")) == [("1", -2), ("2", 2)]
+    keyed.upsert(spark.range(1, 9000).selectExpr("cast(id AS string) AS k", "id AS v"), "large")
+    assert keyed.commits()[-1].first == 0 and keyed.read().count() == 8999
+
+
+def test_an_open_table_finds_new_updates_without_listing_the_old_ones(spark, tmp_path):
+    writer, reader = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    writer.append(table(spark, SCHEMA, [("x", 1)]), "a")
+    assert writer.labels() == reader.labels() == ["a"]
+    with mock.patch.object(files, "finished_subfolders", side_effect=AssertionError):
+        writer.append(table(spark, SCHEMA, [("x", 9)]), "b")
+        next(tmp_path.glob("*-b-*/_SUCCESS")).unlink()
+        for label in "bc":
+            writer.append(table(spark, SCHEMA, [("x", 2)]), label)
+        assert rows(reader.read()) == [("x", 1), ("x", 2), ("x", 2)]
+
+
 def test_a_batch_loaded_again_replaces_its_rows_only_once_the_load_is_through(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path), SCHEMA, "k string")
     batches.replace(table(spark, "k string", "abc"), table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3), ("c", 4)]))

@@ -110,8 +110,10 @@ def test_a_session_survives_exactly_half_an_hour_and_midnight(spark):
 
 def test_a_silence_must_exceed_three_days(spark):
     times = [datetime(2024, 3, 1), datetime(2024, 3, 4), datetime(2024, 3, 7, 0, 0, 1), datetime(2031, 1, 1)]
-    presence = engagement.daily_presence(requests_of(spark, [line(1, time) for time in times]))
-    assert rows(engagement.silences(presence, AS_OF).drop("app", "corp_id")) == [(times[1], times[2]), (times[2], None)]
+    log = requests_of(spark, [line(1, time) for time in times])
+    pauses = engagement.silences(log.withColumns({"first_seen": F.col("ts"), "last_seen": F.col("ts")}))
+    expected = [(times[1], times[2]), (times[2], None)]
+    assert rows(engagement.silences_as_of(pauses, AS_OF).drop("app", "corp_id")) == expected
 
 
 @pytest.mark.parametrize(

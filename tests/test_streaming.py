@@ -3,13 +3,14 @@
 import os
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from footfall.cli import main
 from footfall.operators.interest import INTEREST_SCHEMA
@@ -51,7 +52,9 @@ class Feed:
         self._open = partial(view, spark, str(folder / "view"))
 
     def put(self, name: str, texts: list[str]) -> None:
-        pq.write_table(arrow_table(LINE_SCHEMA, file_lines(name, texts)), self.inbox / f"{name}.parquet")
+        """Add a table with lines of one log file, whose name is `name` up to any dot."""
+        lines = file_lines(name.partition(".")[0], texts)
+        pq.write_table(arrow_table(LINE_SCHEMA, lines), self.inbox / f"{name}.parquet")
 
     def deliver(self, name: str, texts: list[str], stop_after: int | None = None) -> list[tuple]:
         """The result after one more file. `stop_after` first breaks off the batch after so many table updates."""
@@ -61,6 +64,14 @@ class Feed:
                 self._open().follow(str(self.inbox))
         return rows(self._open().follow(str(self.inbox)))
 
+    def folders_read_for(self, name: str, texts: list[str]) -> list[str]:
+        """Deliver a file, and return the folders of lasting tables that its batch opened."""
+        self.put(name, texts)
+        with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as read:
+            view = self._open()
+            view.start(arriving_lines(view.spark, str(self.inbox))).awaitTermination()
+        return [path for call in read.call_args_list for path in call.args[1:] if "commit=" in path]
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -80,6 +91,29 @@ def test_copies_are_dropped_within_and_across_batches(feed):
     assert later == [("/shop", NOON.date(), 4, 2), ("/shop", date(2031, 1, 1), 1, 1)]
 
 
+@pytest.mark.parametrize("view", [DistinctRequests, SearchConversion])
+def test_a_batch_opens_only_its_own_days_although_clocks_are_wrong(feed, view):
+    stream = feed(view)
+    stream.deliver("a", [click(1, 5, time) for time in (NOON.replace(year=1970), NOON, NOON.replace(year=2031))])
+    opened = stream.folders_read_for("b", [click(1, 5)])
+    assert [folder.rpartition("/")[2] for folder in opened if "/counts/" not in folder] == ["day=2024-03-20"]
+
+
+def test_scores_and_alerts_are_updated_without_reading_their_tables(spark, tmp_path_factory):
+    subscriptions = table(spark, TABLE_SCHEMAS["product_subscriptions"], ["1a7"])
+    for view in (partial(InterestScores, subscriptions=subscriptions), IdleAlerts):
+        stream = Feed(spark, tmp_path_factory.mktemp("view"), view)
+        stream.deliver("a", [click(1, "a")])
+        assert stream.folders_read_for("b", [click(1, "a"), category_click(1, 7)]) == []
+
+
+def test_statuses_are_not_read_for_more_lines_of_a_known_day(spark, feed, tmp_path):
+    stream = feed(ActivityStatus)
+    stream.deliver("a", [line()] * 5)
+    assert not [folder for folder in stream.folders_read_for("a.more", [line()]) if "/statuses/" in folder]
+    assert rows(ActivityStatus(spark, str(tmp_path / "view")).read()) == [("/shop", "1", 6, 1, "active")]
+
+
 def test_a_late_request_corrects_its_hour_even_after_one_from_the_future(feed):
     stream = feed(HourlyHits)
     stream.deliver("a", [line(time="2024-03-10 02:30:00"), line(time="2031-01-01 00:00:00")])
@@ -143,6 +177,13 @@ def test_alerts_follow_the_clock_for_customers_that_no_batch_mentions(feed):
         assert stream.deliver("b", [line(2, NOON.replace(day=23))]) == [("/shop", "1", NOON, None)]
 
 
+def test_now_is_the_time_on_the_clock_of_the_log(spark, feed, tmp_path):
+    last_seen = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0) - timedelta(hours=70)
+    assert feed(IdleAlerts).deliver("a", [line(1, last_seen)]) == []
+    eastern = IdleAlerts(spark, str(tmp_path / "view"), log_zone="Asia/Shanghai")
+    assert rows(eastern.read()) == [("/shop", "1", last_seen, None)]
+
+
 def test_a_search_converts_once_whichever_side_arrives_first(feed):
     stream = feed(SearchConversion)
     clicks = [click(2, 5, "2024-03-04 10:10:00"), click(1, 5, "2024-03-04 23:54:59")]
@@ -160,8 +201,10 @@ def test_offers_go_to_clickers_are_never_repeated_and_follow_refreshed_neighbour
     stream = feed(partial(LiveOffers, opening=opening, subscriptions=none, k=1, refresh_every=2))
     stream.deliver("a", [click(1, "a")])
     stream.deliver("b", [click(1, "y"), click(2, "z")], stop_after=1)
-    offers = stream.deliver("c", [click(1, "b")])
+    offers = stream.deliver("c", [click(1, "b")], stop_after=2)
     assert [offer[:4] for offer in offers] == [(0, 1, "1", "x"), (2, 1, "1", "z")]
+    opened = stream.folders_read_for("d", [click(1, "c")])
+    assert all("/suggestions/" in folder or "batch_3" in folder for folder in opened)
 
 
 def test_offers_equal_a_plain_replay_of_the_clicks(spark, feed, awkward_dir, tmp_path):
@@ -192,7 +235,7 @@ def test_the_command_line_streams_archived_text_files_in_several_batches(spark,
     assert main(["stream-hourly-hits", str(inbox), str(view), *options]) == 0
     assert len(list((view / "_progress" / "state" / "0").glob("[0-9]*"))) == 2
     assert rows(HourlyHits(spark, str(view)).read()) == [("/shop", NOON, 2, 0)]
-    assert len(list((view / "hours").iterdir())) == 2
+    assert len(list((view / "hours").glob("commit=*"))) == 2
 
 
 def test_a_running_stream_picks_up_files_as_they_come(spark, feed, tmp_path):
