@@ -30,13 +30,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough data for the accuracy of a model to be measured."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +47,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
