@@ -9,6 +9,10 @@ lose no link. With shingles ordered from rare to common, two similar sets share
 shingles (prefix filtering). Every leading shingle picks one of its holders as its anchor, and an
 anchor's neighbourhood is the holders of the shingles that picked it. Boilerplate comes last and so brings
 no sets together; a text whose leading shingles are all its own joins no neighbourhood.
+
+Groups need only enough links to connect them. A neighbourhood too large for one tile is therefore first
+compared along a chain of tiles. What that connects is not compared again, so the work for a huge group of
+near copies grows with its size and not with its pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -77,7 +81,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """`(set_id_a, set_id_b, n_shared, n_union)` for every link between different sets, once."""
-        return self._compare(self._tiles(self._cells()), spanning=False).distinct()
+        return self._compare(self._chunks(self._cells()), _every_chunk(), spanning=False).distinct()
 
     def groups(self) -> DataFrame:
         """`(doc_id, n_shingles, component_id)` per row: the smallest id that links lead to, its own included.
@@ -91,8 +95,7 @@ class JaccardJoin:
         return self._grouped().select(F.col("first").alias("row_key")).distinct()
 
     def _grouped(self) -> DataFrame:
-        links = self._compare(self._tiles(self._cells()), spanning=True)
-        linked = components(links.select("set_id_a", "set_id_b")).toDF("set_id", "component")
+        linked = self._components().toDF("set_id", "component")
         members = self._members.withColumn("first", _row_key(F.col("text_hash")))
         placed = lookup(members.where(F.col("set_id").isNotNull()), linked, ["set_id"], "left")
         placed = placed.withColumn("component", F.coalesce("component", "set_id"))
@@ -100,8 +103,24 @@ class JaccardJoin:
         alone = members.where(F.col("set_id").isNull()).withColumn("component_id", F.col("doc_id"))
         return lookup(placed.drop("first"), firsts, ["component"]).drop("component").unionByName(alone)
 
+    def _components(self) -> DataFrame:
+        def links_between(chunks: DataFrame, partners: Column) -> DataFrame:
+            return self._compare(chunks, partners, spanning=True).select("set_id_a", "set_id_b")
+
+        chunks = store(self._chunks(self._cells()))
+        linked = components(links_between(chunks, _adjacent_chunks()))
+        unfinished = chunks.where(F.col("chunks") > 2).select(*_CELL, "set_id", "n_shingles", "at_home")
+        if unfinished.isEmpty():
+            return linked
+
+        placed = store(lookup(unfinished, linked.toDF("set_id", "component"), ["set_id"], "left"))
+        cores = placed.groupBy(*_CELL, "component").agg(F.count("component").alias("sets"))
+        cores = cores.groupBy(*_CELL).agg(F.max(F.struct("sets", "component"))["component"].alias("core"))
+        cells = lookup(placed, cores, _CELL).withColumn("in_core", F.expr("(component = core) IS TRUE"))
+        return components(linked.union(links_between(self._chunks(store(cells)), _every_chunk())))
+
     def _cells(self) -> DataFrame:
-        """`(anchor, band, set_id, n_shingles, at_home)`: the sets of each neighbourhood, by size band.
+        """`(anchor, band, set_id, n_shingles, at_home, in_core)`: the sets of each neighbourhood, by size band.
 
         Sizes that can link lie in equal or adjacent bands, so a set also visits the band above its own.
         A shingle's anchor is its holder with the most leading shingles, which near copies mostly agree on.
@@ -115,21 +134,29 @@ class JaccardJoin:
         home = F.floor(F.log(100 / self._percent + 1e-6, F.col("n_shingles")))
         visits = neighbours.select("anchor", "set_id", "n_shingles").distinct()
         visits = visits.withColumn("band", F.explode(F.array(home, home + 1)))
-        return store(visits.withColumn("at_home", F.col("band") == home))
+        return store(visits.withColumns({"at_home": F.col("band") == home, "in_core": F.lit(False)}))
+
+    def _chunks(self, cells: DataFrame) -> DataFrame:
+        """Give each set its `chunk` of its cell's `chunks`. The first `open` ones hold the sets outside the core."""
+
+        def chunks_for(sets: Column) -> Column:
+            weight = F.sum(F.when(sets, F.col("n_shingles") + _SET_WEIGHT))
+            return F.least(F.ceil(weight / self._tile_shingles), F.count_if(sets))
 
-    def _tiles(self, cells: DataFrame) -> DataFrame:
-        """Deal the sets of each cell into chunks, and make a tile of each pair `low <= high` of chunks."""
-        chunks = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / self._tile_shingles)
+        in_core, lot = F.col("in_core"), F.xxhash64("set_id")
         sizes = cells.groupBy(*_CELL).agg(
-            F.least(chunks, F.count("*")).alias("chunks"), (F.bool_or("at_home") & (F.count("*") > 1)).alias("needed")
+            chunks_for(~in_core).alias("open"),
+            (chunks_for(~in_core) + chunks_for(in_core)).alias("chunks"),
+            (F.bool_or("at_home") & F.bool_or(~in_core) & (F.count("*") > 1)).alias("needed"),
         )
-        dealt = lookup(cells, sizes.where("needed"), _CELL)
-        dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64("set_id"), F.col("chunks")))
-        met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        ends = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
-        return met.select(*_CELL, *ends, "chunk", "set_id")
+        core_chunk = F.col("open") + F.pmod(lot, F.col("chunks") - F.col("open"))
+        chunk = F.when(in_core, core_chunk).otherwise(F.pmod(lot, F.col("open")))
+        return lookup(cells, sizes.where("needed"), _CELL).withColumn("chunk", chunk)
 
-    def _compare(self, tiles: DataFrame, spanning: bool) -> DataFrame:
+    def _compare(self, chunks: DataFrame, partners: Column, spanning: bool) -> DataFrame:
+        """Make a tile `low <= high` of each chunk with each of its `partners`, and find the links in them."""
+        ends = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
+        tiles = chunks.withColumn("other", F.explode(partners)).select(*_CELL, *ends, "chunk", "set_id")
         filled = tiles.join(self._sets.select("set_id", "shingles"), "set_id")
         in_order = filled.repartition(shuffle_width(tiles), *_TILE).sortWithinPartitions(*_TILE, "chunk", "set_id")
         compare = partial(_compare_tiles, percent=self._percent, spanning=spanning)
@@ -172,6 +199,15 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.packbits(count.astype(np.uint8) & 1) for count in flips]).view(np.uint64)
 
 
+def _adjacent_chunks() -> Column:
+    return F.expr("sequence(greatest(chunk - 1, 0), least(chunk + 1, chunks - 1))")
+
+
+def _every_chunk() -> Column:
+    """All chunks of the cell, except that those of its core, whose sets are connected already, skip each other."""
+    return F.expr("sequence(0L, if(in_core, open, chunks) - 1)")
+
+
 def _row_key(text_hash: Column) -> Column:
     position = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
     return F.struct(position.alias("position"), text_hash.alias("text_hash"))

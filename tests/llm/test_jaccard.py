@@ -1,9 +1,11 @@
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from footfall.llm import jaccard
 from footfall.llm.jaccard import JaccardJoin, bitmaps, drop_near_duplicates
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, smallest_ids, words
 
@@ -50,6 +52,20 @@ def test_groups_and_pairs_equal_brute_force(spark, rows, width, percent, sizes):
     assert join.members().select("set_id").distinct().count() == len(distinct)
 
 
+def test_a_huge_group_of_near_copies_goes_to_few_tiles(spark):
+    rows = [(number, f"{prose(1, 100)} own{number}") for number in range(3000)]
+    join = JaccardJoin(documents(spark, rows), tile_shingles=5000)
+    with mock.patch.object(jaccard, "map_batches", wraps=jaccard.map_batches) as compare:
+        assert join.groups().groupBy("component_id").count().collect() == [(0, 3000)]
+    assert sum(call.args[0].count() for call in compare.call_args_list) <= 3 * len(rows)
+
+
+def test_boilerplate_in_every_document_brings_none_together(spark):
+    join = JaccardJoin(documents(spark, [(n, f"{prose(0, 100)} {prose(n, 40)}") for n in range(1, 500)]))
+    with mock.patch.object(jaccard, "map_batches", wraps=jaccard.map_batches) as compare:
+        assert join.pairs().count() == compare.call_args.args[0].count() == 0
+
+
 def test_bit_counts_never_exceed_the_true_difference():
     random = np.random.default_rng(0)
     pool = random.integers(0, 2**64, 120, np.uint64)
