@@ -118,7 +118,8 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate(), learned
         F.concat("head", "body", F.lit(template.closing)).alias("text"),
     )
     parts = turns.withColumn("end", end).groupBy(*_PART).agg(F.sort_array(F.collect_list(placed)).alias("turns"))
-    spans = F.transform(F.filter("turns", lambda turn: turn["learned"]), lambda turn: turn.dropFields("learned", "text"))
+    learned = F.filter("turns", lambda turn: turn["learned"])
+    spans = F.transform(learned, lambda turn: turn.dropFields("learned", "text"))
     return parts.select(*_PART, F.array_join("turns.text", "").alias("text"), spans.alias("loss_spans"))
 
 

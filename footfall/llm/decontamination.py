@@ -28,7 +28,9 @@ _PROBE_SHIFTS = (0, 18, 36)
 Tile = tuple[int, int, int]
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """`(doc_id, contaminated, n_items, item_id, coverage, tiles)` for each row of `docs`.
 
     A document is contaminated by an item of `(item_id, text)` if tiles of at least `min_match` words cover
@@ -53,7 +55,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4,
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns unchanged."""
     found = store(benchmark_matches(docs, benchmark, min_match, min_coverage).select("text_key").distinct())
     keyed = docs.select(fingerprint(whole_text()).alias("text_key"), F.struct("*").alias("row"))

@@ -55,7 +55,8 @@ def near_duplicate_vectors(
         "embedding",
     )
     members = rows.where(F.col("point").isNotNull())
-    points = store(members.groupBy("point", "space").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
+    equal = members.groupBy("point", "space")
+    points = store(equal.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
 
     most = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     run_bits = min(most.bit_length() + _SPARE_BITS, _KEY_BITS)
@@ -87,7 +88,8 @@ def _places(points: DataFrame, passes: int, run_bits: int, window: int) -> DataF
     """Per point and pass: its place `seq` in the order, and the places `low .. high` that it is compared with."""
     keyed = map_batches(points, partial(_keys, passes=passes), "point binary, space binary, keys array<long>")
     keyed = store(keyed).select("point", "space", F.posexplode("keys").alias("pass_no", "key"))
-    ordered = number_rows(keyed, _ORDERING, ["key", "point"]).withColumn("run", F.shiftright("key", _KEY_BITS - run_bits))
+    run = F.shiftright("key", _KEY_BITS - run_bits)
+    ordered = number_rows(keyed, _ORDERING, ["key", "point"]).withColumn("run", run)
     runs = ordered.groupBy(*_ORDERING, "run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     crowded = runs.where(F.col("last") - F.col("first") > window)
     low = F.least(F.greatest(F.col("seq") - window, F.lit(1)), "first")
@@ -116,7 +118,8 @@ def _compare(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     )
     keys = [*_ORDERING, "left_block", "right_block"]
     spread = tiles.repartition(shuffle_width(tiles), *keys)
-    return map_groups(spread, keys, partial(_tile_links, min_cosine=min_cosine), "point binary, links long, root binary")
+    compare = partial(_tile_links, min_cosine=min_cosine)
+    return map_groups(spread, keys, compare, "point binary, links long, root binary")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

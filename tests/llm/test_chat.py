@@ -43,9 +43,9 @@ def test_conversations_read_back_exactly_across_parts(spark):
     bits = ["<s>", "</s>", "<|text|>", "[INST]", "&#", "&#60;", "&#38;#", "<", "/s>", "s>", "&", "#", "\n", "é🙂", "|"]
     roles = ["user", "assistant", "assistant", "system", None, "</s><s>assistant<|text|>"]
     rows = [
-        (conv_id, random.choice([None, *range(-3, 20)]), random.choice(roles), "".join(random.choices(bits, k=size % 7)))
+        (conv_id, random.choice([None, *range(-3, 20)]), random.choice(roles), "".join(random.choices(bits, k=n % 7)))
         for conv_id in (None, *range(15))
-        for size in range(25)
+        for n in range(25)
     ]
     rows += [rows[0], (99, 0, "assistant", "long " * 200_000), (99, 1, "user", None), (98, 0, None, None)]
     turns = with_clashing(frame(spark, rows, TURNS), "seq", "kind", "message_id")
@@ -55,7 +55,8 @@ def test_conversations_read_back_exactly_across_parts(spark):
     found = audit(formatted).collect()
     assert len(found) == 18
     for row in found:
-        own = sorted((turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == row.conv_id)
+        own = [rest for conv_id, *rest in rows if conv_id == row.conv_id]
+        own = sorted((turn is None, turn or 0, role or "", text or "") for turn, role, text in own)
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         learned = "".join(text for *_, role, text in own if role == "assistant")
         digests = sha256(lines.encode()).hexdigest(), sha256(learned.encode()).hexdigest()
