@@ -6,6 +6,8 @@ or empty text is no duplicate, holds no benchmark item and has no tokens; a long
 in other columns pass through. Of repeated rows one stays. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from footfall.llm.pii import PiiDetector
 from footfall.llm.queries import RANKS_FILE, table, toxicity_model
 from footfall.llm.tasks import store
 from footfall.plans.workspace import release
+from footfall.session import build_session
+from footfall.sources import files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +46,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add `token_ids`, their number `n_tokens`, and `round_trips`: whether they decode to the text."""
     encoded = bpe.encode_documents(docs, vocabulary_path(RANKS_FILE), decode=True)
     round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("decoded")
+    n_tokens = F.size("token_ids").cast("long")
+    return encoded.withColumns({"n_tokens": n_tokens, "round_trips": round_trips}).drop("decoded")
 
 
 STAGES = [
@@ -62,3 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write its result as Parquet to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    given = parser.parse_args()
+    spark = build_session("footfall corpus pipeline")
+    files.require_absent(spark, given.output)
+    run(spark, given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
