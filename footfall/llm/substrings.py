@@ -1,7 +1,7 @@
 """Removing passages that occur earlier in the corpus.
 
 A count-min sketch first rules out the windows that occur once, which are most. It can only
-overestimate, so no repeat is lost. The remaining windows are grouped by 128-bit fingerprint: within
+overestimate, so no repeat is lost. The remaining windows are grouped by 96-bit fingerprint: within
 their block first, so that a passage shared by any number of documents leaves a block once.
 """
 
@@ -18,7 +18,7 @@ from footfall.llm.tasks import LAST_ID, map_groups
 from footfall.llm.words import BASES, KarpRabin, Words
 
 # A block's claim to hold the first occurrence of a window: its fingerprint, document and first word.
-_CLAIM = np.dtype([("high", "<u8"), ("low", "<u8"), ("word", "<u4"), ("doc_id", "<i8")])
+_CLAIM = np.dtype([("high", "<u8"), ("low", "<u4"), ("word", "<u4"), ("doc_id", "<i8")])
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_B
     claim = partial(_claim, window=window, shards=blocks.count)
     claims = blocks.map_with(estimates, claim, "shard int, sender int, claims binary, repeats binary")
     repeats = map_groups(claims, ["shard"], _settle, "sender int, repeats binary")
-    return blocks.map_with(repeats, partial(_cut, window=window), "doc_id long, text string, n_words long, n_removed long")
+    cut = partial(_cut, window=window)
+    return blocks.map_with(repeats, cut, "doc_id long, text string, n_words long, n_removed long")
 
 
 def _window_keys(block: pa.Table, window: int) -> np.ndarray:
