@@ -4,6 +4,9 @@ The documents are dealt into blocks, and the sketch's key space into as many sha
 sketches its own keys and sends every shard its part in sparse form, about five bytes per distinct key.
 A shard adds the parts into its counters and answers each block with one byte per key. A key that fills
 a third of the corpus still arrives only once per block.
+
+Each part also costs a row. Parts stay well filled while a block has ten times the square root of the
+corpus's bytes: the default serves 0.4 TB, and 100 TB want blocks of 100 MB. Results do not depend on it.
 """
 
 import math

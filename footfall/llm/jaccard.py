@@ -163,13 +163,15 @@ class JaccardJoin:
         return map_batches(in_order, compare, "set_id_a binary, set_id_b binary, n_shared long, n_union long")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Keep one row, with all its columns, of each group of `JaccardJoin`: that with the smallest id.
 
     Null ids come last, ties go by the hash of the text, and of repeated rows one stays. Each document
     without words is a group of its own.
     """
-    keepers = JaccardJoin(docs, shingle_words, percent).keepers()
+    keepers = JaccardJoin(docs, shingle_words, percent, block_bytes).keepers()
     keyed = docs.select(_row_key(F.xxhash64(whole_text())).alias("row_key"), F.struct("*").alias("row"))
     rest = F.to_json(F.col("row").dropFields("text"))
     copy = F.row_number().over(Window.partitionBy("row_key").orderBy(rest))
