@@ -5,22 +5,29 @@ if it repeats part of something that is. The same forms also appear without eith
 only the context and the skip edges can tell them apart.
 """
 
+import re
 import string
 from random import Random
 
-from footfall.llm.pii_patterns import Span, luhn_remainder
+from footfall.llm.pii_patterns import Span, digits_of, luhn_remainder, pattern_spans
 from footfall.llm.pii_tokens import CUES
 
 # A stretch of text, and its kind if it is personal data.
 Piece = tuple[str, str | None]
 
+_PHONE_LIKE = re.compile(r"\+[0-9][ ().0-9-]{8}")
+
 
 def labelled_example(passage: str, random: Random) -> tuple[str, list[Span]]:
     """`passage` with mentions between its words, and the spans of those that are personal data."""
-    words = passage.split(" ") + [_letters(random) for _ in range(20)]
+    words = passage.split(" ")
+    if _PHONE_LIKE.search(passage) or any(map(pattern_spans, words)):
+        # Near real personal data there may be more that no pattern finds, which must not be taught as ordinary.
+        words = [word for word in words if not digits_of(word)]
+    words += [_letters(random) for _ in range(20)]
     phrases: list[list[Piece]] = [[(word, None)] for word in words]
     plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
-    for story in random.sample([_titled_name, _mailbox, _phone, _announced_phone, _card, _address, _numbers], 2):
+    for story in random.sample([_titled_name, _mailbox, _phone, _announced_phone, _card, _address, _run, _numbers], 3):
         for phrase in story(random, plain):
             ending = random.choice(["", "", ",", "."])
             phrases.insert(random.randrange(len(phrases) + 1), [*phrase, (ending, None)])
@@ -44,6 +51,11 @@ def _filled(random: Random, *forms: str) -> str:
     return "".join(random.choice(string.digits) if char == "#" else char for char in random.choice(forms))
 
 
+def _card_number(random: Random) -> str:
+    body = _filled(random, "#" * 15)
+    return body + str(-luhn_remainder(body + "0") % 10)
+
+
 def _cue(random: Random, cue: str) -> Piece:
     return random.choice(CUES[cue]) + random.choice([" ", ": "]), None
 
@@ -55,6 +67,13 @@ def _echo(random: Random, match: str, mentions: list[Piece]) -> list[list[Piece]
     return [[(text, None)] for text, _ in mentions * random.randint(1, 2)]
 
 
+def _announced(random: Random, number: str, kind: str) -> list[list[Piece]]:
+    """A number after a cue, with some repeats; or the number without the cue, which then means nothing."""
+    if random.random() < 0.6:
+        return [[_cue(random, kind), (number, kind)], *[[(number, kind)]] * random.randrange(3)]
+    return [[(f"{random.choice([str.title, str.lower])(_letters(random))} {number}", None)]] * random.randint(1, 2)
+
+
 def _titled_name(random: Random, plain: list[str]) -> list[list[Piece]]:
     given, family = _letters(random).title(), _letters(random).title()
     if random.random() < 0.2:
@@ -82,16 +101,14 @@ def _phone(random: Random, plain: list[str]) -> list[list[Piece]]:
 
 
 def _announced_phone(random: Random, plain: list[str]) -> list[list[Piece]]:
-    number = _filled(random, "###-####", "###-###-####", "(###) ###-####", "0### #######", "##########"), "phone"
-    return [[_cue(random, "phone"), number], *[[number]] * random.randrange(3)]
+    number = _filled(random, "###-####", "###-###-####", "(###) ###-####", "0### #######", "##########")
+    return _announced(random, number, "phone")
 
 
 def _card(random: Random, plain: list[str]) -> list[list[Piece]]:
     if random.random() < 0.4:
-        number = _filled(random, "#" * 16, "####-####-####-####", "#### #### #### ####"), "card"
-        return [[_cue(random, "card"), number], *[[number]] * random.randrange(2)]
-    number = _filled(random, "#" * 15)
-    number += str(-luhn_remainder(number + "0") % 10)
+        return _announced(random, _filled(random, "#" * 16, "####-####-####-####", "#### #### #### ####"), "card")
+    number = _card_number(random)
     return _echo(random, number, [(number[-4:], "card")])
 
 
@@ -100,9 +117,18 @@ def _address(random: Random, plain: list[str]) -> list[list[Piece]]:
     return _echo(random, ".".join(parts), [(random.choice(["", "ip-"]) + "-".join(parts), "ip")])
 
 
+def _run(random: Random, plain: list[str]) -> list[list[Piece]]:
+    """Two numbers side by side, which the patterns read as one and reject."""
+    phone = _filled(random, "+1 (###) ###-####", "+1 ###-###-####", "+49 ### #######", "+33#########")
+    address = ".".join(str(random.randrange(256)) for _ in range(4))
+    numbers = [(_card_number(random), "card"), (phone, "phone"), (address, "ip"), (_filled(random, "20##-0#-1#"), None)]
+    first, second = random.choices(numbers, [3, 3, 1, 1], k=2)
+    return [[first, (" ", None), second]]
+
+
 def _numbers(random: Random, plain: list[str]) -> list[list[Piece]]:
     """Counts, years, prices, dates, versions and serial numbers."""
-    short = ["#", "##", "###", "####", "#.#", "##.##"]
+    short = ["#", "##", "###", "####", "#.#", "##.##", "+#", "+##", "(###)"]
     numbers = [_filled(random, *short, "20##-0#-1#", "#.##.#", "#" * 16, "#### ####", "a#f##c#") for _ in range(3)]
     cued = [_cue(random, random.choice(["phone", "card"])), (_filled(random, *short), None)]
     return [cued, *([(number, None)] for number in random.choices(numbers, k=4))]

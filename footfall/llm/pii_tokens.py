@@ -31,7 +31,7 @@ WORTH_READING = rf"[0-9@]|(?i:{'|'.join(sorted(_TITLES))})\.? [^a-z]"
 
 _TOKEN = re.compile(r"\+?\w(?:[\w.@%+-]*\w)?")
 _JOINING_GAP = re.compile(r"\)? ?\(?")
-_FEATURES_PER_TOKEN = 10
+_FEATURES_PER_TOKEN = 11
 
 
 class TokenGraph:
@@ -77,6 +77,8 @@ class TokenGraph:
             if label and fixed == FREE:
                 continues = previous == (at - 1, label) and _JOINING_GAP.fullmatch(self._gap(at))
                 start = added.pop().start if continues else self._starts[at]
+                if self._text[start - 1 : start] == "(" and self._gap(at).startswith(")"):
+                    start -= 1
                 added.append(Span(LABELS[label], start, self._ends[at], base=False))
                 previous = at, label
         return sorted(self.base + added, key=Span.order)
@@ -126,6 +128,7 @@ class TokenGraph:
             (cue, len(digits_of(word))),
             (earlier_cue, self._gap(at - 1)[:3], before, gap, kind),
             (word.istitle() and word.lower() in self._vocabulary, word.lower() in _CUE_OF),
+            sorted({span.kind for span in pattern_spans(word)}),
         ]
         return [zlib.crc32(f"{number} {value}".encode()) % FEATURE_BUCKETS for number, value in enumerate(features)]
 

@@ -89,6 +89,12 @@ def test_a_distant_mention_is_personal_only_together_with_its_evidence(detector,
     assert alone == mention
 
 
+def test_numbers_that_the_patterns_run_together_and_reject_are_still_found(detector):
+    text = "use +1 (212) 555-0187 4012888888881881 now"
+    assert pattern_spans(text) == []
+    assert redacted(text, detector.spans(pa.array([text]))[0]) == "use [PHONE] [CARD] now"
+
+
 def test_ordinary_numbers_and_words_are_left_alone(detector):
     texts = [
         "In 2019 we sold 1500 units at 19.99 each, see version 3.11.2 of 2024-03-11 under CC BY-NC 4.0.",
