@@ -15,15 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import owners, packed
+from footfall.llm.bloom import BloomFilter
 from footfall.llm.tasks import annotate, fingerprint, map_batches, slices, store, whole_text
 from footfall.llm.words import KarpRabin, plain_words
 from footfall.plans.joins import lookup
 
-# The Bloom filter of the benchmark's seeds has 2**27 bits, or 16 MiB, however large the benchmark is.
-# A fuller one only lets more seeds through to the join.
-_FILTER_BITS = 27
-_PROBE_SHIFTS = (0, 18, 36)
-
 # A tile's first word in the item, its first word in the document, and its length.
 Tile = tuple[int, int, int]
 
@@ -74,7 +70,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min
     seeds = store(seeds.groupBy("seed", "item_key").agg(F.min("item_at").alias("item_at")))
 
     texts = docs.select(fingerprint(whole_text()).alias("text_key"), whole_text())
-    hits = _seeds(texts, min_match, _bloom_filter(seeds)).toDF("text_key", "text_at", "seed").distinct()
+    hits = _seeds(texts, min_match, BloomFilter(seeds, F.col("seed"))).toDF("text_key", "text_at", "seed").distinct()
     shared = lookup(hits, seeds, ["seed"]).groupBy("text_key", "item_key")
     shared = shared.agg(F.collect_list(F.array("item_at", "text_at")).alias("seeds"))
     # A tile of n words holds at least n / min_match seeds.
@@ -139,19 +135,17 @@ def _word_hashes(texts: pa.Array) -> list:
     return [packed(words.hashes, words.offsets), words.counts]
 
 
-def _seeds(keyed_texts: DataFrame, min_match: int, bloom_filter: np.ndarray | None) -> DataFrame:
+def _seeds(keyed_texts: DataFrame, min_match: int, bloom_filter: BloomFilter | None) -> DataFrame:
     """`(key, at, seed)` for the seeds of `(key, text)` that pass the filter, if there is one."""
     shared_filter = keyed_texts.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        bits = shared_filter.value
         for batch in slices(batches, "text"):
             words = plain_words(batch["text"])
             starts, _ = words.windows(min_match)
             seeds = KarpRabin(words.hashes).of(starts, min_match).view(np.int64)
-            for shift in () if bits is None else _PROBE_SHIFTS:
-                places = seeds >> shift & (1 << _FILTER_BITS) - 1
-                passed = np.flatnonzero(bits[places >> 6] >> (places & 63) & 1)
+            if shared_filter.value:
+                passed = shared_filter.value.passing(seeds)
                 starts, seeds = starts[passed], seeds[passed]
             rows = owners(words.offsets)[starts]
             yield [batch.column(0).take(rows), starts - words.offsets[rows], seeds]
@@ -159,16 +153,6 @@ def _seeds(keyed_texts: DataFrame, min_match: int, bloom_filter: np.ndarray | No
     return map_batches(keyed_texts, find, "key binary, at long, seed long")
 
 
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    probes = [F.shiftright("seed", shift).bitwiseAND((1 << _FILTER_BITS) - 1) for shift in _PROBE_SHIFTS]
-    places = seeds.select(F.explode(F.array(*probes)).alias("place"))
-    words = places.groupBy(F.shiftright("place", 6).alias("word"))
-    words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(1 << _FILTER_BITS - 6, np.int64)
-    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return bits
-
-
 def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[list]:
     for batch in slices(batches, "seeds"):
         tilings = [
