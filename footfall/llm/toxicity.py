@@ -5,7 +5,8 @@ stricter in some languages than in others. Each language gets its own, as a shif
 `THRESHOLD`. The language is recognised from the text's words, so a score depends on the text alone.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import owners
+from footfall.llm.bloom import BloomFilter
 from footfall.llm.learning import sigmoid
-from footfall.llm.tasks import annotate, sample, slices, store, whole_text
+from footfall.llm.tasks import annotate, map_batches, sample, slices, store, whole_text
 from footfall.llm.text_cnn import Encoded, TextCnn
+from footfall.plans.joins import lookup
 from footfall.plans.workspace import release
 
 THRESHOLD = 0.3
 
-# Every fifth text of each class calibrates, and the others train the network.
-_CALIBRATION_STRIDE = 5
+# Every fifth sampled text of each class is spared from training, so that some are always left to calibrate.
+_SPARED_STRIDE = 5
 _PROFILE_BUCKETS = 512
 
 
@@ -44,30 +47,28 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from `(doc_id, text, lang)` and `(doc_id, toxic)`.
 
-        The sample has at most `rows_per_class` ids of each class and `sample_bytes` of whole texts. Null ids
-        and labels are skipped, and of conflicting labels the toxic one holds. With examples of only one
-        class every text gets that class, and with none every text is harmless.
+        The network is fitted on a sample of at most `rows_per_class` ids of each class and `sample_bytes` of
+        whole texts. The thresholds come from all labelled documents that it was not trained on.
+
+        Null ids and labels are skipped, and of conflicting labels the toxic one holds. With examples of only
+        one class every text gets that class, and with none every text is harmless.
         """
-        examples, class_sizes = _examples(docs, labels, rows_per_class, sample_bytes)
-        toxic, network = examples["toxic"].to_numpy(), TextCnn()
+        verdicts = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
+        lang = F.coalesce("lang", F.lit("")).alias("lang")
+        docs = docs.select(F.col("doc_id").cast("long"), whole_text(), lang).where(F.col("doc_id").isNotNull())
+        verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+        examples = _examples(docs, verdicts, rows_per_class, sample_bytes)
+        toxic = examples["toxic"].to_numpy()
         if len(set(toxic)) < 2:
-            return cls(network, np.zeros((1, _PROFILE_BUCKETS)), np.array([np.inf if toxic.any() else -np.inf]))
+            return cls(TextCnn(), np.zeros((1, _PROFILE_BUCKETS)), np.array([np.inf if toxic.any() else -np.inf]))
 
-        texts = Encoded.joined([Encoded.of(part["text"]) for part in slices(examples.to_batches(), "text")])
-        spared = np.concatenate([np.flatnonzero(toxic == label)[1::_CALIBRATION_STRIDE] for label in (0, 1)])
+        spared = np.concatenate([np.flatnonzero(toxic == label)[1::_SPARED_STRIDE] for label in (0, 1)])
         trained = np.setdiff1d(np.arange(len(toxic)), spared)
-        network.fit(texts.take(trained), toxic[trained], steps)
-
-        languages, language_of = np.unique(examples["lang"].fill_null("").to_numpy(), return_inverse=True)
-        usage, totals = _usage(texts), np.ones((len(languages), _PROFILE_BUCKETS))
-        np.add.at(totals, language_of, usage)
-        profiles = np.log(totals / totals.sum(axis=1, keepdims=True))
-
-        # The network takes the classes to be equally common; the sample and the corpus each have their own odds.
-        sample_odds, corpus_odds = np.log(toxic.sum() / (1 - toxic).sum()), np.log(class_sizes[1] / class_sizes[0])
-        logits = network.logits(texts.take(spared)) + sample_odds
-        recognised = (usage[spared] @ profiles.T).argmax(axis=1)
-        return cls(network, profiles, calibrate(logits, toxic[spared], recognised, len(languages)) + corpus_odds)
+        model = cls._trained(examples, trained, steps)
+        model = model._calibrated(docs, verdicts, examples["doc_id"].to_numpy()[trained])
+        release(verdicts)
+        return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the `score` of each whole `text`, from 0 to 1, and `predicted`, which is 1 from `THRESHOLD` on.
@@ -84,38 +85,73 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The score of each text."""
+        logits, languages = self._read(texts)
+        return sigmoid(logits + self.shifts[languages])
+
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's raw logit, and the number of its language."""
         encoded = Encoded.of(texts)
-        return sigmoid(self.network.logits(encoded) + self.shifts[(_usage(encoded) @ self.profiles.T).argmax(axis=1)])
+        return self.network.logits(encoded), (_usage(encoded) @ self.profiles.T).argmax(axis=1)
+
+    @classmethod
+    def _trained(cls, examples: pa.Table, trained: np.ndarray, steps: int) -> "ToxicityModel":
+        languages = np.unique(examples["lang"].to_numpy())
+        totals = np.ones((len(languages), _PROFILE_BUCKETS))
+        for part in slices(examples.to_batches(), "text"):
+            np.add.at(totals, languages.searchsorted(part["lang"].to_pylist()), _usage(Encoded.of(part["text"])))
+        network, taught = TextCnn(), examples.take(trained)
+        network.fit(Encoded.of(taught["text"]), taught["toxic"].to_numpy(), steps)
+        return cls(network, np.log(totals / totals.sum(axis=1, keepdims=True)), np.zeros(len(languages)))
+
+    def _calibrated(self, docs: DataFrame, verdicts: DataFrame, trained_ids: np.ndarray) -> "ToxicityModel":
+        """Fit the shifts to a histogram of logits by language and label."""
+        shared = docs.sparkSession.sparkContext.broadcast((self, BloomFilter(verdicts, F.xxhash64("doc_id"))))
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+            model, labelled = shared.value
+            batches = (batch.take(labelled.passing(batch["key"].to_numpy())) for batch in batches)
+            for batch in slices((batch.filter(~np.isin(batch["doc_id"], trained_ids)) for batch in batches), "text"):
+                yield [batch["doc_id"], *model._read(batch["text"])]
+
+        raw = map_batches(docs.withColumn("key", F.xxhash64("doc_id")), read, "doc_id long, logit double, language int")
+        bins = lookup(raw, verdicts, ["doc_id"]).groupBy(F.round("logit", 1), "toxic", "language").count().toArrow()
+        logits, toxic, languages, counts = (column.to_numpy() for column in bins.columns)
+        # The network takes the classes to be equally common; these documents and the corpus have their own odds.
+        own_odds = _log_odds(counts @ toxic, counts.sum())
+        corpus_odds = _log_odds(*verdicts.agg(F.sum("toxic"), F.count("*")).first())
+        shifts = calibrate(logits + own_odds, toxic, counts, languages, len(self.profiles))
+        return replace(self, shifts=shifts + corpus_odds)
 
     def _scored(self, docs: DataFrame, name: str) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(self)
         return annotate(docs, lambda texts: [model.value.predict(texts)], f"{name} double")
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+def calibrate(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, groups: np.ndarray, group_count: int
+) -> np.ndarray:
     """For each group, the most probable shift of its logits under a standard normal prior, by bisection."""
     low, high = np.full(group_count, -20.0), np.full(group_count, 20.0)
     for _ in range(40):
         shifts = (low + high) / 2
-        too_high = shifts + np.bincount(groups, sigmoid(logits + shifts[groups]) - labels, group_count) > 0
+        too_high = shifts + np.bincount(groups, counts * (sigmoid(logits + shifts[groups]) - labels), group_count) > 0
         low, high = np.where(too_high, low, shifts), np.where(too_high, shifts, high)
     return (low + high) / 2
 
 
-def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int, sample_bytes: int) -> tuple[pa.Table, dict]:
-    """The bounded sample as `(text, lang, toxic)`, and the number of labelled documents in each class."""
-    verdicts = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
-    verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+def _log_odds(toxic: int, total: int) -> float:
+    return np.log((toxic + 1) / (total - toxic + 1))
+
+
+def _examples(docs: DataFrame, verdicts: DataFrame, rows_per_class: int, sample_bytes: int) -> pa.Table:
+    """The bounded sample, as `(doc_id, text, lang, toxic)`."""
     harmless, toxic = (sample(verdicts.where(F.col("toxic") == label), rows_per_class) for label in (0, 1))
-    chosen = docs.select("doc_id", whole_text(), "lang").join(F.broadcast(harmless.union(toxic)), "doc_id")
-    chosen = sample(chosen.where(F.octet_length("text") <= sample_bytes), 2 * rows_per_class)
-    in_turn = Window.orderBy(F.xxhash64(*chosen.columns)).rowsBetween(Window.unboundedPreceding, 0)
+    chosen = docs.join(F.broadcast(harmless.union(toxic)), "doc_id")
+    shuffled = F.xxhash64(*chosen.columns)
+    chosen = chosen.where(F.octet_length("text") <= sample_bytes).distinct().orderBy(shuffled).limit(2 * rows_per_class)
+    in_turn = Window.orderBy(shuffled).rowsBetween(Window.unboundedPreceding, 0)
     fitting = chosen.withColumn("bytes", F.sum(F.octet_length("text") + 1).over(in_turn))
-    examples = fitting.where(F.col("bytes") <= sample_bytes).toArrow().sort_by("bytes")
-    class_sizes = dict(verdicts.groupBy("toxic").count().collect())
-    release(verdicts)
-    return examples, class_sizes
+    return fitting.where(F.col("bytes") <= sample_bytes).toArrow().sort_by("bytes")
 
 
 def _usage(texts: Encoded) -> np.ndarray:

@@ -1,11 +1,13 @@
 """The insults and the two languages here are made up for the tests."""
 
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm import toxicity
 from footfall.llm.text_cnn import Encoded, TextCnn
 from footfall.llm.toxicity import ToxicityModel, calibrate
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose
@@ -42,30 +44,47 @@ def test_gradients_equal_finite_differences():
 
     parameters = [network.filters, network.filter_bias, network.output, network.output_bias, network.embeddings]
     for values, gradient in zip(parameters, [*dense, of_embeddings]):
-        at, before = np.abs(gradient).argmax(), loss()
-        values.flat[at] += 1e-3
-        assert (loss() - before) / 1e-3 == pytest.approx(gradient.flat[at], rel=0.02)
-        values.flat[at] -= 1e-3
+        at, losses = np.abs(gradient).argmax(), []
+        for step in (-1e-3, 2e-3, -1e-3):
+            values.flat[at] += step
+            losses.append(loss())
+        assert (losses[1] - losses[0]) / 2e-3 == pytest.approx(gradient.flat[at], rel=0.02)
 
 
 def test_wide_filters_learn_what_only_word_order_tells():
     labels = np.arange(600) % 2
     phrases = ["sour you", "you sour"]
-    texts = Encoded.of(pa.array([f"{prose(n, 4, 20)} {phrases[n % 2]} {prose(-n, 4, 20)}" for n in range(600)]))
+    texts = pa.array([f"{prose(n, 4, 20)} {phrases[n % 2]} {prose(-n, 4, 20)}" for n in range(600)])
     network = TextCnn()
-    network.fit(texts.take(np.arange(400)), labels[:400], steps=600)
-    assert np.mean((network.logits(texts) > 0)[400:] == labels[400:]) > 0.95
+    network.fit(Encoded.of(texts[:400]), labels[:400], steps=600)
+    assert np.mean((network.logits(Encoded.of(texts[400:])) > 0) == labels[400:]) > 0.95
 
 
 def test_calibration_moves_each_language_to_its_own_threshold():
     labels, groups = np.tile([0, 1], 200), np.repeat([0, 1], 200)
     logits = 4.0 * labels - 2 + np.array([3, -3])[groups]
-    assert calibrate(logits, labels, groups, 3) == pytest.approx([-3, 3, 0], abs=0.3)
+    assert calibrate(logits, labels, np.ones(400), groups, 3) == pytest.approx([-3, 3, 0], abs=0.3)
+
+
+def test_thresholds_come_from_all_labels_and_not_only_from_the_sample(spark):
+    rows = [(n, text_of(n, n % 5 == 0, "wv"[n % 2]), "wv"[n % 2]) for n in range(500)]
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    with mock.patch.object(toxicity, "calibrate", wraps=calibrate) as calibration:
+        ToxicityModel.fit(frame(spark, rows, DOCS), labels, rows_per_class=10, steps=5)
+    _, _, counts, languages, _ = calibration.call_args.args
+    assert counts.sum() == 400 - 16 and min(np.bincount(languages, counts)) >= 200 - 16
+
+
+def test_a_window_counts_alike_wherever_it_lies_in_a_long_text(model):
+    filler = "w1 " * 16_380
+    scores = model.predict(pa.array([f"{filler}{'w1 ' * shift}wgrumbler {filler}" for shift in range(7)]))
+    assert scores == pytest.approx(model.predict(pa.array(["w1 w1 w1 wgrumbler w1 w1 w1"]))[0], abs=1e-6)
 
 
 def test_unseen_texts_of_both_languages_are_judged_right_to_their_last_word(spark, model):
     long = prose(0, 300_000, vocabulary=200)
-    rows = [(n % 2, text_of(1000 + n, n % 2, "wwvv"[n % 4])) for n in range(60)] + [(0, long), (1, f"{long} WGrumbler!")]
+    rows = [(n % 2, text_of(1000 + n, n % 2, "wwvv"[n % 4])) for n in range(60)]
+    rows += [(0, long), (1, f"{long} WGrumbler!")]
     assert all(row.predicted == row.doc_id for row in model.score(documents(spark, rows)).collect())
 
 
@@ -87,3 +106,10 @@ def test_dropping_keeps_the_other_rows_unchanged(spark, model):
 def test_with_one_class_or_none_all_texts_score_alike(spark, labels, score):
     model = ToxicityModel.fit(frame(spark, [(1, "a", "w")], DOCS), frame(spark, labels, LABELS))
     assert model.predict(pa.array(["", "a", "b c"])).tolist() == [score] * 3
+
+
+def test_one_example_of_each_class_is_enough(spark):
+    docs = frame(spark, [(0, "kind words", None), (1, "grumbler", None)], DOCS)
+    model = ToxicityModel.fit(docs, frame(spark, [(0, 0), (1, 1)], LABELS))
+    harmless, toxic = model.predict(pa.array(["", "grumbler"]))
+    assert harmless < toxic
