@@ -1,6 +1,6 @@
 """A convolutional text classifier (Kim, 2014) over hashed word embeddings."""
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 # The embedding of this extra bucket stays zero. It pads each text, so that no filter reads into the next.
 _BLANK = BUCKETS
 _TEXTS_PER_CLASS = 16
+# Filters run over this many words at a time, however long a text is.
+_STRETCH = 1 << 14
 # A bucket's first estimate counts this many imagined texts that favour neither class.
 _SMOOTHING = 4
 
@@ -27,34 +29,16 @@ _SMOOTHING = 4
 class Encoded:
     """Texts as one row of buckets per word: two for the word, to outvote a collision, and one for each stem."""
 
-    def __init__(self, buckets: np.ndarray, offsets: np.ndarray):
-        self.buckets = buckets
-        self.offsets = offsets
-
-    @classmethod
-    def of(cls, texts: pa.Array | pa.ChunkedArray) -> "Encoded":
-        """Encode whole texts."""
+    def __init__(self, texts: pa.Array | pa.ChunkedArray):
         words = plain_words(texts)
-        offsets = offsets_of(words.counts + _SPAN - 1)
         hashes = np.column_stack([words.hashes, words.hashes >> 32, *map(words.stem_hashes, _STEM_BYTES)])
-        buckets = np.full((offsets[-1], hashes.shape[1]), _BLANK, np.int32)
-        buckets[ranges(offsets[:-1], words.counts)] = hashes & (BUCKETS - 1)
-        return cls(buckets, offsets)
-
-    @classmethod
-    def joined(cls, parts: list["Encoded"]) -> "Encoded":
-        """The texts of all `parts` in order."""
-        lengths = np.concatenate([np.diff(part.offsets) for part in parts])
-        return cls(np.concatenate([part.buckets for part in parts]), offsets_of(lengths))
+        self.offsets = offsets_of(words.counts + _SPAN - 1)
+        self.buckets = np.full((self.offsets[-1], hashes.shape[1]), _BLANK, np.int32)
+        self.buckets[ranges(self.offsets[:-1], words.counts)] = hashes & (BUCKETS - 1)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, rows: np.ndarray) -> "Encoded":
-        """The texts with the given numbers."""
-        lengths = np.diff(self.offsets)[rows]
-        return Encoded(self.buckets[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
-
     def is_word(self) -> np.ndarray:
         """Which rows are words and not padding."""
         return self.buckets[:, 0] != _BLANK
@@ -76,56 +60,83 @@ class TextCnn:
 
     def logits(self, texts: Encoded) -> np.ndarray:
         """The log odds of the positive class, were both classes equally common."""
-        return self._forward(texts)[-1]
+        heights = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        for start, rows, cuts in _stretches(texts):
+            highest = np.maximum.reduceat(self._activations(texts, start), cuts[:-1], axis=1)
+            heights[rows] = np.maximum(heights[rows], highest.T)
+        return np.maximum(heights + self.filter_bias, 0) @ self.output + self.output_bias
 
-    def fit(self, texts: Encoded, labels: np.ndarray, steps: int) -> None:
+    def fit(self, texts: pa.Array, labels: np.ndarray, steps: int) -> None:
         """Learn by stochastic gradient descent on batches with equally many texts of each class.
 
         Max pooling sends a gradient to only a few words per text, so a random start would take long to find
         the telling ones. One dimension therefore starts as each bucket's log count ratio between the classes.
         """
         classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-        shares = [self._share_holding(texts.take(rows), len(labels)) for rows in classes]
-        self.embeddings[:BUCKETS, 0] = np.log(shares[1] / shares[0])[:BUCKETS] / texts.buckets.shape[1]
+        shares = [self._share_holding(texts, rows, len(labels)) for rows in classes]
+        self.embeddings[:BUCKETS, 0] = np.log(shares[1] / shares[0])[:BUCKETS] / (2 + len(_STEM_BYTES))
         for number, width in enumerate(WIDTHS):
             self.filters[number * FILTERS_PER_WIDTH, : width * DIMENSIONS : DIMENSIONS] = 1
             self.output[number * FILTERS_PER_WIDTH] = 2 / width**2
-        first = [self.logits(texts.take(self._random.choice(rows, 4 * _TEXTS_PER_CLASS))) for rows in classes]
-        self.output_bias -= np.mean(first)
+        some = np.concatenate([self._random.choice(rows, 4 * _TEXTS_PER_CLASS) for rows in classes])
+        self.output_bias -= self.logits(Encoded(texts.take(some))).mean()
 
         optimiser = Adam([self.filters, self.filter_bias, self.output, self.output_bias], rate=0.01)
         for _ in range(steps):
             rows = np.concatenate([self._random.choice(rows, _TEXTS_PER_CLASS) for rows in classes])
-            dense, buckets, sparse = self.gradients(texts.take(rows), labels[rows])
+            dense, buckets, sparse = self.gradients(Encoded(texts.take(rows)), labels[rows])
             optimiser.step(dense)
             np.subtract.at(self.embeddings, buckets, 0.1 * sparse)
             self.embeddings[_BLANK] = 0
 
     def gradients(self, texts: Encoded, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The gradients of the mean log loss: of the dense parameters, and of the embeddings of some buckets."""
-        windows, activations, pooled, logits = self._forward(texts)
-        peaks = np.stack([start + activations[:, start:end].argmax(axis=1) for start, end in pairwise(texts.offsets)])
-        errors = (sigmoid(logits) - labels) / len(labels)
+        heights, peaks = self._peaks(texts)
+        pooled = np.maximum(heights + self.filter_bias, 0)
+        errors = (sigmoid(pooled @ self.output + self.output_bias) - labels) / len(labels)
         at_peaks = errors[:, None] * self.output * (pooled > 0)
-        of_filters = np.einsum("tf,tfd->fd", at_peaks, windows[peaks]) * self._reach
-        dense = [of_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
         buckets = texts.buckets.take(peaks[..., None] + np.arange(_SPAN), axis=0, mode="clip")
+        windows = self.embeddings[buckets].sum(axis=-2).reshape(*peaks.shape, -1)
+        of_filters = np.einsum("tf,tfd->fd", at_peaks, windows) * self._reach
+        dense = [of_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)]
         return dense, buckets, (at_peaks[..., None] * self.filters).reshape(*peaks.shape, _SPAN, 1, DIMENSIONS)
 
-    def _forward(self, texts: Encoded) -> tuple[np.ndarray, ...]:
-        vectors = np.zeros((len(texts.buckets) + _SPAN, DIMENSIONS), np.float32)
-        for buckets in texts.buckets.T:
-            vectors[: len(buckets)] += self.embeddings.take(buckets, axis=0)
+    def _peaks(self, texts: Encoded) -> tuple[np.ndarray, np.ndarray]:
+        """By text and filter, the highest activation and the word at which its window starts."""
+        heights = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        peaks = np.zeros(heights.shape, np.int64)
+        for start, rows, cuts in _stretches(texts):
+            for row, cut, own in zip(rows, cuts, np.split(self._activations(texts, start), cuts[1:-1], axis=1)):
+                highest = own.max(axis=1)
+                peaks[row] = np.where(highest > heights[row], start + cut + own.argmax(axis=1), peaks[row])
+                heights[row] = np.maximum(heights[row], highest)
+        return heights, peaks
+
+    def _activations(self, texts: Encoded, start: int) -> np.ndarray:
+        """Each filter's output, by row, for the windows that begin in one stretch."""
+        buckets = texts.buckets[start : start + _STRETCH + _SPAN]
+        is_blank = buckets[:_STRETCH, 0] == _BLANK
+        vectors = np.zeros((len(is_blank) + _SPAN, DIMENSIONS), np.float32)
+        for column in buckets.T:
+            vectors[: len(column)] += self.embeddings.take(column, axis=0)
         windows = np.ascontiguousarray(sliding_window_view(vectors.ravel(), _SPAN * DIMENSIONS)[:-1:DIMENSIONS])
         activations = self.filters @ windows.T
-        activations[:, np.flatnonzero(~texts.is_word())] = -np.inf
-        pooled = np.maximum(np.maximum.reduceat(activations, texts.offsets[:-1], axis=1).T + self.filter_bias, 0)
-        return windows, activations, pooled, pooled @ self.output + self.output_bias
+        activations[:, np.flatnonzero(is_blank)] = -np.inf
+        return activations
 
     @staticmethod
-    def _share_holding(texts: Encoded, all_texts: int) -> np.ndarray:
-        """For each bucket, the smoothed share of `texts` in which it occurs."""
+    def _share_holding(texts: pa.Array, rows: np.ndarray, all_texts: int) -> np.ndarray:
+        """For each bucket, the smoothed share of the texts numbered `rows` in which it occurs."""
         holders = np.zeros(BUCKETS + 1)
-        for start, end in pairwise(texts.offsets):
-            holders[texts.buckets[start:end]] += 1
-        return holders / len(texts) + _SMOOTHING / all_texts
+        for batch in np.array_split(rows, len(rows) // _TEXTS_PER_CLASS + 1):
+            encoded = Encoded(texts.take(batch))
+            for own in np.split(encoded.buckets, encoded.offsets[1:-1]):
+                holders[own] += 1
+        return holders / len(rows) + _SMOOTHING / all_texts
+
+
+def _stretches(texts: Encoded) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each stretch of words: its start, the texts that it touches, and the offsets between them within it."""
+    for start in range(0, len(texts.buckets), _STRETCH):
+        cuts = np.clip(texts.offsets - start, 0, _STRETCH)
+        yield start, np.flatnonzero(np.diff(cuts)), np.unique(cuts)

@@ -90,7 +90,7 @@ class ToxicityModel:
 
     def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's raw logit, and the number of its language."""
-        encoded = Encoded.of(texts)
+        encoded = Encoded(texts)
         return self.network.logits(encoded), (_usage(encoded) @ self.profiles.T).argmax(axis=1)
 
     @classmethod
@@ -98,9 +98,9 @@ class ToxicityModel:
         languages = np.unique(examples["lang"].to_numpy())
         totals = np.ones((len(languages), _PROFILE_BUCKETS))
         for part in slices(examples.to_batches(), "text"):
-            np.add.at(totals, languages.searchsorted(part["lang"].to_pylist()), _usage(Encoded.of(part["text"])))
+            np.add.at(totals, languages.searchsorted(part["lang"].to_pylist()), _usage(Encoded(part["text"])))
         network, taught = TextCnn(), examples.take(trained)
-        network.fit(Encoded.of(taught["text"]), taught["toxic"].to_numpy(), steps)
+        network.fit(taught["text"].combine_chunks(), taught["toxic"].to_numpy(), steps)
         return cls(network, np.log(totals / totals.sum(axis=1, keepdims=True)), np.zeros(len(languages)))
 
     def _calibrated(self, docs: DataFrame, verdicts: DataFrame, trained_ids: np.ndarray) -> "ToxicityModel":

@@ -31,7 +31,7 @@ def model(spark):
 
 def test_gradients_equal_finite_differences():
     network, labels = TextCnn(), np.array([1, 0, 1])
-    texts = Encoded.of(pa.array([prose(1, 9), "", prose(2, 2)]))
+    texts = Encoded(pa.array([prose(1, 9), "", prose(2, 2)]))
     used = np.unique(texts.buckets[texts.is_word()])
     network.embeddings[used] = np.random.default_rng(0).normal(size=network.embeddings[used].shape)
     dense, buckets, sparse = network.gradients(texts, labels)
@@ -56,8 +56,8 @@ def test_wide_filters_learn_what_only_word_order_tells():
     phrases = ["sour you", "you sour"]
     texts = pa.array([f"{prose(n, 4, 20)} {phrases[n % 2]} {prose(-n, 4, 20)}" for n in range(600)])
     network = TextCnn()
-    network.fit(Encoded.of(texts[:400]), labels[:400], steps=600)
-    assert np.mean((network.logits(Encoded.of(texts[400:])) > 0) == labels[400:]) > 0.95
+    network.fit(texts[:400], labels[:400], steps=600)
+    assert np.mean((network.logits(Encoded(texts[400:])) > 0) == labels[400:]) > 0.95
 
 
 def test_calibration_moves_each_language_to_its_own_threshold():
