@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import flat, offsets_of, owners
-from footfall.llm.tasks import annotate, whole_text
+from footfall.llm.tasks import annotate, lot_number, whole_text
 from footfall.llm.words import SPACE
 from footfall.plans.ranking import top_k
 
@@ -72,13 +72,19 @@ class LanguageIdentifier:
         `sample_chars` long, in equal shares. Copies of a passage count once. No rows teach no language.
         """
         usable = labelled.where(F.col("lang").isNotNull()).select("doc_id", whole_text(), "lang")
-        share = sample_chars // _PASSAGE_CHARS // max(usable.select("lang").distinct().count(), 1)
-        if not share:
+        usable, room = usable.where(F.col("text").rlike(r"\p{L}")), sample_chars // _PASSAGE_CHARS
+        sizes = usable.groupBy("lang").count().take(room + 1)
+        if len(sizes) > room:
             raise ValueError("sample_chars is too small to hold a passage of every language")
-        docs = top_k(usable.where(F.col("text").rlike(r"\p{L}")), ["lang"], [F.xxhash64("doc_id", "text")], sample_docs)
+        if not sizes:
+            return cls({})
+
+        size_of = F.create_map(*(F.lit(value) for entry in sizes for value in entry))
+        drawn = usable.withColumn("lot", lot_number(size_of[F.col("lang")], "doc_id", "text"))
+        docs = top_k(drawn.where(F.col("lot") < 2 * sample_docs), ["lang"], ["lot", "text"], sample_docs)
         passage = F.explode(F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0))
         passages = docs.select("lang", passage.alias("text")).distinct()
-        chosen = top_k(passages, ["lang"], [F.xxhash64("text"), "text"], share).toArrow().sort_by("place")
+        chosen = top_k(passages, ["lang"], [F.xxhash64("text"), "text"], room // len(sizes)).toArrow().sort_by("place")
         references = {}
         for lang in chosen["lang"].unique():
             data, offsets = _letters(chosen["text"].filter(pc.equal(chosen["lang"], lang)))

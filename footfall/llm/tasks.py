@@ -51,6 +51,11 @@ def sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
+def lot_number(rows: Column, *columns: Column | str) -> Column:
+    """A hash of `columns` below the number of `rows`. About n rows draw less than n, however many tasks hold them."""
+    return F.pmod(F.xxhash64(*columns), rows)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a table in the shared folder, and free the shuffle files that led to it."""
     with settings(rows.sparkSession, _STORE_SETTINGS):
