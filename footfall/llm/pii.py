@@ -18,7 +18,8 @@ from footfall.llm.pii_examples import labelled_example
 from footfall.llm.pii_patterns import Span
 from footfall.llm.pii_tokens import LABELS, WORTH_READING, TokenGraph
 from footfall.llm.skip_chain import Graph, SkipChainCrf
-from footfall.llm.tasks import annotate, sample, whole_text
+from footfall.llm.tasks import annotate, sample, store, whole_text
+from footfall.plans.workspace import release
 
 _PASSAGE_CHARS = 300
 _SLICE_BYTES = 1 << 18
@@ -36,7 +37,10 @@ class PiiDetector:
         texts = docs.select(whole_text()).withColumn("at", F.regexp_instr("text", F.lit("[0-9]")))
         start = F.greatest(F.col("at") - _PASSAGE_CHARS // 2, F.lit(1))
         passages = texts.where(F.col("at") > 0).select(F.substr("text", start, F.lit(_PASSAGE_CHARS)).alias("text"))
-        return cls.from_passages([row.text for row in sample(passages.distinct(), examples).collect()], examples)
+        passages = store(passages.distinct())
+        chosen = [row.text for row in sample(passages, examples).collect()]
+        release(passages)
+        return cls.from_passages(chosen, examples)
 
     @classmethod
     def from_passages(cls, passages: list[str], examples: int = 800) -> "PiiDetector":

@@ -47,8 +47,9 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def sample(rows: DataFrame, count: int) -> DataFrame:
-    """At most `count` rows to fit a model on, chosen by hash and so the same in every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count)
+    """At most `count` of some distinct, stored rows to fit a model on, the same in every run."""
+    lot = lot_number(F.lit(max(rows.count(), 1)), *rows.columns)
+    return rows.where(lot < 2 * count).orderBy(lot, *rows.columns).limit(count)
 
 
 def lot_number(rows: Column, *columns: Column | str) -> Column:
