@@ -3,15 +3,18 @@
 In each pass a vector's key is the signs of its projections on random directions, and the vectors are
 sorted by key. Each is compared with a window of its neighbours in that order. Where more vectors share
 their leading bits than a window holds, the rest of that run is compared too, in tiles of bounded size.
-So a pair is found whenever its leading bits agree in some pass, however crowded its surroundings, and
+So a pair meets whenever its leading bits agree in some pass, however crowded its surroundings, and
 the number of passes follows from the recall asked for.
 
+Neighbours are screened by their keys first. Only vectors with a neighbour whose key differs in few bits
+are shuffled to have their cosine measured, so most vectors take part in no pass with more than their key.
+
 A pair counts only in the first pass that brings it together. Tiles can therefore report link counts and
 a spanning forest, and pairs are never written out.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -24,11 +27,16 @@ from footfall.llm.components import components, roots
 from footfall.llm.tasks import fingerprint, map_batches, map_groups, slices, store
 from footfall.plans.joins import lookup, shuffle_width
 from footfall.plans.ranking import number_rows
+from footfall.plans.workspace import release
 
 _KEY_BITS = 63
 # Runs are this many bits longer than it takes to tell a label's vectors apart, so chance seldom fills one.
 _SPARE_BITS = 3
+# The share of the pairs right at the limit that get through the screening of keys in one pass.
+_SCREEN_RECALL = 0.99
 _ORDERING = ["pass_no", "space"]
+_TILE = [*_ORDERING, "left_block", "right_block"]
+_PLACE = ("seq", "low", "key")
 
 
 def near_duplicate_vectors(
@@ -61,7 +69,8 @@ def near_duplicate_vectors(
     most = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     run_bits = min(most.bit_length() + _SPARE_BITS, _KEY_BITS)
     places = _places(points, passes_needed(min_cosine, recall, run_bits), run_bits, window)
-    found = store(_compare(points.join(places, "point"), min_cosine, tile_rows))
+    found = store(_compare(points, places, min_cosine, tile_rows))
+    release(places)
 
     linked = components(found.where(F.col("point") != F.col("root")).select("point", "root")).toDF("point", "component")
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -80,12 +89,19 @@ def near_duplicate_vectors(
 
 def passes_needed(min_cosine: float, recall: float, run_bits: int) -> int:
     """How many passes it takes for a pair at `min_cosine` to agree in `run_bits` bits with probability `recall`."""
-    agree = (1 - math.acos(min_cosine) / math.pi) ** run_bits
+    agree = _SCREEN_RECALL * (1 - math.acos(min_cosine) / math.pi) ** run_bits
     return math.ceil(math.log1p(-recall) / math.log1p(-agree))
 
 
+def _tolerance(min_cosine: float) -> int:
+    """The number of differing key bits that all but a few pairs at `min_cosine` stay within."""
+    flip = math.acos(min_cosine) / math.pi
+    chances = [math.comb(_KEY_BITS, n) * flip**n * (1 - flip) ** (_KEY_BITS - n) for n in range(_KEY_BITS + 1)]
+    return int(np.searchsorted(np.cumsum(chances), _SCREEN_RECALL))
+
+
 def _places(points: DataFrame, passes: int, run_bits: int, window: int) -> DataFrame:
-    """Per point and pass: its place `seq` in the order, and the places `low .. high` that it is compared with."""
+    """Per point and pass: its `key`, its place `seq` in the order, and the places `low .. high` within reach."""
     keyed = map_batches(points, partial(_keys, passes=passes), "point binary, space binary, keys array<long>")
     keyed = store(keyed).select("point", "space", F.posexplode("keys").alias("pass_no", "key"))
     run = F.shiftright("key", _KEY_BITS - run_bits)
@@ -94,32 +110,27 @@ def _places(points: DataFrame, passes: int, run_bits: int, window: int) -> DataF
     crowded = runs.where(F.col("last") - F.col("first") > window)
     low = F.least(F.greatest(F.col("seq") - window, F.lit(1)), "first")
     high = F.greatest(F.least(F.col("seq") + window, "group_rows"), "last")
-    place = F.struct("pass_no", "seq", low.alias("low"), high.alias("high"))
     reaching = lookup(ordered, crowded, [*_ORDERING, "run"], "left")
-    return reaching.groupBy("point").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    return store(reaching.select(*_ORDERING, "point", "key", "seq", low.alias("low"), high.alias("high")))
 
 
-def _compare(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+def _compare(points: DataFrame, places: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Cut each order into blocks, and send every point to one tile for each block within its reach."""
-    own, first, last = (F.expr(f"place.{name} div {tile_rows}") for name in ("seq", "low", "high"))
-    visits = placed.withColumn("place", F.explode("places")).withColumn("other", F.explode(F.sequence(first, last)))
-    so_far = F.slice("places", 1, F.col("place.pass_no") + 1)
-    tiles = visits.select(
-        "place.pass_no",
-        "space",
-        F.least(own, "other").alias("left_block"),
-        F.greatest(own, "other").alias("right_block"),
-        own.alias("block"),
-        so_far["seq"].alias("seqs"),
-        so_far["low"].alias("lows"),
-        "point",
-        "embedding",
-        "copies",
-    )
-    keys = [*_ORDERING, "left_block", "right_block"]
-    spread = tiles.repartition(shuffle_width(tiles), *keys)
-    compare = partial(_tile_links, min_cosine=min_cosine)
-    return map_groups(spread, keys, compare, "point binary, links long, root binary")
+    tolerance, width = _tolerance(min_cosine), shuffle_width(points)
+    own, first, last = (F.expr(f"{name} div {tile_rows}") for name in ("seq", "low", "high"))
+    visits = places.withColumn("other", F.explode(F.sequence(first, last)))
+    ends = F.least(own, "other").alias("left_block"), F.greatest(own, "other").alias("right_block")
+    visits = visits.select(*_ORDERING, *ends, own.alias("block"), "point", *_PLACE)
+    screen = partial(_screen, tolerance=tolerance)
+    screened = store(map_groups(visits.repartition(width, *_TILE), _TILE, screen, visits.schema.toDDL()).drop(*_PLACE))
+
+    wanted = places.join(screened.select("point").distinct(), "point", "left_semi")
+    histories = wanted.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("pass_no", *_PLACE))).alias("places"))
+    so_far = F.slice("places", 1, F.col("pass_no") + 1)
+    filled = screened.join(points.drop("space").join(histories, "point"), "point")
+    filled = filled.withColumns({name: so_far[name] for name in _PLACE}).drop("places")
+    measure = partial(_tile_links, min_cosine=min_cosine, tolerance=tolerance)
+    return map_groups(filled.repartition(width, *_TILE), _TILE, measure, "point binary, links long, root binary")
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -144,18 +155,35 @@ def _keys(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[list]:
             yield [alike["point"], alike["space"], pa.FixedSizeListArray.from_arrays(keys.ravel(), passes)]
 
 
-def _tile_links(tile: pa.Table, min_cosine: float) -> list:
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    block = tile["block"].to_numpy()
+    return [np.flatnonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block")]
+
+
+def _meet(a: np.ndarray, b: np.ndarray, place: Sequence[np.ndarray], tolerance: int) -> np.ndarray:
+    """Whether rows `a` and `b` are within each other's reach in one pass, and have similar keys in it."""
+    seq, low, key = place
+    return (low[b] <= seq[a]) & (low[a] <= seq[b]) & (np.bitwise_count(key[a] ^ key[b]) <= tolerance)
+
+
+def _screen(tile: pa.Table, tolerance: int) -> list:
+    """The rows of a tile that meet another."""
+    left, right = _sides(tile)
+    met = _meet(left[:, None], right, [tile[name].to_numpy() for name in _PLACE], tolerance) & (left[:, None] != right)
+    chosen = tile.take(np.union1d(left[met.any(axis=1)], right[met.any(axis=0)]))
+    return [column.combine_chunks() for column in chosen.columns]
+
+
+def _tile_links(tile: pa.Table, min_cosine: float, tolerance: int) -> list:
     """For each point with new links in this tile: their number, and a point that stands for all they connect."""
-    block, seqs, lows = tile["block"].to_numpy(), _matrix(tile["seqs"]).T, _matrix(tile["lows"]).T
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block"))
-    units = _unit_vectors(tile["embedding"])
-    a, b = np.nonzero(units[left] @ units[right].T >= min_cosine)
+    *earlier, current = zip(*(_matrix(tile[name]).T for name in _PLACE))
+    (left, right), units, seq = _sides(tile), _unit_vectors(tile["embedding"]), current[0]
+    met = _meet(left[:, None], right, current, tolerance) & (seq[left, None] < seq[right])
+    a, b = np.nonzero(met & (units[left] @ units[right].T >= min_cosine))
     a, b = left[a], right[b]
-    new = (lows[-1][b] <= seqs[-1][a]) & (seqs[-1][a] < seqs[-1][b])
-    for seq, low in zip(seqs[:-1], lows[:-1]):
+    for place in earlier:
+        new = ~_meet(a, b, place, tolerance)
         a, b = a[new], b[new]
-        new = (seq[a] < low[b]) | (seq[b] < low[a])
-    a, b = a[new], b[new]
 
     copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     np.add.at(links, a, copies[b])
