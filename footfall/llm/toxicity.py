@@ -5,8 +5,10 @@ stricter in some languages than in others. Each language gets its own, as a shif
 `THRESHOLD`. The language is recognised from the text's words, so a score depends on the text alone.
 """
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -59,14 +61,10 @@ class ToxicityModel:
         docs = docs.select(F.col("doc_id").cast("long"), whole_text(), lang).where(F.col("doc_id").isNotNull())
         verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
         examples = _examples(docs, verdicts, rows_per_class, sample_bytes)
-        toxic = examples["toxic"].to_numpy()
-        if len(set(toxic)) < 2:
-            return cls(TextCnn(), np.zeros((1, _PROFILE_BUCKETS)), np.array([np.inf if toxic.any() else -np.inf]))
-
-        spared = np.concatenate([np.flatnonzero(toxic == label)[1::_SPARED_STRIDE] for label in (0, 1)])
-        trained = np.setdiff1d(np.arange(len(toxic)), spared)
-        model = cls._trained(examples, trained, steps)
-        model = model._calibrated(docs, verdicts, examples["doc_id"].to_numpy()[trained])
+        fitted = map_batches(examples, partial(_train, steps=steps), "model binary, trained_ids array<long>").collect()
+        model = pickle.loads(fitted[0].model) if fitted else _constant(toxic=False)
+        if fitted and fitted[0].trained_ids:
+            model = model._calibrated(docs, verdicts, np.array(fitted[0].trained_ids))
         release(verdicts)
         return model
 
@@ -93,16 +91,6 @@ class ToxicityModel:
         encoded = Encoded(texts)
         return self.network.logits(encoded), (_usage(encoded) @ self.profiles.T).argmax(axis=1)
 
-    @classmethod
-    def _trained(cls, examples: pa.Table, trained: np.ndarray, steps: int) -> "ToxicityModel":
-        languages = np.unique(examples["lang"].to_numpy())
-        totals = np.ones((len(languages), _PROFILE_BUCKETS))
-        for part in slices(examples.to_batches(), "text"):
-            np.add.at(totals, languages.searchsorted(part["lang"].to_pylist()), _usage(Encoded(part["text"])))
-        network, taught = TextCnn(), examples.take(trained)
-        network.fit(taught["text"].combine_chunks(), taught["toxic"].to_numpy(), steps)
-        return cls(network, np.log(totals / totals.sum(axis=1, keepdims=True)), np.zeros(len(languages)))
-
     def _calibrated(self, docs: DataFrame, verdicts: DataFrame, trained_ids: np.ndarray) -> "ToxicityModel":
         """Fit the shifts to a histogram of logits by language and label."""
         shared = docs.sparkSession.sparkContext.broadcast((self, BloomFilter(verdicts, F.xxhash64("doc_id"))))
@@ -143,15 +131,41 @@ def _log_odds(toxic: int, total: int) -> float:
     return np.log((toxic + 1) / (total - toxic + 1))
 
 
-def _examples(docs: DataFrame, verdicts: DataFrame, rows_per_class: int, sample_bytes: int) -> pa.Table:
-    """The bounded sample, as `(doc_id, text, lang, toxic)`."""
+def _examples(docs: DataFrame, verdicts: DataFrame, rows_per_class: int, sample_bytes: int) -> DataFrame:
+    """The bounded sample, as `(doc_id, text, lang, toxic)` in one partition."""
     harmless, toxic = (sample(verdicts.where(F.col("toxic") == label), rows_per_class) for label in (0, 1))
     chosen = docs.join(F.broadcast(harmless.union(toxic)), "doc_id")
     shuffled = F.xxhash64(*chosen.columns)
     chosen = chosen.where(F.octet_length("text") <= sample_bytes).distinct().orderBy(shuffled).limit(2 * rows_per_class)
     in_turn = Window.orderBy(shuffled).rowsBetween(Window.unboundedPreceding, 0)
     fitting = chosen.withColumn("bytes", F.sum(F.octet_length("text") + 1).over(in_turn))
-    return fitting.where(F.col("bytes") <= sample_bytes).toArrow().sort_by("bytes")
+    return fitting.where(F.col("bytes") <= sample_bytes).coalesce(1)
+
+
+def _train(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[list]:
+    """The model with all shifts 0, and the ids that it was trained on. A task does this, so no text is collected."""
+    if not (batches := list(batches)):
+        return
+    examples = pa.Table.from_batches(batches)
+    toxic = examples["toxic"].to_numpy()
+    if len(set(toxic)) < 2:
+        yield [[pickle.dumps(_constant(toxic.any()))], [[]]]
+        return
+
+    languages = np.unique(examples["lang"].to_numpy())
+    totals = np.ones((len(languages), _PROFILE_BUCKETS))
+    for part in slices(batches, "text"):
+        np.add.at(totals, languages.searchsorted(part["lang"].to_pylist()), _usage(Encoded(part["text"])))
+
+    spared = np.concatenate([np.flatnonzero(toxic == label)[1::_SPARED_STRIDE] for label in (0, 1)])
+    network, taught = TextCnn(), examples.take(np.setdiff1d(np.arange(len(toxic)), spared))
+    network.fit(taught["text"].combine_chunks(), taught["toxic"].to_numpy(), steps)
+    model = ToxicityModel(network, np.log(totals / totals.sum(axis=1, keepdims=True)), np.zeros(len(languages)))
+    yield [[pickle.dumps(model)], [taught["doc_id"].to_numpy()]]
+
+
+def _constant(toxic: bool) -> ToxicityModel:
+    return ToxicityModel(TextCnn(), np.zeros((1, _PROFILE_BUCKETS)), np.array([np.inf if toxic else -np.inf]))
 
 
 def _usage(texts: Encoded) -> np.ndarray:
