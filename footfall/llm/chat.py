@@ -73,14 +73,12 @@ def as_events(turns: DataFrame) -> DataFrame:
 
     Rows of one turn, repeated ones included, are separate messages, in order of role and then text.
     """
-    blank = {name: F.coalesce(name, F.lit("")) for name in ("role", "text")}
-    rows = turns.select("conv_id", "turn", "role", "text").withColumns(blank)
-    number = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    return rows.withColumns({"message_id": number, "seq": F.lit(0), "kind": F.lit("message")})
+    event = {"message_id": F.monotonically_increasing_id(), "seq": F.lit(0), "kind": F.lit("message")}
+    return turns.select("conv_id", "turn", "role", "text").withColumns(event)
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """`(conv_id, part, turn, message_id, role, text)`: the messages as they stand at the end of the log.
+    """`(conv_id, part, turn, seq, role, text)`: the messages as they stand at the end, each with its first `seq`.
 
     The log is shuffled once, by conversation. A long conversation is split into parts of `turns_per_part`
     turns, so no task or row has to hold all of it.
@@ -97,18 +95,20 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     histories = log.groupBy(*_PART, "turn", "message_id").agg(F.sort_array(F.collect_set("event")).alias("history"))
     folded = histories.withColumn("state", F.aggregate("history", _state(0, 1, "", True), _apply))
     text = F.array_join(F.slice("history.text", F.col("state.since"), F.size("history")), "")
-    return folded.where("state.stands").select(*_PART, "turn", "message_id", "state.role", text.alias("text"))
+    began = F.array_min("history.seq").alias("seq")
+    return folded.where("state.stands").select(*_PART, "turn", began, "state.role", text.alias("text"))
 
 
 def render(messages: DataFrame, template: ChatTemplate = ChatTemplate(), learned_role: str = "assistant") -> DataFrame:
     """`(conv_id, part, text, loss_spans)` from the messages of `fold_events`.
 
-    A conversation is the texts of its parts in order. `loss_spans` has the `(start, end)` in `text` of
-    each message of `learned_role`, in code points from 0 with the end excluded; an empty one has no width.
+    A conversation is the texts of its parts in order. Messages go by turn, then by `seq`, role and text.
+    `loss_spans` has the `(start, end)` in `text` of each message of `learned_role`, in code points from 0
+    with the end excluded; an empty one has no width.
     """
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     turns = messages.withColumns({"head": head, "body": template.escape(F.col("text"))})
-    in_order = Window.partitionBy(*_PART).orderBy("turn", F.col("message_id").asc_nulls_last())
+    in_order = Window.partitionBy(*_PART).orderBy("turn", F.col("seq").asc_nulls_last(), "role", "text")
     length = F.length("head") + F.length("body") + len(template.closing)
     end = F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - len(template.closing)
     placed = F.struct(
@@ -127,31 +127,24 @@ def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     """Read the output of `render` back, and report each conversation's sizes and digests.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed; `loss_sha256` covers
-    the text under the loss mask. Parts are parsed where they lie, but a digest needs its input in one row.
+    the text under the loss mask. A digest needs its input in one row, so this alone gathers whole conversations.
     """
-    turns = template.parse(F.col("text"))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    content = F.struct(
-        F.col("part").isNull().alias("last"),
-        "part",
-        F.array_join(lines, "").alias("lines"),
-        template.learned_text(F.col("text"), F.col("loss_spans")).alias("learned"),
-    )
-    parts = formatted.withColumn("turns", turns).select(
-        "conv_id", F.size("turns").alias("turns"), F.length("text").alias("chars"), content.alias("content")
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("content")).alias("parts"),
+
+    def line(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    content = F.struct(F.col("part").isNull().alias("last"), "part", "text", "loss_spans")
+    whole = formatted.groupBy("conv_id").agg(
+        F.sum(F.length("text")).alias("formatted_chars"), F.sort_array(F.collect_list(content)).alias("parts")
     )
-    learned = F.array_join("parts.learned", "")
-    return whole.select(
+    turns = F.flatten(F.transform("parts", lambda part: template.parse(part["text"])))
+    learned = F.transform("parts", lambda part: template.learned_text(part["text"], part["loss_spans"]))
+    return whole.withColumns({"turns": turns, "learned": F.array_join(learned, "")}).select(
         "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
