@@ -13,7 +13,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from footfall.jobs import loads, prefix_scores, recommendations, refresh, reports, streams
+from footfall.jobs import loads, overview, prefix_scores, recommendations, refresh, reports, streams
 from footfall.queries.catalog import all_queries
 from footfall.session import build_session
 from footfall.sources import files
@@ -30,6 +30,7 @@ JOBS = (
     reports.inactive_counts,
     reports.inactive_ratio,
     reports.log_reports,
+    overview.customer_overview,
     recommendations.build_activity,
     recommendations.interest_contributions,
     recommendations.interest_scores,
@@ -41,6 +42,7 @@ JOBS = (
     prefix_scores.hot_prefixes,
     prefix_scores.score_deliveries,
     prefix_scores.top_prefixes,
+    prefix_scores.prefix_charts,
     prefix_scores.typeahead_suggestions,
     loads.archive_log,
     loads.access_log_ingest,

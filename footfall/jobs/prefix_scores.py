@@ -27,7 +27,7 @@ def hot_prefixes(
 ) -> DataFrame:
     """Update the score table with the searches of a log, as one batch per file, named by its full path."""
     batch_id = inputs.source_path(spark, log).alias("batch_id")
-    batches = inputs.log(spark, log).files().select(batch_id)
+    batches = inputs.log(spark, log).files().select(batch_id, moment(as_of).alias("as_of"))
     searches = search_events(inputs.requests(spark, log, exclude_robots), keep=["file_name"])
     scores = search.prefix_heat(searches, moment(as_of), "file_name")
     _table(spark, table).replace(batches, scores.select(batch_id, "prefix", "score"))
@@ -38,13 +38,29 @@ def top_prefixes(
     spark: SparkSession, table: str, output: str, *, k: int = 10, starts_with: str | None = None
 ) -> DataFrame:
     """Rank the hottest prefixes of the score table: overall and by first character, or those with a given start."""
-    if not files.exists(spark, table):
-        raise FileNotFoundError(f"no score table at {table}")
+    _require_table(spark, table)
     ranking = search.top_prefixes(prefix_totals(spark, table), k, starts_with)
     write_table(ranking.orderBy("starts_with", "place"), output)
     return ranking
 
 
+def prefix_charts(
+    spark: SparkSession, table: str, output: str, *, deliveries: str | None = None, k: int = 10, starts_with: str = ""
+) -> DataFrame:
+    """Write as Parquet the hottest prefixes after each batch of the score table, and their places the batch before.
+
+    Batches go by the time for which they were scored. With `deliveries` the charts are instead those of the
+    listed files, also of one that added nothing. The log is not read.
+    """
+    _require_table(spark, table)
+    files.require_absent(spark, output)
+    stored = _table(spark, table)
+    listed = inputs.deliveries(spark, deliveries) if deliveries else stored.ledger().toDF("file_name", "delivered_at")
+    latest = listed.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
+    charts = search.prefix_charts(stored.read().withColumnRenamed("batch_id", "file_name"), latest, k, starts_with)
+    return files.write_parquet(charts, output)
+
+
 def score_deliveries(
     spark: SparkSession, log: str, deliveries: str, table: str, *, only: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,10 +80,11 @@ def typeahead_suggestions(
     return files.write_parquet(suggestions.orderBy("prefix", "place"), output)
 
 
-def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str) -> DataFrame:
-    """Store `(prefix, score)` rows as one batch, and return the totals."""
+def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str, as_of: datetime | None = None) -> DataFrame:
+    """Store `(prefix, score)` rows as one batch, and return the totals. Without `as_of` it is charted first."""
     spark, name = scores.sparkSession, F.lit(batch_id).alias("batch_id")
-    _table(spark, path).replace(spark.range(1, numPartitions=1).select(name), scores.select(name, "prefix", "score"))
+    batch = spark.range(1, numPartitions=1).select(name, (moment(as_of) if as_of else F.lit(None)).alias("as_of"))
+    _table(spark, path).replace(batch, scores.select(name, "prefix", "score"))
     return prefix_totals(spark, path)
 
 
@@ -78,7 +95,7 @@ def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFra
     searches = search_events(log.requests(names_of(delivered)), keep=["file_name"])
     batches = delivered.withColumnRenamed("listed_as", "batch_id")
     scores = search.prefix_heat(lookup(searches, batches, ["file_name"]), F.col("delivered_at"), "batch_id")
-    _table(spark, path).replace(batches.select("batch_id").distinct(), scores)
+    _table(spark, path).replace(batches.groupBy("batch_id").agg(F.max("delivered_at").alias("as_of")), scores)
     return prefix_totals(spark, path)
 
 
@@ -88,5 +105,11 @@ def prefix_totals(spark: SparkSession, path: str) -> DataFrame:
     return by_prefix.agg(F.sum("score").alias("score"), F.count("*").alias("batches"))
 
 
+def _require_table(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no score table at {path}")
+
+
 def _table(spark: SparkSession, path: str) -> BatchTable:
-    return BatchTable(spark, path, "batch_id string, prefix string, score double", "batch_id string")
+    ledger_schema = "batch_id string, as_of timestamp_ntz"
+    return BatchTable(spark, path, "batch_id string, prefix string, score double", ledger_schema)

@@ -1,12 +1,13 @@
-"""How customers come and go: visits, daily and weekly audiences, retention and silences.
+"""How customers come and go: visits and their routes, daily and weekly audiences, retention and silences.
 
-Requests are reduced to one row per customer and stretch of time before any window runs, so the
-size of a window partition is bounded by the calendar and not by how busy a customer is.
+Requests are reduced to one row per customer and stretch of time before any window runs over a whole
+customer, so the size of a window partition does not depend on how busy a customer is.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import (
@@ -19,38 +20,92 @@ from footfall.functions.clock import (
     seconds_between,
     week_of,
 )
-from footfall.operators.requests import customer_requests
+from footfall.operators.requests import CATEGORY_PATH, PRODUCT_PATH, customer_requests
 from footfall.plans.joins import lookup
+from footfall.plans.ranking import consecutive_pairs
 from footfall.plans.workspace import materialize
 
+# A longer pause ends a visit.
+MAX_GAP_SECONDS = 1800
+# From a category page through a quote to a price curve.
+QUOTE_FUNNEL = (CATEGORY_PATH, PRODUCT_PATH, "/mobile/queryPriceCurve")
+
 _CUSTOMER = ["app", "corp_id"]
 
 
-def customer_sessions(requests: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+def customer_sessions(requests: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """One row per visit, with its first and last time, its `hits` and its distinct `paths`.
 
     A pause of more than `max_gap_seconds` ends a visit. Time is cut into slots of that length; no
     visit can end inside a slot, so only the slots' first and last times need comparing.
     """
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    slot = F.floor(epoch_second(F.col("ts")) / max_gap_seconds).alias("slot")
-    pieces = materialize(
-        customer_requests(requests)
-        .groupBy(*_CUSTOMER, slot, "path")
-        .agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count("*").alias("hits"))
-    )
-    in_order = Window.partitionBy(_CUSTOMER).orderBy("slot")
-    pause = seconds_between(F.lag("ended_at").over(in_order), F.col("started_at"))
-    visits = (
-        pieces.groupBy(*_CUSTOMER, "slot")
-        .agg(*span)
-        .withColumn("after_pause", pause > max_gap_seconds)
-        .select(*_CUSTOMER, "slot", F.count_if("after_pause").over(in_order).alias("visit"))
-    )
+    pieces = materialize(_slots(requests, max_gap_seconds, F.count("*").alias("hits"), per=["path"]))
+    slots = pieces.groupBy(*_CUSTOMER, "slot").agg(*span)
+    visits = _with_visit(slots, max_gap_seconds).select(*_CUSTOMER, "slot", "visit")
     by_visit = lookup(pieces, visits, [*_CUSTOMER, "slot"]).groupBy(*_CUSTOMER, "visit")
     return by_visit.agg(*span, F.sum("hits").alias("hits"), F.count_distinct("path").alias("paths")).drop("visit")
 
 
+def navigation_flows(requests: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """Per app, `from_path` and `to_path`: the `moves` from one request of a visit to the next, and their `customers`.
+
+    A visit enters from null and exits to null. `share` is a move's part of all from the same path.
+    Requests of one second go by `file_name` and `line_no`.
+    """
+    order = ["ts", "file_name", "line_no"]
+    pairs = consecutive_pairs(customer_requests(requests), _CUSTOMER, order, F.struct("ts", "path"))
+    # No path is empty, and unlike null the empty one can be joined on.
+    before, after, outside = F.col("before.path"), F.col("after.path"), F.lit("")
+
+    def move(origin: Column, target: Column) -> Column:
+        return F.struct(origin.alias("from_path"), target.alias("to_path"))
+
+    continues = seconds_between(F.col("before.ts"), F.col("after.ts")) <= max_gap_seconds
+    exit_and_entry = F.array(move(before, outside), move(outside, after))
+    made = F.when(continues, F.array(move(before, after))).otherwise(exit_and_entry)
+    by_route = pairs.select(*_CUSTOMER, F.inline(made)).dropna().groupBy("app", "from_path", "to_path")
+    flows = materialize(by_route.agg(F.count("*").alias("moves"), F.count_distinct("corp_id").alias("customers")))
+    departures = flows.groupBy("app", "from_path").agg(F.sum("moves").alias("departures"))
+    return lookup(flows, departures, ["app", "from_path"]).select(
+        "app",
+        *[F.nullif(F.col(end), outside).alias(end) for end in ("from_path", "to_path")],
+        "moves",
+        "customers",
+        (F.col("moves") / F.col("departures")).alias("share"),
+    )
+
+
+def visit_funnel(
+    requests: DataFrame, paths: Sequence[str] = QUOTE_FUNNEL, max_gap_seconds: int = MAX_GAP_SECONDS
+) -> DataFrame:
+    """Per app and `step`, the `sessions` and `customers` that reach it, and the `share` of the step before's sessions.
+
+    Every visit reaches step 0, and step k if it requests the first k `paths` at strictly rising times,
+    whatever lies between. Each slot is first reduced to the step that it leads to from every other, so
+    even a visit that never ends is followed through one short row per slot.
+    """
+    funnel, steps = F.lit(list(paths)).cast("array<string>"), F.sequence(F.lit(0), F.lit(len(paths)))
+    event = F.when(F.array_contains(funnel, F.col("path")), F.struct("ts", "path"))
+    slots = _slots(requests, max_gap_seconds, F.sort_array(F.collect_set(event)).alias("events"))
+    slots = slots.withColumn("leads_to", F.transform(steps, lambda step: _follow_funnel(funnel, step, F.col("events"))))
+    route = F.sort_array(F.collect_list(F.struct("slot", "leads_to")))
+    reached = F.aggregate(route, F.lit(0), lambda step, slot: slot["leads_to"][step])
+    counts = (
+        _with_visit(slots, max_gap_seconds)
+        .groupBy(*_CUSTOMER, "visit")
+        .agg(reached.alias("reached"))
+        .withColumn("step", F.explode(steps))
+        .groupBy(*_CUSTOMER, "step")
+        .agg(F.count_if(F.col("reached") >= F.col("step")).alias("visits"))
+        .groupBy("app", "step")
+        .agg(F.sum("visits").alias("sessions"), F.count_if(F.col("visits") > 0).alias("customers"))
+    )
+    path = F.get(funnel, F.col("step") - 1)
+    share = F.try_divide("sessions", F.lag("sessions").over(Window.partitionBy("app").orderBy("step")))
+    return counts.select("app", "step", path.alias("path"), "sessions", "customers", share.alias("share"))
+
+
 def rolling_active_customers(requests: DataFrame) -> DataFrame:
     """Per app and day with traffic: its exact `daily`, trailing `weekly` and `first_time` customers.
 
@@ -106,3 +161,31 @@ def silences_as_of(pauses: DataFrame, as_of: datetime, idle_hours: int = 72) ->
     then = pauses.withColumn("resumed_at", F.when(F.col("resumed_at") <= moment(as_of), F.col("resumed_at")))
     length = seconds_between(F.col("last_seen"), F.coalesce("resumed_at", moment(as_of)))
     return then.where(length > idle_hours * SECONDS_PER_HOUR)
+
+
+def _slots(requests: DataFrame, max_gap_seconds: int, measure: Column, per: Sequence[str] = ()) -> DataFrame:
+    """The first and last time and a `measure` for each customer, `slot` of `max_gap_seconds` and `per` columns."""
+    slot = F.floor(epoch_second(F.col("ts")) / max_gap_seconds).alias("slot")
+    by_slot = customer_requests(requests).groupBy(*_CUSTOMER, slot, *per)
+    return by_slot.agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), measure)
+
+
+def _with_visit(slots: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Add the number of the customer's `visit` that each slot belongs to."""
+    in_order = Window.partitionBy(_CUSTOMER).orderBy("slot")
+    pause = seconds_between(F.lag("ended_at").over(in_order), F.col("started_at"))
+    paused = slots.withColumn("after_pause", pause > max_gap_seconds)
+    return paused.withColumn("visit", F.count_if("after_pause").over(in_order))
+
+
+def _follow_funnel(funnel: Column, start: Column, events: Column) -> Column:
+    """The step that a visit at step `start` gets to through some sorted `(ts, path)`, taking one per second at most."""
+
+    def state(step: Column, since: Column) -> Column:
+        return F.struct(step.alias("step"), since.alias("since"))
+
+    def advance(at: Column, event: Column) -> Column:
+        is_next = (event["path"] == F.get(funnel, at["step"])) & ~event["ts"].eqNullSafe(at["since"])
+        return F.when(is_next, state(at["step"] + 1, event["ts"])).otherwise(at)
+
+    return F.aggregate(events, state(start, F.lit(None).cast("timestamp_ntz")), advance)["step"]

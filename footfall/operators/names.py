@@ -8,11 +8,11 @@ The joins return each pair once, as `id_a` and `id_b` with the smaller id first.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.distance import rarity_weight
+from footfall.functions.distance import dice_distance, jaccard_distance, rarity_weight
 from footfall.functions.text import tokens
 from footfall.operators.approx_similarity import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.graph import MAX_STEPS, linked_groups
-from footfall.operators.set_index import SetIndex, index_sets
+from footfall.operators.set_index import SetIndex, index_sets, with_suffix
 from footfall.operators.similarity import (
     dice_within,
     jaccard_within,
@@ -85,6 +85,42 @@ def approx_name_matches(
     return record_pairs(index, nearly_all_matching_sets(index, rule, miss_rate), "distance")
 
 
+def name_pair_distances(pairs: DataFrame, register: DataFrame) -> DataFrame:
+    """Add to each row with a `name_id_a` and `name_id_b` their `overlap`, `jaccard`, `dice` and `weighted_dice`.
+
+    These are the distances of the three joins, however far apart the names are; weights come from the whole
+    register. An entry that is missing or has no tokens shares nothing and is at distance 1.
+    """
+    listed = pairs.select(F.explode(F.array("name_id_a", "name_id_b")).alias("name_id")).distinct()
+    vocabulary = token_weights(register, "company_name")
+    items = name_items(register.join(listed, "name_id", "left_semi"), "name_id", "company_name", vocabulary)
+    profiles = materialize(
+        items.groupBy(F.col("id").alias("name_id")).agg(
+            F.struct(
+                F.map_from_entries(F.sort_array(F.collect_list(F.struct("item", "weight")))).alias("weights"),
+                F.sum("repeats").alias("size"),
+                F.sum(F.col("repeats") * F.col("weight")).alias("total"),
+            ).alias("_name")
+        )
+    )
+    both = pairs
+    for side in "ab":
+        both = lookup(both, with_suffix(profiles, side), [f"name_id_{side}"], "left")
+    a, b = F.col("_name_a"), F.col("_name_b")
+    shared = F.map_values(F.map_filter(a["weights"], lambda token, _: b["weights"][token].isNotNull()))
+    shared_weight = F.aggregate(shared, F.lit(0.0), lambda total, weight: total + weight)
+    distances = {
+        "jaccard": jaccard_distance(F.array_size(shared), a["size"], b["size"]),
+        "dice": dice_distance(F.array_size(shared), a["size"], b["size"]),
+        "weighted_dice": dice_distance(shared_weight, a["total"], b["total"]),
+    }
+    return both.select(
+        *pairs.columns,
+        F.coalesce(F.array_size(shared), F.lit(0)).alias("overlap"),
+        *[F.coalesce(distance, F.lit(1.0)).alias(name) for name, distance in distances.items()],
+    )
+
+
 def lead_best_match(leads: DataFrame, register: DataFrame, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """For every lead: the nearest register entry by weighted Dice distance, and the number of `matches`.
 

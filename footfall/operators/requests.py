@@ -93,6 +93,15 @@ def clicks_and_keywords(requests: DataFrame) -> DataFrame:
     return _clicks_beside(requests, SEARCH_PATH, _keyword(F.split("args", ","), KEYWORD_INDEX), "keyword")
 
 
+def event_targets(requests: DataFrame) -> DataFrame:
+    """`(corp_id, path, target)` from one scan, for each clicked product, clicked category and searched group."""
+    path = F.col("path")
+    single = F.when(path == CATEGORY_PATH, _category()).otherwise(F.get(F.split("args", ","), GROUP_INDEX))
+    target = F.explode(F.when(path == PRODUCT_PATH, _products()).otherwise(F.array(single))).alias("target")
+    events = _with_events(requests, PRODUCT_PATH, CATEGORY_PATH, SEARCH_PATH).select("corp_id", path, target)
+    return events.where(null_if_marker(F.col("target")).isNotNull())
+
+
 def _clicks_beside(requests: DataFrame, other_path: str, other_value: Column, other_name: str) -> DataFrame:
     is_click = F.col("path") == PRODUCT_PATH
     value = F.col("value")

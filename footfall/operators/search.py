@@ -4,6 +4,7 @@ Most functions take the `searches` of `search_events`. A search's *heat* at the
 divided by its age in whole hours, and 1 in its first hour. Untimed and later searches have none.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from footfall.functions.clock import SECONDS_PER_HOUR, day_of, epoch_second, mom
 from footfall.functions.text import prefixes
 from footfall.operators.requests import clicks_and_keywords, timed
 from footfall.plans.joins import lookup
-from footfall.plans.ranking import top_k
+from footfall.plans.ranking import number_rows, top_k
 from footfall.plans.workspace import materialize
 
 # Type-ahead serves up to this many typed characters.
@@ -51,7 +52,31 @@ def top_prefixes(scores: DataFrame, k: int = 10, starts_with: str | None = None)
     else:
         matching = scores.where(F.col("prefix").startswith(starts_with))
         lists = matching.withColumn("starts_with", F.substring("prefix", 1, len(starts_with)))
-    return _hottest(lists, "starts_with", "prefix", k).select("starts_with", "place", "prefix", "score")
+    return _hottest(lists, ["starts_with"], "prefix", k).select("starts_with", "place", "prefix", "score")
+
+
+def prefix_charts(scores: DataFrame, deliveries: DataFrame, k: int = 10, starts_with: str = "") -> DataFrame:
+    """After each delivery, the `k` prefixes that begin with `starts_with` and have the highest `score` so far.
+
+    `deliveries` has one row per `file_name`, charted in order of `delivered_at` and then of name. `scores`
+    has the heat that each of them added to a `prefix`. `previous_place` is null for a new entry.
+
+    Totals only grow, so a prefix that k others beat when its total last changed cannot have entered since.
+    Only k totals per delivery are therefore carried on to later charts, instead of every prefix.
+    """
+    chart = F.col("seq")
+    charts = number_rows(deliveries, [], ["delivered_at", "file_name"])
+    history = Window.partitionBy("prefix").orderBy(chart)
+    totals = lookup(scores.where(F.col("prefix").startswith(starts_with)), charts, ["file_name"]).select(
+        chart,
+        "prefix",
+        F.sum("score").over(history).alias("score"),
+        F.coalesce(F.lead(chart).over(history) - 1, "group_rows").alias("stands_until"),
+    )
+    standing = _hottest(totals, ["seq"], "prefix", k).withColumn("seq", F.explode(F.sequence(chart, "stands_until")))
+    previous_place = F.when(F.lag(chart).over(history) == chart - 1, F.lag("place").over(history))
+    entries = _hottest(standing, ["seq"], "prefix", k).withColumn("previous_place", previous_place)
+    return entries.join(charts, "seq").select("file_name", "place", "prefix", "score", "previous_place")
 
 
 def typeahead_suggestions(
@@ -60,7 +85,43 @@ def typeahead_suggestions(
     """For every prefix that a customer may have typed, the `k` hottest whole keywords that complete it."""
     keywords = _with_heat(searches, moment(as_of)).groupBy("keyword").agg(F.sum("heat").alias("score"))
     completions = keywords.withColumn("prefix", F.explode(prefixes(F.col("keyword"), max_len)))
-    return _hottest(completions, "prefix", "keyword", k).select("prefix", "place", "keyword", "score")
+    return _hottest(completions, ["prefix"], "keyword", k).select("prefix", "place", "keyword", "score")
+
+
+def typeahead_backtest(searches: DataFrame, cut: datetime, k: int = 10, max_len: int = MAX_PREFIX_LEN) -> DataFrame:
+    """How well `typeahead_suggestions` as of `cut` foretell the later searches, against lists by plain counts.
+
+    There is one row per `scoring`, `recency` or `count`, and number of characters `typed`. Of the later
+    `searches` with a keyword that long, `found` had it on their list. `reciprocal_rank` is the mean of
+    1 / place over all of them, a miss counting 0. Each keyword carries its later searches into the
+    lists, so nothing is joined.
+    """
+    is_earlier, later = F.col("ts") <= moment(cut), F.col("later")
+    scorings = {"recency": _heat(moment(cut)), "count": F.lit(1.0)}
+    scores = [
+        F.struct(F.lit(name).alias("scoring"), F.sum(F.when(is_earlier, weight)).alias("score"))
+        for name, weight in scorings.items()
+    ]
+    by_keyword = timed(searches).where(F.col("keyword").isNotNull()).groupBy("keyword")
+    keywords = materialize(by_keyword.agg(F.array(*scores).alias("scores"), F.count_if(~is_earlier).alias("later")))
+    completions = (
+        keywords.select("keyword", later, F.inline("scores"))
+        .withColumn("prefix", F.explode(prefixes(F.col("keyword"), max_len)))
+        .withColumn("typed", F.length("prefix"))
+    )
+    listed = _hottest(completions.where(F.col("score").isNotNull()), ["scoring", "prefix"], "keyword", k)
+    setting, zero = ["scoring", "typed"], F.lit(0)
+    lengths = searches.sparkSession.range(1, max_len + 1, numPartitions=1)
+    terms = (
+        completions.select(*setting, later, zero.alias("found"), zero.alias("credit"))
+        .union(listed.select(*setting, zero, later, later / F.col("place")))
+        .union(lengths.select(F.explode(F.lit(list(scorings))), F.col("id").cast("int"), zero, zero, zero))
+    )
+    return terms.groupBy(setting).agg(
+        F.sum(later).alias("searches"),
+        F.sum("found").alias("found"),
+        F.try_divide(F.sum("credit"), F.sum(later)).alias("reciprocal_rank"),
+    )
 
 
 def group_hot_keywords(searches: DataFrame, as_of: datetime, k: int = 5) -> DataFrame:
@@ -69,7 +130,7 @@ def group_hot_keywords(searches: DataFrame, as_of: datetime, k: int = 5) -> Data
     keywords = in_groups.groupBy("group_id", "keyword").agg(
         F.sum("heat").alias("score"), F.count_distinct("corp_id").alias("customers")
     )
-    return _hottest(keywords, "group_id", "keyword", k).select("group_id", "place", "keyword", "score", "customers")
+    return _hottest(keywords, ["group_id"], "keyword", k).select("group_id", "place", "keyword", "score", "customers")
 
 
 def trending_keywords(
@@ -120,11 +181,15 @@ def search_click_attribution(requests: DataFrame, follow_seconds: int = FOLLOW_S
     )
 
 
-def _with_heat(searches: DataFrame, as_of: Column) -> DataFrame:
+def _heat(as_of: Column) -> Column:
     age_hours = F.floor(seconds_between(F.col("ts"), as_of) / SECONDS_PER_HOUR)
+    return 1 / F.greatest(age_hours, F.lit(1))
+
+
+def _with_heat(searches: DataFrame, as_of: Column) -> DataFrame:
     usable = timed(searches).where(F.col("keyword").isNotNull() & (F.col("ts") <= as_of))
-    return usable.withColumn("heat", 1 / F.greatest(age_hours, F.lit(1)))
+    return usable.withColumn("heat", _heat(as_of))
 
 
-def _hottest(rows: DataFrame, list_key: str, entry: str, k: int) -> DataFrame:
-    return top_k(rows, [list_key], [F.round("score", _RANK_DECIMALS).desc(), entry], k)
+def _hottest(rows: DataFrame, list_keys: Sequence[str], entry: str, k: int) -> DataFrame:
+    return top_k(rows, list_keys, [F.round("score", _RANK_DECIMALS).desc(), entry], k)

@@ -43,6 +43,24 @@ def number_repeated_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[s
     return _number_sorted(blocks.withColumn("_copy", F.explode(copies)).select(*keys, *order), keys)
 
 
+def consecutive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column) -> DataFrame:
+    """`(*keys, before, after)`: the non-null `value` of every two rows that follow each other in their group.
+
+    A group of n rows has n + 1 pairs, since null stands before its first row and after its last. A large
+    group is paired slice by slice in many tasks, and only the ends of its slices are brought together.
+    """
+    stored = materialize(_placed(_sorted(rows, *keys, *order).select(*keys, value.alias("after"))))
+    in_slice, in_group = Window.partitionBy(*keys, "_slice"), Window.partitionBy(*keys).orderBy("_slice")
+    inside = stored.select(*keys, F.lag("after").over(in_slice.orderBy("_position")).alias("before"), "after")
+    ends = stored.groupBy(*keys, "_slice").agg(
+        F.min_by("after", "_position").alias("after"), F.max_by("after", "_position").alias("_last")
+    )
+    ends = ends.withColumns({"before": F.lag("_last").over(in_group), "_next": F.lead("_slice").over(in_group)})
+    opening, closing = F.struct("before", "after"), F.struct(F.col("_last").alias("before"), F.lit(None).alias("after"))
+    around = F.when(F.col("_next").isNull(), F.array(opening, closing)).otherwise(F.array(opening))
+    return inside.where(F.col("before").isNotNull()).union(ends.select(*keys, F.inline(around)))
+
+
 def first_unseen(
     lists: DataFrame, readers: DataFrame, seen: DataFrame, list_keys: Sequence[str], k: int
 ) -> DataFrame:
@@ -72,10 +90,13 @@ def _sorted(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+
+
 def _number_sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Only one summary row per group and partition goes through a window, to learn how many rows came before."""
-    places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    stored = materialize(rows.withColumns(places))
+    stored = materialize(_placed(rows))
     slices = stored.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
     in_group = Window.partitionBy(*keys).orderBy("_slice")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,14 +1,15 @@
 """Queries about when and how much each customer uses the apps."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import reports
+from footfall.jobs import overview, reports
 from footfall.models import churn, rhythm
 from footfall.operators import engagement, inactivity, robots, sketches
 from footfall.plans.workspace import scratch_folder
-from footfall.queries.definitions import EVENTS, REQUESTS, STATUSES
+from footfall.queries.definitions import EVENTS, POINTS, REQUESTS, SESSIONS, STATUSES, SUBSCRIPTIONS
 from footfall.queries.period import CUT
 from footfall.sources import files
 from footfall.sources.dataset import Dataset
@@ -99,13 +100,73 @@ def customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.customer_sessions(Dataset(spark, data_dir).requests())
 
 
-CUSTOMER_SESSIONS_SQL = f"""WITH {REQUESTS},
-gaps AS (SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY app, corp_id ORDER BY ts), ts) AS gap FROM visits),
-numbered AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY app, corp_id ORDER BY ts) AS visit FROM gaps)
+CUSTOMER_SESSIONS_SQL = f"""WITH {SESSIONS}
 SELECT app, corp_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS hits, count(DISTINCT path) AS paths
 FROM numbered GROUP BY app, corp_id, visit"""
 
 
+def navigation_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move through each app: where visits start, which endpoint follows which, and where they end."""
+    return engagement.navigation_flows(Dataset(spark, data_dir).requests())
+
+
+NAVIGATION_FLOWS_SQL = f"""WITH {SESSIONS},
+steps AS (
+    SELECT app, corp_id, lag(path) OVER w AS from_path, path, lead(path) OVER w IS NULL AS is_last FROM numbered
+    WINDOW w AS (PARTITION BY app, corp_id, visit ORDER BY ts, file_name, line_no)),
+made AS (
+    SELECT app, corp_id, from_path, path AS to_path FROM steps
+    UNION ALL SELECT app, corp_id, path, NULL FROM steps WHERE is_last)
+SELECT app, from_path, to_path, count(*) AS moves, count(DISTINCT corp_id) AS customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY app, from_path) AS share
+FROM made GROUP BY app, from_path, to_path"""
+
+
+def visit_funnel(spark: SparkSession, data_dir: str, *, paths: Sequence[str] = engagement.QUOTE_FUNNEL) -> DataFrame:
+    """How many visits lead from a category page through a quote to a price curve, or along other paths."""
+    return engagement.visit_funnel(Dataset(spark, data_dir).requests(), paths)
+
+
+VISIT_FUNNEL_SQL = f"""WITH RECURSIVE {SESSIONS},
+funnel AS (SELECT step::INT AS step, {list(engagement.QUOTE_FUNNEL)}[step] AS path FROM range(4) t(step)),
+reached(app, corp_id, visit, step, since) AS (
+    SELECT DISTINCT app, corp_id, visit, 0, '-infinity'::TIMESTAMP FROM numbered
+    UNION ALL
+    SELECT app, corp_id, visit, funnel.step, min(ts)
+    FROM reached JOIN numbered USING (app, corp_id, visit) JOIN funnel USING (path)
+    WHERE funnel.step = reached.step + 1 AND ts > since GROUP BY ALL)
+SELECT app, step, path, count(visit) AS sessions, count(DISTINCT corp_id) AS customers,
+       count(visit) / nullif(lag(count(visit)) OVER (PARTITION BY app ORDER BY step), 0) AS share
+FROM (FROM (SELECT DISTINCT app FROM visits), funnel) LEFT JOIN reached USING (app, step) GROUP BY app, step, path"""
+
+
+def customer_overview(spark: SparkSession, data_dir: str, *, keep_in: str | None = None) -> DataFrame:
+    """One record per customer, with their activity, favourites, holdings and subscriptions."""
+    tables = map(Dataset(spark, data_dir).path, ("log_lines", "interest_points", "product_subscriptions"))
+    return overview.customer_overview(spark, *tables, files.join(keep_in or scratch_folder(spark), "customers"))
+
+
+CUSTOMER_OVERVIEW_SQL = f"""WITH {EVENTS}, {POINTS}, {SUBSCRIPTIONS},
+seen AS (SELECT corp_id, count(*) AS hits, max(ts) AS last_seen FROM requests GROUP BY ALL),
+judged AS (
+    WITH {STATUSES}
+    SELECT corp_id, if(bool_or(status = 'active'), 'active', 'inactive') AS verdict FROM statuses GROUP BY ALL),
+clicked AS (
+    SELECT corp_id, any_value(product_id ORDER BY clicks DESC, product_id) AS top_product,
+           any_value(parent_id ORDER BY clicks DESC, parent_id) AS top_category
+    FROM click_counts GROUP BY ALL),
+asked AS (
+    SELECT corp_id, first(group_id ORDER BY searches DESC, group_id) AS top_group FROM group_searches GROUP BY ALL),
+held AS (SELECT corp_id, count(*) AS n FROM points WHERE score > 0 GROUP BY ALL),
+subscribed AS (SELECT corp_id, count(DISTINCT product_id) AS n FROM subscriptions GROUP BY ALL HAVING n > 0)
+SELECT corp_id, coalesce(hits, 0) AS hits, last_seen, coalesce(verdict, 'unseen') AS status,
+       top_product, top_category, top_group, coalesce(held.n, 0) AS holdings, coalesce(subscribed.n, 0) AS subscriptions
+FROM (SELECT corp_id FROM seen UNION SELECT corp_id FROM held UNION SELECT corp_id FROM subscribed)
+LEFT JOIN seen USING (corp_id) LEFT JOIN judged USING (corp_id) LEFT JOIN clicked USING (corp_id)
+LEFT JOIN asked USING (corp_id) LEFT JOIN held USING (corp_id) LEFT JOIN subscribed USING (corp_id)
+WHERE corp_id IS NOT NULL"""
+
+
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's daily, weekly and first-time customers from day to day."""
     return engagement.rolling_active_customers(Dataset(spark, data_dir).requests())

@@ -28,6 +28,10 @@ requests AS (
         FROM lines WHERE reason IS NULL)),
 visits AS (SELECT * FROM requests WHERE corp_id IS NOT NULL AND ts IS NOT NULL)"""
 
+SESSIONS = f"""{REQUESTS},
+gaps AS (SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY app, corp_id ORDER BY ts), ts) AS gap FROM visits),
+numbered AS (SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY app, corp_id ORDER BY ts) AS visit FROM gaps)"""
+
 _KEYWORD = """trim(replace(string_split(args, ',')[4], '"', ''), ' ')"""
 
 EVENTS = f"""{REQUESTS},

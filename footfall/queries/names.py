@@ -72,6 +72,23 @@ WEIGHTED_DICE_JOIN_SQL = f"""WITH {_TOKENS}
 SELECT id_a, id_b, abs(round(1 - 2 * shared_weight / totals, 9)) AS distance FROM pairs WHERE distance <= 0.5"""
 
 
+def name_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three word distances for each pair of entries that a clerk checked, however far apart they are."""
+    pairs = Dataset(spark, data_dir).table("name_reviews").select("review_id", "name_id_a", "name_id_b")
+    return names.name_pair_distances(pairs, _register(spark, data_dir))
+
+
+NAME_PAIR_DISTANCES_SQL = f"""WITH {_TOKENS},
+measured AS (
+    SELECT review_id, count(*) AS shared, min(a.size + b.size) AS sizes, sum(a.weight) / min(a.total + b.total) AS part
+    FROM name_reviews JOIN words a ON a.name_id = name_id_a JOIN words b ON b.name_id = name_id_b AND b.token = a.token
+    GROUP BY ALL)
+SELECT review_id, name_id_a, name_id_b, coalesce(shared, 0)::INT AS overlap,
+       coalesce(round(1 - shared / (sizes - shared), 9), 1) AS jaccard,
+       coalesce(round(1 - 2 * shared / sizes, 9), 1) AS dice, coalesce(abs(round(1 - 2 * part, 9)), 1) AS weighted_dice
+FROM name_reviews LEFT JOIN measured USING (review_id)"""
+
+
 def lead_best_match(spark: SparkSession, data_dir: str, *, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The nearest register entry for each name typed into a sign-up form."""
     return names.lead_best_match(Dataset(spark, data_dir).table("lead_names"), _register(spark, data_dir), max_distance)

@@ -9,7 +9,7 @@ from footfall.operators import search, sketches
 from footfall.operators.report_order import number_report
 from footfall.plans.workspace import scratch_folder
 from footfall.queries.definitions import EVENTS, HEAT
-from footfall.queries.period import AS_OF
+from footfall.queries.period import AS_OF, CUT
 from footfall.queries.requests import search_events
 from footfall.sources import files
 from footfall.sources.dataset import Dataset
@@ -50,6 +50,27 @@ SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY round(sum(heat),
 FROM prefixed GROUP BY prefix, keyword QUALIFY place <= 10"""
 
 
+def typeahead_backtest(spark: SparkSession, data_dir: str, *, cut: datetime = CUT) -> DataFrame:
+    """How often type-ahead lists made at `cut` hold the keywords searched later, ranked by recency and by count."""
+    return search.typeahead_backtest(search_events(spark, data_dir), cut)
+
+
+TYPEAHEAD_BACKTEST_SQL = f"""WITH {EVENTS},
+settings AS (SELECT scoring, n::INT AS typed FROM unnest(['recency', 'count']) s(scoring), range(1, 6) t(n)),
+typing AS (SELECT *, keyword[1:typed] AS prefix FROM searches, settings WHERE typed <= length(keyword)),
+scores AS (
+    SELECT scoring, prefix, keyword,
+           sum(if(scoring = 'count', 1, 1 / greatest(date_sub('hour', ts, TIMESTAMP '{CUT}'), 1))) AS score
+    FROM typing WHERE ts <= TIMESTAMP '{CUT}' GROUP BY ALL),
+lists AS (
+    SELECT *, row_number() OVER (PARTITION BY scoring, prefix ORDER BY round(score, 6) DESC, keyword) AS place
+    FROM scores QUALIFY place <= 10),
+trials AS (FROM typing LEFT JOIN lists USING (scoring, prefix, keyword) WHERE ts > TIMESTAMP '{CUT}')
+SELECT scoring, typed, count(keyword) AS searches, count(place) AS found,
+       coalesce(sum(1 / place), 0) / nullif(count(keyword), 0) AS reciprocal_rank
+FROM settings LEFT JOIN trials USING (scoring, typed) GROUP BY ALL"""
+
+
 def group_hot_keywords(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """The five hottest keywords within each community group."""
     return search.group_hot_keywords(search_events(spark, data_dir), as_of)

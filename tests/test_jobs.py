@@ -200,6 +200,28 @@ def test_the_stored_prefix_scores_of_several_runs_are_ranked(spark, tmp_path):
     assert main(["top-prefixes", str(tmp_path / "missing"), str(tmp_path / "none")]) == 1
 
 
+def test_stored_scores_are_charted_in_order_of_scoring_time_with_their_spaces(spark, tmp_path):
+    for name, keyword, hour in (("a", "x z", 13), ("b", "x y", 12), ("a", "x z", 13)):
+        log = write_text(tmp_path / name, [COMMENT, search(1, keyword)])
+        run("hot-prefixes", log, tmp_path / "t", NOON.replace(hour=hour))
+    run("prefix-charts", tmp_path / "t", tmp_path / "charts", "--k", 1, "--starts-with", "x ")
+    charts = [(Path(name).name, *entry) for name, *entry in rows(spark.read.parquet(str(tmp_path / "charts")))]
+    assert charts == [("a", 1, "x ", 2.0, 1), ("b", 1, "x ", 1.0, None)]
+
+
+def test_the_overview_has_customers_whom_only_one_input_knows(spark, log, tmp_path):
+    points = write_text(tmp_path / "points.tsv", ["11\t2\t5", "11\t2\t5", "20\t2\t1", "21\t2\t3", "21\t2\t-3"])
+    subscribed = write_text(tmp_path / "subscribed.tsv", ["11\t23\t1", "11\t23\t8", "30\t4\tnull", "31\tnull\t1"])
+    run("customer-overview", log, points, subscribed, tmp_path / "customers")
+    assert rows(spark.read.parquet(str(tmp_path / "customers"))) == [
+        ("007", 1, NOON, "inactive", "5", None, None, 0, 0),
+        ("11", 9, NOON, "active", "2", "1", "100", 1, 1),
+        ("20", 0, None, "unseen", None, None, None, 1, 0),
+        ("30", 0, None, "unseen", None, None, None, 0, 1),
+        ("9", 4, NOON, "inactive", "2", None, "7", 0, 0),
+    ]
+
+
 def test_each_delivery_is_scored_as_of_its_own_time_and_replaces_itself(spark, tmp_path):
     lines = table(spark, LINE_SCHEMA, [row for name in "abc" for row in file_lines(name, [search(1, "x")])])
 

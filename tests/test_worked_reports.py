@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from footfall.operators import engagement, inactivity, interest, recommend, requests, robots, traffic
+from footfall.operators import engagement, inactivity, interest, names, recommend, requests, robots, traffic
 from footfall.operators import search as keywords
 from footfall.sources.access_log import LINE_SCHEMA, file_census
 from footfall.sources.dataset import TABLE_SCHEMAS
@@ -161,3 +161,36 @@ def test_the_backtest_counts_hits_at_each_limit(spark):
     strict, lenient = limits = Decimal("0.2"), Decimal("0.3")
     tested = recommend.recommendation_backtest(requests.product_click_events(log), at(8), limits)
     assert rows(tested) == [(strict, 0, 2, 0, None, 0.0), (lenient, 1, 2, 1, 1.0, 0.5)]
+
+
+def test_type_ahead_lists_by_recency_and_by_count_are_judged_on_later_searches_only(spark):
+    earlier = [*[search(1, "ax", at(4))] * 3, search(1, "abc", at(20))]
+    later = [*[search(2, "abc", at(21))] * 2, search(2, "ax", at(21)), *[search(2, "a", at(21))] * 5]
+    searches = requests.search_events(requests_of(spark, [*earlier, *later, search(2, "ax", "?")]))
+    both = [(2, 3, 3, 1.0), (3, 2, 2, 1.0), (4, 0, 0, None), (5, 0, 0, None)]
+    expected = [("recency", 1, 8, 3, 2.5 / 8), ("count", 1, 8, 3, 2 / 8)]
+    expected += [(scoring, *row) for scoring in ("recency", "count") for row in both]
+    assert_rows(keywords.typeahead_backtest(searches, at(20)), expected)
+    assert_rows(keywords.typeahead_backtest(searches.limit(0), at(20)), [(*row[:2], 0, 0, None) for row in expected])
+
+
+def test_a_prefix_keeps_its_total_while_it_is_out_of_the_chart(spark):
+    deliveries = table(spark, TABLE_SCHEMAS["log_files"], [("z", at(1)), ("b", at(2)), ("c", at(2)), ("a", at(3))])
+    added = [("z", "p", 3.0), ("z", "q", 2.0), ("z", "r", 1.0), ("b", "r", 2.0), ("a", "q", 2.0), ("other", "s", 9.0)]
+    scores = table(spark, "file_name string, prefix string, score double", added)
+    expected = [
+        *[("z", 1, "p", 3.0, None), ("z", 2, "q", 2.0, None)],
+        *[("b", 1, "p", 3.0, 1), ("b", 2, "r", 3.0, None)],
+        *[("c", 1, "p", 3.0, 1), ("c", 2, "r", 3.0, 2)],
+        *[("a", 1, "q", 4.0, None), ("a", 2, "p", 3.0, 1)],
+    ]
+    assert_rows(keywords.prefix_charts(scores, deliveries, k=2), expected)
+
+
+def test_listed_names_are_measured_however_far_apart(spark):
+    register = table(spark, TABLE_SCHEMAS["company_names"], [(1, "A A B"), (2, "A  C"), (3, " "), (4, "a"), (5, "A")])
+    pairs = table(spark, "name_id_a long, name_id_b long", [(1, 2), (1, 2), (2, 1), (2, 2), (1, 4), (3, 3), (1, 9)])
+    weight = 1 / (math.log(4) + 1)
+    near, apart = (1, 0.75, 0.6, round(1 - 2 * weight / (3 * weight + 2), 9)), (0, 1.0, 1.0, 1.0)
+    expected = [(1, 2, *near), (1, 2, *near), (2, 1, *near), (2, 2, 2, 0.0, 0.0, 0.0)]
+    assert_rows(names.name_pair_distances(pairs, register), [*expected, (1, 4, *apart), (3, 3, *apart), (1, 9, *apart)])
