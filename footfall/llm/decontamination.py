@@ -3,6 +3,10 @@
 Runs of a few words are the seeds on which documents and items are joined. Every match long enough to
 count consists of shared seeds, so a document is never shuffled: its seeds tell all of it that matters.
 Greedy string tiling (Wise, 1993) then measures how much of the item the document covers.
+
+A phrase that many items share, such as the wording of a question, would pair each of them with every
+document that has it. An item's most widely shared seeds therefore bring it no documents, as long as they
+alone cover too little of it. They are looked up only for the pairs that its other seeds have made.
 """
 
 from collections import defaultdict, deque
@@ -11,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import owners, packed
@@ -19,6 +23,7 @@ from footfall.llm.bloom import BloomFilter
 from footfall.llm.tasks import annotate, fingerprint, map_batches, slices, store, whole_text
 from footfall.llm.words import KarpRabin, plain_words
 from footfall.plans.joins import lookup
+from footfall.plans.workspace import release
 
 # A tile's first word in the item, its first word in the document, and its length.
 Tile = tuple[int, int, int]
@@ -66,12 +71,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min
         raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
     items = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
     items = store(annotate(items.withColumn("item_key", fingerprint("text")), _word_hashes, "words binary, size long"))
-    seeds = _seeds(items.select("item_key", "text"), min_match, None).toDF("item_key", "item_at", "seed")
-    seeds = store(seeds.groupBy("seed", "item_key").agg(F.min("item_at").alias("item_at")))
+    seeds = _item_seeds(items, min_match, min_coverage)
 
     texts = docs.select(fingerprint(whole_text()).alias("text_key"), whole_text())
     hits = _seeds(texts, min_match, BloomFilter(seeds, F.col("seed"))).toDF("text_key", "text_at", "seed").distinct()
-    shared = lookup(hits, seeds, ["seed"]).groupBy("text_key", "item_key")
+    shared = _shared_seeds(store(hits), seeds).groupBy("text_key", "item_key")
     shared = shared.agg(F.collect_list(F.array("item_at", "text_at")).alias("seeds"))
     # A tile of n words holds at least n / min_match seeds.
     promising = lookup(shared, items.drop("text"), ["item_key"])
@@ -153,6 +157,32 @@ def _seeds(keyed_texts: DataFrame, min_match: int, bloom_filter: BloomFilter | N
     return map_batches(keyed_texts, find, "key binary, at long, seed long")
 
 
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """`(seed, item_key, item_at, leads)`. No text covers `min_coverage` of an item without a seed that `leads`.
+
+    A word is as common as the seed over it that most items hold. Counted from the most common down, the words
+    reach the coverage at some number of holders, and all seeds with no more holders than that lead.
+    """
+    placed = store(_seeds(items.select("item_key", "text"), min_match, None).toDF("item_key", "item_at", "seed"))
+    counted = lookup(placed, placed.groupBy("seed").agg(F.count_distinct("item_key").alias("holders")), ["seed"])
+    words = counted.withColumn("word", F.explode(F.sequence("item_at", F.col("item_at") + min_match - 1)))
+    words = words.groupBy("item_key", "word").agg(F.max("holders").alias("holders"))
+    words = words.withColumn("coverage", F.cume_dist().over(Window.partitionBy("item_key").orderBy(F.desc("holders"))))
+    limits = words.where(F.col("coverage") >= min_coverage).groupBy("item_key").agg(F.max("holders").alias("limit"))
+    leads = (F.col("holders") <= F.col("limit")).alias("leads")
+    by_seed = lookup(counted, limits, ["item_key"]).groupBy("seed", "item_key", leads)
+    seeds = store(by_seed.agg(F.min("item_at").alias("item_at")))
+    release(placed)
+    return seeds
+
+
+def _shared_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every seed that a text and an item share, for the pairs that share a leading one."""
+    led = lookup(hits, seeds.where("leads"), ["seed"])
+    wanted = lookup(led.select("text_key", "item_key").distinct(), seeds.where(~F.col("leads")), ["item_key"])
+    return led.unionByName(wanted.join(hits, ["text_key", "seed"]))
+
+
 def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[list]:
     for batch in slices(batches, "seeds"):
         tilings = [

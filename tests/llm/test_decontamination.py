@@ -1,10 +1,12 @@
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.llm import decontamination
 from footfall.llm.decontamination import drop_contaminated, flag_contaminated, greedy_tiles
 from footfall.llm.words import mix
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, frame, prose, with_clashing
@@ -48,6 +50,18 @@ def test_verdicts_equal_tiling_every_pair(spark):
         assert row[1:] == ((True, count, best, shares[best], tilings[best]) if count else (False, 0, None, 0.0, None))
 
 
+def test_wording_that_all_items_share_makes_no_pairs_but_counts_towards_coverage(spark):
+    wording = prose(0, 14)
+    items = frame(spark, [(n, f"{wording} {prose(n, 16)}") for n in range(1, 301)], BENCHMARK)
+    texts = [(n, f"{prose(1000 + n, 20)} {wording}") for n in range(1, 301)]
+    leak = (0, " ".join([*prose(7, 16).split()[5:9], "and", wording]))
+    shared_seeds = decontamination._shared_seeds
+    with mock.patch.object(decontamination, "_shared_seeds", wraps=shared_seeds) as join:
+        found = flag_contaminated(documents(spark, [*texts, leak]), items).where("contaminated")
+    assert found.collect() == [(0, True, 1, 7, 18 / 30, [(0, 5, 14), (19, 0, 4)])]
+    assert shared_seeds(*join.call_args.args).count() == 12
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     item = prose(1, 30).split()
