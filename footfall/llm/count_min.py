@@ -5,8 +5,8 @@ sketches its own keys and sends every shard its part in sparse form, about five
 A shard adds the parts into its counters and answers each block with one byte per key. A key that fills
 a third of the corpus still arrives only once per block.
 
-Each part also costs a row. Parts stay well filled while a block has ten times the square root of the
-corpus's bytes: the default serves 0.4 TB, and 100 TB want blocks of 100 MB. Results do not depend on it.
+Each part also costs a row, and there are as many parts as blocks squared. Blocks therefore grow with
+the square root of the corpus: 6 MiB serve 0.4 TB, and 100 TB get 100 MB. Results do not depend on it.
 """
 
 import math
@@ -27,12 +27,14 @@ _ROW_HASHES = (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)
 # With at least four counters per key in each of three rows, at most 1% of single keys seem repeated.
 _SPARE_WIDTH_BITS = 2
 _LEVELS_PER_DOUBLING = 8
+# The least text that a part should stand for, to be worth its row.
+_PART_BYTES = 100
 
 Keys = Callable[[pa.Table], np.ndarray]
 
 
 class Blocks:
-    """`(doc_id, text)` dealt by hash into blocks of about `block_bytes`.
+    """`(doc_id, text)` dealt by hash into `block_count` blocks.
 
     A block's content depends only on the rows, so it comes out the same after a lost executor, and all
     passes of one plan read the same shuffle.
@@ -41,7 +43,7 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         rows = docs.select(F.col("doc_id").cast("long"), whole_text())
         size = rows.agg(F.sum(F.octet_length("text") + F.lit(ROW_BYTES).cast("long"))).first()[0] or 0
-        self.count = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        self.count = max(block_count(size, block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
         rows = rows.withColumn("text_hash", F.xxhash64("text"))
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(self.count)).cast("int")
         self._rows = rows.withColumn("block", block).repartition("block")
@@ -57,6 +59,11 @@ class Blocks:
         return paired.applyInArrow(lambda block, mail: pa.table(batch_of(compute(block, mail), types)), schema)
 
 
+def block_count(corpus_bytes: int, block_bytes: int = BLOCK_BYTES) -> int:
+    """The number of blocks of `block_bytes`, or of larger ones where these would send nearly empty parts."""
+    return math.ceil(min(corpus_bytes / block_bytes, math.sqrt(corpus_bytes / _PART_BYTES)))
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key. Sorted keys have sorted shards."""
     return ((keys >> 32) * np.uint64(shards)) >> 32

@@ -69,3 +69,9 @@ def test_components_join_a_chain_and_a_star_that_span_many_chunks(spark):
     found = dict(components(frame(spark, links, "a long, b long"), chunk_links=40).collect())
     assert len(found) == 251
     assert len(set(found.values())) == len({(node >= 1000, label) for node, label in found.items()}) == 2
+
+
+def test_the_parts_of_a_sketch_grow_no_faster_than_the_corpus():
+    assert count_min.block_count(0) == 0
+    assert count_min.block_count(5000 * count_min.BLOCK_BYTES) == 5000
+    assert [count_min.block_count(size) ** 2 / size for size in (10**12, 10**14)] == [0.01, 0.01]
