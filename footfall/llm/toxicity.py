@@ -60,12 +60,13 @@ class ToxicityModel:
         lang = F.coalesce("lang", F.lit("")).alias("lang")
         docs = docs.select(F.col("doc_id").cast("long"), whole_text(), lang).where(F.col("doc_id").isNotNull())
         verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        examples = _examples(docs, verdicts, rows_per_class, sample_bytes)
+        drawn = store(_drawn(docs, verdicts, rows_per_class))
+        examples = first_that_fit(drawn, 2 * rows_per_class, sample_bytes)
         fitted = map_batches(examples, partial(_train, steps=steps), "model binary, trained_ids array<long>").collect()
         model = pickle.loads(fitted[0].model) if fitted else _constant(toxic=False)
         if fitted and fitted[0].trained_ids:
             model = model._calibrated(docs, verdicts, np.array(fitted[0].trained_ids))
-        release(verdicts)
+        release(verdicts, drawn)
         return model
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -127,19 +128,27 @@ def calibrate(
     return (low + high) / 2
 
 
+def first_that_fit(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """The first rows by `lot`, in one partition: at most `count`, whose `bytes` add up to at most `size`.
+
+    They are chosen by these two columns alone, so no task gathers a text that does not fit.
+    """
+    rows = rows.where(F.col("bytes") <= size)
+    first = rows.select("lot", "bytes").orderBy("lot").limit(count)
+    fitting = first.withColumn("bytes", F.sum("bytes").over(Window.orderBy("lot"))).where(F.col("bytes") <= size)
+    last = fitting.agg(F.max("lot")).first()[0]
+    return rows.where(F.col("lot") <= F.lit(last)).repartition(1).sortWithinPartitions("lot")
+
+
 def _log_odds(toxic: int, total: int) -> float:
     return np.log((toxic + 1) / (total - toxic + 1))
 
 
-def _examples(docs: DataFrame, verdicts: DataFrame, rows_per_class: int, sample_bytes: int) -> DataFrame:
-    """The bounded sample, as `(doc_id, text, lang, toxic)` in one partition."""
+def _drawn(docs: DataFrame, verdicts: DataFrame, rows_per_class: int) -> DataFrame:
+    """`(doc_id, text, lang, toxic, lot, bytes)` for the sampled ids of both classes."""
     harmless, toxic = (sample(verdicts.where(F.col("toxic") == label), rows_per_class) for label in (0, 1))
-    chosen = docs.join(F.broadcast(harmless.union(toxic)), "doc_id")
-    shuffled = F.xxhash64(*chosen.columns)
-    chosen = chosen.where(F.octet_length("text") <= sample_bytes).distinct().orderBy(shuffled).limit(2 * rows_per_class)
-    in_turn = Window.orderBy(shuffled).rowsBetween(Window.unboundedPreceding, 0)
-    fitting = chosen.withColumn("bytes", F.sum(F.octet_length("text") + 1).over(in_turn))
-    return fitting.where(F.col("bytes") <= sample_bytes).coalesce(1)
+    chosen = docs.join(F.broadcast(harmless.union(toxic)), "doc_id").distinct()
+    return chosen.withColumns({"lot": F.xxhash64(*chosen.columns), "bytes": F.octet_length("text") + 1})
 
 
 def _train(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[list]:

@@ -9,7 +9,7 @@ import pytest
 
 from footfall.llm import toxicity
 from footfall.llm.text_cnn import Encoded, TextCnn
-from footfall.llm.toxicity import ToxicityModel, calibrate
+from footfall.llm.toxicity import ToxicityModel, calibrate, first_that_fit
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose
 
 DOCS, LABELS = "doc_id long, text string, lang string", "doc_id long, toxic int"
@@ -75,6 +75,12 @@ def test_thresholds_come_from_all_labels_and_not_only_from_the_sample(spark):
     assert counts.sum() == 400 - 16 and min(np.bincount(languages, counts)) >= 200 - 16
 
 
+@pytest.mark.parametrize("count, size, lots", [(9, 70, [-5, 2, 3, 7]), (2, 70, [-5, 2]), (9, 35, [-5, 2]), (9, 5, [])])
+def test_the_sample_keeps_both_bounds_and_skips_a_text_that_could_never_fit(spark, count, size, lots):
+    rows = frame(spark, [(7, 10), (-9, 1000), (2, 20), (3, 30), (-5, 10)], "lot long, bytes int")
+    assert [row.lot for row in first_that_fit(rows, count, size).collect()] == lots
+
+
 def test_a_window_counts_alike_wherever_it_lies_in_a_long_text(model):
     filler = "w1 " * 16_380
     scores = model.predict(pa.array([f"{filler}{'w1 ' * shift}wgrumbler {filler}" for shift in range(7)]))
