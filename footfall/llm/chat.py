@@ -14,6 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.plans.joins import lookup
+from footfall.plans.workspace import materialize
+
 TURNS_PER_PART = 256
 
 _FRESH_KINDS = ("message", "edit", "regenerate")
@@ -127,26 +130,41 @@ def audit(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> Data
     """Read the output of `render` back, and report each conversation's sizes and digests.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed; `loss_sha256` covers
-    the text under the loss mask. A digest needs its input in one row, so this alone gathers whole conversations.
+    the text under the loss mask. A conversation that has only part 0 is digested where it lies. A digest
+    needs its input in one row, so the parts of any other are gathered, as they are nowhere else.
     """
+    gathered = F.col("gathered")
 
     def line(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    content = F.struct(F.col("part").isNull().alias("last"), "part", "text", "loss_spans")
-    whole = formatted.groupBy("conv_id").agg(
-        F.sum(F.length("text")).alias("formatted_chars"), F.sort_array(F.collect_list(content)).alias("parts")
+    def packed(text: Column) -> Column:
+        return F.when(gathered, text).otherwise(F.sha2(text, 256))
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(f"parts.{name}", "")
+        return F.when(gathered, F.sha2(joined, 256)).otherwise(joined)
+
+    # Spark applies this filter before the fold, so only the events of further parts are rendered twice.
+    further = formatted.where(~F.col("part").eqNullSafe(0)).select("conv_id").distinct()
+    parts = formatted.select(*_PART, "text", "loss_spans")
+    parts = lookup(parts, materialize(further).withColumn("further", F.lit(True)), ["conv_id"], "left").withColumns(
+        {
+            "gathered": F.col("further").isNotNull() | F.col("conv_id").isNull(),
+            "turns": template.parse(F.col("text")),
+            "learned": template.learned_text(F.col("text"), F.col("loss_spans")),
+        }
     )
-    turns = F.flatten(F.transform("parts", lambda part: template.parse(part["text"])))
-    learned = F.transform("parts", lambda part: template.learned_text(part["text"], part["loss_spans"]))
-    return whole.withColumns({"turns": turns, "learned": F.array_join(learned, "")}).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
+    lines = packed(F.array_join(F.transform("turns", line), "")).alias("lines")
+    content = F.struct(F.col("part").isNull().alias("last"), "part", lines, packed(F.col("learned")).alias("learned"))
+    whole = parts.groupBy("conv_id", gathered).agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.sort_array(F.collect_list(content)).alias("parts"),
     )
+    turns_sha256, loss_sha256 = digest("lines").alias("turns_sha256"), digest("learned").alias("loss_sha256")
+    return whole.select("conv_id", "n_turns", turns_sha256, "loss_chars", loss_sha256, "formatted_chars")
 
 
 def _state(seen: Column | int, since: Column | int, role: Column | str, stands: Column | bool) -> Column:

@@ -63,6 +63,16 @@ def test_conversations_read_back_exactly_across_parts(spark):
         assert row[1:] == (len(own), digests[0], len(learned), digests[1], chars[row.conv_id])
 
 
+def test_digests_do_not_depend_on_how_conversations_are_cut_into_parts(spark):
+    lengths = {None: 3, 1: 1, 2: 4, 3: 5, 4: 40}
+    rows = [(key, n, ("user", "assistant")[n % 2], f"<s>{n}") for key in lengths for n in range(lengths[key])]
+    events = as_events(frame(spark, rows, TURNS))
+    whole, cut = (render(fold_events(events, turns_per_part)) for turns_per_part in (100, 4))
+    expected = audit(whole).orderBy("conv_id").collect()
+    assert [row.n_turns for row in expected] == list(lengths.values())
+    assert audit(with_clashing(cut, "further", "gathered")).orderBy("conv_id").collect() == expected
+
+
 def test_another_template_round_trips(spark):
     template = ChatTemplate("<|start|>", "<|message|>", "<|end|>", reserved=())
     messages = fold_events(as_events(frame(spark, [(1, 0, "user", "a<|end|>b")], TURNS)))
