@@ -6,8 +6,9 @@ their leading bits than a window holds, the rest of that run is compared too, in
 So a pair meets whenever its leading bits agree in some pass, however crowded its surroundings, and
 the number of passes follows from the recall asked for.
 
-Neighbours are screened by their keys first. Only vectors with a neighbour whose key differs in few bits
-are shuffled to have their cosine measured, so most vectors take part in no pass with more than their key.
+Neighbours are screened by their keys first, where the sort has left them. Only vectors with a neighbour
+whose key differs in few bits move on to have their cosine measured, so for most vectors a pass costs one
+shuffle of their key.
 
 A pair counts only in the first pass that brings it together. Tiles can therefore report link counts and
 a spanning forest, and pairs are never written out.
@@ -20,11 +21,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.components import components, roots
-from footfall.llm.tasks import fingerprint, map_batches, map_groups, slices, store
+from footfall.llm.tasks import fingerprint, map_batches, map_groups, slices, store, storing
 from footfall.plans.joins import lookup, shuffle_width
 from footfall.plans.ranking import number_rows
 from footfall.plans.workspace import release
@@ -37,6 +38,8 @@ _SCREEN_RECALL = 0.99
 _ORDERING = ["pass_no", "space"]
 _TILE = [*_ORDERING, "left_block", "right_block"]
 _PLACE = ("seq", "low", "key")
+# The place of a point in a pass that screened it out. It is within nobody's reach.
+_NO_PLACE = {"seq": 0, "low": 1, "key": 0}
 
 
 def near_duplicate_vectors(
@@ -68,7 +71,7 @@ def near_duplicate_vectors(
 
     most = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     run_bits = min(most.bit_length() + _SPARE_BITS, _KEY_BITS)
-    places = _places(points, passes_needed(min_cosine, recall, run_bits), run_bits, window)
+    places = _places(points, passes_needed(min_cosine, recall, run_bits), run_bits, window, _tolerance(min_cosine))
     found = store(_compare(points, places, min_cosine, tile_rows))
     release(places)
 
@@ -93,6 +96,25 @@ def passes_needed(min_cosine: float, recall: float, run_bits: int) -> int:
     return math.ceil(math.log1p(-recall) / math.log1p(-agree))
 
 
+def drop_lonely(batches: Iterable[pa.RecordBatch], window: int, tolerance: int) -> Iterator[list]:
+    """Leave out the sorted rows whose window holds no similar key and shows that their run is not crowded.
+
+    A row stays unless its whole window lies around it in its batch, so no cut or order of the rows loses a pair.
+    """
+    for batch in batches:
+        seq, key, run, pass_no = (batch[name].to_numpy() for name in ("seq", "key", "run", "pass_no"))
+        space = batch["space"].dictionary_encode().indices.to_numpy()
+        seen, similar, same_run = counts = np.zeros((3, len(batch)), np.int32)
+        for step in range(1, window + 1):
+            a, b = slice(None, -step), slice(step, None)
+            follows = (seq[a] + step == seq[b]) & (pass_no[a] == pass_no[b]) & (space[a] == space[b])
+            found = follows & np.stack([follows, np.bitwise_count(key[a] ^ key[b]) <= tolerance, run[a] == run[b]])
+            counts[:, a] += found
+            counts[:, b] += found
+        neighbours = np.minimum(seq - 1, window) + np.minimum(batch["group_rows"].to_numpy() - seq, window)
+        yield batch.filter((seen < neighbours) | (similar > 0) | (same_run >= window)).columns
+
+
 def _tolerance(min_cosine: float) -> int:
     """The number of differing key bits that all but a few pairs at `min_cosine` stay within."""
     flip = math.acos(min_cosine) / math.pi
@@ -100,18 +122,24 @@ def _tolerance(min_cosine: float) -> int:
     return int(np.searchsorted(np.cumsum(chances), _SCREEN_RECALL))
 
 
-def _places(points: DataFrame, passes: int, run_bits: int, window: int) -> DataFrame:
-    """Per point and pass: its `key`, its place `seq` in the order, and the places `low .. high` within reach."""
-    keyed = map_batches(points, partial(_keys, passes=passes), "point binary, space binary, keys array<long>")
-    keyed = store(keyed).select("point", "space", F.posexplode("keys").alias("pass_no", "key"))
+def _places(points: DataFrame, passes: int, run_bits: int, window: int, tolerance: int) -> DataFrame:
+    """Per pass and point that may meet another: its `key`, its place `seq`, and the places `low .. high` in reach."""
+    keys = store(map_batches(points, partial(_keys, passes=passes), "point binary, space binary, keys array<long>"))
+    keyed = keys.select("point", "space", F.posexplode("keys").alias("pass_no", "key"))
     run = F.shiftright("key", _KEY_BITS - run_bits)
-    ordered = number_rows(keyed, _ORDERING, ["key", "point"]).withColumn("run", run)
-    runs = ordered.groupBy(*_ORDERING, "run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    with storing(points.sparkSession):
+        ordered = number_rows(keyed, _ORDERING, ["key", "point"]).withColumn("run", run)
+    release(keys)
+    near = store(map_batches(ordered, partial(drop_lonely, window=window, tolerance=tolerance), ordered.schema.toDDL()))
+
+    runs = near.groupBy(*_ORDERING, "run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     crowded = runs.where(F.col("last") - F.col("first") > window)
     low = F.least(F.greatest(F.col("seq") - window, F.lit(1)), "first")
     high = F.greatest(F.least(F.col("seq") + window, "group_rows"), "last")
-    reaching = lookup(ordered, crowded, [*_ORDERING, "run"], "left")
-    return store(reaching.select(*_ORDERING, "point", "key", "seq", low.alias("low"), high.alias("high")))
+    reaching = lookup(near, crowded, [*_ORDERING, "run"], "left")
+    places = store(reaching.select(*_ORDERING, "point", "key", "seq", low.alias("low"), high.alias("high")))
+    release(near)
+    return places
 
 
 def _compare(points: DataFrame, places: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
@@ -125,14 +153,20 @@ def _compare(points: DataFrame, places: DataFrame, min_cosine: float, tile_rows:
     screened = store(map_groups(visits.repartition(width, *_TILE), _TILE, screen, visits.schema.toDDL()).drop(*_PLACE))
 
     wanted = places.join(screened.select("point").distinct(), "point", "left_semi")
-    histories = wanted.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("pass_no", *_PLACE))).alias("places"))
-    so_far = F.slice("places", 1, F.col("pass_no") + 1)
+    by_pass = F.map_from_entries(F.collect_list(F.struct("pass_no", F.struct(*_PLACE))))
+    histories = wanted.groupBy("point").agg(by_pass.alias("places"))
     filled = screened.join(points.drop("space").join(histories, "point"), "point")
-    filled = filled.withColumns({name: so_far[name] for name in _PLACE}).drop("places")
+    filled = filled.withColumns({name: _so_far(name) for name in _PLACE}).drop("places")
     measure = partial(_tile_links, min_cosine=min_cosine, tolerance=tolerance)
     return map_groups(filled.repartition(width, *_TILE), _TILE, measure, "point binary, links long, root binary")
 
 
+def _so_far(name: str) -> Column:
+    """One field of a point's `places`, in each pass up to the row's own."""
+    passes = F.sequence(F.lit(0), "pass_no")
+    return F.transform(passes, lambda number: F.coalesce(F.col("places")[number][name], F.lit(_NO_PLACE[name])))
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from importlib import resources
 from itertools import pairwise
 from weakref import WeakSet
@@ -59,10 +60,15 @@ def lot_number(rows: Column, *columns: Column | str) -> Column:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a table in the shared folder, and free the shuffle files that led to it."""
-    with settings(rows.sparkSession, _STORE_SETTINGS):
+    with storing(rows.sparkSession):
         return materialize(rows)
 
 
+def storing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which every table is written as `store` writes it."""
+    return settings(spark, _STORE_SETTINGS)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

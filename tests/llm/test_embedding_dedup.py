@@ -1,9 +1,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from footfall.llm.embedding_dedup import near_duplicate_vectors
+from footfall.llm.embedding_dedup import drop_lonely, near_duplicate_vectors
 from tests.llm.corpus import frame, smallest_ids, with_clashing
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -37,6 +38,25 @@ def test_pairs_at_the_limit_are_found_as_often_as_promised_and_none_below_it(spa
     assert not any(links[1400:])
 
 
+@pytest.mark.parametrize("batch_rows, shuffled", [(400, False), (37, False), (2, False), (400, True)])
+def test_screening_keeps_every_row_with_a_similar_neighbour_or_a_crowded_run(batch_rows, shuffled):
+    random, window, numbers = np.random.default_rng(2), 4, np.arange(400)
+    keys = np.sort(random.integers(0, 1 << 20, (4, 100)), axis=1).ravel()
+    order, runs = numbers // 100, keys >> 15
+    columns = {"point": numbers, "pass_no": order // 2, "space": order % 2, "seq": numbers % 100 + 1}
+    rows = pa.table({**columns, "key": keys, "run": runs, "group_rows": np.full(400, 100)})
+    batches = rows.take(random.permutation(400) if shuffled else numbers).to_batches(batch_rows)
+    kept = {point for columns in drop_lonely(batches, window, tolerance=3) for point in columns[0].to_pylist()}
+
+    together = (order[:, None] == order) & (numbers[:, None] != numbers)
+    similar = together & (abs(numbers[:, None] - numbers) <= window) & (np.bitwise_count(keys[:, None] ^ keys) <= 3)
+    crowded = (together & (runs[:, None] == runs)).sum(axis=1) > window
+    assert similar.any() and crowded.any()
+    assert kept >= set(numbers[similar.any(axis=1) | crowded])
+    if batch_rows == 400 and not shuffled:
+        assert len(kept) < 250
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable)]
