@@ -3,20 +3,26 @@
 Long outputs, such as texts and token ids, are reported as digests by which two runs can be compared.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, decontamination, embedding_dedup, jaccard, substrings, token_files
+from footfall.llm import bpe, decontamination, embedding_dedup, jaccard, substrings, token_files, url_filter
 from footfall.llm.language import LanguageIdentifier
 from footfall.llm.pieces import vocabulary_path
 from footfall.llm.pii import PiiDetector
+from footfall.llm.tasks import store
 from footfall.llm.toxicity import ToxicityModel
+from footfall.llm.vector_codes import compress_vectors
+from footfall.plans.joins import lookup
 from footfall.plans.workspace import scratch_folder
 from footfall.sources import files
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
+URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -144,6 +150,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark).drop("tiles")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's 8-byte code in hex, the squared error of it and of its whole label, and the codebooks' digest."""
+    compressed = compress_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    # Wrapped in a struct, a null label joins with itself.
+    coded = compressed.rows.withColumn("label", F.struct("label"))
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(coded, store(by_label), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.codebooks_sha256()).alias("codebooks_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[str] = URL_RULES) -> DataFrame:
+    """Whether each page is allowed: by the longest rule that fits its URL, or else by the terms in it."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, url_filter.listed_rules(spark, rules))
+    return judged.drop("url").withColumn("terms", F.array_join("terms", ","))
+
+
 def _listed(spans: Column) -> Column:
     written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
     return F.array_join(written, ",")

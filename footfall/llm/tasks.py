@@ -47,6 +47,12 @@ def fingerprint(*columns: Column | str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (0, 1))))
 
 
+def unpacked(rows: DataFrame, *added: str) -> DataFrame:
+    """The caller's columns, kept apart in the struct `row`, and the `added` ones in place of their namesakes."""
+    own = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row")[name].alias(name) for name in own), *added)
+
+
 def sample(rows: DataFrame, count: int) -> DataFrame:
     """At most `count` of some distinct, stored rows to fit a model on, the same in every run."""
     lot = lot_number(F.lit(max(rows.count(), 1)), *rows.columns)
@@ -118,8 +124,8 @@ def annotate(
     """
     ship(rows.sparkSession)
     added, types = StructType.fromDDL(schema), arrow_schema(schema)
-    is_text = rows.select(source).dtypes[0][1] == "string"
-    rows = rows.withColumn(source, F.make_valid_utf8(source)) if is_text else rows
+    empty = {"string": "", "binary": b""}.get(rows.select(source).dtypes[0][1], [])
+    rows = rows.withColumn(source, F.make_valid_utf8(source)) if empty == "" else rows
     fields = rows.schema.fields + added.fields
     at = [name.lower() for name in rows.columns].index(source)
     chosen = list({field.name.lower(): number for number, field in enumerate(fields)}.values())
@@ -128,7 +134,7 @@ def annotate(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, at, size):
-            derived = batch_of(compute(part.column(at).fill_null("" if is_text else [])), types)
+            derived = batch_of(compute(part.column(at).fill_null(empty)), types)
             columns = part.columns + derived.columns
             yield pa.RecordBatch.from_arrays([columns[number] for number in chosen], result.names)
 
