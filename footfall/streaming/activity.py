@@ -1,28 +1,34 @@
-"""Streams that follow whether customers are still there."""
+"""Streams that follow whether customers are still there.
 
-from datetime import datetime
+Both are plain streaming aggregations. A batch passes on only the rows of the state that its requests fall
+into, and writes them to a lasting table without reading it, so its cost does not grow with the past.
+"""
+
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import EPOCH, HOURS_PER_DAY, SECONDS_PER_HOUR, epoch_second, moment
-from footfall.operators.engagement import silences, silences_as_of
-from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, days_from_hours, status_from_days
+from footfall.functions.clock import HOURS_PER_DAY, SECONDS_PER_HOUR, day_of, moment, seconds_between
+from footfall.operators.engagement import silences_as_of
+from footfall.operators.inactivity import DEFAULT_RULE, ActivityRule, status_from_days
 from footfall.operators.requests import customer_requests
+from footfall.sources import files
 from footfall.sources.access_log import parse_requests
 from footfall.sources.lasting import KeyedTable
-from footfall.streaming.calendars import running_calendars
 from footfall.streaming.live_view import STATE_ON_DISK, LiveView
 
 _CUSTOMER = ["app", "corp_id"]
+# The range of the times that a log line can state.
+_EARLIEST, _LATEST = datetime.min, datetime.max
 
 
 class ActivityStatus(LiveView):
     """Every customer's status under the inactivity rule.
 
-    Spark's state holds each customer's requests per hour, from which a batch judges again the customers
-    whom it touches. The others are read only when it adds a day, which may push them below the volume limit.
+    Spark's state holds the requests per clock hour of each customer's day. The table keeps a status as one
+    term per day, so a late request replaces its day, and a newly observed day rewrites no customer.
     """
 
     state_settings = STATE_ON_DISK
@@ -30,42 +36,43 @@ class ActivityStatus(LiveView):
     def __init__(self, spark: SparkSession, folder: str, rule: ActivityRule = DEFAULT_RULE):
         super().__init__(spark, folder)
         self._rule = rule
-        self._files = KeyedTable(spark, self.path("files"), "file_name string, first_batch string", ["file_name"])
-        status_schema = "app string, corp_id string, hits bigint, active_days bigint, status string"
-        self._statuses = KeyedTable(spark, self.path("statuses"), status_schema, _CUSTOMER)
+        self._files = KeyedTable(spark, self.path("files"), "file_name string", ["file_name"])
+        day_schema = "app string, corp_id string, day date, hits bigint, hours int, peak bigint"
+        self._days = KeyedTable(spark, self.path("statuses"), day_schema, [*_CUSTOMER, "day"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        """The calendars of the batch's customers, and one row with a `file_name` for each of its files."""
-        times = _times(lines).unionByName(lines.select("file_name", F.lit(0).alias("second")), allowMissingColumns=True)
-        return running_calendars(times, ["file_name", *_CUSTOMER], SECONDS_PER_HOUR)
+        """The `daily_activity` of the days that a batch changed, and one row with a `file_name` for each file."""
+        when = day_of(F.col("ts")).alias("day"), F.hour("ts").alias("hour")
+        times = customer_requests(parse_requests(lines)).select(*_CUSTOMER, *when)
+        both = times.unionByName(lines.select("file_name"), allowMissingColumns=True)
+        by_hour = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(HOURS_PER_DAY)))
+        return both.groupBy("file_name", *_CUSTOMER, "day").agg(
+            F.count("*").alias("hits"),
+            F.size(F.array_remove(by_hour, 0)).alias("hours"),
+            F.array_max(by_hour).alias("peak"),
+        )
 
     def update(self, batch: DataFrame, label: str) -> None:
         is_file = F.col("file_name").isNotNull()
-        unseen = batch.where(is_file).join(self._files.read(), "file_name", "left_anti")
-        self._files.upsert(unseen.withColumn("first_batch", F.lit(label)), label)
-        n_days, n_new = self._files.read().agg(F.count("*"), F.count_if(F.col("first_batch") == label)).first()
-
-        hours = batch.where(~is_file).select(*_CUSTOMER, F.inline("calendar"))
-        days = days_from_hours(hours.withColumn("day", F.floor(F.col("slot") / HOURS_PER_DAY)))
-        judged = status_from_days(days, n_days, self._rule)
-        if n_new:
-            status = self._rule.status(n_days)
-            overtaken = self._statuses.read().where(F.col("status") != status).withColumn("status", status)
-            judged = judged.unionByName(overtaken.join(batch, _CUSTOMER, "left_anti"))
-        self._statuses.upsert(judged, label)
+        self._days.upsert(batch.where(~is_file), label)
+        self._files.upsert(batch.where(is_file), label)
 
     def read(self) -> DataFrame:
         """`(app, corp_id, hits, active_days, status)`."""
-        return self._statuses.read()
+        return status_from_days(self._days.read(), self._files.read().count(), self._rule)
 
 
 class IdleAlerts(LiveView):
     """One alert for each silence of more than `idle_hours`, up to a fixed `as_of` or else up to now in `log_zone`.
 
-    Spark's state holds the first and last request of each customer's days. The table has one row per
-    customer with their long silences, which a batch replaces for the customers in it, so a late request
-    shortens, splits or withdraws an earlier alert. The silence that is still going on is among them,
-    and shows as an alert once the clock has made it long enough; no batch has to look for those.
+    All of time is halved again and again, down to slots of `idle_hours`. For each customer and *cut* between two
+    halves, Spark's state holds the last request of the earlier half and the first of the later. Where it has
+    both, they follow each other, and every long silence is found in this way at exactly one cut. A request
+    lies beside some twenty cuts, however long the customer's history is.
+
+    The table has one row per alert, keyed by its cut, so a late request shortens or withdraws an alert in
+    place, or splits it by completing another cut. A last cut lies after all of time. Its silence is the one
+    still going on, which shows once the clock has made it long enough; no batch has to look for those.
     """
 
     state_settings = STATE_ON_DISK
@@ -78,32 +85,36 @@ class IdleAlerts(LiveView):
         idle_hours: int = 72,
         log_zone: str = "UTC",
     ):
+        if idle_hours < 1:
+            raise ValueError(f"idle_hours must be at least 1, not {idle_hours}")
         super().__init__(spark, folder)
         self._as_of = as_of
         self._idle_hours = idle_hours
         self._zone = ZoneInfo(log_zone)
-        silence_type = "struct<last_seen: timestamp_ntz, resumed_at: timestamp_ntz>"
-        schema = f"app string, corp_id string, silences array<{silence_type}>"
-        self._alerts = KeyedTable(spark, self.path("alerts"), schema, _CUSTOMER)
+        self._halvings = ((_LATEST - _EARLIEST) // timedelta(hours=idle_hours)).bit_length()
+        schema = "app string, corp_id string, cut bigint, last_seen timestamp_ntz, resumed_at timestamp_ntz"
+        self._alerts = KeyedTable(spark, self.path(f"alerts/{idle_hours}h"), schema, [*_CUSTOMER, "cut"])
+        if set(files.names_in(spark, self.path("alerts"))) - {f"{idle_hours}h"}:
+            raise FileExistsError(f"output folder holds alerts for other idle_hours: {folder}")
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return running_calendars(_times(lines), _CUSTOMER, HOURS_PER_DAY * SECONDS_PER_HOUR)
+        """The cuts beside a batch's requests, each numbered by the slot that follows it."""
+        ts = F.col("ts")
+        number = F.floor(seconds_between(moment(_EARLIEST), ts) / (self._idle_hours * SECONDS_PER_HOUR))
+        times = customer_requests(parse_requests(lines)).select(*_CUSTOMER, ts, number.alias("slot"))
+        halved = times.withColumn("half", F.explode(F.lit([1 << level for level in range(self._halvings + 1)])))
+        by_cut = halved.groupBy(*_CUSTOMER, F.expr("(slot & -half) | half").alias("cut"))
+        is_earlier = F.expr("(slot & half) = 0")
+        last_seen, resumed_at = F.max(F.when(is_earlier, ts)), F.min(F.when(~is_earlier, ts))
+        return by_cut.agg(last_seen.alias("last_seen"), resumed_at.alias("resumed_at"))
 
     def update(self, batch: DataFrame, label: str) -> None:
-        days = batch.select(*_CUSTOMER, F.inline("calendar"))
-        presence = days.withColumns({"first_seen": _time("first"), "last_seen": _time("last")})
-        listed = F.collect_list(F.struct("last_seen", "resumed_at")).alias("silences")
-        self._alerts.upsert(silences(presence, self._idle_hours).groupBy(_CUSTOMER).agg(listed), label)
+        length = seconds_between(F.col("last_seen"), F.col("resumed_at"))
+        silences = batch.where(length.isNotNull() | (F.col("cut") == 1 << self._halvings))
+        is_short = (length <= self._idle_hours * SECONDS_PER_HOUR).eqNullSafe(True)
+        self._alerts.apply(silences.withColumn("removed", is_short), label)
 
     def read(self) -> DataFrame:
         """`(app, corp_id, last_seen, resumed_at)`; an alert that is still open has no `resumed_at`."""
         now = self._as_of or datetime.now(self._zone).replace(tzinfo=None)
-        return silences_as_of(self._alerts.read().select(*_CUSTOMER, F.inline("silences")), now, self._idle_hours)
-
-
-def _times(lines: DataFrame) -> DataFrame:
-    return customer_requests(parse_requests(lines)).select(*_CUSTOMER, epoch_second(F.col("ts")).alias("second"))
-
-
-def _time(second: str) -> Column:
-    return moment(EPOCH) + F.make_dt_interval(secs=second)
+        return silences_as_of(self._alerts.read().drop("cut"), now, self._idle_hours)

@@ -114,6 +114,35 @@ def test_statuses_are_not_read_for_more_lines_of_a_known_day(spark, feed, tmp_pa
     assert rows(ActivityStatus(spark, str(tmp_path / "view")).read()) == [("/shop", "1", 6, 1, "active")]
 
 
+@pytest.mark.parametrize("view, most_rows", [(ActivityStatus, 2), (IdleAlerts, 22)])
+def test_a_request_changes_a_few_rows_of_a_long_history_and_runs_no_python(spark, feed, tmp_path, view, most_rows):
+    stream = feed(view)
+    stream.deliver("a", [line(1, NOON - timedelta(days=days)) for days in range(1000)])
+    stream.put("b", [line()])
+    query = view(spark, str(tmp_path / "view")).start(arriving_lines(spark, str(stream.inbox)))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated <= most_rows < state.numRowsTotal / 10
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and not [word for word in ("Python", "Pandas", "Arrow") if word in plan]
+
+
+def test_alerts_equal_the_plain_gaps_after_every_batch_of_shuffled_requests(spark, feed, tmp_path):
+    stream, chance, seen = feed(partial(IdleAlerts, as_of=NOON, idle_hours=5)), random.Random(1), set()
+    for name, far_off in (("a", datetime(9999, 12, 31, 23)), ("b", datetime(1900, 1, 1))):
+        offsets = [timedelta(hours=chance.randrange(-200, 20), seconds=chance.randrange(2)) for _ in range(300)]
+        arrived = [("0", far_off), *((str(chance.randrange(12)), NOON + offset) for offset in offsets)]
+        seen.update(request for request in arrived if request[1] <= NOON)
+        expected = []
+        for customer, time in seen:
+            resumed = min((later for other, later in seen if other == customer and later > time), default=None)
+            if (resumed or NOON) - time > timedelta(hours=5):
+                expected.append(("/shop", customer, time, resumed))
+        assert stream.deliver(name, [line(*request) for request in arrived]) == sorted(expected)
+    with pytest.raises(FileExistsError, match="other idle_hours"):
+        IdleAlerts(spark, str(tmp_path / "view"))
+
+
 def test_a_late_request_corrects_its_hour_even_after_one_from_the_future(feed):
     stream = feed(HourlyHits)
     stream.deliver("a", [line(time="2024-03-10 02:30:00"), line(time="2031-01-01 00:00:00")])
