@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import warnings
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -12,21 +13,23 @@ from footfall.operators.requests import customer_requests
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 
-# The means have settled when none moves further than this, or after so many steps.
+# The means have settled when none moves further than this.
 _TOLERANCE = 1e-3
-_STEPS = 50
 
 
-def usage_rhythm_segments(requests: DataFrame, output: str, segments: int = 4, min_hits: int = 20) -> DataFrame:
+def usage_rhythm_segments(
+    requests: DataFrame, output: str, segments: int = 4, min_hits: int = 20, max_steps: int = 50
+) -> DataFrame:
     """`(corp_id, hits, peak_hour, segment)`, by k-means over each customer's shares of the 24 hours.
 
     Customers with fewer than `min_hits` requests show no rhythm and get no segment. Writes each
-    segment's size and mean rhythm to `segments`.
+    segment's size and mean rhythm to `segments`. Warns if the means still move after `max_steps`.
     """
     customers = materialize(_rhythms(requests))
     has_rhythm = F.col("hits") >= min_hits
     points = materialize(customers.where(has_rhythm).groupBy("rhythm").count())
-    placed = customers.withColumn("segment", F.when(has_rhythm, _nearest(_cluster(points, segments))["segment"]))
+    centres = _cluster(points, segments, max_steps)
+    placed = customers.withColumn("segment", F.when(has_rhythm, _nearest(centres)["segment"]))
     mean_rhythm = F.array(*[F.avg(F.get("rhythm", hour)) for hour in range(HOURS_PER_DAY)])
     by_segment = placed.where(has_rhythm).groupBy("segment")
     summary = by_segment.agg(F.count("*").alias("customers"), mean_rhythm.alias("rhythm"))
@@ -46,7 +49,7 @@ def _rhythms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(points: DataFrame, segments: int) -> np.ndarray:
+def _cluster(points: DataFrame, segments: int, max_steps: int) -> np.ndarray:
     """The centres of distinct rhythms, weighted by their customers, by Lloyd's algorithm.
 
     It starts from one segment. Whenever too few are in use it splits the widest, so all are used in the
@@ -61,7 +64,11 @@ def _cluster(points: DataFrame, segments: int) -> np.ndarray:
         if divisible and len(used) < segments:
             widest = max(divisible, key=lambda segment: segment.spread)
             means = np.vstack([means, np.average([widest.mean, widest.farthest], axis=0, weights=[99, 1])])
-        elif step >= _STEPS or (moves <= _TOLERANCE).all():
+        elif (moves <= _TOLERANCE).all():
+            return centres
+        elif step >= max_steps:
+            message = f"the segments have not settled after {step} steps: a mean still moves by {moves.max():.2g}"
+            warnings.warn(message, RuntimeWarning, stacklevel=3)
             return centres
         centres = means
 

@@ -203,6 +203,12 @@ def test_every_segment_is_used_that_there_is_a_rhythm_for(spark, tmp_path, rhyth
     assert {row.segment for row in placed} == set(range(min(rhythms, 4)))
 
 
+def test_segments_that_have_not_settled_are_reported(spark, tmp_path):
+    requests = requests_of(spark, [line(hour, datetime(2024, 3, 4, hour)) for hour in range(3)] * 20)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        rhythm.usage_rhythm_segments(requests, str(tmp_path), segments=2, max_steps=2)
+
+
 def test_the_customer_who_never_pauses_is_the_only_robot(spark, large_dir):
     busiest = run_sql(large_dir, f"WITH {REQUESTS} SELECT mode(corp_id) FROM visits").fetchall()
     scores = customers.robot_customer_detection(spark, large_dir).collect()
