@@ -1,3 +1,3 @@
 """Customer-behaviour analytics for application access logs, on Apache Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

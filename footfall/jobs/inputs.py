@@ -1,12 +1,11 @@
 """The inputs of the jobs, each of which may come as text or as a Parquet table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.interest import ACTIVITY_SCHEMA, INTEREST_SCHEMA
 from footfall.operators.robots import robot_scores, without_robots
 from footfall.plans.workspace import materialize
-from footfall.sources import delimited, files, text
+from footfall.sources import delimited, text
 from footfall.sources.dataset import TABLE_SCHEMAS, read_input
 from footfall.sources.logs import Log, TableLog, TextLog
 
@@ -16,7 +15,7 @@ ACTIVITY_CLICK_DIGITS = 10
 
 def log(spark: SparkSession, path: str) -> Log:
     """An access log."""
-    return TableLog(read_input(spark, path, "log_lines")) if _is_table(path) else TextLog(spark, path)
+    return TableLog(read_input(spark, path, "log_lines"), path) if _is_table(path) else TextLog(spark, path)
 
 
 def requests(spark: SparkSession, path: str, exclude_robots: bool = False) -> DataFrame:
@@ -25,12 +24,6 @@ def requests(spark: SparkSession, path: str, exclude_robots: bool = False) -> Da
     return without_robots(every, materialize(robot_scores(every).where("is_robot"))) if exclude_robots else every
 
 
-def source_path(spark: SparkSession, path: str) -> Column:
-    """The full path of a log's `file_name`, which is the same however the log's `path` is spelled."""
-    folder = files.locate(spark, path)[1].toString() if _is_table(path) else text.base_folder(spark, path)
-    return F.concat(F.lit(f"{folder}/"), "file_name")
-
-
 def deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The listing of a log folder: each `file_name` and when it was `delivered_at`."""
     return _table_or_text(spark, path, "log_files")
@@ -41,6 +34,11 @@ def subscriptions(spark: SparkSession, path: str) -> DataFrame:
     return _table_or_text(spark, path, "product_subscriptions")
 
 
+def robot_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Analysts' verdicts on whether a program runs a customer's account."""
+    return _table_or_text(spark, path, "robot_reviews")
+
+
 def activity_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of an activity export."""
     return read_input(spark, path, "activity_lines") if _is_table(path) else text.read_lines(spark, path)

@@ -14,7 +14,7 @@ from footfall.sources.access_log import STORED_REQUEST_SCHEMA, parse_requests, r
 from footfall.sources.dataset import TABLE_SCHEMAS
 from footfall.sources.delimited import invalid_rows, parse_rows
 from footfall.sources.lasting import BatchTable
-from footfall.sources.logs import Log, delivered_files, names_of
+from footfall.sources.logs import Log, arrived_files, names_of
 
 
 def archive_log(spark: SparkSession, log: str, output: str) -> DataFrame:
@@ -76,10 +76,7 @@ class RequestStore:
         A delivery of which the log shows nothing yet is left for a later run. One that names a folder
         stands for all its files, and withdraws those that the folder no longer has.
         """
-        ledger = self._table.ledger().toDF("file_name", "loaded_at")
-        known = log.files().select("file_name", F.lit(True).alias("is_there")).join(ledger, "file_name", "full")
-        listed = delivered_files(known, deliveries)
-        arrived = listed.join(listed.where("is_there").select("listed_as"), "listed_as", "left_semi")
+        arrived = arrived_files(log, self._table.ledger().toDF("file_name", "loaded_at"), deliveries)
         is_new = F.col("loaded_at").isNull() | (F.col("delivered_at") > F.col("loaded_at"))
         is_wanted = F.col("file_name").isin(*reload) | F.col("listed_as").isin(*reload)
         due = materialize(arrived.where(is_new | is_wanted).select("file_name", "delivered_at"))

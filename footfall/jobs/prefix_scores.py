@@ -1,7 +1,7 @@
 """The tables behind type-ahead: lasting prefix scores, and keyword suggestions.
 
-Scores arrive in named batches, each frozen at the time for which it was scored. The table keeps
-them apart and sums them when read, so a batch that is run again replaces itself and adds nothing twice.
+`hot_prefixes` and `score_deliveries` may feed the same `ScoreTable`. Each log file counts once in it, as it
+was last scored by either.
 """
 
 from collections.abc import Sequence
@@ -12,33 +12,55 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import moment
 from footfall.jobs import inputs
+from footfall.jobs.score_table import ScoreTable
 from footfall.operators import search
 from footfall.operators.requests import search_events
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.delimited import write_table
-from footfall.sources.lasting import BatchTable
-from footfall.sources.logs import Log, delivered_files, names_of
+from footfall.sources.logs import Log, arrived_files, names_of
 
 
 def hot_prefixes(
     spark: SparkSession, log: str, table: str, as_of: datetime, *, exclude_robots: bool = False
 ) -> DataFrame:
-    """Update the score table with the searches of a log, as one batch per file, named by its full path."""
-    batch_id = inputs.source_path(spark, log).alias("batch_id")
-    batches = inputs.log(spark, log).files().select(batch_id, moment(as_of).alias("as_of"))
+    """Update the score table with the searches of every file of a log, weighed by their age at one time."""
+    stored, source = ScoreTable(spark, table), inputs.log(spark, log)
+    scored = source.files().withColumns({"listed_as": F.col("file_name"), "as_of": moment(as_of)})
     searches = search_events(inputs.requests(spark, log, exclude_robots), keep=["file_name"])
-    scores = search.prefix_heat(searches, moment(as_of), "file_name")
-    _table(spark, table).replace(batches, scores.select(batch_id, "prefix", "score"))
-    return prefix_totals(spark, table)
+    stored.replace(source.folder(), scored, search.prefix_heat(searches, moment(as_of), "file_name"))
+    return stored.totals()
+
+
+def score_deliveries(
+    spark: SparkSession,
+    log: str,
+    deliveries: str,
+    table: str,
+    *,
+    only: Sequence[str] = (),
+    since: datetime | None = None,
+    before: datetime | None = None,
+) -> DataFrame:
+    """Update the score table with the delivered files of a log, each as of its delivery.
+
+    A run may take `only` some names, or the deliveries `since` one time and `before` another.
+    """
+    listed = inputs.deliveries(spark, deliveries)
+    if only:
+        listed = listed.where(F.col("file_name").isin(*only))
+    if since:
+        listed = listed.where(F.col("delivered_at") >= moment(since))
+    if before:
+        listed = listed.where(F.col("delivered_at") < moment(before))
+    return accumulate_deliveries(inputs.log(spark, log), listed, table)
 
 
 def top_prefixes(
     spark: SparkSession, table: str, output: str, *, k: int = 10, starts_with: str | None = None
 ) -> DataFrame:
     """Rank the hottest prefixes of the score table: overall and by first character, or those with a given start."""
-    _require_table(spark, table)
     ranking = search.top_prefixes(prefix_totals(spark, table), k, starts_with)
     write_table(ranking.orderBy("starts_with", "place"), output)
     return ranking
@@ -47,28 +69,15 @@ def top_prefixes(
 def prefix_charts(
     spark: SparkSession, table: str, output: str, *, deliveries: str | None = None, k: int = 10, starts_with: str = ""
 ) -> DataFrame:
-    """Write as Parquet the hottest prefixes after each batch of the score table, and their places the batch before.
+    """Write as Parquet the hottest prefixes after each file of the score table, and their places the file before.
 
-    Batches go by the time for which they were scored. With `deliveries` the charts are instead those of the
-    listed files, also of one that added nothing. The log is not read.
+    Files go by the time for which they were scored. With `deliveries` the charts are instead those of the
+    listed files, whichever job scored them, also of one that added nothing. The log is not read.
     """
-    _require_table(spark, table)
+    stored = ScoreTable(spark, table, must_exist=True)
     files.require_absent(spark, output)
-    stored = _table(spark, table)
-    listed = inputs.deliveries(spark, deliveries) if deliveries else stored.ledger().toDF("file_name", "delivered_at")
-    latest = listed.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    charts = search.prefix_charts(stored.read().withColumnRenamed("batch_id", "file_name"), latest, k, starts_with)
-    return files.write_parquet(charts, output)
-
-
-def score_deliveries(
-    spark: SparkSession, log: str, deliveries: str, table: str, *, only: Sequence[str] = ()
-) -> DataFrame:
-    """Update the score table with every delivered file of a log, or `only` some, each as of its delivery."""
-    listed = inputs.deliveries(spark, deliveries)
-    if only:
-        listed = listed.where(F.col("file_name").isin(*only))
-    return accumulate_deliveries(inputs.log(spark, log), listed, table)
+    listed = inputs.deliveries(spark, deliveries) if deliveries else None
+    return files.write_parquet(stored.charts(listed, k, starts_with), output)
 
 
 def typeahead_suggestions(
@@ -82,34 +91,23 @@ def typeahead_suggestions(
 
 def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str, as_of: datetime | None = None) -> DataFrame:
     """Store `(prefix, score)` rows as one batch, and return the totals. Without `as_of` it is charted first."""
-    spark, name = scores.sparkSession, F.lit(batch_id).alias("batch_id")
-    batch = spark.range(1, numPartitions=1).select(name, (moment(as_of) if as_of else F.lit(None)).alias("as_of"))
-    _table(spark, path).replace(batch, scores.select(name, "prefix", "score"))
-    return prefix_totals(spark, path)
+    stored, name = ScoreTable(scores.sparkSession, path), F.lit(batch_id)
+    entry = {"file_name": name, "listed_as": name, "as_of": moment(as_of) if as_of else F.lit(None)}
+    batch = scores.sparkSession.range(1, numPartitions=1).withColumns(entry)
+    stored.replace("", batch, scores.withColumn("file_name", name))
+    return stored.totals()
 
 
 def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFrame:
-    """Store one batch for each delivery that the log holds, all in a single pass over them, and return the totals."""
-    spark = deliveries.sparkSession
-    delivered = materialize(delivered_files(log.files().select("file_name"), deliveries))
-    searches = search_events(log.requests(names_of(delivered)), keep=["file_name"])
-    batches = delivered.withColumnRenamed("listed_as", "batch_id")
-    scores = search.prefix_heat(lookup(searches, batches, ["file_name"]), F.col("delivered_at"), "batch_id")
-    _table(spark, path).replace(batches.groupBy("batch_id").agg(F.max("delivered_at").alias("as_of")), scores)
-    return prefix_totals(spark, path)
+    """Score the delivered files that the log holds, all in a single pass over them, and return the totals."""
+    stored, folder = ScoreTable(deliveries.sparkSession, path), log.folder()
+    arrived = arrived_files(log, stored.files_below(folder), deliveries)
+    scored = materialize(arrived.withColumnRenamed("delivered_at", "as_of"))
+    searches = lookup(search_events(log.requests(names_of(scored)), keep=["file_name"]), scored, ["file_name"])
+    stored.replace(folder, scored, search.prefix_heat(searches, F.col("as_of"), "file_name"))
+    return stored.totals()
 
 
 def prefix_totals(spark: SparkSession, path: str) -> DataFrame:
-    """`(prefix, score, batches)`: each prefix's stored total, and the number of batches that added to it."""
-    by_prefix = _table(spark, path).read().groupBy("prefix")
-    return by_prefix.agg(F.sum("score").alias("score"), F.count("*").alias("batches"))
-
-
-def _require_table(spark: SparkSession, path: str) -> None:
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"no score table at {path}")
-
-
-def _table(spark: SparkSession, path: str) -> BatchTable:
-    ledger_schema = "batch_id string, as_of timestamp_ntz"
-    return BatchTable(spark, path, "batch_id string, prefix string, score double", ledger_schema)
+    """`(prefix, score, batches)`: each prefix's stored total, and the number of files that added to it."""
+    return ScoreTable(spark, path, must_exist=True).totals()

@@ -55,6 +55,12 @@ def top_prefixes(scores: DataFrame, k: int = 10, starts_with: str | None = None)
     return _hottest(lists, ["starts_with"], "prefix", k).select("starts_with", "place", "prefix", "score")
 
 
+def with_places(scores: DataFrame, k: int = 10) -> DataFrame:
+    """Add to a stored table with one row per `prefix` the `place` of the `k` hottest, and null to the others."""
+    hottest = _hottest(scores.withColumn("chart", F.lit(0)), ["chart"], "prefix", k)
+    return scores.join(materialize(hottest.select("prefix", "place")), "prefix", "left")
+
+
 def prefix_charts(scores: DataFrame, deliveries: DataFrame, k: int = 10, starts_with: str = "") -> DataFrame:
     """After each delivery, the `k` prefixes that begin with `starts_with` and have the highest `score` so far.
 

@@ -36,6 +36,35 @@ SELECT starts_with, row_number() OVER (PARTITION BY starts_with ORDER BY round(s
 FROM (SELECT unnest(['', prefix[1]]) AS starts_with, * FROM prefix_scores) QUALIFY place <= 10"""
 
 
+def shared_prefix_scores(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, cut: datetime = CUT, keep_in: str | None = None
+) -> DataFrame:
+    """One score table after both scoring jobs have fed it, with the places of its ten hottest prefixes.
+
+    The deliveries before `cut` are scored as they came, then the whole log anew at `as_of`, and then the
+    remaining deliveries. Each file counts once, as it was last scored.
+    """
+    data, table = Dataset(spark, data_dir), files.join(keep_in or scratch_folder(spark), "scores")
+    log, deliveries = data.path("log_lines"), data.path("log_files")
+    prefix_scores.score_deliveries(spark, log, deliveries, table, before=cut)
+    prefix_scores.hot_prefixes(spark, log, table, as_of)
+    totals = prefix_scores.score_deliveries(spark, log, deliveries, table, since=cut)
+    return search.with_places(totals.withColumnRenamed("batches", "files"))
+
+
+SHARED_PREFIX_SCORES_SQL = f"""WITH {EVENTS},
+last_scored AS (
+    SELECT *, CASE WHEN delivered_at >= TIMESTAMP '{CUT}' THEN delivered_at ELSE TIMESTAMP '{AS_OF}' END AS as_of
+    FROM searches LEFT JOIN log_files USING (file_name)),
+ranked AS (
+    SELECT prefix, sum(heat) AS score, count(DISTINCT file_name) AS files,
+           row_number() OVER (ORDER BY round(sum(heat), 6) DESC, prefix)::INT AS place
+    FROM (SELECT keyword[1:n] AS prefix, 1 / greatest(date_sub('hour', ts, as_of), 1) AS heat, file_name
+          FROM last_scored, range(1, 6) t(n) WHERE ts <= as_of AND n <= length(keyword))
+    GROUP BY prefix)
+SELECT * REPLACE (CASE WHEN place <= 10 THEN place END AS place) FROM ranked"""
+
+
 def typeahead_suggestions(
     spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, keep_in: str | None = None
 ) -> DataFrame:

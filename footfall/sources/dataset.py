@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "company_names": "name_id bigint, company_name string",
     "lead_names": "lead_id bigint, lead_name string",
     "name_reviews": "review_id bigint, name_id_a bigint, name_id_b bigint, same_firm boolean, reviewed_on date",
+    "partner_lines": LINE_SCHEMA,
+    "robot_reviews": "review_id bigint, corp_id string, robot boolean, reviewed_on date",
 }
 
 _ID_COLUMNS = ("corp_id", "product_id", "parent_id")
@@ -47,7 +49,7 @@ class Dataset:
 
     def log(self) -> TableLog:
         """The access log."""
-        return TableLog(self.table("log_lines"))
+        return TableLog(self.table("log_lines"), self.path("log_lines"))
 
     def requests(self) -> DataFrame:
         """The parsed requests of the log."""

@@ -24,6 +24,9 @@ from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize, no_rows
 from footfall.sources import files
 
+# How Spark spells a null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _COMMIT_FOLDER = re.compile(r"commit=(?P<number>\d+)-(?P<kind>full|part|from(?P<first>\d+))-(?P<label>\w+)-\w+")
 
 
@@ -59,7 +62,8 @@ class _CommittedTable:
 
     def changes(self, *labels: str) -> DataFrame:
         """The rows that the updates with these labels wrote."""
-        return self._read(commit.folder for commit in self.commits() if commit.label in labels).drop("commit")
+        wanted = set(labels)
+        return self._read(commit.folder for commit in self.commits() if commit.label in wanted).drop("commit")
 
     def _write(self, rows: DataFrame, label: str, kind: str = "part", partition_by: Sequence[str] = ()) -> None:
         if not re.fullmatch(r"\w+", label):
@@ -125,6 +129,19 @@ class AppendTable(_CommittedTable):
         names = [f"{self._partition_by}={value}" for value in values]
         return self._read(folder for name in names for folder in self._partition_folders[name]).drop("commit")
 
+    def read_versions(self, versions: Iterable[tuple[str, str]]) -> DataFrame:
+        """For each `(label, value)`, the rows that this update wrote to this partition. No others are opened."""
+        wanted = defaultdict(set)
+        for label, value in versions:
+            wanted[label].add(f"{self._partition_by}={value}")
+        folders = (
+            files.join(commit.folder, name)
+            for commit in self.commits()
+            if commit.label in wanted
+            for name in sorted(wanted[commit.label].intersection(files.names_in(self.spark, commit.folder)))
+        )
+        return self._read(folders).drop("commit")
+
 
 class KeyedTable(_CommittedTable):
     """A table with one row per non-null key.
@@ -221,5 +238,26 @@ class BatchTable:
         return self._ledger.read().drop("load_id")
 
     def read(self) -> DataFrame:
-        """The current rows of all batches, with the ledger's columns."""
-        return lookup(self._rows.read(), self._ledger.read(), [self._batch, "load_id"]).drop("load_id")
+        """The current rows of all batches, with the ledger's columns. A wholly replaced load is not opened."""
+        ledger = self._ledger.read()
+        return lookup(self._rows_named_in(ledger), ledger, [self._batch, "load_id"]).drop("load_id")
+
+    def _rows_named_in(self, ledger: DataFrame) -> DataFrame:
+        return self._rows.changes(*ledger.agg(F.collect_set("load_id")).first()[0])
+
+
+class FolderPerBatchTable(BatchTable):
+    """A `BatchTable` that opens no replaced batch, even while others of its load are current.
+
+    Each batch has a folder of its own in its load, so its key must consist of letters and digits.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, ledger_schema: str):
+        super().__init__(spark, path, schema, ledger_schema, partition_by=StructType.fromDDL(ledger_schema).names[0])
+
+    def rows(self) -> DataFrame:
+        """The current rows of all batches without the ledger's columns, which takes no join."""
+        return self._rows_named_in(self._ledger.read()).drop("load_id")
+
+    def _rows_named_in(self, ledger: DataFrame) -> DataFrame:
+        return self._rows.read_versions(ledger.select("load_id", self._batch).collect())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources import access_log, text
+from footfall.sources.files import locate
 
 
 class Log(Protocol):
@@ -22,6 +23,9 @@ class Log(Protocol):
     def files(self) -> DataFrame:
         """The `file_name` of every file that has a line, with its `bytes` or its `lines`, whichever is known."""
 
+    def folder(self) -> str:
+        """The full path from which file names start, the same however the log's path is spelled; empty if unknown."""
+
     def days_observed(self, day_folders: bool = False) -> int:
         """The number of such files. With `day_folders`, a sub-folder is one day's parts and counts once."""
         return access_log.count_days(self.files(), day_folders).first()["n_files"]
@@ -43,12 +47,16 @@ class TextLog(Log):
     def files(self) -> DataFrame:
         return text.list_files(self.spark, self.path).withColumn("lines", F.lit(None).cast("long"))
 
+    def folder(self) -> str:
+        return text.base_folder(self.spark, self.path)
+
 
 @dataclass(frozen=True)
 class TableLog(Log):
-    """A line table."""
+    """A line table, and the path at which it is stored if it has one."""
 
     table: DataFrame
+    path: str = ""
 
     def lines(self, only: Sequence[str] | None = None) -> DataFrame:
         return self.table if only is None else self.table.where(F.col("file_name").isin(*only))
@@ -60,6 +68,9 @@ class TableLog(Log):
         counts = self.table.groupBy("file_name").count()
         return counts.select("file_name", F.lit(None).cast("long").alias("bytes"), F.col("count").alias("lines"))
 
+    def folder(self) -> str:
+        return self.path and locate(self.table.sparkSession, self.path)[1].toString()
+
 
 def delivered_files(present: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The rows of `present` whose `file_name` a listing has, itself or through a folder above it.
@@ -74,6 +85,17 @@ def delivered_files(present: DataFrame, deliveries: DataFrame) -> DataFrame:
     return latest.select(*present.columns, "delivery.*")
 
 
+def arrived_files(log: Log, known: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `delivered_files` among those that the log has or that are `known` from before, with the columns of both.
+
+    A delivery of which the log shows nothing yet is left out. One that names a folder also stands for the
+    known files that the folder no longer has, so that they can be withdrawn.
+    """
+    every = log.files().select("file_name", F.lit(True).alias("is_there")).join(known, "file_name", "full")
+    listed = delivered_files(every, deliveries)
+    return listed.join(listed.where("is_there").select("listed_as"), "listed_as", "left_semi").drop("is_there")
+
+
 def names_of(listing: DataFrame) -> list[str]:
     """The names in a table with one row per file. Like the listing behind any scan, they fit in memory."""
     return listing.agg(F.sort_array(F.collect_list("file_name"))).first()[0]

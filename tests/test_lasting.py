@@ -1,5 +1,6 @@
 """Lasting tables under replays and stops."""
 
+import re
 from unittest import mock
 
 import pytest
@@ -80,3 +81,7 @@ def test_a_batch_loaded_again_replaces_its_rows_only_once_the_load_is_through(sp
     assert rows(batches.read()) == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
     batches.replace(*again)
     assert rows(batches.read()) == [("a", 5), ("c", 4)]
+    batches.replace(table(spark, "k string", "ac"), table(spark, SCHEMA, [("c", 6)]))
+    assert rows(batches.read()) == [("c", 6)]
+    opened = re.findall(r"/rows/commit=(\d+)", " ".join(batches.read().inputFiles()))
+    assert set(map(int, opened)) == {2, 3}
