@@ -13,7 +13,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from footfall.jobs import loads, overview, prefix_scores, recommendations, refresh, reports, streams
+from footfall.jobs import loads, overview, prefix_scores, purge, recommendations, refresh, reports, streams
 from footfall.queries.catalog import all_queries
 from footfall.session import build_session
 from footfall.sources import files
@@ -49,6 +49,7 @@ JOBS = (
     loads.access_log_quarantine,
     loads.access_log_incremental_load,
     loads.activity_ingest,
+    purge.robot_purge,
     streams.stream_log_ingest,
     streams.stream_dedup_requests,
     streams.stream_hourly_hits,
@@ -66,6 +67,10 @@ ARGUMENT_HELP = {
     "subscriptions": "customer, product and category, as text or .parquet",
     "activity": "customer, product, category, clicks and date, as text or a .parquet table of lines",
     "points": "customer, product and points, as text or .parquet",
+    "reviews": "number, customer, whether a robot and date, as text or .parquet",
+    "logs": "the logs that a new table is filled from",
+    "since": "take only what is dated at or after this time",
+    "before": "take only what is dated before this time",
     "inactive": "the output folder of the inactive-customers job",
     "inbox": "a folder in which Parquet line tables arrive",
     "data_dir": "a folder of input tables",

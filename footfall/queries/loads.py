@@ -1,10 +1,13 @@
 """Queries that load raw lines into typed tables, and return those as read back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import loads
+from footfall.jobs import loads, purge
 from footfall.plans.workspace import scratch_folder
-from footfall.queries.definitions import ACTIVITY, LINES, REQUESTS
+from footfall.queries.definitions import ACTIVITY, LINES, REQUESTS, or_null
+from footfall.queries.period import CUT
 from footfall.sources import files
 from footfall.sources.dataset import Dataset
 
@@ -35,3 +38,23 @@ def activity_ingest(spark: SparkSession, data_dir: str, *, keep_in: str | None =
 
 
 ACTIVITY_INGEST_SQL = f"WITH {ACTIVITY} SELECT * FROM activity"
+
+
+def robot_purge(spark: SparkSession, data_dir: str, *, cut: datetime = CUT, keep_in: str | None = None) -> DataFrame:
+    """What stays in the request table of both gateways, and what is quarantined as a robot's, per app and day.
+
+    The table is purged by the reviews before `cut`, and then brought up to date with the rest.
+    """
+    data, table = Dataset(spark, data_dir), files.join(keep_in or scratch_folder(spark), "purged")
+    reviews, logs = data.path("robot_reviews"), [data.path("log_lines"), data.path("partner_lines")]
+    purge.robot_purge(spark, reviews, table, logs=logs, before=cut)
+    return purge.robot_purge(spark, reviews, table)
+
+
+ROBOT_PURGE_SQL = f"""WITH {REQUESTS.replace("log_lines", "(FROM log_lines UNION ALL FROM partner_lines)")},
+verdicts AS (
+    SELECT corp_id, robot FROM robot_reviews WHERE {or_null("corp_id")} IS NOT NULL AND robot IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY corp_id ORDER BY reviewed_on DESC, review_id DESC) = 1)
+SELECT app, day, count(*) FILTER (robot IS NOT TRUE) AS kept, count(*) FILTER (robot) AS removed,
+       count(DISTINCT corp_id) FILTER (robot IS NOT TRUE) AS customers, count(DISTINCT corp_id) FILTER (robot) AS robots
+FROM requests LEFT JOIN verdicts USING (corp_id) GROUP BY ALL"""

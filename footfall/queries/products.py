@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import embeddings
-from footfall.operators import interest, products
+from footfall.operators import bundles, interest, products
 from footfall.operators.report_order import click_target, number_report
 from footfall.plans.workspace import scratch_folder
 from footfall.queries.definitions import EVENTS, NEIGHBOURS, SUBSCRIPTIONS, or_null
@@ -88,6 +88,29 @@ FROM sized a JOIN sized b USING (corp_id) WHERE a.product_id < b.product_id
 GROUP BY a.product_id, b.product_id, a.holders, b.holders HAVING shared >= 2 AND distance <= 0.5"""
 
 
+def product_association_rules(
+    spark: SparkSession, data_dir: str, *, min_holders: int = bundles.MIN_HOLDERS, min_confidence: float = 0.5
+) -> DataFrame:
+    """Cross-selling rules: who holds some products of a bundle that many hold together is likely to hold the last."""
+    return bundles.association_rules(Dataset(spark, data_dir).interest(), min_holders, min_confidence)
+
+
+PRODUCT_ASSOCIATION_RULES_SQL = f"""WITH RECURSIVE {NEIGHBOURS},
+owned(corp_id, products) AS (
+    SELECT corp_id, [product_id] FROM held QUALIFY count(*) OVER (PARTITION BY product_id) >= 10
+    UNION ALL
+    SELECT corp_id, list_append(products, product_id) FROM owned JOIN held USING (corp_id)
+    WHERE product_id > products[-1] QUALIFY count(*) OVER (PARTITION BY products, product_id) >= 10),
+bundles AS (SELECT products, count(*) AS holders FROM owned GROUP BY ALL),
+rules AS (
+    SELECT [other FOR other IN products IF other <> product_id] AS if_held, product_id, holders
+    FROM (SELECT *, unnest(products) AS product_id FROM bundles))
+SELECT rules.*, rules.holders / given.holders AS confidence,
+       confidence * (SELECT count(DISTINCT corp_id) FROM held) / single.holders AS lift
+FROM rules JOIN bundles given ON given.products = if_held JOIN bundles single ON single.products = [product_id]
+WHERE confidence >= 0.5"""
+
+
 def product_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by interest passed back and forth between them and their holders."""
     return products.product_walk_rank(Dataset(spark, data_dir).interest())

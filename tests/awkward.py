@@ -71,6 +71,7 @@ def tables() -> dict[str, list[tuple]]:
         return tuple(map(chance.choice, columns))
 
     subscription = [*CUSTOMERS, ROBOT, None, ""], [*"123456", *ODD_IDS], [*"123", None]
+    reviewed = [*CUSTOMERS, ROBOT, *ODD_IDS]
     return {
         "log_lines": lines,
         "log_files": [(name, first_delivery + timedelta(days=5 * (i // 2))) for i, name in enumerate(listed)],
@@ -81,6 +82,8 @@ def tables() -> dict[str, list[tuple]]:
         "company_names": list(enumerate(_names(chance, 90), start=name_ids.start)),
         "lead_names": list(enumerate(_names(chance, 25) + ["UNSEEN WORDS", "UNSEEN LTD"])),
         "name_reviews": [(key, *pick(name_ids, name_ids, [True, False, None], review_days)) for key in range(60)],
+        "partner_lines": lines[::3],
+        "robot_reviews": [(key, *pick(reviewed, [True, False, None], review_days[5:9])) for key in range(90)],
     }
 
 
@@ -142,6 +145,7 @@ def _points(chance: random.Random) -> list[tuple]:
     rows += [(f"twin{i}", product, i + 1) for i in range(4) for product in "012"]
     rows += [(f"fan{i}", "0", 2**31 - 1) for i in range(3) for _ in range(2)]
     rows += [(f"hoarder{size}", f"bulk{i}", 1) for size in (100, 200, 300) for i in range(size)]
+    rows += [(f"trader{i}", product, 1) for i in range(12) for product in ("ore", "\uffee", "\U0001f600")[i // 11 :]]
     return rows
 
 
