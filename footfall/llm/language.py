@@ -1,11 +1,11 @@
 """Language identification by cross parsing (Ziv and Merhav, 1993).
 
 A text is cut greedily into the longest phrases that occur in a language's reference text, which a
-suffix automaton of the reference finds in one step per byte. Pointing at a phrase takes the logarithm
-of the reference's length in bits, and the language that needs the fewest bits wins.
+suffix automaton of the reference finds in one step per byte. A longer reference yields fewer phrases, so
+they are normalised by what it takes to write one down: its place in the reference, its length, and the byte
+itself if the reference lacks it. The language that needs the least wins, however little of it was seen.
 """
 
-import math
 from functools import cached_property
 
 import numpy as np
@@ -22,8 +22,12 @@ from footfall.plans.ranking import top_k
 UNDETERMINED = "und"
 
 _PASSAGE_CHARS = 400
-# Texts are parsed in segments of this many bytes, thousands side by side. Each segment begins a phrase.
-_SEGMENT = 256
+# Texts are parsed in segments of this many bytes, thousands side by side. Results do not depend on it.
+_SEGMENT = 512
+# Two greedy parses nearly always fall into step within this many bytes.
+_RUN_UP = 64
+_LENGTH_BITS = 4
+_BYTE_BITS = 8
 # Fills the last segment of a text and parts the passages of a reference. UTF-8 never uses this byte.
 _FILLER = 0xFF
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else SPACE for byte in range(256))
@@ -37,6 +41,7 @@ class CrossParser:
         # The bytes that the reference lacks share the last symbol.
         self._symbols = np.full(256, len(alphabet), np.uint8)
         self._symbols[alphabet] = np.arange(len(alphabet))
+        self._is_lacking = (self._symbols == len(alphabet)).tobytes()
         moves = suffix_automaton(reference.translate(self._symbols.tobytes()), len(alphabet) + 1)
 
         # Where a match cannot grow, the byte begins the next phrase, from the initial state.
@@ -48,21 +53,49 @@ class CrossParser:
         # An entry holds the offset of the next state's row, and in its lowest bit whether a phrase begins.
         self._table = (moves * moves.shape[1] << 1 | begins).ravel()
 
-    def phrases(self, columns: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        symbols = np.frombuffer(columns.tobytes().translate(self._symbols.tobytes()), np.uint8)
-        entries, counts = np.zeros((2, columns.shape[1]), np.int32)
-        for row in symbols.reshape(columns.shape):
-            entries = self._table.take((entries >> 1) + row)
-            counts += entries & 1
+    def phrases(self, columns: np.ndarray, continues: np.ndarray | bool = False) -> np.ndarray:
+        """The phrases that begin in each column of a matrix of bytes, some of which `continues` the one before.
+
+        All columns run at once, each from the state that the last bytes before it suggest. A column for which
+        that guess proves wrong is parsed again from the true state, so the result is that of one pass.
+        """
+        symbols = np.frombuffer(columns.tobytes().translate(self._symbols.tobytes()), np.uint8).reshape(columns.shape)
+        initial = np.zeros(columns.shape[1], np.int32)
+        continues = np.broadcast_to(continues, initial.shape)
+        entries = np.roll(self._run(symbols[-_RUN_UP:], initial)[0], 1) * continues
+        exits, counts = self._run(symbols, entries)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while column < len(entries) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                exits[column], counts[column] = self._walk(symbols[:, column].tobytes(), int(entries[column]))
+                column += 1
         return counts
 
+    def unmatched(self, data: np.ndarray) -> np.ndarray:
+        """The places of the bytes that the reference lacks. Each is a phrase of its own."""
+        return np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_lacking), bool))
+
+    def _run(self, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.zeros_like(states)
+        for row in symbols:
+            moves = self._table.take(states + row)
+            states = moves >> 1
+            counts += moves & 1
+        return states, counts
+
+    def _walk(self, symbols: bytes, state: int) -> tuple[int, int]:
+        table, count = memoryview(self._table), 0
+        for symbol in symbols:
+            state, begins = divmod(table[state + symbol], 2)
+            count += begins
+        return state, count
+
 
 class LanguageIdentifier:
     """A reference text for each language. Workers build the automata from them on first use."""
 
     def __init__(self, references: dict[str, bytes]):
-        self.references = dict(sorted(references.items()))
+        self.references = dict(sorted(references.items(), key=lambda entry: (-len(entry[1]), entry[0])))
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_docs: int = 500, sample_chars: int = 256_000) -> "LanguageIdentifier":
@@ -95,8 +128,8 @@ class LanguageIdentifier:
         """Add `lang_pred` and its `score`, from 0 to 1, which depend on the whole `text` and nothing else.
 
         A text that is null or has no letter gets `und` and 0, as all do if no language was learned. A tie goes
-        to the language that sorts first. Each row is judged on its own, and no rows give no rows. Other
-        columns stay, unless they have one of the new names.
+        to the longest reference, and then to the language that sorts first. Each row is judged on its own, and no
+        rows give no rows. Other columns stay, unless they have one of the new names.
         """
         model = docs.sparkSession.sparkContext.broadcast(LanguageIdentifier(self.references))
         return annotate(docs, lambda texts: model.value.predict(texts), "lang_pred string, score double")
@@ -105,15 +138,17 @@ class LanguageIdentifier:
         """The language and the score of each text. Each phrase that a rival needs more halves its share."""
         if not self.references:
             return [np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))]
-        pointer_bits = np.array([math.log2(len(reference)) for reference in self.references.values()])
-        costs = self.phrase_counts(texts) * pointer_bits / pointer_bits.mean()
+        phrase_bits = np.log2([len(reference) for reference in self.references.values()]) + _LENGTH_BITS
+        phrases, unmatched = self.phrase_counts(texts).transpose(2, 0, 1)
+        # The first phrase points into all references together, which names the language and costs each the same.
+        costs = ((phrases - 1) * phrase_bits + unmatched * _BYTE_BITS) / phrase_bits.max()
         scores = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
         best = np.array(list(self.references), object)[costs.argmin(axis=1)]
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
         return [np.where(has_letter, best, UNDETERMINED), np.where(has_letter, scores, 0.0)]
 
     def phrase_counts(self, texts: pa.Array) -> np.ndarray:
-        """The phrases that each text, by row, needs in each language, by column."""
+        """By text and language: the phrases of the greedy parse, and how many of them are unmatched bytes."""
         data, offsets = _letters(texts)
         lengths = np.diff(offsets)
         filled = np.full((lengths + -lengths % _SEGMENT).sum(), _FILLER, np.uint8)
@@ -121,7 +156,12 @@ class LanguageIdentifier:
         filled[np.repeat(is_text, np.column_stack([lengths, -lengths % _SEGMENT]).ravel())] = data
         columns = np.ascontiguousarray(filled.reshape(-1, _SEGMENT).T)
         text_of = owners(offsets_of(-(-lengths // _SEGMENT)))
-        return np.column_stack([np.bincount(text_of, parser.phrases(columns), len(texts)) for parser in self._parsers])
+        continues = np.diff(text_of, prepend=-1) == 0
+        counts = np.empty((len(texts), len(self._parsers), 2), np.int64)
+        for number, parser in enumerate(self._parsers):
+            counts[:, number, 0] = np.bincount(text_of, parser.phrases(columns, continues), len(texts))
+            counts[:, number, 1] = np.diff(parser.unmatched(data).searchsorted(offsets))
+        return counts
 
     @cached_property
     def _parsers(self) -> list[CrossParser]:

@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm.language import CrossParser, LanguageIdentifier
+from footfall.llm.queries import held_out, table
 from tests.llm.corpus import documents, frame
 
 LABELLED = "doc_id long, text string, lang string"
@@ -24,6 +27,41 @@ def test_phrases_equal_a_search_for_each_longest_match(reference, text):
     assert CrossParser(reference.encode()).phrases(np.frombuffer(text.encode(), np.uint8)[:, None]) == [count]
 
 
+def plain_parse(reference, text):
+    """The numbers of phrases and of unmatched bytes."""
+    phrases = unmatched = start = 0
+    while start < len(text):
+        end = start
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, unmatched, start = phrases + 1, unmatched + (end == start), max(end, start + 1)
+    return [phrases, unmatched]
+
+
+def test_counts_and_predictions_of_long_texts_equal_one_plain_parse():
+    random = Random(0)
+    wide, narrow = ("".join(random.choices(letters, k=size)) for letters, size in (("abcdé", 6000), ("abc", 900)))
+    references = {"wide": wide, "narrow": narrow, "periodic": "ab" * 350, "tiny": "cab"}
+    texts = [wide[100:5000], narrow * 6, "ab" * 4000, "a" * 1024, "cab", "cab" * 700, "xyz" * 400, wide[::-1]]
+    texts += ["".join(wide[at:][: random.randrange(1500)] for at in random.sample(range(6000), 6)) for _ in range(20)]
+    model = LanguageIdentifier({lang: reference.encode() for lang, reference in references.items()})
+    counts = [[plain_parse(reference, text.encode()) for reference in model.references.values()] for text in texts]
+    assert model.phrase_counts(pa.array(texts)).tolist() == counts and counts[0][0] == [1, 0]
+
+    phrase_bits = [math.log2(len(reference)) + 4 for reference in model.references.values()]
+    costs = [[(n - 1) * bits + 8 * unmatched for (n, unmatched), bits in zip(own, phrase_bits)] for own in counts]
+    assert model.predict(pa.array(texts))[0].tolist() == [[*model.references][own.index(min(own))] for own in costs]
+
+
+def test_languages_seen_once_win_their_own_texts_and_no_others(spark, sample_dir):
+    docs = table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    rare = [(-1, "Ciao", "it"), (-2, "Pa's wijze lynx bezag vroom het fikse aquaduct", "nl"), (-3, "я", "ru")]
+    model = LanguageIdentifier.fit(docs.where(~held_out()).union(frame(spark, rare, LABELLED)))
+    judged = docs.where(held_out()).toArrow()
+    assert np.mean(model.predict(judged["text"].combine_chunks())[0] == judged["lang"].to_numpy()) > 0.99
+    assert model.predict(pa.array([text for _, text, _ in rare]))[0].tolist() == ["it", "nl", "ru"]
+
+
 def test_a_text_is_parsed_alike_beside_any_others():
     model = LanguageIdentifier({"en": ENGLISH.encode(), "de": GERMAN.lower().encode()})
     texts = ["", ENGLISH * 9 + " ", " ... " + GERMAN, "x"]
