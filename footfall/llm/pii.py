@@ -1,59 +1,62 @@
 """Finding and redacting personal data.
 
-Patterns find well-formed email addresses, IP addresses, card and phone numbers. A skip-chain field then
-adds what only the context gives away: names after a title, numbers after a cue, and every distant token
-that repeats or resembles one of these, such as the name in a mailbox or a number without its country code.
+Patterns find well-formed email addresses, IP addresses, card and phone numbers. A skip-chain field over all
+tokens then adds what only the context gives away: names after a title or greeting, numbers after a cue, and every
+distant token that repeats or resembles one of these, such as a surname in capitals or a number without its prefix.
 """
 
+from collections import Counter
 from random import Random
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import offsets_of
-from footfall.llm.pii_examples import labelled_example
+from footfall.llm.pii_examples import EVERYDAY_WORDS, labelled_example
 from footfall.llm.pii_patterns import Span
-from footfall.llm.pii_tokens import LABELS, WORTH_READING, TokenGraph
-from footfall.llm.skip_chain import Graph, SkipChainCrf
-from footfall.llm.tasks import annotate, sample, store, whole_text
-from footfall.plans.workspace import release
+from footfall.llm.pii_tokens import LABELS, Lexicon, TokenGraph
+from footfall.llm.skip_chain import SkipChainCrf
+from footfall.llm.tasks import annotate, lot_number, whole_text
 
-_PASSAGE_CHARS = 300
 _SLICE_BYTES = 1 << 18
+_EXAMPLES_PER_BATCH = 50
 
 
 class PiiDetector:
-    """The patterns together with a trained field."""
+    """The patterns together with a trained field, and the words that it has features for."""
 
-    def __init__(self, field: SkipChainCrf):
-        self.field = field
+    def __init__(self, field: SkipChainCrf, lexicon: Lexicon):
+        self.field, self.lexicon = field, lexicon
 
     @classmethod
-    def fit(cls, docs: DataFrame, examples: int = 800) -> "PiiDetector":
-        """Train on so many examples, set into as many short passages from around the numbers in `docs`."""
-        texts = docs.select(whole_text()).withColumn("at", F.regexp_instr("text", F.lit("[0-9]")))
-        start = F.greatest(F.col("at") - _PASSAGE_CHARS // 2, F.lit(1))
-        passages = texts.where(F.col("at") > 0).select(F.substr("text", start, F.lit(_PASSAGE_CHARS)).alias("text"))
-        passages = store(passages.distinct())
-        chosen = [row.text for row in sample(passages, examples).collect()]
-        release(passages)
-        return cls.from_passages(chosen, examples)
+    def fit(cls, docs: DataFrame, examples: int = 1000, passage_chars: int = 250) -> "PiiDetector":
+        """Train on so many examples, set into as many passages of `passage_chars` from anywhere in `docs`."""
+        lot = lot_number(F.lit(max(docs.count(), 1)), "text")
+        start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1
+        drawn = docs.select(whole_text()).where(lot < 2 * examples)
+        passages = drawn.select(F.substr("text", start, F.lit(passage_chars)).alias("text")).distinct()
+        chosen = passages.orderBy(F.xxhash64("text"), "text").take(examples)
+        return cls.from_passages([row.text for row in chosen], examples)
 
     @classmethod
-    def from_passages(cls, passages: list[str], examples: int = 800) -> "PiiDetector":
-        """Train on so many examples. Where the passages run out, random words take their place."""
-        random, graphs, labels = Random(0), [], []
-        for passage in passages + [""] * (examples - len(passages)):
-            text, spans = labelled_example(passage, random)
-            tokens = TokenGraph(text)
-            graphs.append(tokens.graph)
-            labels += tokens.labels_of(spans)
+    def from_passages(cls, passages: list[str], examples: int = 1000) -> "PiiDetector":
+        """Train on so many examples. Where the passages run out, random words take their place.
+
+        A word that several passages have in lower case is common, which makes it a less likely name.
+        """
+        uses = Counter(word for passage in passages for word in set(passage.split()))
+        common = {word for word, count in uses.items() if count > 1 and word.isalpha() and word.islower()}
+        common.update(EVERYDAY_WORDS)
+        lexicon, random, batches = Lexicon(common), Random(0), []
+        labelled = [labelled_example(own, common, random) for own in passages + [""] * (examples - len(passages))]
+        for first in range(0, len(labelled), _EXAMPLES_PER_BATCH):
+            made = labelled[first : first + _EXAMPLES_PER_BATCH]
+            tokens = TokenGraph([text for text, _ in made], lexicon)
+            spans = [base + added for base, (_, added) in zip(tokens.base, made)]
+            batches.append((tokens.graph, tokens.labels_of(spans)))
         field = SkipChainCrf(len(LABELS))
-        field.fit(Graph.joined(graphs), np.array(labels))
-        return cls(field)
+        field.fit(batches)
+        return cls(field, lexicon)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Add `spans`: each `Span` of personal data in the whole `text`, in order. All pattern matches are among them.
@@ -79,15 +82,8 @@ class PiiDetector:
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text."""
-        found: list[list[Span]] = [[] for _ in range(len(texts))]
-        rows = np.flatnonzero(pc.match_substring_regex(texts, WORTH_READING))
-        if len(rows):
-            graphs = [TokenGraph(text) for text in texts.take(rows).to_pylist()]
-            labels = self.field.marginals(Graph.joined([tokens.graph for tokens in graphs])).argmax(axis=1)
-            cuts = offsets_of([len(tokens.graph.fixed) for tokens in graphs])
-            for row, tokens, own in zip(rows, graphs, np.split(labels, cuts[1:-1])):
-                found[row] = tokens.spans_of(own)
-        return found
+        tokens = TokenGraph(texts.to_pylist(), self.lexicon)
+        return tokens.spans_of(self.field.marginals(tokens.graph).argmax(axis=1))
 
 
 def redacted(text: str, spans: list[Span]) -> str:

@@ -7,29 +7,37 @@ only the context and the skip edges can tell them apart.
 
 import re
 import string
+from collections.abc import Container
 from random import Random
 
 from footfall.llm.pii_patterns import Span, digits_of, luhn_remainder, pattern_spans
-from footfall.llm.pii_tokens import CUES
+from footfall.llm.pii_tokens import CUES, PLAIN_WORDS
 
 # A stretch of text, and its kind if it is personal data.
 Piece = tuple[str, str | None]
 
+# Words that count as common whatever the corpus, so that the field learns what that means even without one.
+EVERYDAY_WORDS = "back best day good house little long may new page small way well will young".split()
+
 _PHONE_LIKE = re.compile(r"\+[0-9][ ().0-9-]{8}")
+_CUE_WORDS = {word for words in CUES.values() for word in words}
+_LISTED_WORDS = {word for words in PLAIN_WORDS.values() for word in words}
 
 
-def labelled_example(passage: str, random: Random) -> tuple[str, list[Span]]:
+def labelled_example(passage: str, common: Container[str], random: Random) -> tuple[str, list[Span]]:
     """`passage` with mentions between its words, and the spans of those that are personal data."""
-    words = passage.split(" ")
+    # Near real personal data there may be more that no pattern finds, which must not be taught as ordinary.
+    words = [word for word in passage.split(" ") if word.lower().strip(".,:") not in _CUE_WORDS]
     if _PHONE_LIKE.search(passage) or any(map(pattern_spans, words)):
-        # Near real personal data there may be more that no pattern finds, which must not be taught as ordinary.
         words = [word for word in words if not digits_of(word)]
-    words += [_letters(random) for _ in range(20)]
+    words += [_letters(random) for _ in range(10)] + random.sample(EVERYDAY_WORDS, 4)
     phrases: list[list[Piece]] = [[(word, None)] for word in words]
-    plain = [word for word in words if word.isascii() and word.isalpha() and word.islower()]
-    for story in random.sample([_titled_name, _mailbox, _phone, _announced_phone, _card, _address, _run, _numbers], 3):
+    plain = [word for word in words if word in common and word not in _LISTED_WORDS and re.fullmatch("[a-z]{3,}", word)]
+    about_names = [_capitals, *random.choices([_titled_name, _addressed_name, _nobody], [2, 1, 1], k=2)]
+    about_numbers = random.sample([_mailbox, _phone, _announced_phone, _card, _address, _run, _numbers], 3)
+    for story in about_names + about_numbers:
         for phrase in story(random, plain):
-            ending = random.choice(["", "", ",", "."])
+            ending = random.choice(["", "", "", ",", ",", ".", ".", random.choice(["'s", *"!?:;"])])
             phrases.insert(random.randrange(len(phrases) + 1), [*phrase, (ending, None)])
 
     text, spans = "", []
@@ -74,23 +82,84 @@ def _announced(random: Random, number: str, kind: str) -> list[list[Piece]]:
     return [[(f"{random.choice([str.title, str.lower])(_letters(random))} {number}", None)]] * random.randint(1, 2)
 
 
+def _name(random: Random, plain: list[str]) -> list[str]:
+    """The words of a name, of which the last is the family's. Now and then that is also a common word."""
+    given, second, family = (_letters(random).title() for _ in range(3))
+    compounds = [f"Mc{family}", f"O'{family}", f"{second}-{family}", family.upper()]
+    family = random.choice([*[family] * 4, *compounds, *[random.choice(plain).title()] * 2])
+    initials = [f"{given[0]}.", f"{given[0]}. {second[0]}.", f"{given[0]}.{second[0]}.", f"{given} {second[0]}."]
+    particle = random.choice(PLAIN_WORDS["particle"])
+    lead = random.choice([*[""] * 6, *[given] * 5, *initials, f"{given} {second}", particle, f"{given} {particle}"])
+    return [*lead.split(), family]
+
+
+def _named(random: Random, plain: list[str], announcement: str, name: list[str]) -> list[list[Piece]]:
+    """An announced name, with repeats of it or of its parts in any case."""
+    parts = [word for word in name if len(word) > 3 and "." not in word] or name[-1:]
+    lowered = [word.lower() for word in parts if word.lower() not in plain]
+    forms = [" ".join(name), *parts * 3, parts[-1].upper(), parts[-1].upper(), parts[-1].title(), *lowered[-1:] * 3]
+    repeats = [[(form, "name")] for form in random.choices(forms, k=random.randrange(4))]
+    nouns = [[(f"{random.choice(PLAIN_WORDS['article'])} {word}", None)] for word in lowered if random.random() < 0.1]
+    return [[(announcement, None), (" ".join(name), "name")], *repeats, *nouns]
+
+
 def _titled_name(random: Random, plain: list[str]) -> list[list[Piece]]:
-    given, family = _letters(random).title(), _letters(random).title()
-    if random.random() < 0.2:
-        return [[(f"{random.choice(CUES['title'])}. {given}", None)], [(given, None)]]
-    title = random.choice([*CUES["title"], *CUES["short title"], *(f"{short}." for short in CUES["short title"])])
-    name = random.choice([family, f"{given} {family}"])
-    repeats = random.choices([name, *name.split()], k=random.randrange(4))
-    return [[(f"{title.title()} ", None), (name, "name")], *([(repeat, "name")] for repeat in repeats)]
+    kind = random.choice(["short title", "short title", "ambiguous title", "title"])
+    title = random.choice(CUES[kind]) + (" " if kind == "title" else random.choice([". ", ". ", ". ", " ", " ", "."]))
+    lead, name = random.choice(["", "", "", "", f"{random.choice(CUES['greeting'])} ", "prof. "]), _name(random, plain)
+    if kind == "short title" and random.random() < 0.15:
+        return _named(random, plain, title.replace(".", "").strip() + random.choice([" ", ". "]), [_letters(random)])
+    if kind != "ambiguous title" and title.endswith(" ") and random.random() < 0.1:
+        return _named(random, plain, (lead + title).upper(), [word.upper() for word in name])
+    return _named(random, plain, (lead + title).title() if lead or random.random() < 0.9 else title, name)
+
+
+def _addressed_name(random: Random, plain: list[str]) -> list[list[Piece]]:
+    """A name after a greeting, under a letter or in a form."""
+    gaps = {"greeting": [" "], "closing": [",\n", ",\n", "\n", ", ", ",\n\n"], "name": [": ", ": ", " is "]}
+    kind = random.choice(list(gaps))
+    cue = random.choice([str.title, str.title, str.lower])(random.choice(CUES[kind]))
+    return _named(random, plain, cue + random.choice(gaps[kind]), _name(random, plain))
+
+
+def _nobody(random: Random, plain: list[str]) -> list[list[Piece]]:
+    """Cues that announce no name."""
+    role, word = random.choice(PLAIN_WORDS["role"]), random.choice([_letters(random), random.choice(plain)])
+    greeting, title, short = (random.choice(CUES[kind]) for kind in ("greeting", "title", "short title"))
+    cue = random.choice(CUES[random.choice(["ambiguous title", "title", "greeting", "closing", "name"])])
+    link, article = random.choice(PLAIN_WORDS["link"]), random.choice(PLAIN_WORDS["article"])
+    phrases = [
+        f"{greeting} {role}".title(),
+        f"{random.choice([greeting, title])} {role}".title(),
+        f"{cue}. {word.title()}",
+        f"{random.choice([cue, cue.title()])} {word}",
+        f"{cue}{random.choice([',', ':', ' is'])} {random.choice([word, role, article.title(), link.title()])}",
+        f"{short.title()}{random.choice(['.', ''])} {random.choice([link, *PLAIN_WORDS['copula']])}",
+        f"{article} {short} {word}",
+        f"{random.choice(CUES['name'])} {word}".title(),
+    ]
+    return [[(phrase, None)] for phrase in [*random.sample(phrases, 5), role.title(), word.title()]]
+
+
+def _capitals(random: Random, plain: list[str]) -> list[list[Piece]]:
+    """Headings, brands and shouting, which look like names but are never announced, amid any punctuation."""
+    phrase, listed = " ".join(_name(random, plain)), sorted(_LISTED_WORDS)
+    forms = random.choices([phrase, phrase, phrase.upper(), phrase.lower()], k=random.randint(1, 3))
+    words = [random.choice(random.choice([plain, listed, [_letters(random)]])) for _ in range(4)]
+    case = random.choice([str.upper, str.title])
+    marks = ("".join(random.choices('..,,!!?*"-#\n', k=random.randrange(4))) for _ in words)
+    noisy = " ".join(case(word) + mark for word, mark in zip(words, marks))
+    return [[(form, None)] for form in [*forms, *[noisy] * random.randint(1, 3), *random.sample(listed, 2)]]
 
 
 def _mailbox(random: Random, plain: list[str]) -> list[list[Piece]]:
     is_common = random.random() < 0.3
-    first, second = random.choice(plain) if is_common else _letters(random), _letters(random)
+    common = random.choice(random.choice([plain, plain, PLAIN_WORDS["role"], ["and", "for", "the", "und"]]))
+    first, second = common if is_common else _letters(random), _letters(random)
     mailbox = _filled(random, f"{first}.{second}", f"{first}_{second}", f"{first}.##", f"{first}##")
     name = f"{first} {second}" if second in mailbox and not is_common and random.random() < 0.5 else first
     mentions = [(mailbox, "email"), (name.title(), None if is_common else "name")]
-    return _echo(random, f"{mailbox}@{_letters(random)}.example", mentions)
+    return _echo(random, f"{mailbox}@{_letters(random)}.example", mentions + [(first, None)] * is_common)
 
 
 def _phone(random: Random, plain: list[str]) -> list[list[Piece]]:

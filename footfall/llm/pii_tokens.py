@@ -1,155 +1,290 @@
-"""A text as the graph that the skip-chain field labels.
+"""Whole texts as the graph that the skip-chain field labels.
 
-Only tokens that could be personal data become variables: those with a digit, capitalised words after a
-title, and tokens that resemble one of these or a pattern match. All others are fixed as ordinary, and
-act through their neighbours' features.
+Every token is a variable. Its letter case, its shape and the words around it are only features, computed
+for all tokens of many texts at once. Neighbouring tokens are chained, and all tokens of a text that have the
+same key, such as one word in any case, are joined by skip edges to the one most likely to be announced.
 """
 
 import re
-import zlib
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Iterable, Sequence
+from functools import cache
 
 import numpy as np
 
+from footfall.llm.arrays import offsets_of, owners, ranges, run_offsets
 from footfall.llm.pii_patterns import KINDS, Span, digits_of, pattern_spans
-from footfall.llm.skip_chain import CHAIN, FEATURE_BUCKETS, FREE, SAME, SIMILAR, Graph
+from footfall.llm.skip_chain import CHAIN, FEATURE_BUCKETS, FREE, LOWERED, SAME, SIMILAR, Graph
+from footfall.llm.words import BASES, KarpRabin, mix
 
 LABELS = ("ordinary", *KINDS)
 
 # Words that announce personal data, in English, German, French and Spanish.
 CUES = {
-    "short title": ("mr", "mrs", "ms", "dr", "prof", "mme", "sr", "sra"),
-    "title": ("dear", "herr", "frau", "monsieur", "madame", "señor", "señora"),
-    "phone": ("call", "phone", "mobile", "fax", "tel", "telefon", "téléphone", "teléfono"),
-    "card": ("card", "visa", "mastercard", "karte", "carte", "tarjeta"),
+    "short title": "mr mrs dr prof mme mlle sra srta".split(),
+    "ambiguous title": "ms sr".split(),
+    "title": "miss doctor professor herr herrn frau monsieur madame señor señora".split(),
+    "greeting": "dear hi hello liebe lieber hallo cher chère bonjour estimado estimada hola".split(),
+    "closing": "regards sincerely cheers signed grüße grüßen cordialement atentamente saludos".split(),
+    "name": "name surname contact author nom nombre".split(),
+    "phone": "call phone telephone mobile fax tel telefon téléphone teléfono".split(),
+    "card": "card visa mastercard karte carte tarjeta".split(),
 }
-_TITLES = {*CUES["short title"], *CUES["title"]}
-_CUE_OF = {word: cue for cue, words in CUES.items() for word in words}
-# A text without a match of this has neither a pattern match nor a variable.
-WORTH_READING = rf"[0-9@]|(?i:{'|'.join(sorted(_TITLES))})\.? [^a-z]"
+# Words of the same languages that stand where a name could, or before a common noun, or between other words.
+PLAIN_WORDS = {
+    "role": (
+        "customer customers client user reader readers member members friend friends colleague colleagues guest "
+        "team all everyone sir madam editor manager parents students support world us "
+        "kunde kundin kunden kollegen freunde leser ami amis collègues cliente amigo amigos"
+    ).split(),
+    "article": "the a an my your this der die das ein eine le la les un une el los las una".split(),
+    "particle": "van von de del di".split(),
+    "link": "and or to of in on at for with i we und oder et ou y o".split(),
+    "copula": "is ist est es".split(),
+}
+
+# Bits that describe the characters of a token.
+_UPPER, _LOWER, _UNCASED, _DIGIT, _DASH, _DOT = (1 << bit for bit in range(6))
+_WORD = _UPPER | _LOWER | _UNCASED | _DIGIT
+_BITS_OF = {"A": _UPPER, "a": _LOWER, "x": _UNCASED, "0": _DIGIT, "-'": _DASH, "._@%+": _DOT}
+_BITS = bytes(sum(bit for chars, bit in _BITS_OF.items() if chr(byte) in chars) for byte in range(256))
+# Characters beyond this code point are described like the one at it, an ideograph.
+_LAST_DESCRIBED = 0x20000
+_KEY_DIGITS = 7
+_CUE_REACH = 3
+
+
+class Tokens:
+    """The tokens of several texts: runs of letters and digits, with single marks such as `'`, `-` or `.` inside.
+
+    `starts` and `ends` place them in `text`, which holds all texts from their `origins` on. Similar tokens
+    share one of the `keys`: a long number's is its last seven digits, and any other's all but its case.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        self.text = "\n".join(["", *texts, "\n"])
+        self.origins = offsets_of([len(text) + 1 for text in texts]) + 1
+        codes = np.frombuffer(self.text.encode("utf-32-le"), np.int32)
+        self.classes, to_folded = (table.take(codes, mode="clip") for table in _character_tables())
+        folded = codes + to_folded
+        bits = _token_bits(self.classes, folded)
+        self.starts, self.ends = (np.flatnonzero((bits[1:] > 0) != (bits[:-1] > 0)) + 1).reshape(-1, 2).T.copy()
+        self.offsets = self.starts.searchsorted(self.origins)
+
+        self.first = bits[self.starts]
+        bits[self.starts] = 0
+        self.rest = np.bitwise_or.reduceat(bits, self.starts)
+        self.keys = KarpRabin(folded.astype(np.uint64)).of(self.starts, self.ends - self.starts)
+
+        digits = np.flatnonzero(self.classes == ord("0"))
+        self.n_digits = np.bincount(self.starts.searchsorted(digits, "right") - 1, minlength=len(self.starts))
+        long = np.flatnonzero(self.n_digits >= _KEY_DIGITS)
+        last_digits = self.n_digits.cumsum()[long] - _KEY_DIGITS
+        self.keys[long] = KarpRabin(codes[digits].astype(np.uint64)).of(last_digits, _KEY_DIGITS)
 
-_TOKEN = re.compile(r"\+?\w(?:[\w.@%+-]*\w)?")
-_JOINING_GAP = re.compile(r"\)? ?\(?")
-_FEATURES_PER_TOKEN = 11
+    def shapes(self, chosen: np.ndarray) -> np.ndarray:
+        """Hashes of some tokens written with 0 for each digit, and one A or a for each run of letters."""
+        lengths = self.ends[chosen] - self.starts[chosen]
+        places = ranges(self.starts[chosen], lengths)
+        classes = self.classes[places]
+        kept = (classes != self.classes[places - 1]) | (classes == ord("0"))
+        cuts = offsets_of(kept)[offsets_of(lengths)]
+        return KarpRabin(classes[kept].astype(np.uint64)).of(cuts[:-1], np.diff(cuts))
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the value of the one before it in its text, or 0."""
+        shifted = np.insert(values, 0, 0)
+        shifted[self.offsets] = 0
+        return shifted[:-1]
+
+    def after(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the value of the one after it in its text, or 0."""
+        shifted = np.insert(values, len(values), 0)
+        shifted[self.offsets] = 0
+        return shifted[1:]
+
+
+class Lexicon:
+    """The kinds of words that the field has features for: the `CUES`, the `PLAIN_WORDS` and some `common` words."""
+
+    def __init__(self, common: Iterable[str] = ()):
+        lists = [*CUES.values(), *PLAIN_WORDS.values(), list(common)]
+        kinds = np.repeat(np.arange(1, len(lists) + 1, dtype=np.uint8), list(map(len, lists)))
+        tokens = Tokens([word for words in lists for word in words])
+        self._keys, firsts = np.unique(tokens.keys, return_index=True)
+        self._kinds = kinds[owners(tokens.offsets)[firsts]]
+
+    def kinds(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the first list that has each key, from 1, or else 0."""
+        places = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
+        return self._kinds[places] * (self._keys[places] == keys)
 
 
 class TokenGraph:
-    """A text's pattern matches in `base`, and the `graph` of its variable tokens."""
-
-    def __init__(self, text: str):
-        self.base = pattern_spans(text)
-        self._text = text
-        tokens = list(_TOKEN.finditer(text))
-        self._words = [token[0] for token in tokens]
-        self._starts = [token.start() for token in tokens]
-        self._ends = [token.end() for token in tokens]
-        self._vocabulary = set(self._words)
-
-        fixed = self._labelled(self.base)
-        # Each key is led by its most telling token, to which its other tokens get their skip edges.
-        leaders: dict[str, int] = {}
-        for span in self.base:
-            for at in self._within(span)[:1]:
-                for key in _match_keys(span.kind, text[span.start : span.end]):
-                    leaders.setdefault(key, at)
-        marked = [at for at, word in enumerate(self._words) if word.istitle() or not word.isalpha()]
-        for at in marked:
-            if digits_of(self._words[at]) or self._follows_title(at):
-                leaders.setdefault(_key(self._words[at]), at)
-        self._variables = sorted({*fixed, *(at for at in marked if _key(self._words[at]) in leaders)})
-
-        self.graph = Graph(
-            np.array([self._features(at) for at in self._variables], np.int32).reshape(-1, _FEATURES_PER_TOKEN),
-            np.array([fixed.get(at, FREE) for at in self._variables], np.int32),
-            np.array(self._edges(leaders), np.int64).reshape(-1, 3),
-        )
-
-    def labels_of(self, spans: Sequence[Span]) -> list[int]:
-        """The label of each variable, if `spans` and the pattern matches are all the personal data there is."""
-        labelled = self._labelled([*self.base, *spans])
-        return [labelled.get(at, 0) for at in self._variables]
-
-    def spans_of(self, labels: Sequence[int]) -> list[Span]:
-        """The pattern matches, and a span for each run of other variables with the same label, in order."""
-        added, previous = [], None
-        for at, label, fixed in zip(self._variables, labels, self.graph.fixed, strict=True):
-            if label and fixed == FREE:
-                continues = previous == (at - 1, label) and _JOINING_GAP.fullmatch(self._gap(at))
-                start = added.pop().start if continues else self._starts[at]
-                if self._text[start - 1 : start] == "(" and self._gap(at).startswith(")"):
-                    start -= 1
-                added.append(Span(LABELS[label], start, self._ends[at], base=False))
-                previous = at, label
-        return sorted(self.base + added, key=Span.order)
-
-    def _within(self, span: Span) -> range:
-        return range(bisect_right(self._ends, span.start), bisect_left(self._starts, span.end))
-
-    def _labelled(self, spans: Sequence[Span]) -> dict[int, int]:
-        return {at: LABELS.index(span.kind) for span in reversed(spans) for at in self._within(span)}
-
-    def _word(self, at: int) -> str:
-        return self._words[at] if 0 <= at < len(self._words) else ""
-
-    def _gap(self, at: int) -> str:
-        """What lies between a token and the one before."""
-        return self._text[self._ends[at - 1] : self._starts[at]] if 0 < at < len(self._words) else "\n"
-
-    def _follows_title(self, at: int) -> bool:
-        """Whether a token is one of the first two capitalised words after a title."""
-        firsts = (at, at - 1) if self._gap(at) == " " and self._word(at - 1).istitle() else (at,)
-        titled = any(self._word(first - 1).lower() in _TITLES and self._gap(first) in (" ", ". ") for first in firsts)
-        return titled and self._word(at).istitle()
-
-    def _edges(self, leaders: dict[str, int]) -> list[tuple[int, int, int]]:
-        node_of = {at: node for node, at in enumerate(self._variables)}
-        edges = []
-        for at, node in node_of.items():
-            if at - 1 in node_of and _JOINING_GAP.fullmatch(self._gap(at)):
-                edges.append((node - 1, node, CHAIN))
-            if (leader := leaders.get(_key(self._words[at]), at)) != at:
-                edges.append((node_of[leader], node, SAME if self._words[leader] == self._words[at] else SIMILAR))
-        return edges
-
-    def _features(self, at: int) -> list[int]:
-        word, gap = self._words[at], self._gap(at)[:3]
-        before, shape, after = (_shape(self._word(near)) for near in (at - 1, at, at + 1))
-        earlier_cue, cue = (_CUE_OF.get(self._word(near).lower()) for near in (at - 2, at - 1))
-        kind = "word" if word.isalpha() else "other"
-        features = [
-            kind,
-            shape,
+    """The pattern matches of each of several texts in `base`, and the `graph` of all their tokens."""
+
+    def __init__(self, texts: Sequence[str], lexicon: Lexicon):
+        self._tokens = tokens = Tokens(texts)
+        digits = np.diff(offsets_of(tokens.n_digits)[tokens.offsets])
+        self.base = [pattern_spans(text) if count or "@" in text else [] for text, count in zip(texts, digits)]
+        self._kinds = lexicon.kinds(tokens.keys)
+        self._forms = tokens.first.astype(np.uint16) << 8 | tokens.rest
+        self._is_lower = (tokens.first | tokens.rest) == _LOWER
+
+        since = tokens.before(tokens.ends)
+        gaps = _gap(tokens.classes[since], tokens.classes[tokens.starts - 1], np.minimum(tokens.starts - since, 3))
+        self._gaps = np.where(since > 0, gaps, _gap(ord("\n"), ord("\n"), 1))
+        is_initial = (tokens.first == _UPPER) & ((tokens.rest == 0) | (tokens.rest == _UPPER | _DOT))
+        self._chained = self._follows(" ", "(", ")", " (", ") ") | (self._follows(". ") & tokens.before(is_initial))
+
+        fixed = self.labels_of(self.base, FREE)
+        nearness = self._nearness(fixed != FREE)
+        leaders, also_lower = self._leaders(nearness)
+        unlike = np.where(self._is_lower, LOWERED, SIMILAR)
+        skips = np.where(self._forms == self._forms[leaders], SAME, unlike) * (leaders != np.arange(len(leaders)))
+        chained, led = np.flatnonzero(self._chained), np.flatnonzero(skips)
+        edges = np.hstack([[chained - 1, chained, np.full(len(chained), CHAIN)], [leaders[led], led, skips[led]]])
+        self.graph = Graph(self._features(skips, nearness[leaders], also_lower), fixed, edges.T)
+
+    def labels_of(self, spans: Sequence[Sequence[Span]], default: int = 0) -> np.ndarray:
+        """The label of each token, by the first of its text's `spans` that touches it."""
+        labels = np.full(len(self._tokens.starts), default, np.int8)
+        for origin, own in zip(self._tokens.origins, spans):
+            for span in reversed(own):
+                labels[self._within(origin, span)] = LABELS.index(span.kind)
+        return labels
+
+    def spans_of(self, labels: np.ndarray) -> list[list[Span]]:
+        """Per text, in order: its pattern matches, and a span for each chain of other tokens with one label."""
+        tokens, labels = self._tokens, labels * (self.graph.fixed == FREE)
+        continues = self._chained & (labels == tokens.before(labels))
+        firsts, lasts = (np.flatnonzero((labels > 0) & ~goes_on) for goes_on in (continues, tokens.after(continues)))
+        found = [list(spans) for spans in self.base]
+        for row, first, last in zip(tokens.offsets.searchsorted(firsts, "right") - 1, firsts, lasts):
+            start, end = tokens.starts[first], tokens.ends[last]
+            start -= first < last and tokens.text[start - 1] + tokens.text[tokens.ends[first]] == "()"
+            origin = tokens.origins[row]
+            found[row].append(Span(LABELS[labels[first]], int(start - origin), int(end - origin), base=False))
+        return [sorted(spans, key=Span.order) for spans in found]
+
+    def _within(self, origin: int, span: Span) -> slice:
+        first = self._tokens.ends.searchsorted(origin + span.start, "right")
+        return slice(first, self._tokens.starts.searchsorted(origin + span.end))
+
+    def _follows(self, *gaps: str) -> np.ndarray:
+        return np.logical_or.reduce([self._gaps == _gap(ord(gap[0]), ord(gap[-1]), len(gap)) for gap in gaps])
+
+    def _nearness(self, is_fixed: np.ndarray) -> np.ndarray:
+        """How closely each token follows a cue, from 0 for not at all. A pattern match is nearest."""
+        nearness, is_after_cue = is_fixed * (_CUE_REACH + 1), (self._kinds > 0) & (self._kinds <= len(CUES))
+        for closeness in range(_CUE_REACH, 0, -1):
+            is_after_cue = self._tokens.before(is_after_cue)
+            nearness = np.maximum(nearness, is_after_cue * closeness)
+        return nearness
+
+    def _leaders(self, nearness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the leader of its key in its text, and whether that key also occurs in lower case.
+
+        A pattern match leads the keys of its parts. Any other is led by the token nearest after a cue.
+        """
+        tokens, count = self._tokens, len(nearness)
+        matches = [
+            (part, self._within(origin, span).start)
+            for origin, spans in zip(tokens.origins, self.base)
+            for span in spans
+            for part in _parts(span.kind, tokens.text[origin + span.start : origin + span.end])
+        ]
+        parts = Tokens([part for part, _ in matches])
+        holders = np.append(np.arange(count), np.array([at for _, at in matches], np.int64)[owners(parts.offsets)])
+        keys = np.append(tokens.keys, parts.keys) + owners(tokens.offsets)[holders].view(np.uint64) * BASES[0]
+
+        order = keys.argsort()
+        runs, holders = run_offsets(keys[order]), holders[order]
+        group = np.empty(len(order), np.int64)
+        group[order] = owners(runs)
+        leaders = np.minimum.reduceat(holders - nearness[holders] * count, runs[:-1]) % max(count, 1)
+        also_lower = np.logical_or.reduceat(self._is_lower[holders], runs[:-1])
+        return leaders[group[:count]], also_lower[group[:count]]
+
+    def _features(self, skips: np.ndarray, leader_nearness: np.ndarray, also_lower: np.ndarray) -> np.ndarray:
+        tokens, form, kind, gap = self._tokens, self._forms, self._kinds, self._gaps
+        numbers = np.flatnonzero(tokens.n_digits)
+        shape, on_its_own = form.astype(np.uint64), np.zeros(len(form), np.uint8)
+        shape[numbers] = tokens.shapes(numbers)
+        for at in np.flatnonzero((tokens.n_digits >= 4) & (tokens.ends - tokens.starts >= 7)):
+            for span in pattern_spans(tokens.text[tokens.starts[at] : tokens.ends[at]]):
+                on_its_own[at] |= 1 << KINDS.index(span.kind)
+
+        case, cue, before = tokens.first, tokens.before(kind), tokens.before(tokens.first)
+        templates = [
+            (case,),
+            (shape,),
             (shape, gap),
-            (shape, self._gap(at + 1)[:3]),
-            (before, shape),
-            (shape, after),
-            (cue, gap, kind),
-            (cue, len(digits_of(word))),
-            (earlier_cue, self._gap(at - 1)[:3], before, gap, kind),
-            (word.istitle() and word.lower() in self._vocabulary, word.lower() in _CUE_OF),
-            sorted({span.kind for span in pattern_spans(word)}),
+            (shape, tokens.classes[tokens.ends]),
+            (tokens.before(shape), self._chained, shape),
+            (shape, tokens.after(self._chained), tokens.after(shape)),
+            (before, gap, case),
+            (skips > 0, before, self._chained, kind, case),
+            (kind, case),
+            (case, also_lower),
+            (skips, leader_nearness > 0),
+            (skips, leader_nearness, kind, case),
+            (cue, case),
+            (cue, gap, case),
+            (cue, before, case),
+            (cue, np.minimum(tokens.n_digits, 20)),
+            (tokens.before(cue), tokens.before(gap), before, self._chained, case),
+            (tokens.before(cue), cue, case),
+            (on_its_own,),
         ]
-        return [zlib.crc32(f"{number} {value}".encode()) % FEATURE_BUCKETS for number, value in enumerate(features)]
+        features = np.empty((len(templates), len(form)), np.int32)
+        for number, values in enumerate(templates):
+            code = np.full(len(form), number + 1, np.uint64)
+            for value in values:
+                code *= BASES[1]
+                code += value.astype(np.uint64, copy=False)
+            features[number] = mix(code) & (FEATURE_BUCKETS - 1)
+        return features.T
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    """By code point: the character that stands for its class, and the distance to its lower case."""
+
+    def described(char: str) -> str:
+        if char.isdigit():
+            return "0"
+        if char.isalpha() or unicodedata.category(char).startswith("M"):
+            return "A" if char.isupper() else "a" if char.islower() or not char.isalpha() else "x"
+        if char.isspace():
+            return "\n" if char in "\n\r" else " "
+        return char if char.isascii() else "'" if char == "’" else "?"
+
+    chars = [chr(code) for code in range(_LAST_DESCRIBED + 1)]
+    classes = np.frombuffer("".join(map(described, chars)).encode(), np.uint8)
+    return classes, np.array([ord(char.lower()[0]) - ord(char) for char in chars], np.int32)
 
 
-def _shape(word: str) -> str:
-    """A token with 0 for each digit, and one A or a for each run of capital or small letters."""
-    if len(word) > 24:
-        return "long"
-    classes = ("0" if char.isdigit() else "A" if char.isupper() else "a" if char.isalpha() else char for char in word)
-    return re.sub(r"([Aa])\1+", r"\1", "".join(classes))
+def _token_bits(classes: np.ndarray, folded: np.ndarray) -> np.ndarray:
+    """The bit of each character within a token, else 0. A possessive and a full stop before a capital end one."""
+    bits = np.frombuffer(classes.tobytes().translate(_BITS), np.uint8).copy()
+    marks = np.flatnonzero(bits > _WORD)
+    mark, left, right = classes[marks], bits[marks - 1] & _WORD, bits[marks + 1] & _WORD
+    possessive = (mark == ord("'")) & (folded[marks + 1] == ord("s")) & (bits[marks + 2] & _WORD == 0)
+    full_stop = (mark == ord(".")) & (left == _LOWER) & (right == _UPPER)
+    inside = ((left > 0) & (right > 0) & ~possessive & ~full_stop) | ((mark == ord("+")) & (right == _DIGIT))
+    bits[marks[~inside]] = 0
+    return bits
 
 
-def _key(word: str) -> str:
-    """What similar tokens share: of a long number the last seven digits, however grouped; else all but the case."""
-    digits = digits_of(word)
-    return digits[-7:] if len(digits) >= 7 else word.casefold()
+def _gap(first: np.ndarray | int, last: np.ndarray | int, length: np.ndarray | int) -> np.ndarray | int:
+    """A number for what lies between two tokens, from the classes at its ends and its length."""
+    return (length * 256 + first) * 256 + last
 
 
-def _match_keys(kind: str, match: str) -> list[str]:
-    """The keys under which parts of a pattern match may come up again."""
+def _parts(kind: str, match: str) -> list[str]:
+    """The parts of a pattern match that may come up again on their own."""
     if kind == "email":
-        mailbox = match.partition("@")[0]
-        return [_key(mailbox), *re.findall(r"[a-z]{3,}", mailbox.lower())]
-    return [_key(match), digits_of(match)[-4:]] if kind == "card" else [_key(match)]
+        mailbox = match.partition("@")[0].lower()
+        return [mailbox, *re.findall(r"[a-z]{3,}", mailbox)]
+    return [digits_of(match), digits_of(match)[-4:]] if kind == "card" else [digits_of(match)]

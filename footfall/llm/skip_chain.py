@@ -1,21 +1,30 @@
-"""A skip-chain conditional random field (Sutton and McCallum, 2004), solved by loopy belief propagation."""
+"""A skip-chain conditional random field (Sutton and McCallum, 2004), solved by loopy belief propagation.
 
-from dataclasses import dataclass
+Every message is computed once, and then again whenever its source has learned something new (Elidan, McGraw
+and Koller, 2006). Plain prose therefore settles in one sweep, and later sweeps cost only the doubtful places.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from footfall.llm.arrays import offsets_of
-from footfall.llm.learning import Adam, softmax
+from footfall.llm.learning import Adam
 
-FEATURE_BUCKETS = 1 << 15
+FEATURE_BUCKETS = 1 << 18
 FREE = -1
-# An edge joins neighbouring tokens, or distant ones that are the same or similar.
-CHAIN, SAME, SIMILAR = EDGE_KINDS = range(3)
+# An edge joins neighbouring tokens, or distant ones that are the same, similar, or the same in lower case.
+CHAIN, SAME, SIMILAR, LOWERED = EDGE_KINDS = range(4)
 
-_SWEEPS = 8
-_DAMPING = 0.2
+_SWEEPS = 10
+# A message that would change by less than this, as a logarithm, has settled.
+_TOLERANCE = 0.02
 _EXCLUDED = -50.0
-_DECAY = 0.05
+_DECAY = 0.01
+_RATES = (0.12, 0.1, 0.05, 0.02)
+_EPOCHS_PER_RATE = 2
+# A single potential has to outweigh all features of a token, so it moves faster and decays less than each.
+_POTENTIAL_PACE = 3
 
 
 @dataclass(frozen=True)
@@ -26,63 +35,100 @@ class Graph:
     fixed: np.ndarray
     edges: np.ndarray
 
-    @classmethod
-    def joined(cls, graphs: list["Graph"]) -> "Graph":
-        """Several graphs as one, so that each sweep serves them all."""
-        firsts = offsets_of([len(graph.fixed) for graph in graphs])
-        return cls(
-            np.concatenate([graph.features for graph in graphs]),
-            np.concatenate([graph.fixed for graph in graphs]),
-            np.concatenate([graph.edges + [first, first, 0] for graph, first in zip(graphs, firsts)]),
-        )
-
 
 class SkipChainCrf:
     """Weights for each feature and label, and for each kind of edge one table of potentials that all share."""
 
     def __init__(self, label_count: int):
-        self.weights = np.zeros((FEATURE_BUCKETS, label_count))
-        self.potentials = np.zeros((len(EDGE_KINDS), label_count, label_count))
+        self.weights = np.zeros((FEATURE_BUCKETS, label_count), np.float32)
+        self.potentials = np.zeros((len(EDGE_KINDS), label_count, label_count), np.float32)
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label, by column, for each token."""
-        return softmax(self._propagate(graph)[0])
-
-    def fit(self, graph: Graph, labels: np.ndarray, steps: int = 60) -> None:
-        """Maximise the conditional likelihood of `labels`, taking the expected counts from the beliefs."""
-        truth = np.eye(self.weights.shape[1])[labels]
-        first, second, kinds = graph.edges.T
-        true_pairs = truth[first, :, None] * truth[second, None, :]
-        optimiser = Adam([self.weights, self.potentials], rate=0.25)
-        for _ in range(steps):
-            beliefs, cavities = self._propagate(graph)
-            of_weights = _DECAY * self.weights
-            np.add.at(of_weights, graph.features, (softmax(beliefs) - truth)[:, None, :])
-            joint = cavities[: len(kinds), :, None] + cavities[len(kinds) :, None, :] + self.potentials[kinds]
-            errors = softmax(joint.reshape(len(kinds), -1)).reshape(joint.shape) - true_pairs
-            of_potentials = np.stack([errors[kinds == kind].sum(axis=0) for kind in EDGE_KINDS])
-            optimiser.step([of_weights, of_potentials + _DECAY * self.potentials])
-
-    def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-        """The log beliefs of the tokens, and per direction of each edge its source's belief without that edge."""
-        labels = np.arange(self.weights.shape[1])
-        fixed = graph.fixed[:, None]
-        own = np.where(fixed == FREE, self.weights[graph.features].sum(axis=1), (labels != fixed) * _EXCLUDED)
-
-        first, second, kinds = graph.edges.T
-        sources, targets = np.concatenate([first, second]), np.concatenate([second, first])
-        tables = np.exp(np.concatenate([self.potentials, self.potentials.transpose(0, 2, 1)]))
-        table_of = np.concatenate([kinds, kinds + len(EDGE_KINDS)])
-        users = [np.flatnonzero(table_of == table) for table in range(len(tables))]
-        # Repeats of a token are not independent evidence, so the messages over its skip edges are averaged.
-        skips = np.tile(kinds != CHAIN, 2)
-        shares = 1 / np.where(skips, np.bincount(targets[skips], minlength=len(own))[targets], 1)[:, None]
-
-        beliefs, messages = own, np.zeros((len(sources), len(labels)))
-        for _ in range(_SWEEPS):
-            sent = softmax(beliefs[sources] - np.roll(messages, len(kinds), axis=0))
-            for table, rows in zip(tables, users):
-                sent[rows] = sent[rows] @ table
-            messages = _DAMPING * messages + (1 - _DAMPING) * shares * np.log(sent)
-            beliefs = own + np.column_stack([np.bincount(targets, column, len(own)) for column in messages.T])
-        return beliefs, beliefs[sources] - np.roll(messages, len(kinds), axis=0)
+        return _normalised(self._propagate(graph, self.weights)[0]).T
+
+    def fit(self, batches: Sequence[tuple[Graph, np.ndarray]]) -> None:
+        """Maximise the conditional likelihood of the graphs' labels, taking the expected counts from the beliefs."""
+        used = np.unique(np.concatenate([np.unique(graph.features) for graph, _ in batches]))
+        batches = [(replace(graph, features=used.searchsorted(graph.features)), labels) for graph, labels in batches]
+        weights = self.weights[used]
+        for rate in _RATES:
+            optimisers = Adam([weights], rate), Adam([self.potentials], rate * _POTENTIAL_PACE)
+            for graph, labels in batches * _EPOCHS_PER_RATE:
+                for optimiser, gradient in zip(optimisers, self._gradients(graph, labels, weights)):
+                    optimiser.step([gradient])
+        self.weights[used] = weights
+
+    def _gradients(self, graph: Graph, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        beliefs, routes = self._propagate(graph, weights)
+        truth = np.eye(len(beliefs), dtype=np.float32)[:, labels]
+        errors = np.repeat(_normalised(beliefs) - truth, graph.features.shape[1], axis=1)
+        buckets = graph.features.ravel()
+        of_weights = np.column_stack([np.bincount(buckets, row, len(weights)) for row in errors])
+        of_potentials = []
+        for forth, back in zip(routes[::2], routes[1::2]):
+            first, second = forth.cavities(beliefs, back), back.cavities(beliefs, forth)
+            totals = (first * (forth.table @ second)).sum(axis=0)
+            observed = truth[:, forth.sources] @ truth[:, forth.targets].T
+            of_potentials.append(forth.table * (first / totals @ second.T) - observed)
+        return [of_weights + _DECAY * weights, np.stack(of_potentials) + _DECAY / _POTENTIAL_PACE**2 * self.potentials]
+
+    def _propagate(self, graph: Graph, weights: np.ndarray) -> tuple[np.ndarray, list["_Route"]]:
+        """The log beliefs by label and token, and the messages of each kind of edge, forth and back."""
+        beliefs = np.ascontiguousarray(sum(weights.take(column, axis=0) for column in graph.features.T).T)
+        fixed = np.flatnonzero(graph.fixed != FREE)
+        beliefs[:, fixed] = _EXCLUDED
+        beliefs[graph.fixed[fixed], fixed] = 0
+
+        routes = self._routes(graph)
+        received = np.stack([np.bincount(route.targets, route.shares, len(graph.fixed)) for route in routes])
+        beliefs += np.log([route.table[0] for route in routes]).T @ received.astype(np.float32)
+        changed_at, last_change = np.zeros(len(graph.fixed), np.int16), 0
+        for step in range(_SWEEPS * len(routes)):
+            route, back = routes[step % len(routes)], routes[step % len(routes) ^ 1]
+            stale = np.flatnonzero(changed_at.take(route.sources) > step - len(routes))
+            if len(stale) and len(changed := route.send(beliefs, back, stale)):
+                changed_at[changed] = last_change = step
+            elif step - last_change >= len(routes):
+                break
+        return beliefs, routes
+
+    def _routes(self, graph: Graph) -> list["_Route"]:
+        """Repeats of a token are not independent evidence, so the messages over its skip edges are averaged."""
+        *ends, kinds = graph.edges.T
+        routes = []
+        for kind, table in enumerate(np.exp(self.potentials)):
+            first, second = (end.compress(kinds == kind) for end in ends)
+            for sources, targets, directed in ((first, second, table), (second, first, table.T)):
+                shares = np.ones(len(targets)) if kind == CHAIN else 1 / np.bincount(targets)[targets]
+                routes.append(_Route(sources, targets, directed, shares.astype(np.float32)))
+        return routes
+
+
+class _Route:
+    """The log messages over all edges of one kind in one direction. At first every source claims label 0."""
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray, table: np.ndarray, shares: np.ndarray):
+        self.sources, self.targets, self.table, self.shares = sources, targets, table, shares
+        self.messages = np.log(table[0])[:, None] * shares
+
+    def cavities(self, beliefs: np.ndarray, back: "_Route", edges: np.ndarray | None = None) -> np.ndarray:
+        """What the sources of some edges believe, but for what came back over them."""
+        edges = np.arange(len(self.sources)) if edges is None else edges
+        return _normalised(beliefs.take(self.sources[edges], axis=1) - back.messages.take(edges, axis=1))
+
+    def send(self, beliefs: np.ndarray, back: "_Route", edges: np.ndarray) -> np.ndarray:
+        """Renew the messages over some edges, and return the tokens whose `beliefs` that changed."""
+        sent = np.log(self.table.T @ self.cavities(beliefs, back, edges)) * self.shares[edges]
+        changes = sent - self.messages.take(edges, axis=1)
+        unsettled = np.flatnonzero(np.abs(changes).max(axis=0) > _TOLERANCE * self.shares[edges])
+        self.messages[:, edges[unsettled]] = sent[:, unsettled]
+        targets = self.targets[edges[unsettled]]
+        for row, change in zip(beliefs, changes.take(unsettled, axis=1)):
+            np.add.at(row, targets, change)
+        return targets
+
+
+def _normalised(logarithms: np.ndarray) -> np.ndarray:
+    weights = np.exp(np.maximum(logarithms - logarithms.max(axis=0), _EXCLUDED))
+    return weights / weights.sum(axis=0)

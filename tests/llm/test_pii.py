@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 
 from footfall.llm.pii import PiiDetector, redacted
 from footfall.llm.pii_patterns import KINDS, pattern_spans
-from footfall.llm.skip_chain import CHAIN, FREE, SAME, Graph, SkipChainCrf
+from footfall.llm.pii_tokens import Lexicon, TokenGraph
+from footfall.llm.skip_chain import CHAIN, FREE, SAME, SIMILAR, Graph, SkipChainCrf
+from tests.llm import letters
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
 
 FRAGMENTS = [*"@@..+- ()a_é🙂0", "a.b", "1.2.3", "255", "256", "007", "4111 1111 1111 1111", "+1 555", "123456"]
@@ -69,6 +71,50 @@ def test_message_passing_is_exact_on_a_tree():
     assert found == pytest.approx(exact / exact.sum(axis=1, keepdims=True), abs=2e-3)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_message_passing_is_close_to_enumeration_on_a_graph_with_loops(seed):
+    random, field = np.random.default_rng(seed), SkipChainCrf(3)
+    field.weights[:6] = random.normal(size=(6, 3))
+    field.potentials[:] = np.eye(3) * 0.8 + random.normal(size=field.potentials.shape) * 0.2
+    edges = [*((at, at + 1, CHAIN) for at in range(5)), (0, 4, SAME), (1, 5, SIMILAR)]
+    exact = np.zeros((6, 3))
+    for labels in product(range(3), repeat=6):
+        pairs = sum(field.potentials[kind, labels[a], labels[b]] for a, b, kind in edges)
+        exact[range(6), labels] += np.exp(field.weights[range(6), labels].sum() + pairs)
+    exact /= exact.sum(axis=1, keepdims=True)
+    loopy, chain_only = (Graph(np.arange(6)[:, None], np.full(6, FREE), np.array(some)) for some in (edges, edges[:5]))
+    error, error_without_skips = (np.abs(field.marginals(graph) - exact).max() for graph in (loopy, chain_only))
+    # Around a loop some evidence is counted twice, so the beliefs are not exact.
+    assert error < min(0.04, error_without_skips / 2)
+
+
+def test_every_token_is_a_variable_and_words_are_joined_whatever_their_case():
+    graph = TokenGraph(["so O'Brien's o'brien, or O'BRIEN", "", "so 汉字"], Lexicon()).graph
+    assert graph.fixed.tolist() == [FREE] * 8
+    assert [(a, b) for a, b, kind in graph.edges.tolist() if kind != CHAIN] == [(1, 3), (1, 5)]
+
+
+@pytest.mark.parametrize(
+    "text, replaced",
+    [
+        ("Dear Mr. SMITH, thanks.", "Dear Mr. [NAME], thanks."),
+        ("Ask Mr. J. Smith today.", "Ask Mr. [NAME] today."),
+        ("Ask Dr. McDonald today.", "Ask Dr. [NAME] today."),
+        ("Ask Dr. O'Brien today.", "Ask Dr. [NAME] today."),
+        ("Ask Dr. Ada Quillon about it. Signed QUILLON.", "Ask Dr. [NAME] about it. Signed [NAME]."),
+        ("Ask Dr. Quillon about it, since quillon knows.", "Ask Dr. [NAME] about it, since [NAME] knows."),
+        ("Dear Customer, thanks. Customer service is open.", "Dear Customer, thanks. Customer service is open."),
+    ],
+)
+def test_names_are_found_in_any_case_and_spelling(detector, text, replaced):
+    assert redacted(text, detector.spans(pa.array([text]))[0]) == replaced
+
+
+def test_precision_and_recall_on_texts_written_by_hand(detector):
+    precision, recall = letters.precision_and_recall(detector)
+    assert precision >= 0.9 and recall >= 0.7
+
+
 @pytest.mark.parametrize(
     "evidence, mention, replaced",
     [
