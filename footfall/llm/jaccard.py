@@ -10,6 +10,11 @@ shingles (prefix filtering). Every leading shingle picks one of its holders as i
 anchor's neighbourhood is the holders of the shingles that picked it. Boilerplate comes last and so brings
 no sets together; a text whose leading shingles are all its own joins no neighbourhood.
 
+Two sets share no more than what follows their first common shingle, so its position bounds the size of a set's
+partners (Xiao, Wang, Lin and Yu, 2008). At 80%, a set is a *host*, which can be the smaller of a pair, only
+under the first ninth of its shingles. Under the rest of its leading fifth it is a *guest*, and is compared only
+with hosts. Pages that are mostly one template, but not enough to link, thus find no host and reach no tile.
+
 Groups need only enough links to connect them. A neighbourhood too large for one tile is therefore first
 compared along a chain of tiles. What that connects is not compared again, so the work for a huge group of
 near copies grows with its size and not with its pairs.
@@ -17,7 +22,7 @@ near copies grows with its size and not with its pairs.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -43,6 +48,8 @@ _SET_WEIGHT = 128
 _BITS_PER_SHINGLE = 4
 _CELL = ["anchor", "band"]
 _TILE = [*_CELL, "low", "high"]
+# The roles of a cell's sets. In this order of their chunks, those that a role has to meet lie side by side.
+_OPEN_GUEST, _OPEN_HOST, _CORE_HOST, _CORE_GUEST = _ROLES = range(4)
 
 
 class JaccardJoin:
@@ -81,7 +88,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """`(set_id_a, set_id_b, n_shared, n_union)` for every link between different sets, once."""
-        return self._compare(self._chunks(self._cells()), _every_chunk(), spanning=False).distinct()
+        return self._compare(self._chunks(self._cells(), _role()), _every_chunk(), spanning=False).distinct()
 
     def groups(self) -> DataFrame:
         """`(doc_id, n_shingles, component_id)` per row: the smallest id that links lead to, its own included.
@@ -107,9 +114,9 @@ class JaccardJoin:
         def links_between(chunks: DataFrame, partners: Column) -> DataFrame:
             return self._compare(chunks, partners, spanning=True).select("set_id_a", "set_id_b")
 
-        chunks = store(self._chunks(self._cells()))
+        chunks = store(self._chunks(self._cells(), F.lit(_OPEN_HOST)))
         linked = components(links_between(chunks, _adjacent_chunks()))
-        unfinished = chunks.where(F.col("chunks") > 2).select(*_CELL, "set_id", "n_shingles", "at_home")
+        unfinished = chunks.where(F.col("chunks") > 2).select(*_CELL, "set_id", "n_shingles", "at_home", "is_host")
         if unfinished.isEmpty():
             return linked
 
@@ -117,40 +124,49 @@ class JaccardJoin:
         cores = placed.groupBy(*_CELL, "component").agg(F.count("component").alias("sets"))
         cores = cores.groupBy(*_CELL).agg(F.max(F.struct("sets", "component"))["component"].alias("core"))
         cells = lookup(placed, cores, _CELL).withColumn("in_core", F.expr("(component = core) IS TRUE"))
-        return components(linked.union(links_between(self._chunks(store(cells)), _every_chunk())))
+        return components(linked.union(links_between(self._chunks(store(cells), _role()), _every_chunk())))
 
     def _cells(self) -> DataFrame:
-        """`(anchor, band, set_id, n_shingles, at_home, in_core)`: the sets of each neighbourhood, by size band.
+        """`(anchor, band, set_id, n_shingles, is_host, at_home, in_core)`: each neighbourhood's sets, by size band.
 
-        Sizes that can link lie in equal or adjacent bands, so a set also visits the band above its own.
+        Sizes that can link lie in equal or adjacent bands, so a host also visits the band above its own.
         A shingle's anchor is its holder with the most leading shingles, which near copies mostly agree on.
         """
+        size, reach, percent = F.col("n_shingles"), F.col("reach"), self._percent
         claim = F.shiftleft(F.size("leading").cast("long"), 32) + F.shiftrightunsigned(F.xxhash64("set_id"), 32)
-        held = self._sets.withColumn("claim", claim).select(
-            "set_id", "n_shingles", "claim", F.explode("leading").alias("shingle")
+        shareable = F.expr(f"n_shingles - n_shingles * {100 - percent} div 100 - 1 + size(leading)")
+        held = self._sets.withColumns({"claim": claim, "shareable": shareable}).select(
+            "set_id", size, "claim", "shareable", F.posexplode("leading").alias("place", "shingle")
+        )
+        # The size of the largest partner that a set can have, if this shingle is the first that they share.
+        held = held.withColumn("reach", F.expr(f"(shareable - place) * {100 + percent} div {percent} - n_shingles"))
+        anchors = held.groupBy("shingle").agg(
+            F.max("claim").alias("anchor"),
+            F.count("*").alias("holders"),
+            F.min(F.when(reach >= size, size)).alias("smallest_host"),
+            F.max(F.when(reach >= size, reach)).alias("hosts_reach"),
         )
-        anchors = held.groupBy("shingle").agg(F.max("claim").alias("anchor"), F.count("*").alias("holders"))
-        neighbours = lookup(held.drop("claim"), anchors.where(F.col("holders") > 1), ["shingle"])
-        home = F.floor(F.log(100 / self._percent + 1e-6, F.col("n_shingles")))
-        visits = neighbours.select("anchor", "set_id", "n_shingles").distinct()
-        visits = visits.withColumn("band", F.explode(F.array(home, home + 1)))
+        neighbours = lookup(held, anchors.where("holders > 1 AND smallest_host IS NOT NULL"), ["shingle"])
+        neighbours = neighbours.where((reach >= F.col("smallest_host")) & (size <= F.col("hosts_reach")))
+        visits = neighbours.groupBy("anchor", "set_id", size).agg(F.bool_or(reach >= size).alias("is_host"))
+        home = F.floor(F.log(100 / percent + 1e-6, size))
+        visits = visits.withColumn("band", F.explode(F.sequence(home, home + F.col("is_host").cast("int"))))
         return store(visits.withColumns({"at_home": F.col("band") == home, "in_core": F.lit(False)}))
 
-    def _chunks(self, cells: DataFrame) -> DataFrame:
-        """Give each set its `chunk` of its cell's `chunks`. The first `open` ones hold the sets outside the core."""
+    def _chunks(self, cells: DataFrame, role: Column) -> DataFrame:
+        """Give each set its `chunk` of its cell's `chunks`. Those of each `role` begin at one of the `starts`."""
 
         def chunks_for(sets: Column) -> Column:
             weight = F.sum(F.when(sets, F.col("n_shingles") + _SET_WEIGHT))
             return F.least(F.ceil(weight / self._tile_shingles), F.count_if(sets))
 
-        in_core, lot = F.col("in_core"), F.xxhash64("set_id")
+        starts = list(accumulate((chunks_for(role == number) for number in _ROLES), initial=F.lit(0)))
+        needed = F.bool_or("at_home") & F.bool_or("is_host") & ~F.bool_and("in_core") & (F.count("*") > 1)
         sizes = cells.groupBy(*_CELL).agg(
-            chunks_for(~in_core).alias("open"),
-            (chunks_for(~in_core) + chunks_for(in_core)).alias("chunks"),
-            (F.bool_or("at_home") & F.bool_or(~in_core) & (F.count("*") > 1)).alias("needed"),
+            F.array(starts).alias("starts"), starts[-1].alias("chunks"), needed.alias("needed")
         )
-        core_chunk = F.col("open") + F.pmod(lot, F.col("chunks") - F.col("open"))
-        chunk = F.when(in_core, core_chunk).otherwise(F.pmod(lot, F.col("open")))
+        first, following = F.get("starts", role), F.get("starts", role + 1)
+        chunk = first + F.pmod(F.xxhash64("set_id"), following - first)
         return lookup(cells, sizes.where("needed"), _CELL).withColumn("chunk", chunk)
 
     def _compare(self, chunks: DataFrame, partners: Column, spanning: bool) -> DataFrame:
@@ -205,9 +221,17 @@ def _adjacent_chunks() -> Column:
     return F.expr("sequence(greatest(chunk - 1, 0), least(chunk + 1, chunks - 1))")
 
 
+def _role() -> Column:
+    host, guest = F.when(F.col("in_core"), _CORE_HOST), F.when(F.col("in_core"), _CORE_GUEST)
+    return F.when(F.col("is_host"), host.otherwise(_OPEN_HOST)).otherwise(guest.otherwise(_OPEN_GUEST))
+
+
 def _every_chunk() -> Column:
-    """All chunks of the cell, except that those of its core, whose sets are connected already, skip each other."""
-    return F.expr("sequence(0L, if(in_core, open, chunks) - 1)")
+    """All chunks of the cell, except that guests skip each other, and so does the core, which is connected already."""
+    starts, is_host = F.col("starts"), F.col("is_host")
+    first = F.when(is_host, 0).otherwise(starts[_OPEN_HOST])
+    end = F.when(F.col("in_core"), starts[_CORE_HOST]).when(is_host, F.col("chunks")).otherwise(starts[_CORE_GUEST])
+    return F.when(first < end, F.sequence(first, end - 1))
 
 
 def _row_key(text_hash: Column) -> Column:

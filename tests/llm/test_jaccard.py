@@ -28,6 +28,7 @@ def rows():
         *(" ".join(sliding[at : at + 100]) for at in range(0, 300, 9)),
         *(" ".join(limit[:count]) for count in (104, 84, 68, 55)),
         *(f"{boilerplate} {prose(100 + count, count)}" for count in range(4, 40, 2)),
+        *(f"{prose(8, 200 - count % 3 * 15)} {prose(300 + count, count)}" for count in range(5, 55)),
         *(edited(prose(5, 120), seed, seed % 7) for seed in range(90)),
         *(edited(prose(200 + seed // 3, 60), seed, 2) for seed in range(45)),
         *(prose(seed, 40, vocabulary=2) for seed in range(25)),
@@ -66,6 +67,15 @@ def test_boilerplate_in_every_document_brings_none_together(spark):
         assert join.pairs().count() == compare.call_args.args[0].count() == 0
 
 
+@pytest.mark.parametrize("bare_templates, groups, tile_rows_per_page", [(0, 1500, 0), (1, 1, 4.2)])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, bare_templates, groups, tile_rows_per_page):
+    rows = [(n, f"{prose(0, 344)} {prose(n, 60)}") for n in range(1, 1501)] + [(0, prose(0, 344))] * bare_templates
+    join = JaccardJoin(documents(spark, rows), tile_shingles=20_000)
+    with mock.patch.object(jaccard, "map_batches", wraps=jaccard.map_batches) as compare:
+        assert join.groups().select("component_id").distinct().count() == groups
+    assert sum(call.args[0].count() for call in compare.call_args_list) <= tile_rows_per_page * len(rows)
+
+
 def test_bit_counts_never_exceed_the_true_difference():
     random = np.random.default_rng(0)
     pool = random.integers(0, 2**64, 120, np.uint64)
