@@ -4,21 +4,23 @@ Runs of a few words are the seeds on which documents and items are joined. Every
 count consists of shared seeds, so a document is never shuffled: its seeds tell all of it that matters.
 Greedy string tiling (Wise, 1993) then measures how much of the item the document covers.
 
-A phrase that many items share, such as the wording of a question, would pair each of them with every
-document that has it. An item's most widely shared seeds therefore bring it no documents, as long as they
-alone cover too little of it. They are looked up only for the pairs that its other seeds have made.
+A phrase that many items share, such as that of a question's template, is *wording*. A document that has only
+wording gives away no item, and would pair with all of them. Pairs are therefore made only by an item's own
+seeds; its wording is then looked up for those pairs, and counts towards their coverage. Items with the same
+words are one class, and a task tiles each pattern of shared seeds once, however many documents have it.
 """
 
 from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import owners, packed
+from footfall.llm.arrays import packed
 from footfall.llm.bloom import BloomFilter
 from footfall.llm.tasks import annotate, fingerprint, map_batches, slices, store, whole_text
 from footfall.llm.words import KarpRabin, plain_words
@@ -29,22 +31,41 @@ from footfall.plans.workspace import release
 Tile = tuple[int, int, int]
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
-) -> DataFrame:
+@dataclass(frozen=True)
+class TilingRule:
+    """When a document contains a benchmark item. Case and punctuation play no part.
+
+    Tiles of at least `min_match` words must cover `min_coverage` of the item's words. A run of `min_match` words
+    that `wording_items` different items share is wording, and the document must share a run with as few words
+    of wording as any in the item. Of an item that is all wording, it must share one of the rarest runs.
+
+    An item shorter than `min_match` must appear whole: anywhere if it has `min_quote` words, and otherwise as
+    all that the document says, since an answer such as "yes" is in most texts.
+    """
+
+    min_match: int = 4
+    min_coverage: float = 0.5
+    wording_items: int = 5
+    min_quote: int = 3
+
+    def __post_init__(self):
+        if min(self.min_match, self.min_quote, self.wording_items - 1) < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("lengths must be at least 1, wording_items at least 2, and min_coverage in (0, 1]")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
     """`(doc_id, contaminated, n_items, item_id, coverage, tiles)` for each row of `docs`.
 
-    A document is contaminated by an item of `(item_id, text)` if tiles of at least `min_match` words cover
-    `min_coverage` of the item's words; case and punctuation play no part. `n_items` counts such items. The
-    other columns describe the best covered one, ties going to the smallest id; else they are null, with coverage 0.
+    `n_items` counts the items of `(item_id, text)` that a document contains by the `rule`. The other columns
+    describe the best covered one, ties going to the smallest id; else they are null, with coverage 0.
 
-    Texts on either side that are null, empty or shorter than `min_match` match nothing; long ones are read
-    whole. Items with the same text count once. A verdict depends on the text alone, so null ids and repeated
-    rows get theirs like any other. Other columns are ignored. No documents give no rows, and no items no match.
+    Texts on either side that are null or have no words match nothing; long ones are read whole. Items with the
+    same text count once. A verdict depends on the text alone, so null ids and repeated rows get theirs like any
+    other. Other columns are ignored. No documents give no rows, and no items no match.
     """
-    matches = benchmark_matches(docs, benchmark, min_match, min_coverage)
+    matches = benchmark_matches(docs, benchmark, rule)
     best = F.min(F.struct(-F.col("coverage"), F.col("item_id").isNull(), "item_id", "coverage", "tiles"))
-    verdicts = matches.groupBy("text_key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    verdicts = matches.groupBy("text_key").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     keyed = docs.select("doc_id", fingerprint(whole_text()).alias("text_key"))
     return keyed.join(store(verdicts), "text_key", "left").select(
         "doc_id",
@@ -56,34 +77,33 @@ def flag_contaminated(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns unchanged."""
-    found = store(benchmark_matches(docs, benchmark, min_match, min_coverage).select("text_key").distinct())
+    found = store(benchmark_matches(docs, benchmark, rule).select("text_key").distinct())
     keyed = docs.select(fingerprint(whole_text()).alias("text_key"), F.struct("*").alias("row"))
     return keyed.join(found, "text_key", "left_anti").select("row.*")
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """`(text_key, item_id, coverage, tiles)` for each distinct text, by fingerprint, and item that it covers."""
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be at least 1, and min_coverage above 0 and at most 1")
-    items = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-    items = store(annotate(items.withColumn("item_key", fingerprint("text")), _word_hashes, "words binary, size long"))
-    seeds = _item_seeds(items, min_match, min_coverage)
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: TilingRule = TilingRule()) -> DataFrame:
+    """`(text_key, item_id, n_items, coverage, tiles)` for each distinct text, by fingerprint, and class in it.
+
+    A class of `n_items` with the same words goes by the smallest of their ids.
+    """
+    items = _item_classes(benchmark)
+    seeds, size = _item_seeds(items, rule), F.col("size")
+    quotes = items.where(size.between(rule.min_quote, rule.min_match - 1)).agg(F.collect_set(size)).first()[0]
 
     texts = docs.select(fingerprint(whole_text()).alias("text_key"), whole_text())
-    hits = _seeds(texts, min_match, BloomFilter(seeds, F.col("seed"))).toDF("text_key", "text_at", "seed").distinct()
-    shared = _shared_seeds(store(hits), seeds).groupBy("text_key", "item_key")
-    shared = shared.agg(F.collect_list(F.array("item_at", "text_at")).alias("seeds"))
+    hits = _seeds(texts, [rule.min_match, *quotes], BloomFilter(seeds, F.col("seed")))
+    shared = _shared_seeds(store(hits.toDF("text_key", "text_at", "seed").distinct()), seeds)
+    shared = shared.groupBy("text_key", "item_key").agg(F.collect_list(F.array("item_at", "text_at")).alias("seeds"))
     # A tile of n words holds at least n / min_match seeds.
     promising = lookup(shared, items.drop("text"), ["item_key"])
-    promising = promising.where(F.size("seeds") * F.lit(float(min_match)) / F.col("size") >= min_coverage)
+    promising = promising.where(F.size("seeds") * F.lit(float(rule.min_match)) / size >= rule.min_coverage)
     tiles = "array<struct<item_start: long, text_start: long, length: long>>"
-    schema = f"text_key binary, item_id long, coverage double, tiles {tiles}"
-    tiled = map_batches(promising, partial(_tile_pairs, min_match=min_match), schema)
-    return tiled.where(F.col("coverage") >= min_coverage)
+    schema = f"text_key binary, item_id long, n_items long, coverage double, tiles {tiles}"
+    tiled = map_batches(promising, partial(_tile_pairs, min_match=rule.min_match), schema)
+    return tiled.where(F.col("coverage") >= rule.min_coverage)
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[Tile]:
@@ -139,64 +159,83 @@ def _word_hashes(texts: pa.Array) -> list:
     return [packed(words.hashes, words.offsets), words.counts]
 
 
-def _seeds(keyed_texts: DataFrame, min_match: int, bloom_filter: BloomFilter | None) -> DataFrame:
-    """`(key, at, seed)` for the seeds of `(key, text)` that pass the filter, if there is one."""
+def _item_classes(benchmark: DataFrame) -> DataFrame:
+    """`(item_key, words, size, item_id, n_items, text)` for each distinct sequence of words."""
+    items = benchmark.groupBy(whole_text()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    classes = annotate(items, _word_hashes, "words binary, size long").groupBy("words", "size")
+    classes = classes.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"), F.min("text").alias("text"))
+    return store(classes.withColumn("item_key", fingerprint("words")))
+
+
+def _seeds(keyed_texts: DataFrame, widths: list[int], bloom_filter: BloomFilter | None) -> DataFrame:
+    """`(key, at, seed)` for the seeds of `(key, text)` that pass the filter, if there is one.
+
+    They are all runs of each of the `widths`. A text too short for any is one seed.
+    """
     shared_filter = keyed_texts.sparkSession.sparkContext.broadcast(bloom_filter)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for batch in slices(batches, "text"):
             words = plain_words(batch["text"])
-            starts, _ = words.windows(min_match)
-            seeds = KarpRabin(words.hashes).of(starts, min_match).view(np.int64)
-            if shared_filter.value:
-                passed = shared_filter.value.passing(seeds)
-                starts, seeds = starts[passed], seeds[passed]
-            rows = owners(words.offsets)[starts]
-            yield [batch.column(0).take(rows), starts - words.offsets[rows], seeds]
+            hashes, short = KarpRabin(words.hashes), np.flatnonzero((words.counts > 0) & (words.counts < min(widths)))
+            runs = [(words.windows(width)[0], width) for width in widths]
+            for starts, lengths in [*runs, (words.offsets[short], words.counts[short])]:
+                seeds = hashes.of(starts, lengths).view(np.int64)
+                if shared_filter.value:
+                    passed = shared_filter.value.passing(seeds)
+                    starts, seeds = starts[passed], seeds[passed]
+                rows = words.offsets.searchsorted(starts, "right") - 1
+                yield [batch.column(0).take(rows), starts - words.offsets[rows], seeds]
 
     return map_batches(keyed_texts, find, "key binary, at long, seed long")
 
 
-def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """`(seed, item_key, item_at, leads)`. No text covers `min_coverage` of an item without a seed that `leads`.
-
-    A word is as common as the seed over it that most items hold. Counted from the most common down, the words
-    reach the coverage at some number of holders, and all seeds with no more holders than that lead.
-    """
-    placed = store(_seeds(items.select("item_key", "text"), min_match, None).toDF("item_key", "item_at", "seed"))
-    counted = lookup(placed, placed.groupBy("seed").agg(F.count_distinct("item_key").alias("holders")), ["seed"])
-    words = counted.withColumn("word", F.explode(F.sequence("item_at", F.col("item_at") + min_match - 1)))
-    words = words.groupBy("item_key", "word").agg(F.max("holders").alias("holders"))
-    words = words.withColumn("coverage", F.cume_dist().over(Window.partitionBy("item_key").orderBy(F.desc("holders"))))
-    limits = words.where(F.col("coverage") >= min_coverage).groupBy("item_key").agg(F.max("holders").alias("limit"))
-    leads = (F.col("holders") <= F.col("limit")).alias("leads")
-    by_seed = lookup(counted, limits, ["item_key"]).groupBy("seed", "item_key", leads)
-    seeds = store(by_seed.agg(F.min("item_at").alias("item_at")))
+def _item_seeds(items: DataFrame, rule: TilingRule) -> DataFrame:
+    """`(seed, item_key, item_at, is_own)`. An item's own seeds are those with the least wording, then the rarest."""
+    placed = _seeds(items.select("item_key", "text"), [rule.min_match], None)
+    placed = store(placed.toDF("item_key", "item_at", "seed"))
+    holders = placed.groupBy("seed").agg(F.count_distinct("item_key").alias("holders"))
+    marked = lookup(placed, holders.where(F.col("holders") >= rule.wording_items), ["seed"], "left")
+
+    at, in_item = F.col("item_at"), Window.partitionBy("item_key")
+    wording_at = F.when(F.col("holders").isNotNull(), at)
+    own_from = F.greatest(at, F.max(wording_at).over(in_item.orderBy(at)) + rule.min_match)
+    own_until = F.least(at + rule.min_match, F.min(wording_at).over(in_item.orderBy(at.desc())))
+    marked = marked.withColumn("own_words", F.greatest(own_until - own_from, F.lit(0)))
+    ranked = marked.withColumn("is_own", F.rank().over(in_item.orderBy(F.desc("own_words"), "holders")) == 1)
+    by_seed = ranked.groupBy("seed", "item_key")
+    seeds = store(by_seed.agg(F.min(at).alias("item_at"), F.bool_or("is_own").alias("is_own")))
     release(placed)
     return seeds
 
 
 def _shared_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every seed that a text and an item share, for the pairs that share a leading one."""
-    led = lookup(hits, seeds.where("leads"), ["seed"])
-    wanted = lookup(led.select("text_key", "item_key").distinct(), seeds.where(~F.col("leads")), ["item_key"])
-    return led.unionByName(wanted.join(hits, ["text_key", "seed"]))
+    """Every seed that a text and an item share, for the pairs that share one of the item's own."""
+    own = lookup(hits, seeds.where("is_own"), ["seed"])
+    wanted = lookup(own.select("text_key", "item_key").distinct(), seeds.where(~F.col("is_own")), ["item_key"])
+    return own.unionByName(wanted.join(hits, ["text_key", "seed"]))
 
 
 def _tile_pairs(batches: Iterable[pa.RecordBatch], min_match: int) -> Iterator[list]:
     for batch in slices(batches, "seeds"):
+        tile = cache(_tile_words)
         tilings = [
-            _tile_seeds(np.frombuffer(words, np.uint64), np.array(seeds), min_match)
+            _tile_seeds(np.frombuffer(words, np.uint64), np.array(seeds), min_match, tile)
             for words, seeds in zip(batch["words"].to_pylist(), batch["seeds"].to_pylist())
         ]
         covered = np.array([sum(length for *_, length in tiles) for tiles in tilings])
-        yield [batch["text_key"], batch["item_id"], covered / batch["size"].to_numpy(), tilings]
+        yield [batch["text_key"], batch["item_id"], batch["n_items"], covered / batch["size"].to_numpy(), tilings]
 
 
-def _tile_seeds(item: np.ndarray, seeds: np.ndarray, min_match: int) -> list[Tile]:
+def _tile_seeds(item: np.ndarray, seeds: np.ndarray, min_match: int, tile: Callable[..., list[Tile]]) -> list[Tile]:
     """Tile the stretches of a document that lie under shared seeds, with a word that matches nothing between them."""
-    in_item, in_text = (starts[:, None] + np.arange(min_match + 1) for starts in seeds.T)
+    width = min(min_match, len(item))
+    in_item, in_text = (starts[:, None] + np.arange(width + 1) for starts in seeds.T)
     places = np.unique(in_text)
     text = np.zeros(len(places), np.uint64)
     text[np.searchsorted(places, in_text[:, :-1])] = item[in_item[:, :-1]]
-    return sorted((start, int(places[at]), length) for start, at, length in greedy_tiles(item, text, min_match))
+    return sorted((start, int(places[at]), length) for start, at, length in tile(item.tobytes(), text.tobytes(), width))
+
+
+def _tile_words(item: bytes, text: bytes, min_match: int) -> list[Tile]:
+    return greedy_tiles(np.frombuffer(item, np.uint64), np.frombuffer(text, np.uint64), min_match)

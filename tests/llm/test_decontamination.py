@@ -62,13 +62,35 @@ def test_wording_that_all_items_share_makes_no_pairs_but_counts_towards_coverage
     assert shared_seeds(*join.call_args.args).count() == 12
 
 
+def test_a_template_that_is_most_of_every_item_gives_away_none(spark):
+    question = prose(0, 11)
+    items = [(n, f"{question} {prose(n, 10)}") for n in range(1, 101)] + [(101, f"{question} seven")]
+    innocent = [(n, f"{prose(1000 + n, 20)} {question} {prose(n, 3)}") for n in range(1, 501)]
+    leaks = [(-1, items[0][1]), (-2, f"{prose(2, 10)} so {question}"), (-101, f"{question}: Seven!")]
+    shared_seeds = decontamination._shared_seeds
+    with mock.patch.object(decontamination, "_shared_seeds", wraps=shared_seeds) as join:
+        found = flag_contaminated(documents(spark, innocent + leaks), frame(spark, items, BENCHMARK))
+    assert sorted(row[:5] for row in found.where("contaminated").collect()) == [(-n, 1, 1, n, 1) for n in (101, 2, 1)]
+    assert shared_seeds(*join.call_args.args).select("text_key", "item_key").distinct().count() == len(leaks)
+
+
+def test_short_items_are_matched_whole(spark):
+    items = [(1, "Name three primes."), (2, "Two words"), (3, "yes"), (4, "?!")]
+    verdicts = {
+        **{"name three primes": 1, f"{prose(1, 50)} NAME THREE PRIMES, {prose(2, 50)}": 1, "name three": None},
+        **{"primes three name": None, "two, words": 2, "just two words": None, "Yes!": 3, "yes yes": None, "?!": None},
+    }
+    found = flag_contaminated(documents(spark, enumerate(verdicts)), frame(spark, items, BENCHMARK))
+    assert [row.item_id for row in sorted(found.collect())] == list(verdicts.values())
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     item = prose(1, 30).split()
     shuffled = " ... ".join(" ".join(item[at : at + 5]).upper() for at in (20, 0, 25, 10, 5, 15))
     dirty = [(1, shuffled), (None, shuffled), (None, shuffled), (2, f"{prose(2, 200_000)} {' '.join(item[:15])}")]
     clean = [(3, " ".join(item[:14])), (3, " ".join(item[:6] * 50)), (None, "x"), *enumerate(ODD_TEXTS, 10)]
-    items = [(8, " ".join(item)), (7, ", ".join(item)), (None, " ".join(item)), (1, None), (2, ""), (3, "one")]
+    items = [(8, " ".join(item)), (7, ", ".join(item)), (None, " ".join(item)), (1, None), (2, ""), (3, "two")]
     return dirty, clean, with_clashing(frame(spark, items, BENCHMARK), "size", "words")
 
 
