@@ -44,6 +44,8 @@ _INDEX_SCHEMA = "shard string, n_docs long, n_tokens long, start long"
 # Spark numbers the rows of partition p from p * 2**33.
 _PARTITION_SHIFT = 33
 _PIECES_PER_CALL = 512
+# Hadoop's schemes for object stores that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 
 def write_token_files(
@@ -112,6 +114,13 @@ def read_shard(folder: str, name: str) -> tuple[pa.Array, np.ndarray, np.ndarray
     return pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]), ids, offsets_of(documents["n_tokens"])
 
 
+def arrow_uri(path: str) -> str:
+    """A path as Hadoop spells it, in the spelling of PyArrow, which finds its credentials in the environment."""
+    if not (scheme := urlparse(path).scheme):
+        return os.path.abspath(path)
+    return _ARROW_SCHEMES.get(scheme, scheme) + quote(path[len(scheme) :], safe="/:@")
+
+
 class LibraryEncoder:
     """A byte-level BPE tokenizer of the tokenizers library, which is asked about each new piece once."""
 
@@ -228,4 +237,4 @@ def _read(path: str) -> np.ndarray:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(path, safe="/:@") if urlparse(path).scheme else os.path.abspath(path))
+    return fs.FileSystem.from_uri(arrow_uri(path))

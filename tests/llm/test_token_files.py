@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from footfall.llm import vbyte
 from footfall.llm.pieces import vocabulary_path
 from footfall.llm.queries import TOKENIZER_FILE
-from footfall.llm.token_files import LibraryEncoder, read_shard, read_token_files, write_token_files
+from footfall.llm.token_files import LibraryEncoder, arrow_uri, read_shard, read_token_files, write_token_files
 from footfall.session import settings as spark_settings
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_bpe import TRICKY
@@ -87,3 +87,15 @@ def test_no_documents_give_an_empty_folder_that_is_not_overwritten(spark, path,
 def test_a_tokenizer_whose_texts_cannot_be_cut_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         LibraryEncoder(vocabulary_path("word_bpe_49k.json"))
+
+
+@pytest.mark.parametrize(
+    "path, uri",
+    [
+        ("s3a://made-up/a b", "s3://made-up/a%20b"),
+        ("wasbs://made@up.example/a", "abfss://made@up.example/a"),
+        ("hdfs://made.example:8020/a", "hdfs://made.example:8020/a"),
+    ],
+)
+def test_object_store_paths_are_respelled_for_arrow(path, uri):
+    assert arrow_uri(path) == uri
