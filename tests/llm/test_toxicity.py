@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import toxicity
-from footfall.llm.text_cnn import Encoded, TextCnn
+from footfall.llm.text_cnn import DIMENSIONS, FILTERS_PER_WIDTH, WIDTHS, Encoded, TextCnn
 from footfall.llm.toxicity import ToxicityModel, calibrate, first_that_fit
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose
 
@@ -29,6 +29,22 @@ def model(spark):
     return ToxicityModel.fit(frame(spark, rows + odd, DOCS), frame(spark, labels, LABELS))
 
 
+def test_logits_equal_a_plain_forward_pass_over_each_text():
+    network, random = TextCnn(), np.random.default_rng(0)
+    network.embeddings[:-1] = random.normal(size=network.embeddings[:-1].shape)
+    network.filter_bias[:], network.output_bias[:] = random.normal(size=len(network.filters)) / 2, 0.3
+    texts, expected = ["", "one", prose(1, 2), prose(2, 40), prose(3, 17_000), prose(4, 5)], []
+    for text in texts:
+        alone, logit = Encoded(pa.array([text])), 0.3
+        vectors = network.embeddings[alone.buckets[alone.is_word()]].sum(axis=1)
+        for number, weights in enumerate(network.filters.reshape(len(network.filters), -1, DIMENSIONS)):
+            windows = (vectors[at : at + WIDTHS[number // FILTERS_PER_WIDTH]] for at in range(len(vectors)))
+            heights = [np.vdot(window, weights[: len(window)]) + network.filter_bias[number] for window in windows]
+            logit += max([0, *heights]) * network.output[number]
+        expected.append(logit)
+    assert network.logits(Encoded(pa.array(texts))) == pytest.approx(expected, abs=1e-4)
+
+
 def test_gradients_equal_finite_differences():
     network, labels = TextCnn(), np.array([1, 0, 1])
     texts = Encoded(pa.array([prose(1, 9), "", prose(2, 2)]))
