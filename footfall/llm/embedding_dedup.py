@@ -1,55 +1,29 @@
-"""Near-duplicate vectors, by sorted passes over random projections (Charikar, 2002).
+"""Groups of near-duplicate vectors.
 
-In each pass a vector's key is the signs of its projections on random directions, and the vectors are
-sorted by key. Each is compared with a window of its neighbours in that order. Where more vectors share
-their leading bits than a window holds, the rest of that run is compared too, in tiles of bounded size.
-So a pair meets whenever its leading bits agree in some pass, however crowded its surroundings, and
-the number of passes follows from the recall asked for.
-
-Neighbours are screened by their keys first, where the sort has left them. Only vectors with a neighbour
-whose key differs in few bits move on to have their cosine measured, so for most vectors a pass costs one
-shuffle of their key.
-
-A pair counts only in the first pass that brings it together. Tiles can therefore report link counts and
-a spanning forest, and pairs are never written out.
+Equal vectors become one *point*. Sorted passes over random projections compare each point with a bounded window
+of neighbours, and the verified pairs of all passes are united. Where a window fills up with near points there
+are more links than windows can show, so the passes hand these points over as a clump, whose links are counted.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.components import components, roots
-from footfall.llm.tasks import fingerprint, map_batches, map_groups, slices, store, storing
-from footfall.plans.joins import lookup, shuffle_width
-from footfall.plans.ranking import number_rows
-from footfall.plans.workspace import release
-
-_KEY_BITS = 63
-# Runs are this many bits longer than it takes to tell a label's vectors apart, so chance seldom fills one.
-_SPARE_BITS = 3
-# The share of the pairs right at the limit that get through the screening of keys in one pass.
-_SCREEN_RECALL = 0.99
-_ORDERING = ["pass_no", "space"]
-_TILE = [*_ORDERING, "left_block", "right_block"]
-_PLACE = ("seq", "low", "key")
-# The place of a point in a pass that screened it out. It is within nobody's reach.
-_NO_PLACE = {"seq": 0, "low": 1, "key": 0}
+from footfall.llm.components import components
+from footfall.llm.projection_passes import SortedPasses
+from footfall.llm.tasks import fingerprint, store
+from footfall.llm.vector_clumps import links_in_clumps
+from footfall.plans.joins import lookup
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0.98, window: int = 16, tile_rows: int = 512
+    vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0.98, window: int = 16, tile_rows: int = 1024
 ) -> DataFrame:
     """`(vec_id, n_links, component_id, kept)` for each row of `(vec_id, embedding, label)`.
 
     Rows link if their labels are equal and their cosine, in double precision, is at least `min_cosine`.
-    A pair right at that limit is found with probability `recall`, a closer one more surely, and equal
-    vectors always. `component_id` is the smallest id that links lead to, and `kept` says it is the row's own.
+    The passes are planned so that a pair right at that limit is found with probability `recall`, a closer one
+    more surely, and equal vectors always. `component_id` is the smallest id that links lead to, and `kept`
+    says that it is the row's own.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths do not link. Rows with null or repeated ids count
@@ -69,11 +43,11 @@ def near_duplicate_vectors(
     equal = members.groupBy("point", "space")
     points = store(equal.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies")))
 
-    most = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    run_bits = min(most.bit_length() + _SPARE_BITS, _KEY_BITS)
-    places = _places(points, passes_needed(min_cosine, recall, run_bits), run_bits, window, _tolerance(min_cosine))
-    found = store(_compare(points, places, min_cosine, tile_rows))
-    release(places)
+    links, clumps = SortedPasses(points, min_cosine, window, tile_rows).run(recall)
+    found = _scattered(links, points.select("point", "copies").join(clumps, "point", "left"))
+    if not clumps.isEmpty():
+        found = found.union(links_in_clumps(points.join(clumps, "point"), min_cosine, tile_rows))
+    found = store(found)
 
     linked = components(found.where(F.col("point") != F.col("root")).select("point", "root")).toDF("point", "component")
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -90,137 +64,9 @@ def near_duplicate_vectors(
     return grouped.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
-def passes_needed(min_cosine: float, recall: float, run_bits: int) -> int:
-    """How many passes it takes for a pair at `min_cosine` to agree in `run_bits` bits with probability `recall`."""
-    agree = _SCREEN_RECALL * (1 - math.acos(min_cosine) / math.pi) ** run_bits
-    return math.ceil(math.log1p(-recall) / math.log1p(-agree))
-
-
-def drop_lonely(batches: Iterable[pa.RecordBatch], window: int, tolerance: int) -> Iterator[list]:
-    """Leave out the sorted rows whose window holds no similar key and shows that their run is not crowded.
-
-    A row stays unless its whole window lies around it in its batch, so no cut or order of the rows loses a pair.
-    """
-    for batch in batches:
-        seq, key, run, pass_no = (batch[name].to_numpy() for name in ("seq", "key", "run", "pass_no"))
-        space = batch["space"].dictionary_encode().indices.to_numpy()
-        seen, similar, same_run = counts = np.zeros((3, len(batch)), np.int32)
-        for step in range(1, window + 1):
-            a, b = slice(None, -step), slice(step, None)
-            follows = (seq[a] + step == seq[b]) & (pass_no[a] == pass_no[b]) & (space[a] == space[b])
-            found = follows & np.stack([follows, np.bitwise_count(key[a] ^ key[b]) <= tolerance, run[a] == run[b]])
-            counts[:, a] += found
-            counts[:, b] += found
-        neighbours = np.minimum(seq - 1, window) + np.minimum(batch["group_rows"].to_numpy() - seq, window)
-        yield batch.filter((seen < neighbours) | (similar > 0) | (same_run >= window)).columns
-
-
-def _tolerance(min_cosine: float) -> int:
-    """The number of differing key bits that all but a few pairs at `min_cosine` stay within."""
-    flip = math.acos(min_cosine) / math.pi
-    chances = [math.comb(_KEY_BITS, n) * flip**n * (1 - flip) ** (_KEY_BITS - n) for n in range(_KEY_BITS + 1)]
-    return int(np.searchsorted(np.cumsum(chances), _SCREEN_RECALL))
-
-
-def _places(points: DataFrame, passes: int, run_bits: int, window: int, tolerance: int) -> DataFrame:
-    """Per pass and point that may meet another: its `key`, its place `seq`, and the places `low .. high` in reach."""
-    keys = store(map_batches(points, partial(_keys, passes=passes), "point binary, space binary, keys array<long>"))
-    keyed = keys.select("point", "space", F.posexplode("keys").alias("pass_no", "key"))
-    run = F.shiftright("key", _KEY_BITS - run_bits)
-    with storing(points.sparkSession):
-        ordered = number_rows(keyed, _ORDERING, ["key", "point"]).withColumn("run", run)
-    release(keys)
-    near = store(map_batches(ordered, partial(drop_lonely, window=window, tolerance=tolerance), ordered.schema.toDDL()))
-
-    runs = near.groupBy(*_ORDERING, "run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
-    crowded = runs.where(F.col("last") - F.col("first") > window)
-    low = F.least(F.greatest(F.col("seq") - window, F.lit(1)), "first")
-    high = F.greatest(F.least(F.col("seq") + window, "group_rows"), "last")
-    reaching = lookup(near, crowded, [*_ORDERING, "run"], "left")
-    places = store(reaching.select(*_ORDERING, "point", "key", "seq", low.alias("low"), high.alias("high")))
-    release(near)
-    return places
-
-
-def _compare(points: DataFrame, places: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
-    """Cut each order into blocks, and send every point to one tile for each block within its reach."""
-    tolerance, width = _tolerance(min_cosine), shuffle_width(points)
-    own, first, last = (F.expr(f"{name} div {tile_rows}") for name in ("seq", "low", "high"))
-    visits = places.withColumn("other", F.explode(F.sequence(first, last)))
-    ends = F.least(own, "other").alias("left_block"), F.greatest(own, "other").alias("right_block")
-    visits = visits.select(*_ORDERING, *ends, own.alias("block"), "point", *_PLACE)
-    screen = partial(_screen, tolerance=tolerance)
-    screened = store(map_groups(visits.repartition(width, *_TILE), _TILE, screen, visits.schema.toDDL()).drop(*_PLACE))
-
-    wanted = places.join(screened.select("point").distinct(), "point", "left_semi")
-    by_pass = F.map_from_entries(F.collect_list(F.struct("pass_no", F.struct(*_PLACE))))
-    histories = wanted.groupBy("point").agg(by_pass.alias("places"))
-    filled = screened.join(points.drop("space").join(histories, "point"), "point")
-    filled = filled.withColumns({name: _so_far(name) for name in _PLACE}).drop("places")
-    measure = partial(_tile_links, min_cosine=min_cosine, tolerance=tolerance)
-    return map_groups(filled.repartition(width, *_TILE), _TILE, measure, "point binary, links long, root binary")
-
-
-def _so_far(name: str) -> Column:
-    """One field of a point's `places`, in each pass up to the row's own."""
-    passes = F.sequence(F.lit(0), "pass_no")
-    return F.transform(passes, lambda number: F.coalesce(F.col("places")[number][name], F.lit(_NO_PLACE[name])))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(embeddings).astype(np.float64)
-    # Scaling first keeps the squares of very large and very small components in range.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _keys(batches: Iterable[pa.RecordBatch], passes: int) -> Iterator[list]:
-    for batch in slices(batches, "embedding"):
-        lengths = pc.list_value_length(batch["embedding"])
-        for length in lengths.unique():
-            alike = batch.filter(pc.equal(lengths, length))
-            directions = np.random.default_rng(0).standard_normal((length.as_py(), passes * 64))
-            signs = np.packbits(_unit_vectors(alike["embedding"]) @ directions > 0, axis=1)
-            keys = (signs.view(">u8") >> (64 - _KEY_BITS)).astype(np.int64)
-            yield [alike["point"], alike["space"], pa.FixedSizeListArray.from_arrays(keys.ravel(), passes)]
-
-
-def _sides(tile: pa.Table) -> list[np.ndarray]:
-    block = tile["block"].to_numpy()
-    return [np.flatnonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block")]
-
-
-def _meet(a: np.ndarray, b: np.ndarray, place: Sequence[np.ndarray], tolerance: int) -> np.ndarray:
-    """Whether rows `a` and `b` are within each other's reach in one pass, and have similar keys in it."""
-    seq, low, key = place
-    return (low[b] <= seq[a]) & (low[a] <= seq[b]) & (np.bitwise_count(key[a] ^ key[b]) <= tolerance)
-
-
-def _screen(tile: pa.Table, tolerance: int) -> list:
-    """The rows of a tile that meet another."""
-    left, right = _sides(tile)
-    met = _meet(left[:, None], right, [tile[name].to_numpy() for name in _PLACE], tolerance) & (left[:, None] != right)
-    chosen = tile.take(np.union1d(left[met.any(axis=1)], right[met.any(axis=0)]))
-    return [column.combine_chunks() for column in chosen.columns]
-
-
-def _tile_links(tile: pa.Table, min_cosine: float, tolerance: int) -> list:
-    """For each point with new links in this tile: their number, and a point that stands for all they connect."""
-    *earlier, current = zip(*(_matrix(tile[name]).T for name in _PLACE))
-    (left, right), units, seq = _sides(tile), _unit_vectors(tile["embedding"]), current[0]
-    met = _meet(left[:, None], right, current, tolerance) & (seq[left, None] < seq[right])
-    a, b = np.nonzero(met & (units[left] @ units[right].T >= min_cosine))
-    a, b = left[a], right[b]
-    for place in earlier:
-        new = ~_meet(a, b, place, tolerance)
-        a, b = a[new], b[new]
-
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    np.add.at(links, a, copies[b])
-    np.add.at(links, b, copies[a])
-    linked, points = np.flatnonzero(links), tile["point"].combine_chunks()
-    return [points.take(linked), links[linked], points.take(roots(len(tile), a, b)[linked])]
+def _scattered(links: DataFrame, points: DataFrame) -> DataFrame:
+    """`(point, links, root)` for both ends of each link that no clump counts: the other end's copies, and itself."""
+    for end in "ab":
+        links = links.join(points.toDF(end, f"copies_{end}", f"clump_{end}"), end)
+    apart = links.where("(clump_a = clump_b) IS NOT TRUE")
+    return apart.selectExpr("stack(2, a, copies_b, b, b, copies_a, a) AS (point, links, root)")

@@ -1,10 +1,13 @@
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.embedding_dedup import drop_lonely, near_duplicate_vectors
+from footfall.llm import projection_passes, vector_clumps
+from footfall.llm.embedding_dedup import near_duplicate_vectors
+from footfall.llm.projection_passes import drop_lonely
 from tests.llm.corpus import frame, smallest_ids, with_clashing
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -38,23 +41,52 @@ def test_pairs_at_the_limit_are_found_as_often_as_promised_and_none_below_it(spa
     assert not any(links[1400:])
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def links_and_work(spark, vectors):
+    """Each vector's number of links, and how often a vector was sent to a tile on average."""
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    tiles = mock.Mock(wraps=vector_clumps.map_groups)
+    in_passes, in_clumps = (mock.patch.object(own, "map_groups", tiles) for own in (projection_passes, vector_clumps))
+    with in_passes, in_clumps:
+        found = sorted(near_duplicate_vectors(rows).collect())
+    return np.array([row.n_links for row in found]), sum(c.args[0].count() for c in tiles.call_args_list) / len(found)
+
+
+def test_a_dense_cluster_is_counted_without_measuring_its_pairs(spark):
+    random = np.random.default_rng(3)
+    cluster = random.normal(size=64) + random.normal(size=(8000, 64)) * 0.05
+    links, work = links_and_work(spark, np.vstack([cluster, random.normal(size=(4000, 64))]))
+    assert links.tolist() == [7999] * 8000 + [0] * 4000 and work < 2
+
+
+def test_vectors_that_are_all_alike_get_more_passes_and_still_few_comparisons(spark):
+    random = np.random.default_rng(4)
+    units = unit(np.sqrt(0.8) * unit(np.ones(64)) + np.sqrt(0.2) * unit(random.normal(size=(10_000, 64))))
+    aside = random.normal(size=(500, 64))
+    aside = unit(aside - units[:500] * (aside * units[:500]).sum(axis=1, keepdims=True))
+    links, work = links_and_work(spark, np.vstack([units, 0.9801 * units[:500] + np.sqrt(1 - 0.9801**2) * aside]))
+    assert links[:500].mean() >= 0.97 and not links[500:10_000].any() and work < 5
+
+
 @pytest.mark.parametrize("batch_rows, shuffled", [(400, False), (37, False), (2, False), (400, True)])
-def test_screening_keeps_every_row_with_a_similar_neighbour_or_a_crowded_run(batch_rows, shuffled):
+def test_screening_keeps_every_row_with_a_similar_neighbour_outside_its_clump(batch_rows, shuffled):
     random, window, numbers = np.random.default_rng(2), 4, np.arange(400)
     keys = np.sort(random.integers(0, 1 << 20, (4, 100)), axis=1).ravel()
-    order, runs = numbers // 100, keys >> 15
-    columns = {"point": numbers, "pass_no": order // 2, "space": order % 2, "seq": numbers % 100 + 1}
-    rows = pa.table({**columns, "key": keys, "run": runs, "group_rows": np.full(400, 100)})
+    order, clumps = numbers // 100, random.integers(0, 3, 400)
+    columns = {"point": numbers, "pass_no": order // 2, "space": order % 2, "seq": numbers % 100 + 1, "key": keys}
+    fixed = {"group_rows": np.full(400, 100), "tolerance": np.full(400, 3), "signs": np.zeros(400, int)}
+    rows = pa.table({**columns, **fixed, "clump": pa.array(clumps, mask=clumps == 0)})
     batches = rows.take(random.permutation(400) if shuffled else numbers).to_batches(batch_rows)
-    kept = {point for columns in drop_lonely(batches, window, tolerance=3) for point in columns[0].to_pylist()}
+    kept = {point for columns in drop_lonely(batches, window) for point in columns[0].to_pylist()}
 
-    together = (order[:, None] == order) & (numbers[:, None] != numbers)
+    together = (order[:, None] == order) & (numbers[:, None] != numbers) & ((clumps[:, None] != clumps) | (clumps == 0))
     similar = together & (abs(numbers[:, None] - numbers) <= window) & (np.bitwise_count(keys[:, None] ^ keys) <= 3)
-    crowded = (together & (runs[:, None] == runs)).sum(axis=1) > window
-    assert similar.any() and crowded.any()
-    assert kept >= set(numbers[similar.any(axis=1) | crowded])
+    assert similar.any() and kept >= set(numbers[similar.any(axis=1)])
     if batch_rows == 400 and not shuffled:
-        assert len(kept) < 250
+        assert len(kept) == similar.any(axis=1).sum()
 
 
 def test_odd_vectors(spark):

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -85,6 +86,10 @@ def test_toxicity_is_told_on_held_out_documents(spark, large_dir):
     # About one in sixteen toxic labels is on junk without any toxic word, which no model can recall.
     assert auc(*([row.score for row in judged if labels[row.doc_id] == label] for label in (1, 0))) > 0.95
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
+    languages = column(large_dir, "documents", "lang")
+    for language in set(languages.values()):
+        recalled = [row.predicted for row in judged if labels[row.doc_id] and languages[row.doc_id] == language]
+        assert np.mean(recalled) > 0.8, language
 
 
 def test_languages_are_told_on_held_out_documents(spark, large_dir):
@@ -99,10 +104,15 @@ def test_contaminated_documents_are_those_that_quote_the_benchmark(spark, sample
     assert quoting and quoting <= flagged and len(flagged) < 1.3 * len(quoting)
 
 
-def test_embedding_links_are_those_of_all_pairs(spark, sample_dir):
-    vectors, labels = (column(sample_dir, "embeddings", name, "vec_id") for name in ("embedding", "label"))
-    units, label = np.array(list(vectors.values())), np.array(list(labels.values()))
-    units /= np.linalg.norm(units, axis=1, keepdims=True)
+def test_embedding_links_are_those_of_all_pairs(spark, sample_dir, tmp_path):
+    given, labels = (list(column(sample_dir, "embeddings", name, "vec_id").values()) for name in ("embedding", "label"))
+    # The sample has no near copies, so some are planted: pairs, and one group larger than a window.
+    originals, random = [*range(60), *[60] * 80], np.random.default_rng(0)
+    copies = np.take(given, originals, axis=0) + random.normal(size=(len(originals), 64)) * 0.012
+    vectors, label = np.vstack([given, copies]), np.append(labels, np.take(labels, originals))
+    planted = pa.table({"vec_id": range(len(label)), "embedding": vectors.tolist(), "label": label})
+    pq.write_table(planted, tmp_path / "embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = ((units @ units.T >= 0.98) & (label[:, None] == label)).sum(axis=1) - 1
-    found = queries.near_duplicate_embeddings(spark, sample_dir).collect()
-    assert {row.vec_id: row.n_links for row in found} == dict(zip(vectors, links))
+    found = sorted(queries.near_duplicate_embeddings(spark, str(tmp_path)).collect())
+    assert [row.n_links for row in found] == links.tolist() and links.max() == 80
