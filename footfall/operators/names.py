@@ -5,6 +5,8 @@ token adds to a name's size each time but is shared only once. Names without tok
 The joins return each pair once, as `id_a` and `id_b` with the smaller id first.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from footfall.functions.distance import dice_distance, jaccard_distance, rarity_
 from footfall.functions.text import tokens
 from footfall.operators.approx_similarity import MISS_RATE, nearly_all_matching_sets
 from footfall.operators.graph import MAX_STEPS, linked_groups
-from footfall.operators.set_index import SetIndex, index_sets, with_suffix
+from footfall.operators.set_index import CHUNK_ITEMS, SetIndex, index_lists, with_suffix
 from footfall.operators.similarity import (
     dice_within,
     jaccard_within,
@@ -37,7 +39,7 @@ def token_weights(names: DataFrame, text_col: str) -> DataFrame:
 def token_overlap_join(names: DataFrame, id_col: str, text_col: str, min_overlap: int = 1) -> DataFrame:
     """The pairs with at least `min_overlap` distinct tokens in common: the sorted `shared_tokens` and `overlap`."""
     rule = sharing(min_overlap)
-    index = _index_names(names, id_col, text_col, _unweighted(names, text_col))
+    index = index_names(names, id_col, text_col, _unweighted(names, text_col))
     matches = matching_sets(index, rule).withColumn("shared_tokens", F.sort_array("shared_items"))
     return record_pairs(index, matches, "shared_tokens").withColumn("overlap", F.size("shared_tokens"))
 
@@ -45,14 +47,14 @@ def token_overlap_join(names: DataFrame, id_col: str, text_col: str, min_overlap
 def jaccard_join(names: DataFrame, id_col: str, text_col: str, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The pairs within a Jaccard `distance`."""
     rule = jaccard_within(max_distance)
-    index = _index_names(names, id_col, text_col, _unweighted(names, text_col))
+    index = index_names(names, id_col, text_col, _unweighted(names, text_col))
     return record_pairs(index, matching_sets(index, rule), "distance")
 
 
 def dice_join(names: DataFrame, id_col: str, text_col: str, max_distance: float = MAX_NAME_DISTANCE) -> DataFrame:
     """The pairs within a Dice `distance`."""
     rule = dice_within(max_distance)
-    index = _index_names(names, id_col, text_col, _unweighted(names, text_col))
+    index = index_names(names, id_col, text_col, _unweighted(names, text_col))
     return record_pairs(index, matching_sets(index, rule), "distance")
 
 
@@ -72,7 +74,7 @@ def weighted_dice_join(
     vocabulary = token_weights(names, text_col)
     if weights is not None:
         vocabulary = vocabulary.drop("weight").join(weights.select("token", "weight"), "token", "left")
-    index = _index_names(names, id_col, text_col, vocabulary)
+    index = index_names(names, id_col, text_col, vocabulary)
     return record_pairs(index, matching_sets(index, rule), "distance")
 
 
@@ -81,7 +83,7 @@ def approx_name_matches(
 ) -> DataFrame:
     """Nearly all pairs of `jaccard_join` and no others, at less cost where many names share common words."""
     rule = jaccard_within(max_distance)
-    index = _index_names(names, id_col, text_col, _unweighted(names, text_col))
+    index = index_names(names, id_col, text_col, _unweighted(names, text_col))
     return record_pairs(index, nearly_all_matching_sets(index, rule, miss_rate), "distance")
 
 
@@ -129,8 +131,8 @@ def lead_best_match(leads: DataFrame, register: DataFrame, max_distance: float =
     """
     rule = dice_within(max_distance)
     vocabulary = materialize(token_weights(register, "company_name"))
-    lead_index = _index_names(leads, "lead_id", "lead_name", vocabulary)
-    register_index = _index_names(register, "name_id", "company_name", vocabulary)
+    lead_index = index_names(leads, "lead_id", "lead_name", vocabulary)
+    register_index = index_names(register, "name_id", "company_name", vocabulary)
     nearest = (
         matching_sets_between(lead_index, register_index, rule)
         .groupBy(F.col("set_id_a").alias("set_id"))
@@ -154,7 +156,7 @@ def name_clusters(
     `company_name` as `main_name`. Raises `NotSettledError` rather than return unfinished clusters.
     """
     rule = dice_within(max_distance)
-    index = _index_names(register, "name_id", "company_name", token_weights(register, "company_name"))
+    index = index_names(register, "name_id", "company_name", token_weights(register, "company_name"))
     groups = linked_groups(index, matching_sets(index, rule), max_steps).withColumnRenamed("id", "name_id")
     cluster_id = F.coalesce("group_id", "name_id").alias("cluster_id")
     placed = materialize(register.join(groups, "name_id", "left").select("name_id", cluster_id, "company_name"))
@@ -168,19 +170,22 @@ def name_clusters(
 
 def name_items(names: DataFrame, id_col: str, text_col: str, vocabulary: DataFrame) -> DataFrame:
     """Names as the weighted items that `index_sets` takes. A token unknown to `vocabulary` weighs 1."""
-    occurrences = names.select(F.col(id_col).alias("id"), F.explode(tokens(F.col(text_col))).alias("token"))
-    distinct = occurrences.groupBy("id", "token").agg(F.count("*").alias("repeats"))
-    return lookup(distinct, vocabulary, ["token"], "left").select(
-        "id",
-        F.col("token").alias("item"),
-        F.coalesce(F.col("weight").cast("double"), F.lit(1.0)).alias("weight"),
-        "repeats",
-        F.coalesce("freq", F.lit(0)).alias("popularity"),
-    )
+    occurrences = names.select(F.col(id_col).alias("id"), F.explode(tokens(F.col(text_col))).alias("item"))
+    return _weighed(occurrences.groupBy("id", "item").agg(F.count("*").alias("repeats")), vocabulary)
+
+
+def index_names(
+    names: DataFrame, id_col: str, text_col: str, vocabulary: DataFrame, chunk_items: int = CHUNK_ITEMS
+) -> SetIndex:
+    """The distinct bags of tokens among some names. A token unknown to `vocabulary` weighs 1."""
+    lists = names.select(F.col(id_col).alias("id"), tokens(F.col(text_col)).alias("items"))
+    return index_lists(lists, partial(_weighed, vocabulary=vocabulary), chunk_items)
 
 
-def _index_names(names: DataFrame, id_col: str, text_col: str, vocabulary: DataFrame) -> SetIndex:
-    return index_sets(name_items(names, id_col, text_col, vocabulary))
+def _weighed(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    weight, popularity = F.coalesce(F.col("weight").cast("double"), F.lit(1.0)), F.coalesce("freq", F.lit(0))
+    known = lookup(items, vocabulary.withColumnRenamed("token", "item"), ["item"], "left")
+    return known.select(*items.columns, weight.alias("weight"), popularity.alias("popularity"))
 
 
 def _unweighted(names: DataFrame, text_col: str) -> DataFrame:

@@ -13,6 +13,7 @@ copies is compared once. And a set is stored in *chunks* of bounded size, so a r
 large part of all rows is never gathered in one task.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,7 +89,7 @@ def index_sets(items: DataFrame, chunk_items: int = CHUNK_ITEMS) -> SetIndex:
         F.array(*[F.sum(F.when(popularity < level, weight)) for level in _POPULARITY_LEVELS]).alias("below_level"),
     )
     sets = records.groupBy(fingerprint).agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
-    n_chunks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size") / chunk_items)))).cast("int")
+    n_chunks = _chunk_count(F.col("size"), chunk_items)
     members = materialize(
         lookup(records, sets, fingerprint)
         .withColumns({"n_chunks": n_chunks, "below_level": F.when(n_chunks > 1, F.col("below_level"))})
@@ -100,18 +101,42 @@ def index_sets(items: DataFrame, chunk_items: int = CHUNK_ITEMS) -> SetIndex:
         F.sum(weight).over(rarer_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight,
         *[F.when(popularity >= level, F.get("below_level", i)) for i, level in enumerate(_POPULARITY_LEVELS)],
     )
-    chunks = (
+    entries = (
         lookup(items, members.where(F.col("id") == F.col("set_id")), ["id"])
         .withColumn("chunk", slice_of(F.col("item"), F.col("n_chunks")))
         .withColumn("remaining", F.col("shareable") - known_rarer)
-        .groupBy(*SET_COLUMNS, "chunk")
-        .agg(F.collect_list(F.struct("item", "weight", "popularity", "remaining")).alias("entries"))
     )
-    index = SetIndex(members.select("id", "set_id", "copies"), materialize(chunks))
+    index = SetIndex(members.select("id", "set_id", "copies"), _stored_chunks(entries))
     release(items)
     return index
 
 
+def index_lists(lists: DataFrame, weigh: Callable[[DataFrame], DataFrame], chunk_items: int = CHUNK_ITEMS) -> SetIndex:
+    """As `index_sets`, for records that come as one row of `(id, items)`, and so are known to fit in a task.
+
+    `weigh` adds the `weight` and `popularity` to rows with an `item`. Copies are merged before any item gets a
+    row of its own, no item is stored before its chunk is, and every `remaining` is exact.
+    """
+    records = lists.where(F.size("items") > 0).select("id", F.sort_array("items").alias("items"))
+    sets = records.groupBy("items").agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
+    members = materialize(lookup(records, sets, ["items"]))
+    firsts = members.where(F.col("id") == F.col("set_id"))
+    occurrences = weigh(firsts.select("set_id", "copies", F.explode("items").alias("item"))).repartition("set_id")
+    items = occurrences.groupBy("set_id", "copies", "item", "weight", "popularity").agg(F.count("*").alias("repeats"))
+
+    from_here_on = Window.partitionBy("set_id").orderBy(F.desc("popularity"), F.desc("item"))
+    whole_set = from_here_on.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entries = items.withColumns(
+        {
+            "remaining": F.sum("weight").over(from_here_on),
+            "total": F.sum(F.col("weight") * F.col("repeats")).over(whole_set),
+            "n_chunks": _chunk_count(F.count("*").over(whole_set), chunk_items),
+        }
+    )
+    chunks = _stored_chunks(entries.withColumn("chunk", slice_of(F.col("item"), F.col("n_chunks"))))
+    return SetIndex(members.select("id", "set_id", "copies"), chunks)
+
+
 def slice_of(item: Column, n_slices: Column) -> Column:
     """Which of `n_slices` parts of the item space an item lies in."""
     return F.pmod(F.xxhash64(item), n_slices).cast("int")
@@ -143,3 +168,12 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     backward = F.struct(*[F.col(swapped_name(name)).alias(name) for name in pairs.columns])
     same_set = F.col("set_id_a") == F.col("set_id_b")
     return pairs.select(F.inline(F.when(same_set, F.array(forward)).otherwise(F.array(forward, backward))))
+
+
+def _chunk_count(size: Column, chunk_items: int) -> Column:
+    return F.pow(2, F.ceil(F.log2(F.ceil(size / chunk_items)))).cast("int")
+
+
+def _stored_chunks(entries: DataFrame) -> DataFrame:
+    entry = F.struct("item", "weight", "popularity", "remaining")
+    return materialize(entries.groupBy(*SET_COLUMNS, "chunk").agg(F.collect_list(entry).alias("entries")))

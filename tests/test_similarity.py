@@ -35,12 +35,14 @@ def random_bags(seed: int, count: int) -> dict[int, list[str]]:
     return bags
 
 
-def index_of(spark, bags: dict, weighted: bool, **options):
+def index_of(spark, bags: dict, weighted: bool, by_item: bool = True, **options):
     register = table(spark, NAMES, [(key, " ".join(bag)) for key, bag in bags.items()])
     vocabulary = names.token_weights(register, "name")
     if not weighted:
         vocabulary = vocabulary.withColumn("weight", F.lit(1.0))
-    return index_sets(names.name_items(register, "id", "name", vocabulary), **options)
+    if by_item:
+        return index_sets(names.name_items(register, "id", "name", vocabulary), **options)
+    return names.index_names(register, "id", "name", vocabulary, **options)
 
 
 def weight_in(bags: dict, weighted: bool):
@@ -58,6 +60,13 @@ def test_the_join_equals_comparing_all_pairs_even_in_tiny_chunks(spark, weighted
         assert_rows(record_pairs(index, matching_sets(index, rule(limit)), "distance"), expected)
 
 
+def test_names_indexed_from_their_rows_give_all_pairs_even_in_tiny_chunks(spark):
+    bags = random_bags(seed=4, count=400)
+    index = index_of(spark, bags, weighted=True, by_item=False, chunk_items=3)
+    expected = brute_force.all_pairs(bags, weight_in(bags, True), brute_force.dice, 0.5)
+    assert_rows(record_pairs(index, matching_sets(index, dice_within(0.5)), "distance"), expected)
+
+
 def test_large_sets_that_share_only_their_most_popular_half_still_match(spark):
     common = [f"c{i}" for i in range(300)]
     bags = {key: common[:shared] + [f"own{key}-{i}" for i in range(300)] for key, shared in enumerate([300, 300, 299])}
