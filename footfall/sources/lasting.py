@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize, no_rows
+from footfall.session import settings
 from footfall.sources import files
 
 # How Spark spells a null in the name of a partition's folder.
@@ -255,6 +256,11 @@ class FolderPerBatchTable(BatchTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, ledger_schema: str):
         super().__init__(spark, path, schema, ledger_schema, partition_by=StructType.fromDDL(ledger_schema).names[0])
 
+    def replace(self, batches: DataFrame, rows: DataFrame) -> None:
+        # Even a tiny batch costs a file, so many of them are not left to a single writer.
+        with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            super().replace(batches, rows)
+
     def rows(self) -> DataFrame:
         """The current rows of all batches without the ledger's columns, which takes no join."""
         return self._rows_named_in(self._ledger.read()).drop("load_id")

@@ -1,5 +1,6 @@
 """Streams that keep running totals."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,44 +17,48 @@ from footfall.sources.lasting import KeyedTable
 from footfall.streaming.live_view import STATE_ON_DISK, LiveView
 
 
-class HourlyHits(LiveView):
-    """Hits per app and clock hour; a late request corrects its hour."""
+class _MirroredTotals(LiveView):
+    """A streaming aggregation whose changed rows go straight into one table, without being stored before."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, key: Sequence[str]):
         super().__init__(spark, folder)
-        schema = "app string, hour_start timestamp_ntz, hits bigint, anonymous_hits bigint"
-        self._hours = KeyedTable(spark, self.path("hours"), schema, ["app", "hour_start"])
+        self._totals = KeyedTable(spark, self.path(name), schema, key)
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return hourly_hits(parse_requests(lines))
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return batch
 
     def update(self, batch: DataFrame, label: str) -> None:
-        self._hours.upsert(batch, label)
+        if label in self._totals.labels():
+            # The table has this replayed batch already, but Spark's state must still take it.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._totals.upsert(batch, label)
 
     def read(self) -> DataFrame:
-        """`(app, hour_start, hits, anonymous_hits)`."""
-        return self._hours.read()
+        return self._totals.read()
 
 
-class PrefixScores(LiveView):
-    """Type-ahead scores, with every search weighed by its age at one fixed time `as_of`."""
+class HourlyHits(_MirroredTotals):
+    """`(app, hour_start, hits, anonymous_hits)` per app and clock hour; a late request corrects its hour."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "app string, hour_start timestamp_ntz, hits bigint, anonymous_hits bigint"
+        super().__init__(spark, folder, "hours", schema, ["app", "hour_start"])
+
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return hourly_hits(parse_requests(lines))
+
+
+class PrefixScores(_MirroredTotals):
+    """`(prefix, score, searches)` for type-ahead, with every search weighed by its age at one fixed time `as_of`."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "scores", "prefix string, score double, searches bigint", ["prefix"])
         self._as_of = as_of
-        schema = "prefix string, score double, searches bigint"
-        self._scores = KeyedTable(spark, self.path("scores"), schema, ["prefix"])
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return prefix_heat(search_events(parse_requests(lines)), moment(self._as_of))
 
-    def update(self, batch: DataFrame, label: str) -> None:
-        self._scores.upsert(batch, label)
-
-    def read(self) -> DataFrame:
-        """`(prefix, score, searches)`."""
-        return self._scores.read()
-
 
 class InterestScores(LiveView):
     """Interest earned by product clicks, and by category clicks through a fixed table of subscriptions.
