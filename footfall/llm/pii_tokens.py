@@ -15,7 +15,7 @@ import numpy as np
 from footfall.llm.arrays import offsets_of, owners, ranges, run_offsets
 from footfall.llm.pii_patterns import KINDS, Span, digits_of, pattern_spans
 from footfall.llm.skip_chain import CHAIN, FEATURE_BUCKETS, FREE, LOWERED, SAME, SIMILAR, Graph
-from footfall.llm.words import BASES, KarpRabin, mix
+from footfall.llm.words import BASES, KarpRabin
 
 LABELS = ("ordinary", *KINDS)
 
@@ -52,6 +52,8 @@ _BITS = bytes(sum(bit for chars, bit in _BITS_OF.items() if chr(byte) in chars)
 _LAST_DESCRIBED = 0x20000
 _KEY_DIGITS = 7
 _CUE_REACH = 3
+# An odd multiplier, whose products' high bits choose a feature's bucket.
+_SCRAMBLE = 0x9E3779B1
 
 
 class Tokens:
@@ -209,7 +211,7 @@ class TokenGraph:
     def _features(self, skips: np.ndarray, leader_nearness: np.ndarray, also_lower: np.ndarray) -> np.ndarray:
         tokens, form, kind, gap = self._tokens, self._forms, self._kinds, self._gaps
         numbers = np.flatnonzero(tokens.n_digits)
-        shape, on_its_own = form.astype(np.uint64), np.zeros(len(form), np.uint8)
+        shape, on_its_own = form.astype(np.uint32), np.zeros(len(form), np.uint8)
         shape[numbers] = tokens.shapes(numbers)
         for at in np.flatnonzero((tokens.n_digits >= 4) & (tokens.ends - tokens.starts >= 7)):
             for span in pattern_spans(tokens.text[tokens.starts[at] : tokens.ends[at]]):
@@ -239,11 +241,11 @@ class TokenGraph:
         ]
         features = np.empty((len(templates), len(form)), np.int32)
         for number, values in enumerate(templates):
-            code = np.full(len(form), number + 1, np.uint64)
+            code = np.full(len(form), (number + 1) * BASES[1] % 2**32, np.uint32)
             for value in values:
-                code *= BASES[1]
-                code += value.astype(np.uint64, copy=False)
-            features[number] = mix(code) & (FEATURE_BUCKETS - 1)
+                code += value.astype(np.uint32, copy=False)
+                code *= _SCRAMBLE
+            features[number] = code // (2**32 // FEATURE_BUCKETS)
         return features.T
 
 

@@ -130,5 +130,7 @@ class _Route:
 
 
 def _normalised(logarithms: np.ndarray) -> np.ndarray:
-    weights = np.exp(np.maximum(logarithms - logarithms.max(axis=0), _EXCLUDED))
-    return weights / weights.sum(axis=0)
+    weights = logarithms - logarithms.max(axis=0)
+    np.exp(np.maximum(weights, _EXCLUDED, out=weights), out=weights)
+    weights /= weights.sum(axis=0)
+    return weights
