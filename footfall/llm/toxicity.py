@@ -28,6 +28,10 @@ THRESHOLD = 0.3
 # Every fifth sampled text of each class is spared from training, so that some are always left to calibrate.
 _SPARED_STRIDE = 5
 _PROFILE_BUCKETS = 512
+# A language's harmless level counts this many imagined texts at the level of all languages.
+_LEVEL_SMOOTHING = 4
+# The standard deviations expected of the shift that all languages share, and of what one adds to it.
+_COMMON_SPREAD, _OWN_SPREAD = 3.0, 1.0
 
 
 @dataclass(frozen=True)
@@ -119,13 +123,18 @@ class ToxicityModel:
 def calibrate(
     logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, groups: np.ndarray, group_count: int
 ) -> np.ndarray:
-    """For each group, the most probable shift of its logits under a standard normal prior, by bisection."""
-    low, high = np.full(group_count, -20.0), np.full(group_count, 20.0)
-    for _ in range(40):
-        shifts = (low + high) / 2
-        too_high = shifts + np.bincount(groups, counts * (sigmoid(logits + shifts[groups]) - labels), group_count) > 0
-        low, high = np.where(too_high, low, shifts), np.where(too_high, shifts, high)
-    return (low + high) / 2
+    """For each group, the shift that makes its logits the log odds of its labels.
+
+    A small group has too few positive labels to find its threshold alone, but enough negative ones to show
+    at what level its logits lie. So the groups are first brought to one level, then shifted together by all
+    labels, and only then each by its own.
+    """
+    harmless = counts * (1 - labels)
+    level = harmless @ logits / max(harmless.sum(), 1)
+    sizes = np.bincount(groups, harmless, group_count) + _LEVEL_SMOOTHING
+    shifts = np.bincount(groups, harmless * (level - logits), group_count) / sizes
+    shifts += _likeliest_shifts(logits + shifts[groups], labels, counts, np.zeros_like(groups), 1, _COMMON_SPREAD)
+    return shifts + _likeliest_shifts(logits + shifts[groups], labels, counts, groups, group_count, _OWN_SPREAD)
 
 
 def first_that_fit(rows: DataFrame, count: int, size: int) -> DataFrame:
@@ -140,6 +149,19 @@ def first_that_fit(rows: DataFrame, count: int, size: int) -> DataFrame:
     return rows.where(F.col("lot") <= F.lit(last)).repartition(1).sortWithinPartitions("lot")
 
 
+def _likeliest_shifts(
+    logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, groups: np.ndarray, group_count: int, spread: float
+) -> np.ndarray:
+    """For each group, the most probable shift under a normal prior around 0, by bisection."""
+    low, high = np.full(group_count, -20.0), np.full(group_count, 20.0)
+    for _ in range(40):
+        shifts = (low + high) / 2
+        excess = np.bincount(groups, counts * (sigmoid(logits + shifts[groups]) - labels), group_count)
+        too_high = shifts / spread**2 + excess > 0
+        low, high = np.where(too_high, low, shifts), np.where(too_high, shifts, high)
+    return (low + high) / 2
+
+
 def _log_odds(toxic: int, total: int) -> float:
     return np.log((toxic + 1) / (total - toxic + 1))
 

@@ -93,10 +93,7 @@ def test_toxicity_is_told_on_held_out_documents(toxicity):
     assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
 
 
-FEW_EXAMPLES = pytest.mark.xfail(reason="only 22 toxic texts teach this language, and 4 of 11 are recalled")
-
-
-@pytest.mark.parametrize("language", ["en", "de", "fr", pytest.param("es", marks=FEW_EXAMPLES)])
+@pytest.mark.parametrize("language", ["en", "de", "fr", "es"])
 def test_most_held_out_toxic_documents_of_each_language_are_recalled(toxicity, large_dir, language):
     (labels, found), languages = toxicity, column(large_dir, "documents", "lang")
     toxic = [row for row in found if row.held_out and labels.get(row.doc_id) and languages[row.doc_id] == language]

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import toxicity
+from footfall.llm.learning import sigmoid
 from footfall.llm.text_cnn import DIMENSIONS, FILTERS_PER_WIDTH, WIDTHS, Encoded, TextCnn
 from footfall.llm.toxicity import ToxicityModel, calibrate, first_that_fit
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, prose
@@ -82,6 +83,13 @@ def test_calibration_moves_each_language_to_its_own_threshold():
     assert calibrate(logits, labels, np.ones(400), groups, 3) == pytest.approx([-3, 3, 0], abs=0.3)
 
 
+def test_a_language_without_toxic_labels_takes_its_threshold_from_its_harmless_level():
+    labels, groups = np.array([0, 1, 0]), np.array([0, 0, 1])
+    common, rare = calibrate(np.array([-7.0, -1.0, -12.0]), labels, np.array([900, 900, 100]), groups, 2)
+    assert common == pytest.approx(4, abs=0.3)
+    assert sigmoid(rare - 12) < 0.05 and sigmoid(rare - 12 + 6) > 0.8
+
+
 def test_thresholds_come_from_all_labels_and_not_only_from_the_sample(spark):
     rows = [(n, text_of(n, n % 5 == 0, "wv"[n % 2]), "wv"[n % 2]) for n in range(500)]
     labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS)
