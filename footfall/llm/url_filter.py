@@ -5,7 +5,9 @@ one Aho-Corasick automaton finds in a single pass over it (Aho and Corasick, 197
 
 The rules are a table, so a block list may have millions of hosts. They are joined once for each number of
 labels that their hosts have. Spark broadcasts them where it has measured them to be small, and then no page
-is shuffled; otherwise it splits the join of a host that holds a large share of the pages.
+is shuffled; otherwise it splits the join of a host that holds a large share of the pages. The rules of a
+host that has very many, as a platform for user content does, are never gathered: its pages look up their
+own path's beginnings instead, one for each length that these rules have.
 """
 
 import re
@@ -40,6 +42,8 @@ SOFT_TERMS = {
     **dict.fromkeys(("prize", "promo", "replica", "track", "tracker", "webcam", "win"), 1),
 }
 SOFT_LIMIT = 3
+# A page is compared with each rule of a host that has at most this many.
+LISTED_RULES = 64
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _SEPARATORS = re.compile(r"[\W_]+")
@@ -151,14 +155,32 @@ def _with_best_rule(located: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.select("verdict", _ascii_lower(F.col("host")).alias("domain"), "path").dropna()
     name = F.concat("domain", "path")
     ranked = F.struct(F.length(name).alias("size"), "verdict", name.alias("rule"), "path")
-    by_domain = rules.groupBy("domain").agg(F.collect_set(ranked).alias("rules"))
-    by_domain = store(by_domain.withColumn("labels", F.size(F.split("domain", r"\."))))
-    for labels in sorted(by_domain.agg(F.collect_set("labels")).first()[0]):
-        keyed = located.withColumn("domain", F.substring_index("host", ".", -labels))
-        joined = lookup(keyed, by_domain.where(F.col("labels") == labels), ["domain"], "left")
-        fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["path"]))
-        located = joined.withColumn("best", F.greatest("best", F.array_max(fitting))).select(located.columns)
-    return located
+    rules = store(rules.groupBy("domain", F.col("path").alias("start")).agg(F.max(ranked).alias("ranked")))
+    hosts = rules.groupBy("domain").agg(
+        (F.count("*") > LISTED_RULES).alias("is_crowded"), F.collect_set(F.length("start")).alias("lengths")
+    )
+    hosts = store(hosts.withColumn("labels", F.size(F.split("domain", r"\."))))
+    kinds, judged = sorted(hosts.select("labels", "is_crowded").distinct().collect()), located
+    for labels, is_crowded in kinds:
+        alike = hosts.where((F.col("labels") == labels) & (F.col("is_crowded") == is_crowded))
+        domain = F.substring_index("host", ".", -labels).alias("domain")
+        if is_crowded:
+            found = _best_by_path(lookup(located.select(domain, "path"), alike, ["domain"]), rules)
+            joined, fitting = lookup(judged.select("*", domain), found, ["domain", "path"], "left"), F.col("ranked")
+        else:
+            listed = lookup(rules, alike, ["domain"]).groupBy("domain").agg(F.collect_list("ranked").alias("rules"))
+            joined = lookup(judged.select("*", domain), store(listed), ["domain"], "left")
+            fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+        judged = joined.withColumn("best", F.greatest("best", fitting)).select(located.columns)
+    return judged
+
+
+def _best_by_path(paths: DataFrame, rules: DataFrame) -> DataFrame:
+    """The best `ranked` rule of each `(domain, path, lengths)` that has one whose path is of such a length."""
+    starts = paths.select("domain", "path", F.explode("lengths").alias("length"))
+    starts = starts.where(F.col("length") <= F.length("path")).withColumn("start", F.left("path", "length"))
+    fitting = lookup(starts, rules, ["domain", "start"])
+    return store(fitting.groupBy("domain", "path").agg(F.max("ranked").alias("ranked")))
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import queries, url_filter
 from footfall.llm.url_filter import SOFT_TERMS, STRICT_TERMS, UrlVocabulary, drop_blocked, judge_urls, listed_rules
 from footfall.session import settings as session_settings
 from tests.llm.corpus import CLASHING, frame, with_clashing
@@ -75,8 +76,9 @@ def test_nested_terms_and_terms_that_end_in_digits():
             UrlVocabulary(strict, soft)
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
-def test_odd_urls_get_the_plain_verdicts_with_and_without_a_broadcast(spark, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, listed", [("10m", 64), ("-1", 64), ("10m", 1), ("-1", 0)])
+def test_odd_urls_get_the_plain_verdicts_however_the_rules_are_joined(spark, monkeypatch, broadcast_bytes, listed):
+    monkeypatch.setattr(url_filter, "LISTED_RULES", listed)
     rules = [*queries.URL_RULES, "allow c.d.example.com", "allow example.org/es/", "block org/"]
     rows = [*enumerate(ODD_URLS), *[(None, f"http://a.net/{'x/' * 500_000}casino")] * 2]
     pages = with_clashing(frame(spark, rows, SCHEMA), "Host", "domain", "best")
@@ -87,6 +89,21 @@ def test_odd_urls_get_the_plain_verdicts_with_and_without_a_broadcast(spark, bro
     assert {(row.domain, row.best, row["a.b"]) for row in judged} == {("domain", "best", "a.b")}
 
 
+def test_a_host_with_most_rules_and_most_pages_never_meets_them_in_pairs(spark):
+    count, number = 60_000, F.col("id")
+    accounts = spark.range(count).select(F.lit("block"), F.lit("blogs.example"), F.format_string("/u/%d/", number))
+    cleared = spark.range(0, count, 3).select(F.lit("allow"), F.lit("blogs.example"), F.format_string("/u/%d/a", number))
+    pages = spark.range(2 * count).withColumn("url", F.format_string("http://www.blogs.example/u/%d/about", number))
+    judged = judge_urls(pages, accounts.union(cleared).toDF("verdict", "host", "path"))
+    found = judged.groupBy(number < count, number % 3 == 0, "verdict", F.right("rule", F.lit(1))).count().collect()
+    assert sorted(found) == [
+        (False, False, "allow", None, 40_000),
+        (False, True, "allow", None, 20_000),
+        (True, False, "block", "/", 40_000),
+        (True, True, "allow", "a", 20_000),
+    ]
+
+
 def test_dropping_keeps_the_allowed_rows_unchanged(spark):
     rows = list(enumerate(ODD_URLS))
     kept = drop_blocked(with_clashing(frame(spark, rows, SCHEMA), "verdict")).collect()
