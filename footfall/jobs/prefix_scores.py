@@ -29,8 +29,7 @@ def hot_prefixes(
     stored, source = ScoreTable(spark, table), inputs.log(spark, log)
     scored = source.files().withColumns({"listed_as": F.col("file_name"), "as_of": moment(as_of)})
     searches = search_events(inputs.requests(spark, log, exclude_robots), keep=["file_name"])
-    stored.replace(source.folder(), scored, search.prefix_heat(searches, moment(as_of), "file_name"))
-    return stored.totals()
+    return stored.replace(source.folder(), scored, search.prefix_heat(searches, moment(as_of), "file_name"))
 
 
 def score_deliveries(
@@ -94,8 +93,7 @@ def accumulate_prefix_scores(scores: DataFrame, path: str, batch_id: str, as_of:
     stored, name = ScoreTable(scores.sparkSession, path), F.lit(batch_id)
     entry = {"file_name": name, "listed_as": name, "as_of": moment(as_of) if as_of else F.lit(None)}
     batch = scores.sparkSession.range(1, numPartitions=1).withColumns(entry)
-    stored.replace("", batch, scores.withColumn("file_name", name))
-    return stored.totals()
+    return stored.replace("", batch, scores.withColumn("file_name", name))
 
 
 def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFrame:
@@ -104,8 +102,7 @@ def accumulate_deliveries(log: Log, deliveries: DataFrame, path: str) -> DataFra
     arrived = arrived_files(log, stored.files_below(folder), deliveries)
     scored = materialize(arrived.withColumnRenamed("delivered_at", "as_of"))
     searches = lookup(search_events(log.requests(names_of(scored)), keep=["file_name"]), scored, ["file_name"])
-    stored.replace(folder, scored, search.prefix_heat(searches, F.col("as_of"), "file_name"))
-    return stored.totals()
+    return stored.replace(folder, scored, search.prefix_heat(searches, F.col("as_of"), "file_name"))
 
 
 def prefix_totals(spark: SparkSession, path: str) -> DataFrame:

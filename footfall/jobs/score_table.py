@@ -7,10 +7,14 @@ from footfall.operators import search
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize
 from footfall.sources import files
-from footfall.sources.lasting import FolderPerBatchTable
+from footfall.sources.lasting import AppendTable, FolderPerBatchTable
+
+# A reader adds at most this many files to a stored subtotal.
+LOOSE_FILES = 32
 
 _SCORES = "file_key string, prefix string, score double"
 _LEDGER = "file_key string, path string, log_folder string, listed_as string, as_of timestamp_ntz"
+_TOTALS = "prefix string, score double, batches long"
 
 
 class ScoreTable:
@@ -19,6 +23,10 @@ class ScoreTable:
     A file is known by its full path, whether a job reached it by its listed name, its path or its folder.
     Scoring it again replaces all that it added before, and the replaced rows are never opened again.
     The files of one run show together or, if it is stopped, not at all.
+
+    So that a reader need not sum years of files, a run stores the totals whenever more than `LOOSE_FILES` have
+    gathered. Such a subtotal serves until one of its files is scored again, and then the one before it does.
+    Nothing is ever subtracted, so a withdrawn score leaves no rounding error behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, must_exist: bool = False):
@@ -27,9 +35,10 @@ class ScoreTable:
         if files.exists(spark, files.join(path, "ledger")):
             raise FileExistsError(f"score table of a version before 0.3; score the logs into a new folder: {path}")
         self._table = FolderPerBatchTable(spark, files.join(path, "scorings"), _SCORES, _LEDGER)
+        self._subtotals = AppendTable(spark, files.join(path, "subtotals"), _TOTALS)
 
-    def replace(self, log_folder: str, scored: DataFrame, scores: DataFrame) -> None:
-        """Make `(file_name, prefix, score)` all that the `scored` files of a log add.
+    def replace(self, log_folder: str, scored: DataFrame, scores: DataFrame) -> DataFrame:
+        """Make `(file_name, prefix, score)` all that the `scored` files of a log add, and return the `totals`.
 
         `scored` has each `file_name` once, with the name that it was `listed_as` and its `as_of`.
         """
@@ -37,6 +46,10 @@ class ScoreTable:
         key = F.substring(F.sha2(path, 256), 1, 32)
         entries = scored.withColumns({"file_key": key, "path": path, "log_folder": F.lit(log_folder)})
         self._table.replace(entries, scores.select(key.alias("file_key"), "prefix", "score"))
+        scorings = self._table.versions()
+        if len(scorings) - self._summed(scorings) > LOOSE_FILES:
+            self._subtotals.append(self._totals_of(scorings), _subtotal_label(scorings, len(scorings)))
+        return self._totals_of(scorings)
 
     def files_below(self, log_folder: str) -> DataFrame:
         """The `file_name` within a log of each of its files that has been scored."""
@@ -46,8 +59,7 @@ class ScoreTable:
 
     def totals(self) -> DataFrame:
         """`(prefix, score, batches)`: each prefix's total, and the number of files that added to it."""
-        by_prefix = self._table.rows().groupBy("prefix")
-        return by_prefix.agg(F.sum("score").alias("score"), F.count("*").alias("batches"))
+        return self._totals_of(self._table.versions())
 
     def charts(self, deliveries: DataFrame | None = None, k: int = 10, starts_with: str = "") -> DataFrame:
         """The `prefix_charts` after each listed delivery, or else after each scoring in order of its `as_of`."""
@@ -60,6 +72,23 @@ class ScoreTable:
         latest = deliveries.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
         return search.prefix_charts(by_chart.agg(F.sum("score").alias("score")), latest, k, starts_with)
 
+    def _totals_of(self, scorings: list[tuple[str, str]]) -> DataFrame:
+        summed = self._summed(scorings)
+        terms = self._table.rows(scorings[summed:]).select("prefix", "score", F.lit(1).alias("batches"))
+        if summed:
+            terms = terms.union(self._subtotals.changes(_subtotal_label(scorings, summed)))
+        return terms.groupBy("prefix").agg(F.sum("score").alias("score"), F.sum("batches").alias("batches"))
+
+    def _summed(self, scorings: list[tuple[str, str]]) -> int:
+        """How many of the oldest current scorings the newest subtotal that still holds stands for."""
+        stored, counts = set(self._subtotals.labels()), range(len(scorings), 0, -1)
+        return next((count for count in counts if _subtotal_label(scorings, count) in stored), 0)
+
+
+def _subtotal_label(scorings: list[tuple[str, str]], count: int) -> str:
+    """Name the first scorings by their last load and their number, which falls once any of them is replaced."""
+    return f"{scorings[count - 1][0]}_{count}"
+
 
 def _lead(log_folder: str) -> str:
     return f"{log_folder}/" if log_folder else ""

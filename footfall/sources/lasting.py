@@ -261,9 +261,15 @@ class FolderPerBatchTable(BatchTable):
         with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             super().replace(batches, rows)
 
-    def rows(self) -> DataFrame:
-        """The current rows of all batches without the ledger's columns, which takes no join."""
-        return self._rows_named_in(self._ledger.read()).drop("load_id")
+    def versions(self) -> list[tuple[str, str]]:
+        """The `(load_id, batch)` of each batch's current rows, in the order of the loads."""
+        current = self._ledger.read().select("load_id", self._batch).collect()
+        order = {load_id: number for number, load_id in enumerate(self._rows.labels())}
+        return sorted(map(tuple, current), key=lambda version: order[version[0]])
+
+    def rows(self, versions: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+        """The rows of some `versions`, or of all current ones, without the ledger's columns. This takes no join."""
+        return self._rows.read_versions(self.versions() if versions is None else versions).drop("load_id")
 
     def _rows_named_in(self, ledger: DataFrame) -> DataFrame:
         return self._rows.read_versions(ledger.select("load_id", self._batch).collect())

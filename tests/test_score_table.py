@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from footfall.jobs import score_table
 from footfall.jobs.prefix_scores import (
     accumulate_prefix_scores,
     hot_prefixes,
@@ -96,6 +97,37 @@ def test_a_folder_delivered_again_withdraws_its_lost_parts_once_the_run_is_throu
     assert rows(score_deliveries(spark, log, deliveries, scores, only=["day"])) == [("x", 1.0, 1), ("y", 1.0, 2)]
 
 
+def test_readers_start_from_the_newest_subtotal_that_holds_no_replaced_scoring(spark, scores, monkeypatch):
+    def score(batch: str, **by_prefix: float) -> None:
+        latest[batch] = by_prefix
+        accumulate_prefix_scores(table(spark, "prefix string, score double", list(by_prefix.items())), scores, batch)
+
+    def opened() -> list[int]:
+        totals, prefixes = prefix_totals(spark, scores), sorted(set().union(*latest.values()))
+        terms = [[own[prefix] for own in latest.values() if prefix in own] for prefix in prefixes]
+        assert rows(totals) == [(prefix, sum(own), len(own)) for prefix, own in zip(prefixes, terms)]
+        folders = {Path(path).parent for path in totals.inputFiles()}
+        return [sum(name in folder.parts for folder in folders) for name in ("subtotals", "scorings")]
+
+    monkeypatch.setattr(score_table, "LOOSE_FILES", 1)
+    latest = {}
+    score("a", x=1.0)
+    score("b", x=2.0, y=0.5)
+    score("c", y=0.25)
+    assert opened() == [1, 1]
+    score("d", z=1e30)
+    assert opened() == [1, 0]
+
+    with stop_after_commit(2), pytest.raises(StoppedError):
+        score("d", x=4.0)
+    assert opened() == [1, 2]
+    with stop_after_commit(2), pytest.raises(StoppedError):
+        score("a")
+    assert opened() == [0, 3]
+    score("b", y=8.0)
+    assert opened() == [1, 0]
+
+
 def test_a_table_that_names_its_files_in_the_earlier_way_is_refused(spark, log, scores):
     Path(scores, "ledger").mkdir(parents=True)
     with pytest.raises(FileExistsError, match="new folder"):
