@@ -68,7 +68,7 @@ ARGUMENT_HELP = {
     "activity": "customer, product, category, clicks and date, as text or a .parquet table of lines",
     "points": "customer, product and points, as text or .parquet",
     "reviews": "number, customer, whether a robot and date, as text or .parquet",
-    "logs": "the logs that a new table is filled from",
+    "logs": "the logs whose new files are loaded into the table",
     "since": "take only what is dated at or after this time",
     "before": "take only what is dated before this time",
     "inactive": "the output folder of the inactive-customers job",

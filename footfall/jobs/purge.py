@@ -17,8 +17,7 @@ from footfall.sources import files
 from footfall.sources.access_log import STORED_REQUEST_SCHEMA
 from footfall.sources.dataset import TABLE_SCHEMAS
 from footfall.sources.lasting import NULL_PARTITION, AppendTable, KeyedTable
-
-_OPENING = "opening"
+from footfall.sources.logs import Log, names_of
 
 
 def robot_purge(
@@ -26,13 +25,13 @@ def robot_purge(
 ) -> DataFrame:
     """Move confirmed robots' requests from a request table to its quarantine, and cleared customers' back.
 
-    The first run fills the table from `logs`, which later runs never read. With `before`, later reviews wait.
+    The files of `logs` that the table lacks are loaded first. With `before`, later reviews wait.
     """
     store, verdicts = PurgedRequests(spark, table), inputs.robot_reviews(spark, reviews)
-    if not store.is_open():
-        if not logs:
-            raise FileNotFoundError(f"no request table at {table}; name the logs to fill it from")
-        store.open(reduce(DataFrame.union, (requests_by_day(inputs.log(spark, log).lines()) for log in logs)))
+    if not logs and not store.is_reviewed():
+        raise FileNotFoundError(f"no request table at {table}; name the logs to fill it from")
+    for log in logs:
+        store.load(inputs.log(spark, log))
     store.apply(verdicts.where(F.col("reviewed_on") < moment(before)) if before else verdicts)
     return store.summary()
 
@@ -40,9 +39,10 @@ def robot_purge(
 class PurgedRequests:
     """Requests by day, each in exactly one of two tables: the kept ones and the quarantine.
 
-    A run rewrites only the days on which some request is in the wrong place. One ledger, written last, names
-    the current version of each day in both tables, so a move shows whole or not at all. What has to move follows
-    from the stored verdicts and requests alone, so any later run completes one that was stopped.
+    A load adds a part to each of its days, and a move rewrites only the days on which some request is in the
+    wrong place. One ledger, written last, names the current parts of each day in both tables, so either shows
+    whole or not at all. What has to move follows from the stored verdicts and requests alone, so any later run
+    completes a move that was stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,17 +50,31 @@ class PurgedRequests:
             AppendTable(spark, files.join(path, name), STORED_REQUEST_SCHEMA, partition_by="day")
             for name in ("requests", "quarantine")
         )
-        self._ledger = KeyedTable(spark, files.join(path, "days"), "version string, day string", ["day"])
+        self._ledger = KeyedTable(spark, files.join(path, "parts"), "version string, day string", ["day", "version"])
+        self._files = AppendTable(spark, files.join(path, "files"), "path string, size bigint")
         self._verdicts = KeyedTable(spark, files.join(path, "verdicts"), TABLE_SCHEMAS["robot_reviews"], ["corp_id"])
 
-    def is_open(self) -> bool:
-        """Whether the table has been filled."""
-        return _OPENING in self._ledger.labels()
+    def is_reviewed(self) -> bool:
+        """Whether any run has got as far as recording its reviews."""
+        return bool(self._verdicts.labels())
+
+    def load(self, log: Log) -> None:
+        """Add the requests of a log's new files. Those of robots already confirmed go straight to the quarantine.
 
-    def open(self, requests: DataFrame) -> None:
-        """Fill the table with `requests_by_day`, unless that has been done."""
-        self._kept.append(requests, _OPENING)
-        self._publish(_days(self._kept.changes(_OPENING)), _OPENING)
+        A file is known by its full path and loaded once. One whose size has changed since is refused.
+        """
+        path, size = F.concat(F.lit(f"{log.folder()}/"), "file_name"), F.coalesce("bytes", "lines")
+        loaded = self._files.changes(*self._ledger.labels()).toDF("path", "loaded_size")
+        listed = log.files().withColumns({"path": path, "size": size}).join(loaded, "path", "left")
+        due = materialize(listed.where(~F.col("size").eqNullSafe(F.col("loaded_size"))))
+        if changed := due.where(F.col("loaded_size").isNotNull()).first():
+            raise ValueError(f"log file has changed since it was loaded: {changed.path}")
+        if names := names_of(due):
+            version = uuid.uuid4().hex
+            self._files.append(due, version)
+            self._divide(requests_by_day(log.lines(names)), self._robots(), version)
+            days = _days(self._kept.changes(version).union(self._quarantine.changes(version)))
+            self._ledger.upsert(days.withColumn("version", F.lit(version)), version)
 
     def apply(self, reviews: DataFrame) -> None:
         """Record reviews, and move the requests of the customers whose verdict they change.
@@ -75,15 +89,13 @@ class PurgedRequests:
         version = uuid.uuid4().hex
         self._verdicts.upsert(verdicts.select("corp_id", "latest.*"), version)
 
-        robots = materialize(self._verdicts.read().where("robot").select("corp_id"))
+        robots = materialize(self._robots())
         kept, removed = self._both(self._ledger.read())
         misplaced = _of(kept, robots, "left_semi").union(_of(removed, robots, "left_anti"))
         days = materialize(_days(misplaced))
         if not days.isEmpty():
-            requests = reduce(DataFrame.union, self._both(self._ledger.read(within=days)))
-            self._kept.append(_of(requests, robots, "left_anti"), version)
-            self._quarantine.append(_of(requests, robots, "left_semi"), version)
-            self._publish(days, version)
+            self._divide(reduce(DataFrame.union, self._both(self._ledger.read(within=days))), robots, version)
+            self._ledger.sync(days.withColumn("version", F.lit(version)), version, within=days)
 
     def read(self) -> DataFrame:
         """The requests that no confirmed robot made."""
@@ -110,8 +122,12 @@ class PurgedRequests:
         versions = ledger.collect()
         return self._kept.read_versions(versions), self._quarantine.read_versions(versions)
 
-    def _publish(self, days: DataFrame, version: str) -> None:
-        self._ledger.upsert(days.withColumn("version", F.lit(version)), version)
+    def _robots(self) -> DataFrame:
+        return self._verdicts.read().where("robot").select("corp_id")
+
+    def _divide(self, requests: DataFrame, robots: DataFrame, version: str) -> None:
+        self._kept.append(_of(requests, robots, "left_anti"), version)
+        self._quarantine.append(_of(requests, robots, "left_semi"), version)
 
 
 def _of(requests: DataFrame, robots: DataFrame, how: str) -> DataFrame:
