@@ -90,9 +90,9 @@ def test_odd_urls_get_the_plain_verdicts_however_the_rules_are_joined(spark, mon
 
 
 def test_a_host_with_most_rules_and_most_pages_never_meets_them_in_pairs(spark):
-    count, number = 60_000, F.col("id")
-    accounts = spark.range(count).select(F.lit("block"), F.lit("blogs.example"), F.format_string("/u/%d/", number))
-    cleared = spark.range(0, count, 3).select(F.lit("allow"), F.lit("blogs.example"), F.format_string("/u/%d/a", number))
+    count, number, host = 60_000, F.col("id"), F.lit("blogs.example")
+    accounts = spark.range(count).select(F.lit("block"), host, F.format_string("/u/%d/", number))
+    cleared = spark.range(0, count, 3).select(F.lit("allow"), host, F.format_string("/u/%d/a", number))
     pages = spark.range(2 * count).withColumn("url", F.format_string("http://www.blogs.example/u/%d/about", number))
     judged = judge_urls(pages, accounts.union(cleared).toDF("verdict", "host", "path"))
     found = judged.groupBy(number < count, number % 3 == 0, "verdict", F.right("rule", F.lit(1))).count().collect()
