@@ -4,9 +4,9 @@ import base64
 import math
 import os
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from footfall.llm.tasks import SLICE_BYTES, annotate
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _TOKENS_PER_FEED = 1024
+_FEEDS_PER_LOOKUP = 128
 _pack_id = struct.Struct("<I").pack
 
 # The well-formed UTF-8 sequences (Unicode, table 3-7) as moves: state, first and last byte, next state.
@@ -81,7 +82,8 @@ class Transducer:
     emits what they have come to agree on. That lookahead is bounded by the vocabulary's longest chain
     of dependent merges, whatever the word's length (Berglund and van der Merwe, 2023).
 
-    Arcs are compiled from the merges when first taken, and forgotten when there are `max_arcs`.
+    Arcs are compiled from the merges when first taken, and forgotten when there are `max_arcs`. An arc is filed
+    under its state and byte, and holds only what it emits and how many bytes that settles, which many arcs share.
     """
 
     def __init__(self, ranks: dict[bytes, int], max_arcs: int = 400_000):
@@ -89,35 +91,39 @@ class Transducer:
         self._max_arcs = max_arcs
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self._longest = max(map(len, ranks))
-        self._arcs: list[dict[bytes, tuple[bytes, bytes]]] = [{} for _ in range(256)]
-        self._arc_count = 0
+        self._arcs: dict[bytes, tuple[int, bytes]] = {}
+        self._emissions: dict[bytes, tuple[int, bytes]] = {}
         self._final_outputs: dict[bytes, bytes] = {}
 
     def encode(self, word: bytes) -> bytes:
         """The ids of one match of the split pattern, as bytes of `ID_TYPE`."""
         if word in self._ranks:
             return _pack_id(self._ranks[word])
-        arcs, state, output = self._arcs, b"", bytearray()
-        for byte in word:
-            state, emitted = arcs[byte].get(state) or self.arc(state, byte)
-            output += emitted
-        return bytes(output + self._final_output(state))
+        known, start, output = self._arcs.get, 0, bytearray()
+        for end in range(1, len(word) + 1):
+            settled, emitted = known(pending := word[start:end]) or self._compile(pending)
+            if settled:
+                start += settled
+                output += emitted
+        return bytes(output + self._final_output(word[start:]))
 
     def arc(self, state: bytes, byte: int) -> tuple[bytes, bytes]:
-        """Compile the arc that leaves `state` on `byte`: the next state, and the ids emitted."""
-        if self._arc_count >= self._max_arcs:
-            self._arc_count = 0
-            for table in (*self._arcs, self._final_outputs):
+        """The arc that leaves `state` on `byte`: the next state, and the ids emitted."""
+        settled, emitted = self._arcs.get(pending := state + bytes([byte])) or self._compile(pending)
+        return pending[settled:], emitted
+
+    def _compile(self, pending: bytes) -> tuple[int, bytes]:
+        if len(self._arcs) >= self._max_arcs:
+            for table in (self._arcs, self._emissions, self._final_outputs):
                 table.clear()
-        pending = state + bytes([byte])
         starts = range(max(0, len(pending) - self._longest), len(pending))
         guesses = [self._final_output(pending[:start]) for start in starts if pending[start:] in self._beginnings]
         agreed = os.path.commonprefix(guesses)
         agreed = agreed[: len(agreed) - len(agreed) % ID_TYPE.itemsize]
-        consumed = sum(self._lengths[rank] for (rank,) in struct.iter_unpack("<I", agreed))
-        self._arc_count += 1
-        self._arcs[byte][state] = compiled = pending[consumed:], agreed
-        return compiled
+        if agreed not in self._emissions:
+            self._emissions[agreed] = sum(self._lengths[rank] for (rank,) in struct.iter_unpack("<I", agreed)), agreed
+        self._arcs[pending] = emission = self._emissions[agreed]
+        return emission
 
     @cached_property
     def _lengths(self) -> dict[int, int]:
@@ -188,14 +194,19 @@ class Vocabulary:
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids, streamed a bounded number of tokens at a time."""
         bounds = id_lists.offsets.to_numpy()
-        ids = id_lists.values[bounds[0] : bounds[-1]].fill_null(-1).to_numpy()
+        cuts = np.union1d(bounds, np.arange(bounds[0], bounds[-1], _TOKENS_PER_FEED))
+        feeds, stream = self._feeds(id_lists.values, cuts), Utf8Stream()
+        counts = np.diff(np.searchsorted(cuts, bounds)).tolist()
+        return ["".join(map(stream.feed, islice(feeds, count))) + stream.close() for count in counts]
+
+    def _feeds(self, ids: pa.Array, cuts: np.ndarray) -> Iterator[bytes]:
+        """The bytes of the ids between each two cuts, looked up shortly before they are needed."""
         unknown = len(self._tokens) - 1
-        data, offsets = flat(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        data, stream, texts = data.tobytes(), Utf8Stream(), []
-        for start, end in pairwise((bounds - bounds[0]).tolist()):
-            feeds = [*offsets[start:end:_TOKENS_PER_FEED].tolist(), offsets[end]]
-            texts.append("".join([stream.feed(data[left:right]) for left, right in pairwise(feeds)]) + stream.close())
-        return texts
+        for first in range(0, len(cuts) - 1, _FEEDS_PER_LOOKUP):
+            near = cuts[first : first + _FEEDS_PER_LOOKUP + 1]
+            wanted = ids[near[0] : near[-1]].fill_null(-1).to_numpy()
+            data, offsets = flat(self._tokens.take(np.where((wanted < 0) | (wanted > unknown), unknown, wanted)))
+            yield from (data[left:right].tobytes() for left, right in pairwise(offsets[near - near[0]].tolist()))
 
     @cached_property
     def _tokens(self) -> pa.Array:

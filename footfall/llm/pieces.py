@@ -7,10 +7,10 @@ before, and a slice of texts needs only one lookup for each distinct one.
 
 import os
 from collections.abc import Callable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from footfall.llm.arrays import flat, packed
 from footfall.llm.words import WHITE_SPACE
@@ -21,6 +21,9 @@ ID_TYPE = np.dtype("<u4")
 # Larger slices hold fewer distinct pieces per byte.
 ENCODE_SLICE_BYTES = 4 << 20
 
+# A longer piece is unlikely to come again, and is not remembered.
+_LONGEST_KEPT = 32
+
 # The white space beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _ENDS_WIDE_SPACE = np.zeros((256, 256), bool)
@@ -41,12 +44,16 @@ def vocabulary_path(name: str) -> str:
 
 
 class PieceCache:
-    """Encodes texts through `encode_pieces`, which gives the ids of each piece as bytes of `ID_TYPE`."""
+    """Encodes texts through `encode_pieces`, which gives the ids of each piece as bytes of `ID_TYPE`.
+
+    The `capacity` pieces that were used last are remembered. They and their ids lie end to end in two Arrow
+    arrays, which take a fraction of the memory that as many Python objects would.
+    """
 
     def __init__(self, encode_pieces: Callable[[list[bytes]], list[bytes]], capacity: int = 1_000_000):
         self._encode_pieces = encode_pieces
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts."""
@@ -57,16 +64,19 @@ class PieceCache:
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(missing, self._encode_pieces([pieces[at] for at in missing]), strict=True):
-            encoded[at] = ids
-            if len(pieces[at]) <= 32:
-                self._known[pieces[at]] = ids
-        for oldest in list(islice(self._known, max(0, len(self._known) - self._capacity))):
-            del self._known[oldest]
-        return pa.array(encoded, pa.large_binary())
+        distinct = distinct.cast(pa.large_binary())
+        asked_as = pc.index_in(self._pieces, distinct)
+        known = asked_as.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        encoded = self._encode_pieces(distinct.take(missing).to_numpy(zero_copy_only=False).tolist())
+        ids = pa.concat_arrays([self._ids.filter(asked_as.is_valid()), pa.array(encoded, pa.large_binary())])
+        ids = ids.take(np.argsort(np.concatenate([known, missing])))
+
+        latest = np.flatnonzero(pc.binary_length(distinct).to_numpy() <= _LONGEST_KEPT)[: self._capacity]
+        earlier = pc.indices_nonzero(asked_as.is_null())[: self._capacity - len(latest)]
+        self._pieces = pa.concat_arrays([distinct.take(latest), self._pieces.take(earlier)])
+        self._ids = pa.concat_arrays([ids.take(latest), self._ids.take(earlier)])
+        return ids
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
 from itertools import pairwise
 from weakref import WeakSet
@@ -99,13 +99,36 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
             yield batch.slice(start, end - start)
 
 
+@contextmanager
+def one_heap() -> Iterator[None]:
+    """A block in which Arrow allocates where numpy does, and after which freed memory goes back to the system.
+
+    Each allocator keeps what was freed for its own later use. A worker serves one operator after another, so
+    with two of them it would hold the sum of their peaks for as long as it lives, even while idle.
+    """
+    own, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    own.release_unused()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(own)
+        for pool in (own, shared):
+            pool.release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into batches of `schema`, which `compute` yields as lists of columns."""
     ship(rows.sparkSession)
     types = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (batch_of(columns, types) for columns in compute(batches)), schema)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with one_heap():
+            yield from (batch_of(columns, types) for columns in compute(batches))
+
+    return rows.mapInArrow(convert, schema)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
@@ -133,10 +156,11 @@ def annotate(
     result = StructType([StructField(f"_{number}", fields[number].dataType) for number in chosen])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, at, size):
-            derived = batch_of(compute(part.column(at).fill_null(empty)), types)
-            columns = part.columns + derived.columns
-            yield pa.RecordBatch.from_arrays([columns[number] for number in chosen], result.names)
+        with one_heap():
+            for part in slices(batches, at, size):
+                derived = batch_of(compute(part.column(at).fill_null(empty)), types)
+                columns = part.columns + derived.columns
+                yield pa.RecordBatch.from_arrays([columns[number] for number in chosen], result.names)
 
     numbered = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
     return numbered.mapInArrow(extend, result).toDF(*(fields[number].name for number in chosen))

@@ -1,5 +1,6 @@
 import base64
 import codecs
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -68,6 +69,33 @@ def test_a_full_cache_changes_no_result():
         assert bytes(cache.encode(pa.array([text]))[0].tolist()) == text.encode()
 
 
+def test_the_cache_forgets_long_pieces_and_those_unused_for_longest():
+    asked = []
+
+    def spell(pieces):
+        asked.append(pieces)
+        return [np.array(list(piece), ID_TYPE).tobytes() for piece in pieces]
+
+    cache, long = PieceCache(spell, capacity=2), b"x" * 40
+    for texts in ([b"a", b"b", long], [b"a", b"c", long], [b"c", b"b", b"a"], []):
+        assert bytes(cache.encode(pa.array(texts, pa.string()))[0].tolist()) == b"".join(texts)
+    assert asked == [[b"a", b"b", long], [b"c", long], [b"b"], []]
+
+
+def test_decoding_a_long_text_takes_little_more_memory_than_the_text(vocabulary, ranks):
+    text = "aé" * 700_000
+    ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[np.frombuffer(text.encode(), np.uint8)]
+    lists = pa.ListArray.from_arrays([0, 3, 3, len(ids), len(ids)], ids)
+    assert vocabulary.decode(lists.slice(0, 1)) == ["aé"]
+    tracemalloc.start()
+    try:
+        decoded, (_, peak) = vocabulary.decode(lists.slice(1)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert decoded == ["", text[2:], ""]
+    assert peak < 4 * len(ids)
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x9f\xa0\xbf\xc2\xe0\xe6\xed\xf0\xf4\xff"), max_size=4), max_size=8))
 def test_stream_decodes_like_the_whole_however_it_is_cut(chunks):

@@ -3,13 +3,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.llm import count_min
 from footfall.llm.components import components, roots
-from footfall.llm.tasks import annotate
+from footfall.llm.tasks import annotate, one_heap
 from footfall.llm.words import KarpRabin, Words, plain_words
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, frame, group_roots, prose, words
 
@@ -39,6 +40,14 @@ def test_annotate_keeps_odd_columns_replaces_its_own_and_mends_broken_text(spark
     assert result.columns == ["doc_id", "text", *CLASHING[:-1], "score"]
 
 
+def test_a_worker_gets_its_own_allocator_back_even_after_a_failure():
+    own = pa.default_memory_pool().backend_name
+    with pytest.raises(IndexError), one_heap():
+        made = pa.array([pa.default_memory_pool().backend_name])
+        made.take([1])
+    assert (made.to_pylist(), pa.default_memory_pool().backend_name) == (["system"], own)
+
+
 def test_sketch_never_underestimates_and_clears_nearly_all_single_keys(spark):
     texts = [prose(seed, 200, vocabulary=30_000) for seed in range(60)]
     blocks = count_min.Blocks(documents(spark, enumerate(texts)), block_bytes=8000)
