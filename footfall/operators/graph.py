@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.set_index import SetIndex
+from footfall.operators.similarity import MatchRule, hub_matches, matches_across, matching_sets
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import materialize, release
 
@@ -38,13 +39,27 @@ def connected_components(edges: DataFrame, max_steps: int = MAX_STEPS) -> DataFr
     raise NotSettledError(f"connected components have not settled after {max_steps} steps")
 
 
-def linked_groups(index: SetIndex, matches: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
+def connecting_links(index: SetIndex, rule: MatchRule, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Edges between sets that have the same components as all their matches.
+
+    A group of n near copies has n² matches, of which n connect it. Such groups are therefore first gathered
+    around hubs, and the exact join then spares the pairs that are already known to be connected.
+    """
+    ends = ["set_id_a", "set_id_b"]
+    spokes = materialize(hub_matches(index, rule).select(ends))
+    if spokes.isEmpty():
+        return matching_sets(index, rule).select(ends)
+    groups = materialize(connected_components(spokes, max_steps).toDF("set_id", "group"))
+    return matches_across(index, rule, groups).select(ends).union(groups)
+
+
+def linked_groups(index: SetIndex, rule: MatchRule, max_steps: int = MAX_STEPS) -> DataFrame:
     """`(id, group_id, members)` for every record: the smallest id and the size of its chain of matches.
 
     The graph joins sets and not records, so the copies of a set add no edges. Copies stay apart only
     if their set matches nothing, not even itself.
     """
-    components = connected_components(matches.select("set_id_a", "set_id_b"), max_steps).toDF("set_id", "component")
+    components = connected_components(connecting_links(index, rule, max_steps), max_steps).toDF("set_id", "component")
     placed = lookup(index.members, components, ["set_id"], "left")
     placed = materialize(placed.select("id", F.coalesce("component", "id").alias("component")))
     groups = placed.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("members"))

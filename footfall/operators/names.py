@@ -157,7 +157,7 @@ def name_clusters(
     """
     rule = dice_within(max_distance)
     index = index_names(register, "name_id", "company_name", token_weights(register, "company_name"))
-    groups = linked_groups(index, matching_sets(index, rule), max_steps).withColumnRenamed("id", "name_id")
+    groups = linked_groups(index, rule, max_steps).withColumnRenamed("id", "name_id")
     cluster_id = F.coalesce("group_id", "name_id").alias("cluster_id")
     placed = materialize(register.join(groups, "name_id", "left").select("name_id", cluster_id, "company_name"))
     spellings = placed.groupBy("cluster_id", "company_name").count()

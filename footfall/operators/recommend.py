@@ -136,7 +136,7 @@ def customer_communities(
     """
     rule = dice_within(max_distance)
     index = _index_customers(interest)
-    return linked_groups(index, matching_sets(index, rule), max_steps).toDF("corp_id", "community_id", "members")
+    return linked_groups(index, rule, max_steps).toDF("corp_id", "community_id", "members")
 
 
 def recommendation_backtest(

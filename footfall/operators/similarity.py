@@ -30,6 +30,8 @@ _SLACK = 10.0**-DISTANCE_DECIMALS
 _WEIGHT_CLASS_RATIO = 1.3
 # Two sets of several chunks each must show this part of the weight that they need among their leading items.
 _EVIDENCE_SHARE = 0.1
+# How many of the sets under a crowded item are compared with all others there.
+_HUBS = 3
 
 _PAIR_COLUMNS = [f"{name}_{side}" for side in "ab" for name in SET_COLUMNS]
 
@@ -95,10 +97,45 @@ def matching_sets(index: SetIndex, rule: MatchRule, entries: DataFrame | None =
     `leading_entries`, to search by other keys.
     """
     entries = (leading_entries(index, rule) if entries is None else entries).where(F.col("popularity") > 1)
-    a, b = F.col("set_id_a"), F.col("set_id_b")
-    once = (F.col("total_a") < F.col("total_b")) | (a < b) | ((a == b) & (F.col("copies_a") > 1))
     copied, dealt = (entries.withColumn("salt", salt) for salt in (F.lit(None), F.col("set_id")))
-    return _verify(_candidates(copied, dealt, rule).where(once), index, index, rule)
+    return _verify(_one_way(_candidates(copied, dealt, rule)), index, index, rule)
+
+
+def hub_matches(index: SetIndex, rule: MatchRule) -> DataFrame:
+    """A few of the `matching_sets` for each set, which are enough to connect a large group of near copies.
+
+    Where very many sets lead with one item, each is compared with a few *hubs* drawn from them. A set draws
+    the same lot under every item, so the items of one group tend to have the same hubs.
+    """
+    entries = leading_entries(index, rule).where(F.col("popularity") >= LANE_ROWS)
+    side_a, side_b = ([F.col(name).alias(f"{name}_{side}") for name in SET_COLUMNS] for side in "ab")
+    drawn = [F.min_by(F.struct(*side_b), F.xxhash64(F.lit(draw), "set_id")) for draw in range(_HUBS)]
+    hubs = entries.groupBy("key").agg(F.count("*").alias("sets"), F.array(*drawn).alias("hubs"))
+    pairs = lookup(entries, hubs.where(F.col("sets") >= LANE_ROWS), ["key"]).select(*side_a, F.inline("hubs"))
+    most_shared, needed = F.least("total_a", "total_b"), rule.needed(F.col("total_a"), F.col("total_b"))
+    may_match = (F.col("set_id_a") != F.col("set_id_b")) & (most_shared >= needed)
+    return _verify(pairs.where(may_match).withColumn("weight", most_shared), index, index, rule)
+
+
+def matches_across(index: SetIndex, rule: MatchRule, groups: DataFrame) -> DataFrame:
+    """All `matching_sets` but for some that lie within one of the `groups`, a table of `(set_id, group)`.
+
+    Under a popular item, the sets of the largest group meet all others but not each other. As the lighter
+    partner they move to a second key, where only those others come to look for them.
+    """
+    entries = lookup(leading_entries(index, rule).where(F.col("popularity") > 1), groups, ["set_id"], "left")
+    sizes = entries.where(F.col("popularity") >= LANE_ROWS).dropna(subset="group").groupBy("key", "group").count()
+    largest = materialize(sizes.groupBy("key").agg(F.max(F.struct("count", "group"))["group"].alias("largest")))
+    entries = lookup(entries, largest, ["key"], "left")
+
+    inside, moved = F.coalesce(F.col("group") == F.col("largest"), F.lit(False)), F.col("moved")
+    visits = F.when(inside | F.col("largest").isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    key = F.when(moved, F.xxhash64("key")).otherwise(F.col("key"))
+    # Under either key it is the side with the large group that is dealt over the lanes.
+    lighter = entries.withColumn("moved", inside).withColumns({"key": key, "salt": F.when(moved, F.col("set_id"))})
+    heavier = entries.withColumn("moved", F.explode(visits))
+    heavier = heavier.withColumns({"key": key, "salt": F.when(~moved, F.col("set_id"))})
+    return _verify(_one_way(_candidates(lighter, heavier, rule)), index, index, rule)
 
 
 def matching_sets_between(left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
@@ -154,6 +191,12 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
     return met.where(may_match).select(*_PAIR_COLUMNS, "weight")
 
 
+def _one_way(pairs: DataFrame) -> DataFrame:
+    """Keep one direction of each pair within an index, and a set with itself only if it has copies."""
+    a, b = F.col("set_id_a"), F.col("set_id_b")
+    return pairs.where((F.col("total_a") < F.col("total_b")) | (a < b) | ((a == b) & (F.col("copies_a") > 1)))
+
+
 def _verify(candidates: DataFrame, left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
     """Measure what each candidate pair shares, slice by slice, and keep the matches."""
     shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")

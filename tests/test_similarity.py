@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import names, recommend, similarity
 from footfall.operators.approx_similarity import nearly_all_matching_sets
-from footfall.operators.graph import NotSettledError, connected_components
+from footfall.operators.graph import NotSettledError, connected_components, connecting_links
 from footfall.operators.interest import INTEREST_SCHEMA
 from footfall.operators.products import product_walk_rank, product_weights, similar_products
 from footfall.operators.set_index import index_sets
@@ -115,6 +115,28 @@ def test_a_large_group_of_copies_is_resolved_without_pairing_them(spark):
     assert rows(names.lead_best_match(leads, register)) == [(1, 0, 0.0, 100_001), (2, None, None, 0)]
 
 
+def test_a_large_group_of_near_copies_is_resolved_without_pairing_them(spark):
+    wording = " ".join(f"w{number}" for number in range(16))
+    variants = spark.range(20_000).selectExpr("id AS name_id", f"concat('{wording} branch', id) AS company_name")
+    register = variants.union(table(spark, NAMES, [(-1, "branch7 w1 w2"), (-2, "w1 w2")]))
+    clusters = names.name_clusters(register).groupBy("cluster_id", "members").count()
+    assert rows(clusters) == [(-2, 1, 1), (-1, 20_001, 20_001)]
+
+
+def test_sparing_the_pairs_within_groups_loses_no_match_between_them(spark):
+    bags = random_bags(seed=5, count=400)
+    index = index_of(spark, bags, weighted=True, by_item=False, chunk_items=3)
+    groups = index.members.where("id = set_id AND id % 3 > 0").selectExpr("set_id", "id % 3 AS group")
+    with mock.patch.object(similarity, "LANE_ROWS", 4):
+        across = similarity.matches_across(index, dice_within(0.5), groups).select("set_id_a", "set_id_b")
+        links = rows(connecting_links(index, dice_within(0.5)))
+    sets = {set_id: bags[set_id] for (set_id,) in rows(index.members.select("set_id"))}
+    exact = {(a, b) for a, b, _ in brute_force.all_pairs(sets, weight_in(bags, True), brute_force.dice, 0.5)}
+    found = {(min(pair), max(pair)) for pair in rows(across) if pair[0] != pair[1]}
+    assert {(a, b) for a, b in exact if a % 3 != b % 3 or a % 3 == 0} <= found < exact
+    assert brute_force.components(sets, links) == brute_force.components(sets, exact)
+
+
 @pytest.mark.parametrize("registered", [[], [(-1, "HOT")]], ids=["unknown", "rare"])
 def test_a_word_in_a_third_of_the_leads_is_dropped_or_dealt_over_lanes(spark, registered):
     ids = spark.range(9000)
