@@ -1,5 +1,7 @@
 """A Bloom filter of fixed size, to thin out a large table before an exact join with a smaller one."""
 
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,19 @@ _PROBE_SHIFTS = (0, 18, 36)
 
 
 class BloomFilter:
-    """The values of `key`, a well-mixed 64-bit hash, in some rows."""
+    """The values of `key`, a well-mixed 64-bit hash, in some rows.
+
+    Only the words with a set bit are gathered and sent. Each worker lays out the whole filter on first use.
+    """
 
     def __init__(self, rows: DataFrame, key: Column):
         probes = [F.shiftright(key, shift).bitwiseAND(_PLACES - 1) for shift in _PROBE_SHIFTS]
         places = rows.select(F.explode(F.array(*probes)).alias("place"))
         words = places.groupBy(F.shiftright("place", 6).alias("word"))
         words = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")).toArrow()
-        self._words = np.zeros(_PLACES // 64, np.int64)
-        self._words[words["word"].to_numpy()] = words["bits"].to_numpy()
+        numbers, is_set = words["word"].to_numpy(), np.zeros(_PLACES // 64, bool)
+        is_set[numbers] = True
+        self._is_set, self._set_words = np.packbits(is_set), words["bits"].to_numpy()[numbers.argsort()]
 
     def passing(self, keys: np.ndarray) -> np.ndarray:
         """The positions of those `keys` that may be among the values."""
@@ -27,3 +33,9 @@ class BloomFilter:
             places = keys[passed] >> shift & (_PLACES - 1)
             passed = passed[np.flatnonzero(self._words[places >> 6] >> (places & 63) & 1)]
         return passed
+
+    @cached_property
+    def _words(self) -> np.ndarray:
+        words = np.zeros(_PLACES // 64, np.int64)
+        words[np.unpackbits(self._is_set).view(bool)] = self._set_words
+        return words

@@ -6,6 +6,7 @@ distant token that repeats or resembles one of these, such as a surname in capit
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from random import Random
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from footfall.llm.pii_examples import EVERYDAY_WORDS, labelled_example
 from footfall.llm.pii_patterns import Span
 from footfall.llm.pii_tokens import LABELS, Lexicon, TokenGraph
 from footfall.llm.skip_chain import SkipChainCrf
-from footfall.llm.tasks import annotate, lot_number, whole_text
+from footfall.llm.tasks import annotate, lot_number, map_batches, model_bytes, model_from, whole_text
 
 _SLICE_BYTES = 1 << 18
 _EXAMPLES_PER_BATCH = 50
@@ -30,13 +31,23 @@ class PiiDetector:
 
     @classmethod
     def fit(cls, docs: DataFrame, examples: int = 1000, passage_chars: int = 250) -> "PiiDetector":
-        """Train on so many examples, set into as many passages of `passage_chars` from anywhere in `docs`."""
+        """Train on so many examples, set into as many passages of `passage_chars` from anywhere in `docs`.
+
+        One task does the training, so that only the finished model comes back.
+        """
         lot = lot_number(F.lit(max(docs.count(), 1)), "text")
         start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1) + 1
         drawn = docs.select(whole_text()).where(lot < 2 * examples)
         passages = drawn.select(F.substr("text", start, F.lit(passage_chars)).alias("text")).distinct()
-        chosen = passages.orderBy(F.xxhash64("text"), "text").take(examples)
-        return cls.from_passages([row.text for row in chosen], examples)
+        ranked = passages.select(F.struct(F.xxhash64("text").alias("rank"), "text").alias("passage"))
+        chosen = ranked.orderBy("passage").limit(examples).agg(F.sort_array(F.collect_list("passage")).alias("all"))
+
+        def train(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+            for texts in (texts for batch in batches for texts in batch["text"].to_pylist()):
+                yield [[model_bytes(cls.from_passages(texts, examples))]]
+
+        ((model,),) = map_batches(chosen.select("all.text"), train, "model binary").collect()
+        return model_from(model)
 
     @classmethod
     def from_passages(cls, passages: list[str], examples: int = 1000) -> "PiiDetector":

@@ -1,8 +1,10 @@
 """Running numpy and Arrow code over the partitions of a table, in slices of bounded size."""
 
 import io
+import pickle
 import uuid
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from importlib import resources
@@ -89,6 +91,16 @@ def batch_of(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def model_bytes(model: object) -> bytes:
+    """A model that a task has fitted, in the compact form in which the task returns it."""
+    return zlib.compress(pickle.dumps(model))
+
+
+def model_from(data: bytes) -> object:
+    """The inverse of `model_bytes`."""
+    return pickle.loads(zlib.decompress(data))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds about `size` bytes or list items of `column`."""
     for batch in batches:

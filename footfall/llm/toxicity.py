@@ -5,7 +5,6 @@ stricter in some languages than in others. Each language gets its own, as a shif
 `THRESHOLD`. The language is recognised from the text's words, so a score depends on the text alone.
 """
 
-import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import owners
 from footfall.llm.bloom import BloomFilter
 from footfall.llm.learning import sigmoid
-from footfall.llm.tasks import annotate, map_batches, sample, slices, store, whole_text
+from footfall.llm.tasks import annotate, map_batches, model_bytes, model_from, sample, slices, store, whole_text
 from footfall.llm.text_cnn import Encoded, TextCnn
 from footfall.plans.joins import lookup
 from footfall.plans.workspace import release
@@ -67,7 +66,7 @@ class ToxicityModel:
         drawn = store(_drawn(docs, verdicts, rows_per_class))
         examples = first_that_fit(drawn, 2 * rows_per_class, sample_bytes)
         fitted = map_batches(examples, partial(_train, steps=steps), "model binary, trained_ids array<long>").collect()
-        model = pickle.loads(fitted[0].model) if fitted else _constant(toxic=False)
+        model = model_from(fitted[0].model) if fitted else _constant(toxic=False)
         if fitted and fitted[0].trained_ids:
             model = model._calibrated(docs, verdicts, np.array(fitted[0].trained_ids))
         release(verdicts, drawn)
@@ -180,7 +179,7 @@ def _train(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[list]:
     examples = pa.Table.from_batches(batches)
     toxic = examples["toxic"].to_numpy()
     if len(set(toxic)) < 2:
-        yield [[pickle.dumps(_constant(toxic.any()))], [[]]]
+        yield [[model_bytes(_constant(toxic.any()))], [[]]]
         return
 
     languages = np.unique(examples["lang"].to_numpy())
@@ -192,7 +191,7 @@ def _train(batches: Iterable[pa.RecordBatch], steps: int) -> Iterator[list]:
     network, taught = TextCnn(), examples.take(np.setdiff1d(np.arange(len(toxic)), spared))
     network.fit(taught["text"].combine_chunks(), taught["toxic"].to_numpy(), steps)
     model = ToxicityModel(network, np.log(totals / totals.sum(axis=1, keepdims=True)), np.zeros(len(languages)))
-    yield [[pickle.dumps(model)], [taught["doc_id"].to_numpy()]]
+    yield [[model_bytes(model)], [taught["doc_id"].to_numpy()]]
 
 
 def _constant(toxic: bool) -> ToxicityModel:

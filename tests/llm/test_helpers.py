@@ -1,3 +1,4 @@
+import pickle
 from collections import Counter
 from random import Random
 
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.llm import count_min
+from footfall.llm.bloom import BloomFilter
 from footfall.llm.components import components, roots
 from footfall.llm.tasks import annotate, one_heap
 from footfall.llm.words import KarpRabin, Words, plain_words
@@ -48,6 +50,15 @@ def test_a_worker_gets_its_own_allocator_back_even_after_a_failure():
     assert (made.to_pylist(), pa.default_memory_pool().backend_name) == (["system"], own)
 
 
+def test_a_filter_of_few_keys_travels_light_and_passes_exactly_them(spark):
+    keyed = spark.range(6000).select("id", F.xxhash64("id").alias("key"))
+    keys = keyed.toArrow()["key"].to_numpy()
+    sent = pickle.dumps(BloomFilter(keyed.where("id < 3000"), F.col("key")))
+    assert len(sent) < 1 << 19
+    assert pickle.loads(sent).passing(keys).tolist() == list(range(3000))
+    assert BloomFilter(keyed.limit(0), F.col("key")).passing(keys).tolist() == []
+
+
 def test_sketch_never_underestimates_and_clears_nearly_all_single_keys(spark):
     texts = [prose(seed, 200, vocabulary=30_000) for seed in range(60)]
     blocks = count_min.Blocks(documents(spark, enumerate(texts)), block_bytes=8000)
