@@ -23,7 +23,7 @@ from footfall.operators.interest import DIRECT_WEIGHT, holdings
 from footfall.operators.products import product_totals
 from footfall.operators.requests import timed
 from footfall.operators.set_index import SetIndex, both_ways, index_sets, slice_of, slice_pairs
-from footfall.operators.similarity import dice_within, matching_sets, record_pairs
+from footfall.operators.similarity import dice_within, matches_with_differences, record_pairs
 from footfall.plans.joins import lookup
 from footfall.plans.ranking import first_unseen, number_rows, top_k
 from footfall.plans.workspace import materialize
@@ -197,15 +197,19 @@ def _neighbours(interest: DataFrame, max_distance: float) -> tuple[SetIndex, Dat
     """The distinct sets of products, and the links from each (side `a`) to its neighbours (side `b`)."""
     rule = dice_within(max_distance)
     index = _index_customers(interest)
-    return index, both_ways(matching_sets(index, rule).drop("shared", "shared_items", "total_a", "total_b"))
+    return index, both_ways(matches_with_differences(index, rule).drop("total_a", "total_b"))
 
 
 def _lacking(index: SetIndex, links: DataFrame) -> DataFrame:
     """Repeat each link for every `product_id` that side `b` has and side `a` lacks."""
-    slices = index.with_items(index.with_items(slice_pairs(links), "b"), "a", how="left")
+    listed = links.withColumn("product_id", F.explode("only_b"))
+    unlisted = links.where(F.col("only_b").isNull())
+    involved = index.among(unlisted)
+    slices = involved.with_items(involved.with_items(slice_pairs(unlisted), "b"), "a", how="left")
     theirs = slices.withColumn("product_id", F.explode(F.array_except("items_b", F.coalesce("items_a", F.array()))))
     # A chunk of theirs may span several slices; each of its products counts in its own slice only.
-    return theirs.where(slice_of(F.col("product_id"), F.col("n_slices")) == F.col("slice"))
+    theirs = theirs.where(slice_of(F.col("product_id"), F.col("n_slices")) == F.col("slice"))
+    return listed.union(theirs.select(listed.columns))
 
 
 def _suggestions(index: SetIndex, links: DataFrame) -> DataFrame:

@@ -44,9 +44,14 @@ class SetIndex:
     members: DataFrame
     chunks: DataFrame
 
-    def entries(self) -> DataFrame:
-        """One row per set and item."""
-        return self.chunks.select(*SET_COLUMNS, F.inline("entries"))
+    def entries(self, *per_chunk: Column) -> DataFrame:
+        """One row per set and item, with any further columns that are computed `per_chunk`."""
+        return self.chunks.select(*SET_COLUMNS, *per_chunk, "entries").select("*", F.inline("entries")).drop("entries")
+
+    def among(self, pairs: DataFrame) -> "SetIndex":
+        """The index with only the chunks of the sets in `pairs`, so that a few pairs do not shuffle them all."""
+        wanted = materialize(pairs.select(F.explode(F.array("set_id_a", "set_id_b")).alias("set_id")).distinct())
+        return SetIndex(self.members, lookup(self.chunks, wanted, ["set_id"], "left_semi"))
 
     def with_items(self, slices: DataFrame, side: str, how: str = "inner") -> DataFrame:
         """Add to rows of `slice_pairs` the `items_<side>` and `weights_<side>` of the chunk around the slice."""

@@ -13,13 +13,14 @@ lost at any step.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.distance import DISTANCE_DECIMALS, dice_distance, jaccard_distance
+from footfall.functions.evaluation import once_per_row
 from footfall.operators.set_index import SET_COLUMNS, SetIndex, slice_pairs, swapped_name
 from footfall.plans.joins import LANE_ROWS, lookup, salted_join
 from footfall.plans.workspace import materialize
@@ -81,11 +82,11 @@ def sharing(min_overlap: int) -> MatchRule:
     return MatchRule(dice_distance, max_distance=1.0, share=0.0, min_shared=min_overlap)
 
 
-def leading_entries(index: SetIndex, rule: MatchRule) -> DataFrame:
+def leading_entries(index: SetIndex, rule: MatchRule, *per_chunk: Column) -> DataFrame:
     """The entries under which a set must be findable, each with the `key` of its item."""
     remaining = F.col("remaining")
     extended = F.when(F.col("n_chunks") > 1, remaining / (1 - _EVIDENCE_SHARE)).otherwise(remaining)
-    entries = index.entries().withColumn("remaining", extended)
+    entries = index.entries(*per_chunk).withColumn("remaining", extended)
     leading = entries.where(remaining >= rule.lightest_partner(F.col("total")))
     return leading.withColumn("key", F.xxhash64("item"))
 
@@ -101,6 +102,48 @@ def matching_sets(index: SetIndex, rule: MatchRule, entries: DataFrame | None =
     return _verify(_one_way(_candidates(copied, dealt, rule)), index, index, rule)
 
 
+def matches_with_differences(index: SetIndex, rule: MatchRule) -> DataFrame:
+    """The `matching_sets` with their `distance`, and the items that are `only_a`'s and `only_b`'s.
+
+    Sets of one chunk bring their items to where they meet and are compared there, under their rarest common
+    item, so their pairs are never shuffled. A pair with a larger set is compared slice by slice, and has null
+    for its differences.
+    """
+
+    def from_key_on(array: str) -> Column:
+        return F.slice(array, F.col("n_rarer") + 1, F.size(array))
+
+    fields = [F.col("entries")[name].alias(name) for name in ("popularity", "item", "weight")]
+    ranked = F.when(F.col("n_chunks") == 1, F.sort_array(F.arrays_zip(*fields)))
+    entries = leading_entries(index, rule, ranked["item"].alias("items"), ranked["weight"].alias("weights"))
+    entries = entries.where(F.col("popularity") > 1).withColumn("key", F.col("item"))
+    n_rarer = F.array_position("items", F.col("item")) - 1
+    copied = entries.withColumns({"salt": F.lit(None), "items_a": F.col("items"), "n_rarer": n_rarer})
+    copied = copied.withColumn("weights", from_key_on("weights"))
+    dealt = entries.withColumns({"salt": F.col("set_id"), "items_b": F.col("items")})
+    met = _one_way(_candidates(copied, dealt, rule, ["items_a", "weights", "n_rarer"], ["items_b"]))
+
+    is_sliced = F.greatest("n_chunks_a", "n_chunks_b") > 1
+    met_before = F.arrays_overlap(F.slice("items_a", 1, F.col("n_rarer")), "items_b")
+    common = F.zip_with(
+        from_key_on("items_a"), "weights", lambda item, w: F.when(F.array_contains("items_b", item), w).otherwise(0)
+    )
+    shared = F.aggregate(common, F.lit(0.0), lambda total, weight: total + weight)
+    measured = _with_distance(met.where(is_sliced | ~met_before).withColumn("shared", once_per_row(shared)), rule)
+    pairs = materialize(
+        measured.where(is_sliced | _is_match(rule)).select(
+            *_PAIR_COLUMNS,
+            F.when(is_sliced, F.col("weight")).alias("weight"),
+            "distance",
+            F.array_except("items_a", "items_b").alias("only_a"),
+            F.array_except("items_b", "items_a").alias("only_b"),
+        )
+    )
+    involved = index.among(pairs.where(is_sliced))
+    sliced = materialize(_verify(pairs.where(is_sliced), involved, involved, rule).select(*_PAIR_COLUMNS, "distance"))
+    return pairs.where(~is_sliced).drop("weight").unionByName(sliced, allowMissingColumns=True)
+
+
 def hub_matches(index: SetIndex, rule: MatchRule) -> DataFrame:
     """A few of the `matching_sets` for each set, which are enough to connect a large group of near copies.
 
@@ -167,7 +210,9 @@ def record_pairs(index: SetIndex, matches: DataFrame, *columns: str) -> DataFram
     return once.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), *columns)
 
 
-def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> DataFrame:
+def _candidates(
+    lighter: DataFrame, heavier: DataFrame, rule: MatchRule, keep_a: Sequence[str] = (), keep_b: Sequence[str] = ()
+) -> DataFrame:
     """Pairs that may match, with the `weight` of each item under which they meet. Side `a` is no heavier than `b`."""
     total, remaining = F.col("total"), F.col("remaining")
 
@@ -184,11 +229,11 @@ def _candidates(lighter: DataFrame, heavier: DataFrame, rule: MatchRule) -> Data
     )
     lighter = lighter.where(remaining >= rule.needed(total, total)).withColumn("weight_class", weight_class(total))
     heavier = heavier.withColumn("weight_class", F.explode(partner_classes))
-    side_a, side_b = as_side(lighter, "a", "weight"), as_side(heavier, "b")
+    side_a, side_b = as_side(lighter, "a", "weight", *keep_a), as_side(heavier, "b", *keep_b)
     met = salted_join(side_b, side_a, ["key", "weight_class"], "popularity", F.col("salt_b"), F.col("salt_a"))
     total_a, total_b = F.col("total_a"), F.col("total_b")
     may_match = (total_a <= total_b) & (F.least("remaining_a", "remaining_b") >= rule.needed(total_a, total_b))
-    return met.where(may_match).select(*_PAIR_COLUMNS, "weight")
+    return met.where(may_match).select(*_PAIR_COLUMNS, "weight", *keep_a, *keep_b)
 
 
 def _one_way(pairs: DataFrame) -> DataFrame:
@@ -199,19 +244,27 @@ def _one_way(pairs: DataFrame) -> DataFrame:
 
 def _verify(candidates: DataFrame, left: SetIndex, right: SetIndex, rule: MatchRule) -> DataFrame:
     """Measure what each candidate pair shares, slice by slice, and keep the matches."""
-    shared, total_a, total_b = F.col("shared"), F.col("total_a"), F.col("total_b")
-    needed = rule.needed(total_a, total_b)
+    needed = rule.needed(F.col("total_a"), F.col("total_b"))
     pairs = candidates.groupBy(_PAIR_COLUMNS).agg(F.sum("weight").alias("evidence"))
     likely = pairs.where((F.least("n_chunks_a", "n_chunks_b") == 1) | (F.col("evidence") >= _EVIDENCE_SHARE * needed))
     slices = right.with_items(left.with_items(slice_pairs(likely), "a"), "b")
-    common = slices.select("*", F.posexplode("items_a").alias("position", "item"))
+    # Side `a` travels with every pair, so the weights are taken from side `b`.
+    common = slices.select("*", F.posexplode("items_b").alias("position", "item"))
     measured = (
-        common.where(F.array_contains("items_b", F.col("item")))
+        common.where(F.array_contains("items_a", F.col("item")))
         .groupBy(_PAIR_COLUMNS)
-        .agg(F.sum(F.get("weights_a", "position")).alias("shared"), F.collect_list("item").alias("shared_items"))
+        .agg(F.sum(F.get("weights_b", "position")).alias("shared"), F.collect_list("item").alias("shared_items"))
     )
-    with_distance = measured.where(shared >= needed).withColumn("distance", rule.distance(shared, total_a, total_b))
-    return with_distance.where(F.col("distance") <= rule.max_distance)
+    return _with_distance(measured, rule).where(_is_match(rule))
+
+
+def _with_distance(pairs: DataFrame, rule: MatchRule) -> DataFrame:
+    return pairs.withColumn("distance", rule.distance(F.col("shared"), F.col("total_a"), F.col("total_b")))
+
+
+def _is_match(rule: MatchRule) -> Column:
+    shares_enough = F.col("shared") >= rule.needed(F.col("total_a"), F.col("total_b"))
+    return shares_enough & (F.col("distance") <= rule.max_distance)
 
 
 def _least_similarity(max_distance: float) -> float:

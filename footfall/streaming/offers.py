@@ -70,10 +70,10 @@ class LiveOffers(LiveView):
         best = top_k(theirs.where(F.col("score") <= 0), ["corp_id"], order, self._k)
         self._offers.append(best.join(clickers, "corp_id").withColumn("batch", F.lit(number)), label)
 
-        is_offered = F.col("place").isNotNull()
-        judged = theirs.join(self._offers.changes(label).select(*_PAIR, "place"), _PAIR, "left")
-        changed = judged.where(is_offered | F.col("gain").isNotNull())
-        self._open.apply(changed.withColumn("removed", is_offered | (F.col("score") > 0)), label)
+        offered = self._offers.changes(label).select(*_PAIR, F.lit(True).alias("removed"))
+        gained = theirs.where(F.col("gain").isNotNull()).join(offered, _PAIR, "left_anti")
+        gained = gained.withColumn("removed", F.col("score") > 0)
+        self._open.apply(gained.unionByName(offered, allowMissingColumns=True), label)
 
     def read(self) -> DataFrame:
         """All offers so far, with the `batch` that made them and the customer's `last_click` in it."""
@@ -90,4 +90,6 @@ class LiveOffers(LiveView):
 
         scores = self._scores.read()
         fresh = suggested_products(scores).join(self._offers.read(), _PAIR, "left_anti")
-        self._open.replace(fresh.join(scores, _PAIR, "left").fillna({"score": 0}), f"refresh_{label}")
+        # A product with a positive score is held, and so is never suggested.
+        unheld = scores.where(F.col("score") < 0)
+        self._open.replace(fresh.join(unheld, _PAIR, "left").fillna({"score": 0}), f"refresh_{label}")

@@ -216,3 +216,24 @@ def test_components_follow_a_long_chain_a_hub_and_a_loop(spark):
 def test_components_that_have_not_settled_are_an_error(spark):
     with pytest.raises(NotSettledError):
         connected_components(spark.range(200, numPartitions=8).select("id", F.col("id") + 1), max_steps=1)
+
+
+@pytest.mark.parametrize("chunk_items", [3, 64])
+def test_matches_with_differences_equal_comparing_all_pairs(spark, chunk_items):
+    bags = random_bags(seed=3, count=600)
+    index = index_of(spark, bags, weighted=True, chunk_items=chunk_items)
+    matches = similarity.matches_with_differences(index, dice_within(0.5))
+    expected = brute_force.all_pairs(bags, weight_in(bags, True), brute_force.dice, 0.5)
+    assert_rows(record_pairs(index, matches, "distance"), expected)
+    for match in matches.where("n_chunks_a = 1 AND n_chunks_b = 1").collect():
+        a, b = set(bags[match.set_id_a]), set(bags[match.set_id_b])
+        assert (sorted(match.only_a), sorted(match.only_b)) == (sorted(a - b), sorted(b - a))
+
+
+def test_suggestions_fetch_products_pair_by_pair_only_for_large_customers(spark):
+    held = {"a": range(4), "b": range(1, 5), "y": range(100, 200), "z": range(101, 201)}
+    interest = table(spark, INTEREST_SCHEMA, [(who, str(item), 1) for who, items in held.items() for item in items])
+    with mock.patch.object(similarity, "slice_pairs", wraps=similarity.slice_pairs) as sliced:
+        suggested = recommend.suggested_products(interest)
+    assert rows(suggested.drop("strength")) == [("a", "4", 1), ("b", "0", 1), ("y", "200", 1), ("z", "100", 1)]
+    assert [sorted(pair) for pair in rows(sliced.call_args.args[0].select("set_id_a", "set_id_b"))] == [["y", "z"]]
