@@ -190,12 +190,13 @@ class KeyedTable(_CommittedTable):
 
     def sync(self, rows: DataFrame, label: str, within: DataFrame | None = None) -> None:
         """Make the table, or its part `within`, equal to `rows`, storing only the differences."""
-        row = F.struct(*self._columns)
+        # The struct tells that a side has the key, even in a table without values.
+        row = F.struct(F.lit(True).alias("_present"), *self._values)
         old, new = F.col("_old"), F.col("_new")
         both = self.read(within).select(*self._key, row.alias("_old"))
         both = both.join(rows.select(*self._key, row.alias("_new")), self._key, "full")
         changed = both.where(~old.eqNullSafe(new)).withColumn("_row", F.coalesce(new, old))
-        self.apply(changed.select("_row.*", new.isNull().alias("removed")), label)
+        self.apply(changed.select(*self._key, "_row.*", new.isNull().alias("removed")), label)
 
     def _latest(self, commits: Sequence[Commit], within: DataFrame | None = None) -> DataFrame:
         versions = self._read(commit.folder for commit in commits)

@@ -9,7 +9,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,19 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """The physical plan of every table that is written inside the block, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
+
+
 def arrow_table(schema: str, data: Iterable[Sequence]) -> pa.Table:
     columns = StructType.fromDDL(schema)
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in data], to_arrow_schema(columns))

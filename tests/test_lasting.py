@@ -7,7 +7,7 @@ import pytest
 
 from footfall.sources import files
 from footfall.sources.lasting import AppendTable, BatchTable, KeyedTable
-from tests.support import StoppedError, rows, stop_after_commit, table
+from tests.support import StoppedError, rows, stop_after_commit, table, written_plans
 
 SCHEMA = "k string, v bigint"
 
@@ -85,3 +85,12 @@ def test_a_batch_loaded_again_replaces_its_rows_only_once_the_load_is_through(sp
     assert rows(batches.read()) == [("c", 6)]
     opened = re.findall(r"/rows/commit=(\d+)", " ".join(batches.read().inputFiles()))
     assert set(map(int, opened)) == {2, 3}
+
+
+def test_a_sync_shuffles_each_key_once_and_stores_only_the_differences(spark, tmp_path):
+    store = KeyedTable(spark, str(tmp_path / "table"), "name string", ["name"])
+    store.sync(table(spark, "name string", [("a",), ("b",)]), "first")
+    with written_plans() as plans:
+        store.sync(table(spark, "name string", [("b",), ("c",)]), "second")
+    assert rows(store.changes("second")) == [("a", True), ("c", False)]
+    assert ["struct(name" in plan for plan in plans.values()] == [False]
