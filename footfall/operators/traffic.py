@@ -9,6 +9,7 @@ from footfall.functions.clock import day_of, hour_start
 from footfall.functions.distance import jaccard_distance
 from footfall.operators.requests import filter_requests, timed
 from footfall.plans.joins import lookup, salted_join
+from footfall.plans.sizing import small_tasks
 from footfall.plans.workspace import materialize
 
 
@@ -39,6 +40,7 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     """Hits and exact distinct customers by app, path and day, with subtotals; `grain` names the level.
 
     Requests are first counted per customer, so the rollup multiplies those counts and not the log.
+    A task holds its counts once per level, so the report is computed at once, in small tasks.
     """
     per_customer = requests.groupBy("app", "path", day_of(F.col("ts")).alias("day"), "corp_id").count()
     grain = (
@@ -53,7 +55,8 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("corp_id").isNull(), F.col("count")).otherwise(0)).alias("anonymous_hits"),
         F.count_distinct("corp_id").alias("customers"),
     )
-    return levels.select("grain", "app", "path", "day", "hits", "anonymous_hits", "customers")
+    with small_tasks(requests.sparkSession):
+        return materialize(levels.select("grain", "app", "path", "day", "hits", "anonymous_hits", "customers"))
 
 
 def traffic_spikes(requests: DataFrame, days: int = 7, factor: float = 2, min_hits: int = 10) -> DataFrame:
