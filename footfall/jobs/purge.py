@@ -12,6 +12,7 @@ from footfall.functions.clock import moment
 from footfall.jobs import inputs
 from footfall.jobs.loads import requests_by_day
 from footfall.plans.joins import lookup
+from footfall.plans.sizing import small_tasks
 from footfall.plans.workspace import materialize
 from footfall.sources import files
 from footfall.sources.access_log import STORED_REQUEST_SCHEMA
@@ -72,7 +73,7 @@ class PurgedRequests:
         if names := names_of(due):
             version = uuid.uuid4().hex
             self._files.append(due, version)
-            self._divide(requests_by_day(log.lines(names)), self._robots(), version)
+            self._divide(requests_by_day(log.lines(names)), self._robots(), version, regroup=True)
             days = _days(self._kept.changes(version).union(self._quarantine.changes(version)))
             self._ledger.upsert(days.withColumn("version", F.lit(version)), version)
 
@@ -94,7 +95,9 @@ class PurgedRequests:
         misplaced = _of(kept, robots, "left_semi").union(_of(removed, robots, "left_anti"))
         days = materialize(_days(misplaced))
         if not days.isEmpty():
-            self._divide(reduce(DataFrame.union, self._both(self._ledger.read(within=days))), robots, version)
+            stored = reduce(DataFrame.union, self._both(self._ledger.read(within=days)))
+            with small_tasks(stored.sparkSession):
+                self._divide(stored, robots, version, regroup=False)
             self._ledger.sync(days.withColumn("version", F.lit(version)), version, within=days)
 
     def read(self) -> DataFrame:
@@ -125,9 +128,9 @@ class PurgedRequests:
     def _robots(self) -> DataFrame:
         return self._verdicts.read().where("robot").select("corp_id")
 
-    def _divide(self, requests: DataFrame, robots: DataFrame, version: str) -> None:
-        self._kept.append(_of(requests, robots, "left_anti"), version)
-        self._quarantine.append(_of(requests, robots, "left_semi"), version)
+    def _divide(self, requests: DataFrame, robots: DataFrame, version: str, *, regroup: bool) -> None:
+        self._kept.append(_of(requests, robots, "left_anti"), version, regroup=regroup)
+        self._quarantine.append(_of(requests, robots, "left_semi"), version, regroup=regroup)
 
 
 def _of(requests: DataFrame, robots: DataFrame, how: str) -> DataFrame:

@@ -110,10 +110,14 @@ class AppendTable(_CommittedTable):
         self._partition_folders: dict[str, list[str]] = defaultdict(list)
         self._commits_indexed = 0
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows, unless an update with this label is already there."""
+    def append(self, rows: DataFrame, label: str, *, regroup: bool = True) -> None:
+        """Add rows, unless an update with this label is already there.
+
+        Rows are shuffled by partition, to make few files. Those read from such folders need no `regroup`.
+        """
         if self._partition_by:
-            self._write(rows.hint("rebalance", self._partition_by), label, partition_by=[self._partition_by])
+            grouped = rows.hint("rebalance", self._partition_by) if regroup else rows
+            self._write(grouped, label, partition_by=[self._partition_by])
         else:
             self._write(rows, label)
 
