@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.joins import lookup
+from footfall.plans.sizing import small_tasks
 from footfall.plans.workspace import materialize
 
 # Long runs of places are generated in blocks of this many, which Spark spreads over tasks.
@@ -49,7 +50,8 @@ def consecutive_pairs(rows: DataFrame, keys: Sequence[str], order: Sequence[Colu
     A group of n rows has n + 1 pairs, since null stands before its first row and after its last. A large
     group is paired slice by slice in many tasks, and only the ends of its slices are brought together.
     """
-    stored = materialize(_placed(_sorted(rows, *keys, *order).select(*keys, value.alias("after"))))
+    with small_tasks(rows.sparkSession):
+        stored = materialize(_placed(_sorted(rows, *keys, *order).select(*keys, value.alias("after"))))
     in_slice, in_group = Window.partitionBy(*keys, "_slice"), Window.partitionBy(*keys).orderBy("_slice")
     inside = stored.select(*keys, F.lag("after").over(in_slice.orderBy("_position")).alias("before"), "after")
     ends = stored.groupBy(*keys, "_slice").agg(

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from footfall.operators.engagement import navigation_flows
 from footfall.operators.traffic import traffic_rollup
 from footfall.plans import sizing
 from footfall.session import settings
@@ -53,3 +54,9 @@ def test_a_rollup_spreads_its_customers_over_many_tasks(spark, lines):
     found, width = rows_and_width(spark, lambda: traffic_rollup(parse_requests(lines)).select("hits", "customers"))
     assert found == [(2 * CUSTOMERS, CUSTOMERS)] * 4
     assert width > 8
+
+
+def test_flows_sort_their_requests_in_many_tasks(spark, lines):
+    found, width = rows_and_width(spark, lambda: navigation_flows(parse_requests(lines)).select("moves", "customers"))
+    assert found == [(CUSTOMERS, CUSTOMERS)] * 3
+    assert width > 8
