@@ -21,17 +21,12 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
     Spark sizes tasks by compressed bytes, and a log takes ten times as much once it is sorted or grouped.
     """
-    values = small_reads(spark)
+    values = {key: str(TASK_BYTES) for key in _SIZE_KEYS if not _is_small(spark.conf.get(key, None))}
     if int(spark.conf.get(_WIDTH_KEY, None) or spark.conf.get("spark.sql.shuffle.partitions")) < _LEAST_PARTITIONS:
         values[_WIDTH_KEY] = str(_LEAST_PARTITIONS)
     return settings(spark, values)
 
 
-def small_reads(spark: SparkSession) -> dict[str, str]:
-    """The settings that a session lacks for its tasks to read no more than `TASK_BYTES`."""
-    return {key: str(TASK_BYTES) for key in _SIZE_KEYS if not _is_small(spark.conf.get(key, None))}
-
-
 def _is_small(size: str | None) -> bool:
     match = re.fullmatch(r"(\d+)([km]?)b?", (size or "").strip().lower())
     return bool(match) and int(match[1]) * {"": 1, "k": 2**10, "m": 2**20}[match[2]] <= TASK_BYTES

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.plans.sizing import small_tasks
 from footfall.plans.workspace import materialize, scratch_scope
 from footfall.session import settings
 from footfall.sources import files
@@ -100,7 +101,9 @@ class LiveView(ABC):
 
     def follow(self, inbox: str, options: StreamOptions = CATCH_UP) -> DataFrame:
         """Run on the lines that arrive in `inbox` until the stream ends, and return the result."""
-        self.start(arriving_lines(self.spark, inbox, options.max_files_per_batch), options).awaitTermination()
+        # Arriving files are split by the settings that the main session has when their batch begins.
+        with small_tasks(self.spark):
+            self.start(arriving_lines(self.spark, inbox, options.max_files_per_batch), options).awaitTermination()
         return self.read()
 
     def path(self, name: str) -> str:
@@ -108,5 +111,10 @@ class LiveView(ABC):
         return files.join(self.folder, name)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            self.update(self.prepare(batch), f"batch_{batch_id}")
+        # The stream's own session is as wide as its state, however large a batch is.
+        stream, width = batch.sparkSession, self.spark.conf.get("spark.sql.shuffle.partitions")
+        adaptive = {"spark.sql.shuffle.partitions": width, "spark.sql.adaptive.enabled": "true"}
+        with scratch_scope(), small_tasks(self.spark):
+            with settings(stream, adaptive), small_tasks(stream):
+                prepared = self.prepare(batch)
+            self.update(prepared, f"batch_{batch_id}")

@@ -12,6 +12,8 @@ from footfall.operators.traffic import traffic_rollup
 from footfall.plans import sizing
 from footfall.session import settings
 from footfall.sources.access_log import LINE_SCHEMA, parse_requests
+from footfall.streaming.ingest import DistinctRequests
+from footfall.streaming.live_view import StreamOptions, arriving_lines
 from tests.support import file_lines, line, rows, table
 
 CUSTOMERS = 5000
@@ -60,3 +62,18 @@ def test_flows_sort_their_requests_in_many_tasks(spark, lines):
     found, width = rows_and_width(spark, lambda: navigation_flows(parse_requests(lines)).select("moves", "customers"))
     assert found == [(CUSTOMERS, CUSTOMERS)] * 3
     assert width > 8
+
+
+def test_a_large_batch_is_reduced_in_more_tasks_than_the_stream_has_state_partitions(spark, lines, tmp_path):
+    inbox, view = str(tmp_path / "inbox"), DistinctRequests(spark, str(tmp_path / "view"))
+    lines.write.parquet(inbox)
+    parts, update = [], view.update
+
+    def count_and_update(batch: DataFrame, label: str) -> None:
+        parts.append(len(batch.inputFiles()))
+        update(batch, label)
+
+    with mock.patch.object(view, "update", count_and_update):
+        view.start(arriving_lines(spark, inbox), StreamOptions(state_partitions=1)).awaitTermination()
+    assert rows(view.read().select("received", "kept")) == [(2 * CUSTOMERS, CUSTOMERS)]
+    assert min(parts) > 8
